@@ -1,0 +1,152 @@
+"""Exact similarity joins that never compare all pairs within a block.
+
+Both derive signatures that any two similar texts must share, join on those and verify what meets.
+Callers pass distinct texts, so copies of a value cost nothing.
+"""
+
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotline.functions.text import trigrams
+from lotline.operators.joins import splittable_join
+from lotline.scratch import checkpoint
+
+
+def within_edits(
+    probes: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    probe: str,
+    target: str,
+    max_edits: int,
+) -> DataFrame:
+    """The distinct pairs of texts in the same block that are at most `max_edits` edits apart.
+
+    Returns the block columns, `probe`, `target` and `edits`; nulls match nothing.
+
+    After Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011). A target is cut into `max_edits + 1`
+    segments. The edits cannot touch them all, so a matching probe contains one of them unchanged
+    and close to its original place.
+    """
+    signature = [*block, "_length", "_segment", "_text"]
+
+    def segment(text: str, length: Column, shift: Column) -> Column:
+        start, stop = (
+            F.floor(length * (F.col("_segment") + edge) / (max_edits + 1)) for edge in (0, 1)
+        )
+        return F.substring(text, (start + shift + 1).cast("int"), (stop - start).cast("int"))
+
+    cut_targets = (
+        targets.select(*block, target)
+        .dropna()
+        .distinct()
+        .withColumn("_segment", F.explode(F.lit(list(range(max_edits + 1)))))
+        .withColumn("_length", F.length(target))
+        .withColumn("_text", segment(target, F.col("_length"), F.lit(0)))
+    )
+
+    # Some unchanged segment has no more edits before it than segments before it, and likewise
+    # after it. That limits how far it can have moved in a probe that is `growth` longer.
+    placements = [
+        [growth, number, shift]
+        for growth in range(-max_edits, max_edits + 1)
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(growth - shift) <= max_edits - number
+    ]
+    placement = F.col("_placement")
+    cut_probes = (
+        probes.select(*block, probe)
+        .dropna()
+        .distinct()
+        .withColumn("_placement", F.explode(F.lit(placements)))
+        .withColumns({"_length": F.length(probe) - placement[0], "_segment": placement[1]})
+        .withColumn("_text", segment(probe, F.col("_length"), placement[2]))
+        .drop("_placement")
+    )
+
+    edits = F.levenshtein(probe, target, max_edits).alias("edits")
+    return (
+        cut_probes.join(cut_targets, signature)
+        .select(*block, probe, target, edits)
+        .where(F.col("edits") >= 0)
+        .distinct()
+    )
+
+
+def similar_pairs(texts: DataFrame, block: Sequence[str], text: str, threshold: float) -> DataFrame:
+    """All pairs of different texts in a block whose trigram Jaccard similarity reaches `threshold`.
+
+    Returns the block columns, `<text>_a`, `<text>_b` (the later in sort order) and `similarity`.
+
+    After Wang, Li and Feng, "Can we beat the prefix filtering?" (SIGMOD 2012). With trigrams
+    ordered from rare to common, two texts that are similar enough share two of their rarest few.
+    Joining on such pairs keeps common words like 'PROPERTIES' from bringing texts together.
+    """
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
+    ratio = Fraction(str(threshold))
+    first, second = f"{text}_a", f"{text}_b"
+
+    texts = checkpoint(texts.select(*block, text).dropna().where(F.length(text) >= 3).distinct())
+    signatures = checkpoint(_rarest_trigrams(texts, text, ratio)).select(
+        *block, text, "size", F.inline(_signatures(F.col("rarest"), F.col("size")))
+    )
+    left, right = (
+        signatures.withColumnsRenamed({name: f"{name}_{side}" for name in (text, "size", "reach")})
+        for side in "ab"
+    )
+
+    # `reach` is the most trigrams a text can share with one whose rarest shared pair this is.
+    reach = F.least("reach_a", "reach_b").cast("long")
+    either = F.col("size_a") + F.col("size_b") - reach
+    candidates = (
+        left.join(right, [*block, "signature"])
+        .where(F.col(first) < F.col(second))
+        .where(reach * ratio.denominator >= either * ratio.numerator)
+        .select(*block, first, second, "size_a", "size_b")
+        .distinct()
+    )
+
+    shared = F.col("shared")
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+    overlap = F.size(F.array_intersect(trigrams(first), trigrams(second)))
+    return (
+        # As a generator the overlap is computed once per distinct pair, not inside the join.
+        candidates.withColumn("shared", F.explode(F.array(overlap)))
+        .select(*block, first, second, similarity.alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def _rarest_trigrams(texts: DataFrame, text: str, ratio: Fraction) -> DataFrame:
+    """Add `size`, a text's number of trigrams, and `rarest`: two more than it may fail to share."""
+    pieces = texts.withColumn("piece", F.explode(trigrams(text)))
+    frequencies = pieces.groupBy("piece").agg(F.count("*").alias("frequency"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "piece")))["piece"]
+    spare = F.floor(F.count("*") * (ratio.denominator - ratio.numerator) / ratio.denominator)
+    return (
+        splittable_join(pieces, frequencies, ["piece"])
+        .groupBy(*texts.columns)
+        .agg(
+            F.count("*").cast("int").alias("size"),
+            F.slice(by_rarity, F.lit(1), (spare + 2).cast("int")).alias("rarest"),
+        )
+    )
+
+
+def _signatures(rarest: Column, size: Column) -> Column:
+    """A `signature` and its `reach` for every two of a text's rarest trigrams."""
+
+    def entry(earlier: Column, later: Column, reach: Column) -> Column:
+        return F.struct(F.xxhash64(earlier, later).alias("signature"), reach.alias("reach"))
+
+    def ending_at(later: Column, place: Column) -> Column:
+        before = F.slice(rarest, F.lit(1), place)
+        return F.transform(before, lambda earlier: entry(earlier, later, size - place + 1))
+
+    lone = F.array(entry(rarest[0], rarest[0], size))
+    return F.when(size == 1, lone).otherwise(F.flatten(F.transform(rarest, ending_at)))
