@@ -138,7 +138,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
 def _double(walks: DataFrame) -> DataFrame:
     """Extend every unfinished walk by the walk that starts where it stands."""
-    onward = walks.select(F.col("node").alias("end"), F.struct("end", "hops", "arrived").alias("on"))
+    onward = walks.select("node", F.struct("end", "hops", "arrived")).toDF("end", "on")
     extended = splittable_join(walks.where(~F.col("arrived")), onward, ["end"]).select(
         "node", "on.end", (F.col("hops") + F.col("on.hops")).alias("hops"), "on.arrived"
     )

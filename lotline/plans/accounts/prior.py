@@ -4,11 +4,14 @@ The prior import is the last file that the consuming application loaded before t
 Its rows have `row_seq` (line order), `county_record_id` and `account_id`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.keys import ACCOUNT_PREFIX, account_number
 from lotline.operators.dedup import keep_first
+from lotline.sources.delimited import read_export_file
 from lotline.sources.tables import read_archived_export
 
 
@@ -49,3 +52,12 @@ def read_prior_import(
 ) -> PriorImport:
     """The prior import as archived among the input tables."""
     return PriorImport(read_archived_export(spark, data_dir, "prior"), prefix)
+
+
+def read_import_file(
+    spark: SparkSession, path: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """An import file's rows for `PriorImport`. `headers` maps our column names to the file's."""
+    ours = {theirs: name for name, theirs in (headers or {}).items()}
+    rows = read_export_file(spark, path).withColumnsRenamed(ours)
+    return rows.withColumn("county_record_id", F.col("county_record_id").try_cast("long"))

@@ -31,7 +31,7 @@ DATABASE_TYPES = "county_record_id BIGINT, account_id VARCHAR(4000), account_num
 def number_new_records(
     points: DataFrame, known: DataFrame, highest_number: int, prefix: str = ACCOUNT_PREFIX
 ) -> DataFrame:
-    """Accounts for the ids in `points` that `known` lacks, numbered on in order of first delivery."""
+    """Accounts for the ids in `points` that `known` lacks, numbered in order of first delivery."""
     records = points.groupBy(F.col("id").alias("county_record_id")).agg(
         F.min("feed_seq").alias("first_delivery")
     )

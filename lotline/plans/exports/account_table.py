@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.dedup import keep_first
+from lotline.parallel import together
 from lotline.plans.accounts.prior import PriorImport, read_prior_import
-from lotline.plans.accounts.registry import ACCOUNTS, number_new_records, seeded_registry
+from lotline.plans.accounts.registry import ACCOUNTS, number_new_records
 from lotline.plans.exports.addresses import read_addresses
-from lotline.plans.exports.imports import register_addresses, with_account_ids
+from lotline.plans.exports.imports import registered_addresses, with_account_ids
 from lotline.schemas import BOOLEAN, LONG, struct, text
 from lotline.scratch import checkpoint, scratch_folder
 from lotline.sources.stored import KeyedTable
 
 RECORD = "county_record_id"
 DETAILS = ["parcel_id", "print_key", "owner_last_name", "owner_first_name"]
+_SIDES = ("old", "new")
 
 ACCOUNT_TABLE = struct(county_record_id=LONG, **text("account_id", *DETAILS), is_active=BOOLEAN)
 
@@ -67,9 +69,6 @@ def merge_import(table: KeyedTable, records: DataFrame) -> None:
     )
 
 
-_SIDES = ("old", "new")
-
-
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every record of either side, with each side's other columns in a struct named after it."""
     old, new = (
@@ -82,11 +81,13 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 def import_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what a new import would add, remove and change. No account is issued."""
     prior = read_prior_import(spark, data_dir)
-    addresses = checkpoint(read_addresses(spark, data_dir).select("feed_seq", "id", *DETAILS))
-    known = checkpoint(prior.accounts())
-    accounts = known.select(*ACCOUNTS.names).union(
-        number_new_records(addresses, known, prior.highest_number().first()[0])
+    addresses, known, highest = together(
+        spark,
+        lambda: checkpoint(read_addresses(spark, data_dir).select("feed_seq", "id", *DETAILS)),
+        lambda: checkpoint(prior.accounts()),
+        lambda: prior.highest_number().first()[0],
     )
+    accounts = known.select(*ACCOUNTS.names).union(number_new_records(addresses, known, highest))
     return compare_records(
         known.select(RECORD, "account_id", *DETAILS),
         imported_records(with_account_ids(addresses, accounts)),
@@ -102,7 +103,5 @@ def account_table_upsert(
     if not table.exists():
         records = prior_records(read_prior_import(spark, data_dir))
         table.replace(records.withColumn("is_active", F.lit(True)))
-    registry = seeded_registry(spark, data_dir, output_dir)
-    addresses = read_addresses(spark, data_dir).select("feed_seq", "id", *DETAILS)
-    merge_import(table, imported_records(register_addresses(addresses, registry)))
+    merge_import(table, imported_records(registered_addresses(spark, data_dir, output_dir)))
     return table.read()

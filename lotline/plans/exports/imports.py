@@ -10,6 +10,7 @@ from lotline.functions.keys import pad_account
 from lotline.functions.labels import owner_label, owner_street, property_label
 from lotline.functions.text import strip
 from lotline.operators.joins import splittable_join
+from lotline.parallel import together
 from lotline.plans.accounts.registry import AccountRegistry, seeded_registry
 from lotline.plans.exports.addresses import read_addresses
 from lotline.schemas import LONG, struct, text
@@ -42,13 +43,24 @@ def with_account_ids(addresses: DataFrame, accounts: DataFrame) -> DataFrame:
 def register_addresses(addresses: DataFrame, registry: AccountRegistry) -> DataFrame:
     """Issue and save the accounts that `addresses` still lack, and add every row's `account_id`.
 
-    The rows are settled first, so the registry and all exports made from the result agree.
+    Checkpoint `addresses` first, so that the registry and all exports see the same rows.
     """
-    addresses = checkpoint(addresses)
     registry.issue(addresses)
     return with_account_ids(addresses, registry.read())
 
 
+def registered_addresses(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: ImportSettings = MAIN_CITY
+) -> DataFrame:
+    """The addresses of a folder of input tables, registered in the registry of `output_dir`."""
+    addresses, registry = together(
+        spark,
+        lambda: checkpoint(read_addresses(spark, data_dir, settings)),
+        lambda: seeded_registry(spark, data_dir, output_dir, settings),
+    )
+    return register_addresses(addresses, registry)
+
+
 def import_rows(addresses: DataFrame, settings: ImportSettings) -> DataFrame:
     """Registered addresses in the 16 columns that the application loads, in its order."""
     return addresses.select(
@@ -89,6 +101,11 @@ def import_folder(output_dir: str, run_date: date) -> str:
     return f"{output_dir}/property_import_{date_stamp(run_date)}"
 
 
+def mail_merge_folder(output_dir: str) -> str:
+    """Where the mail merge is published. Every run supersedes it."""
+    return f"{output_dir}/mail_merge"
+
+
 def publish_import(
     rows: DataFrame, output_dir: str, run_date: date, settings: ImportSettings
 ) -> str:
@@ -100,7 +117,7 @@ def publish_import(
 
 def publish_mail_merge(rows: DataFrame, output_dir: str) -> str:
     """Publish mail-merge rows as CSV, whose quoted multi-line cells spreadsheets open as such."""
-    return publish_delimited(rows, f"{output_dir}/mail_merge")
+    return publish_delimited(rows, mail_merge_folder(output_dir))
 
 
 def _folder_name(city: str) -> Column:
@@ -121,7 +138,7 @@ def property_import(
     The registry is saved before the file is written, so no published id can be lost.
     """
     output_dir = output_dir or scratch_folder(spark, "import")
-    rows = import_rows(_registered_addresses(spark, data_dir, output_dir, settings), settings)
+    rows = import_rows(registered_addresses(spark, data_dir, output_dir, settings), settings)
     publish_import(rows, output_dir, run_date or date.today(), settings)
     return rows
 
@@ -141,13 +158,6 @@ def mail_merge(
 ) -> DataFrame:
     """Publish the mail-merge table: every imported address with its two three-line labels."""
     output_dir = output_dir or scratch_folder(spark, "mail-merge")
-    rows = mail_merge_rows(_registered_addresses(spark, data_dir, output_dir, settings), settings)
+    rows = mail_merge_rows(registered_addresses(spark, data_dir, output_dir, settings), settings)
     publish_mail_merge(rows, output_dir)
     return rows
-
-
-def _registered_addresses(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ImportSettings
-) -> DataFrame:
-    registry = seeded_registry(spark, data_dir, output_dir, settings)
-    return register_addresses(read_addresses(spark, data_dir, settings), registry)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.parallel import together
 from lotline.plans.accounts.prior import PriorImport
 from lotline.plans.accounts.registry import open_registry
 from lotline.plans.exports.addresses import addresses_from_extract
@@ -24,6 +25,7 @@ from lotline.plans.exports.imports import (
 )
 from lotline.plans.feed.pull import address_snapshot, load_addresses, pull_addresses
 from lotline.plans.roll.snapshots import cached_extract, extract_snapshot
+from lotline.scratch import checkpoint
 from lotline.settings import MAIN_CITY, ImportSettings
 from lotline.sources.paged_feed import Feed
 from lotline.sources.tables import Roll, read_archived_export, read_roll, read_table
@@ -114,10 +116,11 @@ def run_export(
     registry = open_registry(spark, output_dir, settings)
     if not registry.table.exists():
         registry.seed(PriorImport(sources.prior_import(), settings.id_prefix))
-    addresses = register_addresses(
-        addresses_from_extract(loaded["address"].rows, loaded["roll"].rows, settings), registry
-    )
-    return Published(
-        publish_import(import_rows(addresses, settings), output_dir, run_date, settings),
-        publish_mail_merge(mail_merge_rows(addresses, settings), output_dir),
+    addresses = addresses_from_extract(loaded["address"].rows, loaded["roll"].rows, settings)
+    registered = register_addresses(checkpoint(addresses), registry)
+    paths = together(
+        spark,
+        lambda: publish_import(import_rows(registered, settings), output_dir, run_date, settings),
+        lambda: publish_mail_merge(mail_merge_rows(registered, settings), output_dir),
     )
+    return Published(*paths)

@@ -72,7 +72,7 @@ def match_by_position(
 
 
 def _alike(parcels: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
-    """Per complete set of `traits`: the `first` parcel that has it and the number of `candidates`."""
+    """Per complete set of `traits`: its `first` parcel and its number of `candidates`."""
     return (
         parcels.withColumns(dict(traits))
         .dropna(subset=list(traits))

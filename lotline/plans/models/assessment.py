@@ -72,7 +72,8 @@ def predict_classes(parcels: DataFrame) -> DataFrame:
     is_training = ~F.col("held_out") & F.col("known_class").isNotNull()
     classes = commonest(parcels.where(is_training).select("known_class"), MAX_CLASSES)
     if len(classes) < 2:
-        return parcels.withColumn("predicted_class", F.lit(next(iter(classes), None)).cast("string"))
+        only_class = classes[0] if classes else None
+        return parcels.withColumn("predicted_class", F.lit(only_class).cast("string"))
 
     measures = {
         **_sizes(),

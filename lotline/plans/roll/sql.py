@@ -1,7 +1,15 @@
 """The roll jobs' results in DuckDB SQL."""
 
 from lotline.plans.roll.extract import EXTRACT, WIDE_EXTRACT
-from lotline.plans.sql import CURRENT_OWNERS, CURRENT_YEAR, OWNER_LINKS, lead_owners, present, strip
+from lotline.plans.sql import (
+    CURRENT_OWNERS,
+    CURRENT_YEAR,
+    OWNER_LINKS,
+    as_read_from_text,
+    lead_owners,
+    present,
+    strip,
+)
 from lotline.schemas import ROLL_OWNER, ROLL_TABLES, TABLES
 
 _PRIMARY_LINKS = f"FROM ({OWNER_LINKS}) WHERE owner_type = 'P' AND roll_yr = {CURRENT_YEAR}"
@@ -113,11 +121,7 @@ SELECT swis, parcel_id, count(DISTINCT [fmdate]) AS edit_dates,
 FROM ({ROLL_EXTRACT_WIDE}) GROUP BY ALL HAVING count(*) > 1
 """
 
-CSV_CACHE_ROUND_TRIP = """
-SELECT nullif(swis, '') AS swis, parcel_id, owner_id,
-    nullif(COLUMNS(* EXCLUDE (swis, parcel_id, owner_id)), '')
-FROM roll_owner
-"""
+CSV_CACHE_ROUND_TRIP = f"SELECT {as_read_from_text(ROLL_OWNER)} FROM roll_owner"
 
 NAMED_QUERY_RUN = f"""
 SELECT swis, roll_yr, if(roll_yr = {CURRENT_YEAR}, 'current', 'final') AS year_kind,

@@ -1,5 +1,7 @@
 """Assessed values: control totals, year-to-year changes and their spread."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ def named_query_run(
     data_dir: str,
     name: str = "roll_years",
     query_dir: str = str(BUNDLED_QUERIES),
-    **parameters: str,
+    parameters: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run a saved SQL file over the input tables; by default the totals of the active parcels."""
     folder = QueryFolder(query_dir)
     sql = folder.text(name).lower()
     tables = {table: read_table(spark, data_dir, table) for table in TABLES if table in sql}
-    return folder.run(spark, name, tables, {"active": "A", **parameters})
+    return folder.run(spark, name, tables, {"active": "A", **(parameters or {})})
 
 
 def roll_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Pieces of DuckDB SQL that the subpackages' statements share."""
 
+from pyspark.sql.types import StructType
+
+from lotline.schemas import TEXT
+
 _SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 
 
@@ -15,6 +19,13 @@ def tidy(value: str) -> str:
     return f"upper(regexp_replace({present(value)}, '{_SPACE}+', ' ', 'g'))"
 
 
+def as_read_from_text(schema: StructType) -> str:
+    return ", ".join(
+        f"nullif({field.name}, '') AS {field.name}" if field.dataType == TEXT else field.name
+        for field in schema
+    )
+
+
 def suffix_repeated(street: str, suffix: str) -> str:
     return f"coalesce(string_split({tidy(street)}, ' ')[-1] = upper({strip(suffix)}), false)"
 

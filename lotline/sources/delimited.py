@@ -5,6 +5,7 @@ and leading zeros survive; the one loss is that '' and null are both an empty fi
 """
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -60,31 +62,34 @@ def publish_delimited(
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, sep: str = COMMA, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, sep: str = COMMA, **options: Any
 ) -> DataFrame:
     """Read a file or a folder of files. A header or a value that does not fit `schema` is an error.
 
-    Where fields may hold line breaks a file cannot be split, so the work is spread by file. Pass
-    `multiline=False` for a very large file that is known to have one record per line.
+    Fields may hold line breaks, so a file cannot be split and the work is spread by file. `options`
+    go to Spark's reader: `multiLine=False` splits a large file that has one record per line.
     """
-    options = {"sep": sep, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
+    strict = {"sep": sep, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.schema(schema).options(**_DIALECT | strict | options).csv(path)
 
 
 def read_in_line_order(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    sep: str = TAB,
-    multiline: bool = True,
-    number: str = "line_no",
+    spark: SparkSession, path: str, schema: StructType, sep: str = TAB, **options: Any
 ) -> DataFrame:
-    """Read delimited text and number its records from 1, taking files in the order of their names.
+    """Like `read_delimited`, with each record's position in `line_no`, from 1 and without gaps.
 
-    Numbers within names count by value, so 'part-9' comes before 'part-10'.
+    Files follow each other by name, and numbers in names count by value: 'part-9', then 'part-10'.
     """
-    rows = read_delimited(spark, path, schema, sep, multiline)
+    rows = read_delimited(spark, path, schema, sep, **options)
     block = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
     padded = F.regexp_replace(block, "[0-9]+", "0" * 20 + "$0")
     sortable = F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
-    return number_runs(rows, F.concat(sortable, block), number).select(number, *schema.names)
+    return number_runs(rows, F.concat(sortable, block), "line_no").select("line_no", *schema.names)
+
+
+def read_export_file(spark: SparkSession, path: str, sep: str = TAB) -> DataFrame:
+    """An export of any layout: the columns its header names, as text, in `row_seq` order."""
+    header = spark.read.options(**_DIALECT, sep=sep, multiLine=True).csv(path).schema
+    # Spark calls an unnamed column _c0, and would then reject the very header it came from.
+    rows = read_in_line_order(spark, path, header, sep, enforceSchema="_c0" in header.names)
+    return rows.withColumnRenamed("line_no", "row_seq")

@@ -76,7 +76,8 @@ class FeatureService:
                     body = self._page(municipality, offset)
                     yield pa.record_batch({"page_offset": [offset], "body": [body]})
 
-        return spark.range(0, count, self.page_size, self.connections).mapInArrow(fetch_pages, PAGES)
+        offsets = spark.range(0, count, self.page_size, self.connections)
+        return offsets.mapInArrow(fetch_pages, PAGES)
 
     def _page(self, municipality: str | None, offset: int) -> str:
         return self._ask(
