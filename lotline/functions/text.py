@@ -15,7 +15,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-WHITE_SPACE_RUN = "[" + "".join(f"\\x{{{ord(space):x}}}" for space in WHITE_SPACE) + "]+"
+WHITE_SPACE_RUN = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
 
 
 def strip(value: ColumnOrName) -> Column:
@@ -35,7 +35,7 @@ def is_blank(value: ColumnOrName) -> Column:
 
 def tidy(value: ColumnOrName) -> Column:
     """The form in which text is compared: upper case, single spaces, null if blank."""
-    return F.upper(F.regexp_replace(blank_to_null(value), WHITE_SPACE_RUN, " "))
+    return F.upper(F.nullif(F.trim(F.regexp_replace(value, WHITE_SPACE_RUN, " ")), F.lit("")))
 
 
 def join_present(*pieces: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.fuzzy import within_edits
+from lotline.operators.edit_distance import within_edits
 from lotline.operators.joins import splittable_join, with_key_in
 from lotline.scratch import checkpoint
 

@@ -6,7 +6,7 @@ until they are done; there is no limit on passes.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.joins import splittable_join
@@ -22,7 +22,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     Members of a key are tied to its lowest member rather than to each other, so a hot key yields
     one link per member and no pairs.
     """
-    memberships = checkpoint(memberships.select("member", "key").distinct())
+    memberships = checkpoint(memberships.select("member", "key"))
     keyed = memberships.where(F.col("key").isNotNull())
     anchors = (
         keyed.groupBy("key")
@@ -79,7 +79,7 @@ def _proper(links: DataFrame) -> DataFrame:
 def _merge_targets(links: DataFrame, step: int) -> DataFrame:
     """For every linked node, the `component` it merges into: itself or a neighbour."""
 
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         # An order is kept for two passes, which is what a star needs to collapse whole. The first
         # is the natural one, in which the anchors come first.
         priority = F.xxhash64(end, F.lit(step // 2)) if step >= 2 else F.lit(0)

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.json_text import parse_object
 from lotline.operators.tables import union_all
 from lotline.scratch import checkpoint
 
-# Spark's reader accepts some things that are not JSON unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 _KIND_BY_FIRST_CHARACTER = {
@@ -42,7 +40,7 @@ def json_fields(documents: DataFrame, key: str, document: str) -> DataFrame:
 
 def _open_objects(objects: DataFrame, key: str) -> DataFrame:
     """The direct members of each object in `nested`; only objects keep their text."""
-    members = F.from_json("nested", "map<string,string>", STRICT_JSON)
+    members = parse_object("nested")
     opened = (
         objects.select(key, "field_path", F.explode(F.array(members)).alias("members"))
         .withColumn("names", F.reverse(F.map_keys("members")))

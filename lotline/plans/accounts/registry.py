@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.keys import ACCOUNT_PREFIX, prefixed_key
 from lotline.operators.numbering import with_position
+from lotline.parallel import together
 from lotline.plans.accounts.prior import PriorImport, read_prior_import
 from lotline.schemas import INT, LONG, TEXT, struct
 from lotline.scratch import checkpoint, scratch_folder
@@ -63,9 +64,13 @@ class AccountRegistry:
         """Make the prior import version 0 and quarantine its unusable rows, unless already done."""
         if self.table.exists():
             return
-        publish_table(prior.unusable(), self.quarantine)
-        path = self.table.write_draft(prior.accounts().withColumn("issued_in", F.lit(0)))
-        self.table.folder.publish([path], None, highest_number=prior.highest_number().first()[0])
+        part, highest, _ = together(
+            self.table.spark,
+            lambda: self.table.write_part(prior.accounts().withColumn("issued_in", F.lit(0))),
+            lambda: prior.highest_number().first()[0],
+            lambda: publish_table(prior.unusable(), self.quarantine),
+        )
+        self.table.publish([part], None, highest_number=highest)
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per record, as of the newest or an earlier version."""
@@ -82,14 +87,14 @@ class AccountRegistry:
         new = number_new_records(points, self.table.read(previous), highest, self.prefix)
 
         written = Observation()
-        path = self.table.write_draft(
+        path = self.table.write_part(
             new.withColumn("issued_in", F.lit(previous.number + 1)).observe(
                 written, F.count("*").alias("accounts")
             )
         )
         issued = written.get["accounts"]
         paths = [*previous.paths, path] if issued else previous.paths
-        self.table.folder.publish(paths, previous, **notes, highest_number=highest + issued)
+        self.table.publish(paths, previous, **notes, highest_number=highest + issued)
         return issued
 
 

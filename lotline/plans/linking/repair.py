@@ -13,7 +13,7 @@ from lotline.functions.grid import COUNTY_GRID, Grid, parcel_position
 from lotline.functions.keys import clean_print_key
 from lotline.functions.labels import parcel_street
 from lotline.functions.text import blank_to_null, tidy
-from lotline.operators.fuzzy import within_edits
+from lotline.operators.edit_distance import within_edits
 from lotline.operators.joins import splittable_join, without_key_in
 from lotline.operators.nearby import within_distance
 from lotline.plans.linking.link import print_keys, unlinked_points

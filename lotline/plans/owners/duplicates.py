@@ -18,9 +18,9 @@ from lotline.functions.postal import standard_line
 from lotline.functions.text import WHITE_SPACE_RUN, join_present, tidy
 from lotline.operators.dedup import keep_first
 from lotline.operators.fill import correct_typos, fill_from_peers
-from lotline.operators.fuzzy import similar_pairs
 from lotline.operators.graph import connected_groups
 from lotline.operators.joins import splittable_join
+from lotline.operators.similarity import similar_pairs
 from lotline.plans.linking.standardize import standardize, written_owner_address
 from lotline.schemas import OWNER_KEY
 from lotline.scratch import checkpoint
@@ -48,15 +48,15 @@ def similar_owner_pairs(
 
 def resolve_owners(owners: DataFrame, links: DataFrame) -> DataFrame:
     """One row per owner record, with its entity and that entity's best name and address."""
-    records = _repair_names(checkpoint(_profiles(owners, links)))
-    entities = connected_groups(records.select("member", F.explode(_evidence()).alias("key")))
+    # Records are linked by a serial number, which the checkpoint fixes and the result never shows.
+    serial = F.monotonically_increasing_id()
+    records = checkpoint(_profiles(owners, links).withColumn("member", serial))
+    names = _repair_names(records.select("member", "record", "place", *_NAME))
+    entities = connected_groups(names.select("member", F.explode(_evidence()).alias("key")))
     records = checkpoint(records.join(entities, "member"))
     return splittable_join(records, _best_details(records), ["group"]).select(
-        "member.*",
-        F.concat_ws("/", *(F.col("group")[name] for name in OWNER_KEY)).alias("entity_id"),
-        "entity_kind",
-        "entity_records",
-        "best_name",
+        "record.*",
+        *("entity_id", "entity_kind", "entity_records", "best_name"),
         *(f"best_{name}" for name in _ADDRESS),
     )
 
@@ -81,7 +81,7 @@ def _profiles(owners: DataFrame, links: DataFrame) -> DataFrame:
     written_name = join_present(owner_name(), "owner_name_suffix")
     owners = owners.join(last_seen, OWNER_KEY, "left").withColumns(written_owner_address())
     return standardize(owners).select(
-        F.struct(*OWNER_KEY).alias("member"),
+        F.struct(*OWNER_KEY).alias("record"),
         _name_part("owner_first_name").alias("first"),
         F.left(_name_part("owner_initial_name"), F.lit(1)).alias("middle"),
         _name_part("owner_last_name").alias("last"),
@@ -123,28 +123,28 @@ def _evidence() -> Column:
     is_firm = (F.col("initial") == "") & F.col("last").contains(" ")
     confirmations = {
         "place": F.col("place"),
-        "id": F.col("member.owner_id").cast("string"),
-        "parcel": F.concat_ws("/", "member.swis", "member.parcel_id"),
+        "id": F.col("record.owner_id").cast("string"),
+        "parcel": F.concat_ws("/", "record.swis", "record.parcel_id"),
         "firm": F.when(is_firm, ""),
     }
+    # Name parts hold no '|'. A key is null without a last name or without its confirmation.
+    optional = F.array_join(F.array("initial", "first", "middle", "generation"), "|", "")
+    name = F.concat(optional, F.lit("|"), "last")
     return F.array(
-        *(
-            F.when(
-                F.col("last").isNotNull() & value.isNotNull(),
-                F.array(F.lit(kind), value, "initial", *_NAME),
-            )
-            for kind, value in confirmations.items()
-        )
+        *(F.concat(name, F.lit(f"|{kind}|"), value) for kind, value in confirmations.items())
     )
 
 
 def _best_details(records: DataFrame) -> DataFrame:
-    """Per `group`: its kind, its number of records, and the name and address to use for it."""
-    is_person = F.bool_or(F.col("initial") != "")
+    """Per `group`: its id, kind and number of records, and the name and address to use."""
+    is_person = F.bool_or(F.col("first").isNotNull())
     is_firm = F.bool_or(F.col("last").contains(" "))
     kind = F.when(is_person, "person").when(is_firm, "firm").otherwise("unknown")
+    entity_id = F.concat_ws("/", *(F.min("record")[name] for name in OWNER_KEY))
     totals = records.groupBy("group").agg(
-        kind.alias("entity_kind"), F.count("*").alias("entity_records")
+        entity_id.alias("entity_id"),
+        kind.alias("entity_kind"),
+        F.count("*").alias("entity_records"),
     )
 
     def best(columns: list[str], order: list[Column]) -> DataFrame:

@@ -63,8 +63,7 @@ def approx_distinct_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     roll = read_roll(spark, data_dir)
     owners = owners_of_type(roll, PRIMARY).select(*OWNER_KEY, comparable_owner_name().alias("name"))
     districts = (
-        holdings(roll)
-        .join(owners.where(F.col("name").isNotNull()), OWNER_KEY)
+        splittable_join(holdings(roll), owners.where(F.col("name").isNotNull()), OWNER_KEY)
         .groupBy("roll_yr", "swis")
         .agg(F.hll_sketch_agg("name", OWNER_SKETCH_BITS).alias("names"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from lotline.functions.dates import compact_date
 from lotline.functions.text import or_space
+from lotline.operators.fan_out import CROWDED_ROWS, crowded_keys, fan_out
 from lotline.operators.tables import union_all
 from lotline.plans.roll.deeds import current_deeds
 from lotline.plans.roll.ownership import (
@@ -75,6 +76,8 @@ INVENTORY = {
     "res_bldg": (1, ["bldg_style", "nbr_bedrooms"]),
 }
 
+_VARIANT_TABLES = ["roll_owner", "historical", "deed_ref", *INVENTORY]
+
 # Assessment columns that appear a second time, prefixed 'pr_' and never null.
 _RESTATED = ["own_code", "sch_code", "roll_section", "land_av", "total_av", "prop_class"]
 
@@ -92,9 +95,17 @@ def inventory(roll: Roll, name: str) -> DataFrame:
 
 
 def edit_dates(roll: Roll) -> DataFrame:
-    """The distinct days on which each parcel was edited; an undated edit counts as a null day."""
+    """The day of every edit; null for an undated one."""
     edits = roll.table("track_mgr")
-    return edits.select(*PARCEL_KEY, F.to_date("last_modified").alias("edit_date")).distinct()
+    return edits.select(*PARCEL_KEY, F.col("last_modified").cast("date").alias("edit_date"))
+
+
+def _calendars(roll: Roll) -> DataFrame:
+    """Each parcel's distinct `edit_dates`. The calendar bounds the array, however many edits."""
+    days = F.collect_set("edit_date")
+    has_undated = F.bool_or(F.col("edit_date").isNull())
+    calendar = F.when(has_undated, F.concat(days, F.array(F.lit(None)))).otherwise(days)
+    return edit_dates(roll).groupBy(*PARCEL_KEY).agg(calendar.alias("edit_dates"))
 
 
 def _variants(roll: Roll) -> dict[str, DataFrame]:
@@ -112,23 +123,25 @@ def _variants(roll: Roll) -> dict[str, DataFrame]:
     }
 
 
-def enrich_parcels(roll: Roll, layout: StructType = EXTRACT) -> DataFrame:
+def enrich_parcels(
+    roll: Roll, layout: StructType = EXTRACT, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
     """The extract in compact form: all columns of `layout`, but the edit dates still in one array.
 
     Every side is made distinct before it is joined. The combinations are then distinct already, so
     the wide rows never need deduplicating, and a parcel with a third of all edits contributes no
-    more than the calendar has days. All joins share one partitioning by parcel.
+    more than the calendar has days. All joins share one partitioning by parcel, except that a
+    parcel with `crowded_rows` owners, deeds or descriptions is spread over many tasks.
     """
     assessments = roll.in_year("assessment", roll.final_year).withColumns(
         {f"pr_{name}": F.col(name) for name in _RESTATED}
     )
     additional = current_additional_owners(roll).withColumn("owner_typ", F.lit(ADDITIONAL))
-    days = F.collect_list(F.struct("edit_date")).alias("edit_dates")
-    calendars = edit_dates(roll).groupBy(*PARCEL_KEY).agg(days)
-
     parcels = roll.table("parcel").drop("owner_id")
-    for side in (assessments, additional, calendars, *_variants(roll).values()):
+    for side in (assessments, additional, _calendars(roll)):
         parcels = parcels.join(side, PARCEL_KEY, "left")
+    crowded = crowded_keys(map(roll.table, _VARIANT_TABLES), PARCEL_KEY, crowded_rows)
+    parcels = fan_out(parcels, list(_variants(roll).values()), PARCEL_KEY, crowded)
 
     never_null = [
         "owner_typ",
@@ -150,8 +163,8 @@ def enrich_parcels(roll: Roll, layout: StructType = EXTRACT) -> DataFrame:
 
 def per_edit_date(parcels: DataFrame, layout: StructType = EXTRACT) -> DataFrame:
     """Expand the compact form into extract rows, in place and in order."""
-    rows = parcels.select("*", F.inline_outer("edit_dates"))
-    return rows.withColumn("fmdate", compact_date("edit_date")).select(*layout.names)
+    rows = parcels.withColumn("fmdate", F.explode_outer("edit_dates"))
+    return rows.withColumn("fmdate", compact_date("fmdate")).select(*layout.names)
 
 
 def extract_rows(roll: Roll, layout: StructType = EXTRACT) -> DataFrame:
@@ -164,9 +177,10 @@ def publish_extract(roll: Roll, root: str, layout: StructType = EXTRACT) -> Data
 
     Edit dates cause most of the rows, so they are expanded only after the sort.
     """
-    parcels = checkpoint(enrich_parcels(roll, layout))
-    # The parcel id lets the range partitioning split a print key that very many parcels share.
-    in_order = parcels.orderBy("swis", "print_key", "parcel_id")
+    serial = F.monotonically_increasing_id()
+    parcels = checkpoint(enrich_parcels(roll, layout).withColumn("serial", serial))
+    # The further keys let the range partitioning split a hot print key, or a hot parcel.
+    in_order = parcels.orderBy("swis", "print_key", "parcel_id", "serial")
     publish_delimited(per_edit_date(in_order, layout), root)
     return per_edit_date(parcels, layout)
 
@@ -185,7 +199,7 @@ def roll_extract_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fanout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel that the extract repeats, the factor that each table contributes."""
     roll = read_roll(spark, data_dir)
-    sides = {"edit_dates": edit_dates(roll), **_variants(roll)}
+    sides = {"edit_dates": edit_dates(roll).distinct(), **_variants(roll)}
     tagged = union_all(
         side.select(*PARCEL_KEY, F.lit(name).alias("side")) for name, side in sides.items()
     )

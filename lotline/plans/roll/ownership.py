@@ -43,9 +43,10 @@ def owners_in_year(roll: Roll, owner_type: str, year: int | None) -> DataFrame:
 
 def lead_owners(roll: Roll, owner_type: str, year: int | None) -> DataFrame:
     """One owner of a type per parcel: the year's lowest owner id, with their latest sale date."""
-    sales = holdings(roll).where(F.col("roll_yr") == year).drop("roll_yr")
+    links = holdings(roll).where(F.col("roll_yr") == year)
+    sales = links.groupBy(*OWNER_KEY).agg(F.max("sale_date").alias("sale_date"))
     linked = owners_of_type(roll, owner_type).join(sales, OWNER_KEY)
-    return keep_first(linked, PARCEL_KEY, ["owner_id", F.desc_nulls_last("sale_date")])
+    return keep_first(linked, PARCEL_KEY, ["owner_id"])
 
 
 def current_owners(roll: Roll) -> DataFrame:
@@ -88,31 +89,22 @@ def additional_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that gained, lost or changed their owner since the final roll."""
     roll = read_roll(spark, data_dir)
-    years = F.col("roll_yr").isin(roll.final_year, roll.current_year)
-    linked = owners_of_type(roll, PRIMARY).join(holdings(roll).where(years), OWNER_KEY)
-
-    def lead_owner(year: int | None):
-        # Sorts by owner id and then from the latest sale to the earliest, undated ones last.
-        recency = F.coalesce(-F.unix_date("sale_date"), F.lit(2**31 - 1))
-        owner = F.struct("owner_id", recency, "sale_date", "owner_last_name")
-        return F.min(F.when(F.col("roll_yr") == year, owner))
+    owner = F.struct("owner_id", "owner_last_name", "sale_date")
+    parcels = roll.table("parcel").select(*PARCEL_KEY)
+    for name, year in {"old": roll.final_year, "new": roll.current_year}.items():
+        owners = lead_owners(roll, PRIMARY, year).select(*PARCEL_KEY, owner.alias(name))
+        parcels = parcels.join(owners, PARCEL_KEY, "left")
 
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "gained").when(new.isNull(), "lost").otherwise("changed")
-    return (
-        linked.groupBy(*PARCEL_KEY)
-        .agg(lead_owner(roll.final_year).alias("old"), lead_owner(roll.current_year).alias("new"))
-        .where(~old["owner_id"].eqNullSafe(new["owner_id"]))
-        .join(roll.table("parcel"), PARCEL_KEY)
-        .select(
-            *PARCEL_KEY,
-            kind.alias("change_kind"),
-            old["owner_id"].alias("old_owner_id"),
-            new["owner_id"].alias("new_owner_id"),
-            old["owner_last_name"].alias("old_last_name"),
-            new["owner_last_name"].alias("new_last_name"),
-            new["sale_date"].alias("sale_date"),
-        )
+    return parcels.where(~old["owner_id"].eqNullSafe(new["owner_id"])).select(
+        *PARCEL_KEY,
+        kind.alias("change_kind"),
+        old["owner_id"].alias("old_owner_id"),
+        new["owner_id"].alias("new_owner_id"),
+        old["owner_last_name"].alias("old_last_name"),
+        new["owner_last_name"].alias("new_last_name"),
+        new["sale_date"].alias("sale_date"),
     )
 
 

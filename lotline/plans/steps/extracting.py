@@ -39,7 +39,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide extract before it is repeated per edit date, with only the last as `fmdate`."""
     parcels = enrich_parcels(read_roll(spark, data_dir), WIDE_EXTRACT)
-    last_edit = compact_date(F.array_max("edit_dates.edit_date"))
+    last_edit = compact_date(F.array_max("edit_dates"))
     return parcels.withColumn("fmdate", last_edit).select(*WIDE_EXTRACT.names)
 
 

@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.session import runs_in_one_process
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.split("[")[0] != "local":
+            if not runs_in_one_process(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="lotline-")
         context.setCheckpointDir(folder)

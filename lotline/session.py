@@ -32,3 +32,8 @@ def get_session(app_name: str = "lotline") -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is a local one, whose tasks share its memory and its disk."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from lotline.functions.text import matches
-from lotline.operators.json_fields import STRICT_JSON
+from lotline.functions.json_text import parse_object
 from lotline.schemas import DOUBLE, GEOMETRY, LONG, TEXT, struct, text
 
 # The feed's address properties and our names for them. A plain `suffix` would collide with the
@@ -46,9 +45,9 @@ def decode_in_full(features: DataFrame) -> DataFrame:
     """Like `decode_points`, with every property that the feed is known to send."""
     parsed = _parsed(features, OBJECTID=VariantType(), UNIT=TEXT, SURVEY=TEXT)
     # Only a JSON integer is an object id; a variant still knows that "12" and 12.0 are not.
-    is_integer = matches(F.schema_of_variant("parsed.OBJECTID"), "BIGINT")
+    is_integer = F.schema_of_variant("parsed.OBJECTID") == "BIGINT"
     objectid = F.when(is_integer, F.try_variant_get("parsed.OBJECTID", "$", "bigint"))
-    nested = F.from_json("parsed.SURVEY", struct(NOTE=TEXT, TAGS=ArrayType(TEXT)), STRICT_JSON)
+    nested = parse_object("parsed.SURVEY", struct(NOTE=TEXT, TAGS=ArrayType(TEXT)))
     return parsed.select(
         "feed_seq",
         "id",
@@ -68,7 +67,7 @@ def in_municipality(points: DataFrame, municipality: str | None) -> DataFrame:
 
 
 def _parsed(features: DataFrame, **more: DataType) -> DataFrame:
-    parsed = F.from_json("properties", struct(**text(*ADDRESS_PROPERTIES), **more), STRICT_JSON)
+    parsed = parse_object("properties", struct(**text(*ADDRESS_PROPERTIES), **more))
     # A filter on a projected field would be pushed down and parse the text again for every
     # condition. Behind a generator it is parsed exactly once.
     return features.withColumn("parsed", F.explode(F.array(parsed)))

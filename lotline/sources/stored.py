@@ -12,14 +12,23 @@ from lotline.operators.joins import without_key_in
 from lotline.operators.tables import union_all
 from lotline.sources.versions import Version, VersionedFolder
 
+MAX_PARTS = 32
+
 
 class StoredTable:
-    """A table with a declared schema, replaced whole and atomically."""
+    """A table with a declared schema, which changes only from one whole version to the next.
+
+    A version consists of parts, each written by one Spark job. Once there are more than
+    `max_parts`, they are rewritten as one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, max_parts: int = MAX_PARTS
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.schema = schema
+        self.max_parts = max_parts
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
@@ -27,34 +36,42 @@ class StoredTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of `version`, by default the newest."""
-        return self.scan((version or self.folder.current()).paths)
+        return self._combined((version or self.folder.current()).paths)
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
     ) -> None:
         """Publish `rows` as the whole table, unless `check` raises on seeing them as written."""
-        previous, path = self.folder.latest(), self.write_draft(rows)
+        previous, part = self.folder.latest(), self.write_part(rows)
         if check is not None:
-            check(self.scan([path]))
-        self.folder.publish([path], previous, **notes)
+            check(self.scan([part]))
+        self.publish([part], previous, **notes)
 
-    def write_draft(self, rows: DataFrame) -> str:
+    def write_part(self, rows: DataFrame) -> str:
         """Write rows without publishing them, and return their path."""
         path = self.folder.draft()
         rows.select(*self.schema.names).to(self.schema).write.parquet(path)
         return path
 
-    def scan(self, paths: Sequence[str]) -> DataFrame:
-        """The rows in some of this table's data folders."""
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def publish(self, parts: Sequence[str], after: Version | None, **notes: Any) -> None:
+        """Make written parts, oldest first, the version that follows `after`."""
+        if len(parts) > self.max_parts:
+            parts = [self.write_part(self._combined(parts))]
+        self.folder.publish(parts, after, **notes)
+
+    def scan(self, parts: Sequence[str]) -> DataFrame:
+        """All rows in the given parts, as they were written."""
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        return self.scan(parts)
 
 
 class KeyedTable(StoredTable):
     """A stored table in which the rows of some keys can be replaced without rewriting the rest.
 
-    An upsert writes only the changed rows, and reading lets them override the older ones. Once
-    `max_change_sets` have piled up they are folded into a new base. A key may have several rows,
-    which are replaced together. Keys must not be null.
+    An upsert writes only the changed rows, and reading lets them override the older ones. A key may
+    have several rows, which are replaced together. Keys must not be null.
     """
 
     def __init__(
@@ -63,38 +80,32 @@ class KeyedTable(StoredTable):
         root: str,
         schema: StructType,
         keys: Sequence[str],
-        max_change_sets: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, max_parts)
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The newest rows of every key as of `version`, by default the newest."""
-        return self._merged((version or self.folder.current()).paths)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Publish a version in which `rows` replace the stored rows that have their keys."""
         previous = self.folder.latest()
-        paths = [*(previous.paths if previous else []), self.write_draft(rows)]
-        if len(paths) - 1 > self.max_change_sets:
-            paths = [self.write_draft(self._merged(paths))]
-        self.folder.publish(paths, previous, **notes)
-
-    def _merged(self, paths: Sequence[str]) -> DataFrame:
-        base = self.scan(paths[:1])
-        if len(paths) == 1:
+        earlier_parts = previous.paths if previous else []
+        self.publish([*earlier_parts, self.write_part(rows)], previous, **notes)
+
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        # The first part is normally by far the largest, so it is only filtered and never ranked.
+        base = self.scan(parts[:1])
+        if len(parts) == 1:
             return base
         changes = union_all(
-            self.scan([path]).withColumn("_age", F.lit(age)) for age, path in enumerate(paths[1:])
+            self.scan([part]).withColumn("_part", F.lit(at)) for at, part in enumerate(parts[1:])
         )
-        newest = changes if len(paths) == 2 else keep_latest(changes, self.keys, "_age")
+        newest = changes if len(parts) == 2 else keep_latest(changes, self.keys, "_part")
         unchanged = without_key_in(base, changes.select(*self.keys).distinct(), self.keys)
-        return newest.drop("_age").unionByName(unchanged)
+        return newest.drop("_part").unionByName(unchanged)
 
 
 def publish_table(rows: DataFrame, root: str) -> DataFrame:
     """Publish `rows` as the table at `root` and return them as stored."""
-    table = StoredTable(rows.sparkSession, root, rows.schema)
-    table.replace(rows)
-    return table.read()
+    spark = rows.sparkSession
+    path = VersionedFolder(spark, root).replace(rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,6 @@ REPOSITORY = Path(__file__).parent.parent
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={scratch}/derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=DEFAULTS)
@@ -24,7 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.executorEnv.PYTHONPATH", str(REPOSITORY))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

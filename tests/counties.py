@@ -176,6 +176,7 @@ def _odd_feature(rng: random.Random, feed_seq: int) -> dict:
     sent = {key: value for key, value in properties.items() if rng.random() < 0.95}
     text = json.dumps(sent, ensure_ascii=rng.random() < 0.5)
     not_objects = [None, "", "null", "5", f"[{text}]", text[:-3], text.replace('"', "'")]
+    not_objects += [text * 2, text + "}", text + " and more"]
     return {
         "feed_seq": feed_seq,
         "id": rng.randrange(150),

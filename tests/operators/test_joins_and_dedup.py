@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.operators.dedup import keep_first, keep_latest, top_per_group
+from lotline.operators.fan_out import crowded_keys, fan_out
 from lotline.operators.joins import splittable_join, suffixed_join, with_key_in, without_key_in
 from tests.support import bag, configured, plan_of, table
 
@@ -80,3 +81,17 @@ def test_keep_latest_keeps_ties_and_ignores_null_versions(spark):
     entries = [(1, 2, "B1"), (1, 2, "B2"), (1, 1, "B0"), (1, None, "B9"), (2, None, "B1")]
     rows = table(spark, "key int, counter int, book string", entries)
     assert bag(keep_latest(rows, ["key"], "counter")) == bag(entries[:2])
+
+
+def test_fan_out_spreads_a_crowded_key_and_changes_no_row(spark, hot_rows):
+    parents = spark.range(100).toDF("key")
+    sides = [table(spark, "key long, deed string", [(1, "a"), (1, "b"), (2, None)]), hot_rows]
+    assert crowded_keys(sides, ["key"], rows=500_000) is None
+    crowded = crowded_keys(sides, ["key"], rows=10_000)
+    assert crowded.collect() == [(0,)]
+
+    with configured(spark, AS_IF_LARGE):
+        spread = fan_out(parents, sides, ["key"], crowded)
+        placed = spread.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.value_counts().max() <= 5_000
+    assert bag(spread) == bag(fan_out(parents, sides, ["key"], None))

@@ -12,7 +12,7 @@ DOCUMENTS = [
     '{"": {"": ""}, "back\\\\": "\\\\", "\\u00e9\\"": "\'", "\'": 1}',
     '{"1": {"2": {"3": {"4": {"5": {"6": true}}}}}}',
     json.dumps({"long": '"\\' * 20_000}),
-    *["{}", "[1]", '"text"', "null", "", '{"a": 1', "{'a': 1}", None],
+    *["{}", "[1]", '"text"', "null", "", '{"a": 1', "{'a': 1}", '{"a": 1}}', '{"a": 1} x', None],
 ]
 
 

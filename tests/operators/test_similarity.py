@@ -6,9 +6,10 @@ from itertools import combinations, product
 
 import pytest
 
+from lotline.operators.edit_distance import DIRECT_COMPARISONS, within_edits
 from lotline.operators.fill import correct_typos, fill_from_peers
-from lotline.operators.fuzzy import similar_pairs, within_edits
 from lotline.operators.nearby import within_distance
+from lotline.operators.similarity import similar_pairs
 from tests.support import bag, table
 
 
@@ -36,8 +37,12 @@ def near_copies(rng, count, longest):
 
 @pytest.mark.parametrize("max_edits", [1, 2])
 def test_within_edits(spark, max_edits):
-    texts = near_copies(random.Random(max_edits), 70, 12)
+    rng = random.Random(max_edits)
+    texts = [*near_copies(rng, 90, 12), *near_copies(rng, 30, 60)]
+    rng.shuffle(texts)
     probes, targets = texts[::2], texts[1::2]
+    crowded, small = (sum(block == name for block, _ in set(targets)) for name in "xy")
+    assert small <= DIRECT_COMPARISONS < crowded
     found = within_edits(
         table(spark, "block string, probe string", [*probes, ("x", None), (None, "a")]),
         table(spark, "block string, target string", [*targets, ("x", None), (None, "a")]),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.plans.roll import primary_owners, roll_integrity_check, roll_street_lookup, sql
+from lotline.plans.roll.extract import enrich_parcels, per_edit_date
 from lotline.plans.roll.snapshots import (
     YearFolders,
     cached_extract,
@@ -21,6 +22,11 @@ from tests.counties import read_county, write_county
 from tests.support import assert_matches_sql, bag, configured, plan_of
 
 
+def test_the_route_for_crowded_parcels_gives_the_same_extract(spark, odd_county):
+    parcels = enrich_parcels(read_roll(spark, odd_county), crowded_rows=18)
+    assert_matches_sql(per_edit_date(parcels), odd_county, sql.ROLL_EXTRACT)
+
+
 def test_a_refreshed_extract_equals_a_full_one(spark, odd_county, tmp_path, monkeypatch):
     cutoff = datetime(2024, 1, 1)
     tables = read_county(odd_county)

@@ -62,7 +62,7 @@ def test_replacing_deletes_nothing_and_reports_what_is_unused(spark, tmp_path):
 
 def test_upserts_and_compaction_match_a_dictionary(spark, tmp_path):
     rng = random.Random(8)
-    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets=2)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=3)
     expected = {}
     for step in range(6):
         keys = rng.sample(range(12), 0 if step == 4 else 5)
