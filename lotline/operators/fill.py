@@ -24,18 +24,18 @@ def fill_from_peers(rows: DataFrame, column: str, group: Sequence[str]) -> DataF
 def correct_typos(
     rows: DataFrame, column: str, group: Sequence[str], min_ratio: int = 1, min_length: int = 5
 ) -> DataFrame:
-    """Replace a spelling by a commoner one that is one edit away and occurs in the same group.
+    """Replace a spelling by a commoner one that is one slip away and occurs in the same group.
 
-    Spellings are counted over the whole table. The replacement must be at least `min_ratio` times
-    as frequent and have `min_length` characters, since one edit turns a short word into another.
-    Of two equally frequent spellings the longer wins, as typists drop letters more than add them.
+    A slip adds, drops or changes a letter, or swaps two. Spellings are counted over the whole
+    table. The replacement must be at least `min_ratio` times as frequent and have `min_length`
+    characters, since one slip turns a short word into another. Of two equally frequent spellings
+    the longer wins, as typists drop letters more often than they add them.
     """
-    spellings = rows.select(*group, column).dropna().distinct()
-    contested = spellings.groupBy(*group).count().where(F.col("count") > 1)
-    spellings = checkpoint(with_key_in(spellings, contested, group))
-    close = within_edits(
-        spellings, spellings.withColumnRenamed(column, "_other"), group, column, "_other", 1
-    ).where((F.col("edits") == 1) & (F.length("_other") >= min_length))
+    spellings = checkpoint(_in_company(rows.select(*group, column).dropna().distinct(), group))
+    others = spellings.withColumnRenamed(column, "_other")
+    edited = within_edits(spellings, others, group, column, "_other", 1).drop("edits")
+    close = edited.union(_swapped(spellings, others, column, group))
+    close = close.where((F.col(column) != F.col("_other")) & (F.length("_other") >= min_length))
 
     standing = F.struct(F.count("*").alias("rows"), F.length(column), F.col(column).alias("text"))
     standings = rows.groupBy(column).agg(standing.alias("_own"))
@@ -49,3 +49,22 @@ def correct_typos(
     )
     corrected = splittable_join(rows, corrections, [*group, column], "left")
     return corrected.withColumn(column, F.coalesce("_correct", column)).select(*rows.columns)
+
+
+def _swapped(
+    spellings: DataFrame, others: DataFrame, column: str, group: Sequence[str]
+) -> DataFrame:
+    """The pairs in a group that differ by the order of two neighbouring letters."""
+    # Only spellings with an anagram in their group can be such a pair, and there are few of those.
+    letters = F.xxhash64(F.sort_array(F.split(column, "")))
+    suspects = _in_company(spellings.withColumn("_letters", letters), [*group, "_letters"])
+    at = F.col("_at")
+    swapped = F.overlay(column, F.reverse(F.substring(column, at, 2)), at).alias("_other")
+    variants = suspects.withColumn("_at", F.explode(F.sequence(F.lit(1), F.length(column))))
+    return with_key_in(variants.select(*group, column, swapped), others, [*group, "_other"])
+
+
+def _in_company(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows that are not alone in their group."""
+    shared = rows.groupBy(*group).count().where(F.col("count") > 1)
+    return splittable_join(rows, shared, group).select(*rows.columns)

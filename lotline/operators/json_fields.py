@@ -40,15 +40,16 @@ def json_fields(documents: DataFrame, key: str, document: str) -> DataFrame:
 
 def _open_objects(objects: DataFrame, key: str) -> DataFrame:
     """The direct members of each object in `nested`; only objects keep their text."""
-    members = parse_object("nested")
+    names = F.map_keys("members")
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     opened = (
-        objects.select(key, "field_path", F.explode(F.array(members)).alias("members"))
-        .withColumn("names", F.reverse(F.map_keys("members")))
+        objects.withColumn("members", F.explode(F.array(parse_object("nested"))))
+        .withColumn("names", F.when(has_repeats, F.reverse(names)))
         .select(key, "field_path", "names", F.posexplode("members").alias("place", "name", "value"))
     )
     last_place = F.size("names") - F.array_position("names", F.col("name"))
     kind = _kind(F.col("value"))
-    return opened.where(F.col("place") == last_place).select(
+    return opened.where(F.col("names").isNull() | (F.col("place") == last_place)).select(
         key,
         F.concat_ws(".", "field_path", F.substr("name", F.lit(2))).alias("field_path"),
         kind.alias("json_kind"),

@@ -1,5 +1,6 @@
 """Gap-free row numbers without moving all rows, or all of one group, to a single task."""
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,13 +18,14 @@ MAX_RUNS = 1_000_000
 def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     """Number rows from 1 that already lie in order within runs, such as partitions or files.
 
-    `run` is text that identifies a row's run and sorts as the runs do. Each run is counted where
-    it lies and shifted by the size of the runs before it, so no row is shuffled. The rows are
-    checkpointed first: counting and numbering must see the same runs, whichever executors fail.
+    `run` names a row's run. Runs follow each other by name, with numbers in names counting by
+    value. Each is counted where it lies and shifted by the size of those before it, so no row is
+    shuffled. The rows are checkpointed first: counting and numbering must see the same runs,
+    whichever executors fail.
     """
     marked = checkpoint(rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
     sizes = marked.groupBy("_run").agg(F.min("_serial"), F.count("*"))
-    runs = sorted(sizes.limit(MAX_RUNS + 1).collect())
+    runs = sorted(sizes.limit(MAX_RUNS + 1).collect(), key=lambda row: _natural_order(row[0]))
     if len(runs) > MAX_RUNS:
         raise ValueError(f"cannot number rows that lie in over {MAX_RUNS} partitions or files")
 
@@ -41,10 +43,13 @@ def number_runs(rows: DataFrame, run: Column, name: str) -> DataFrame:
     return marked.join(F.broadcast(shift_table), "_run").select(*rows.columns, number)
 
 
+def _natural_order(name: str) -> tuple[str, str]:
+    return re.sub("[0-9]+", lambda digits: digits[0].zfill(20), name), name
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add each row's position in `order`, from 1 and without gaps."""
-    partition = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
-    return number_runs(rows.orderBy(*order), partition, name)
+    return number_runs(rows.orderBy(*order), F.spark_partition_id().cast("string"), name)
 
 
 def with_position_in_group(

@@ -10,6 +10,9 @@ from lotline.functions.text import trigrams
 from lotline.operators.joins import splittable_join
 from lotline.scratch import checkpoint, spool
 
+# Signing by pairs of trigrams is quadratic in a text's length, so it stops at this many trigrams.
+LONGEST_PAIRED = 64
+
 
 def similar_pairs(texts: DataFrame, block: Sequence[str], text: str, threshold: float) -> DataFrame:
     """All pairs of different texts in a block whose trigram Jaccard similarity reaches `threshold`.
@@ -28,7 +31,7 @@ def similar_pairs(texts: DataFrame, block: Sequence[str], text: str, threshold:
 
     texts = checkpoint(texts.select(*block, text).distinct()).dropna().where(F.length(text) >= 3)
     signatures = checkpoint(_summaries(texts, text, ratio)).select(
-        *block, text, "size", "bitmap", F.inline(_signatures(F.col("rarest"), F.col("size")))
+        *block, text, "size", "bitmap", F.inline(_signatures(ratio))
     )
     own_columns = (text, "size", "bitmap", "reach")
     left, right = (
@@ -75,21 +78,27 @@ def _summaries(texts: DataFrame, text: str, ratio: Fraction) -> DataFrame:
     )
 
 
-def _signatures(rarest: Column, size: Column) -> Column:
-    """A `signature` for every two of a text's rarest trigrams.
+def _signatures(ratio: Fraction) -> Column:
+    """A `signature` for every two of a short text's rarest trigrams, or each of a long text's.
 
-    Its `reach` is the most trigrams the text can share with one whose rarest shared two these are.
+    Texts that can be similar to both kinds get both. `reach` is the most trigrams that the text can
+    share with one whose rarest shared trigrams are those of the signature.
     """
+    rarest, size = F.col("rarest"), F.col("size")
 
-    def entry(earlier: Column, later: Column, reach: Column) -> Column:
-        return F.struct(F.xxhash64(earlier, later).alias("signature"), reach.alias("reach"))
+    def entry(place: Column, *pieces: Column) -> Column:
+        reach = size - place + len(pieces) - 1
+        return F.struct(F.xxhash64(*pieces).alias("signature"), reach.alias("reach"))
 
     def ending_at(later: Column, place: Column) -> Column:
         before = F.slice(rarest, F.lit(1), place)
-        return F.transform(before, lambda earlier: entry(earlier, later, size - place + 1))
+        return F.transform(before, lambda earlier: entry(place, earlier, later))
 
-    lone = F.array(entry(rarest[0], rarest[0], size))
-    return F.when(size == 1, lone).otherwise(F.flatten(F.transform(rarest, ending_at)))
+    pairs = F.flatten(F.transform(rarest, ending_at))
+    singles = F.transform(rarest, lambda piece, place: entry(place, piece))
+    needs_singles = (size == 1) | (size >= int(LONGEST_PAIRED * ratio))
+    kinds = F.array(F.when(size <= LONGEST_PAIRED, pairs), F.when(needs_singles, singles))
+    return F.flatten(F.array_compact(kinds))
 
 
 def _could_be_similar(ratio: Fraction) -> Column:

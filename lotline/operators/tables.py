@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def shape(rows: DataFrame) -> DataFrame:
     """One row with a table's `row_count` and `column_count`."""
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
+
+
+def merge_group(groups: int = 512) -> Column:
+    """A key that puts each partition into one of `groups`, for merging sketches in two steps.
+
+    A global aggregate would send the sketches of all partitions, however many, to a single task.
+    """
+    return (F.spark_partition_id() % groups).alias("merge_group")

@@ -13,6 +13,7 @@ from lotline.plans.linking.repair import (
     relink_by_clean_key,
     relink_by_nearest_parcel,
     relink_by_similar_street,
+    relink_proposals,
     unmatched_parcel_fallback,
 )
 from lotline.plans.linking.standardize import postal_address_standardization
@@ -28,6 +29,7 @@ __all__ = [
     "relink_by_clean_key",
     "relink_by_nearest_parcel",
     "relink_by_similar_street",
+    "relink_proposals",
     "roll_by_print_key",
     "street_collisions",
     "unmatched_parcel_fallback",

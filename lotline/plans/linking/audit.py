@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.functions.labels import point_street
 from lotline.functions.text import tidy
 from lotline.operators.joins import splittable_join, with_key_in
-from lotline.operators.tables import union_all
+from lotline.operators.tables import merge_group, union_all
 from lotline.plans.linking.link import link_points, parcel_per_print_key, print_keys
 from lotline.schemas import PARCEL_KEY
 from lotline.scratch import checkpoint
@@ -143,13 +143,16 @@ def approx_print_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(F.col("print_key").isNotNull()).select(F.xxhash64("print_key").alias(name))
         for name, rows in sources.items()
     )
-    roll, feed = (F.theta_sketch_agg(name, OVERLAP_SKETCH_BITS) for name in sources)
+    partial = hashes.groupBy(merge_group()).agg(
+        *(F.theta_sketch_agg(name, OVERLAP_SKETCH_BITS).alias(name) for name in sources)
+    )
+    roll, feed = (F.theta_union_agg(name, OVERLAP_SKETCH_BITS) for name in sources)
     sketches = {
         "roll_keys": roll,
         "feed_keys": feed,
         "either_keys": F.theta_union(roll, feed, OVERLAP_SKETCH_BITS),
         "shared_keys": F.theta_intersection(roll, feed),
     }
-    return hashes.agg(
+    return partial.agg(
         *(F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
     )

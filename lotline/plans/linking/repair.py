@@ -16,6 +16,7 @@ from lotline.functions.text import blank_to_null, tidy
 from lotline.operators.edit_distance import within_edits
 from lotline.operators.joins import splittable_join, without_key_in
 from lotline.operators.nearby import within_distance
+from lotline.operators.tables import union_all
 from lotline.plans.linking.link import print_keys, unlinked_points
 from lotline.schemas import PARCEL_KEY
 from lotline.scratch import checkpoint
@@ -101,6 +102,28 @@ def relink_by_nearest_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_by_position(*_unlinked(spark, data_dir))
 
 
+def relink_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One proposal per unlinked point from all three repairs, with how many of them agree on it.
+
+    The parcel that most repairs name wins; between equals the cleaned key goes before the street,
+    and the street before the position.
+    """
+    points, parcels = _unlinked(spark, data_dir)
+    points = checkpoint(points)
+    votes = union_all(
+        repair(points, parcels).select(*POINT_KEY, *PARCEL_KEY, F.lit(rank).alias("rank"))
+        for rank, repair in enumerate([match_by_clean_key, match_by_street, match_by_position])
+    )
+    tallies = votes.groupBy(*POINT_KEY, *PARCEL_KEY).agg(
+        F.count("*").alias("agreeing"), (-F.min("rank")).alias("trust")
+    )
+    best = F.max(F.struct("agreeing", "trust", *PARCEL_KEY))
+    return tallies.groupBy(*POINT_KEY).agg(
+        *(best[name].alias(name) for name in (*PARCEL_KEY, "agreeing")),
+        (F.sum("agreeing") - best["agreeing"]).alias("dissenting"),
+    )
+
+
 def unmatched_parcel_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A street address from the roll's own location fields for each parcel without a point."""
     parcels = read_table(spark, data_dir, "parcel")

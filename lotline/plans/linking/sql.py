@@ -124,6 +124,18 @@ WHERE distance_ft <= 100 AND NOT (grid_east = 0 AND grid_north = 0)
 QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY distance_ft, swis, parcel_id) = 1
 """
 
+RELINK_PROPOSALS = f"""
+SELECT feed_seq, id, swis, parcel_id, agreeing, votes - agreeing AS dissenting
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY feed_seq, swis, parcel_id) AS agreeing,
+        count(*) OVER (PARTITION BY feed_seq) AS votes
+    FROM (
+        SELECT *, 1 AS precedence FROM ({RELINK_BY_CLEAN_KEY})
+        UNION ALL BY NAME SELECT *, 2 AS precedence FROM ({RELINK_BY_SIMILAR_STREET})
+        UNION ALL BY NAME SELECT *, 3 AS precedence FROM ({RELINK_BY_NEAREST_PARCEL})))
+QUALIFY row_number() OVER (PARTITION BY feed_seq ORDER BY agreeing DESC, precedence) = 1
+"""
+
 UNMATCHED_PARCEL_FALLBACK = f"""
 SELECT swis, parcel_id, print_key, {PARCEL_STREET} AS property_street,
     {present("loc_muni_name")} AS property_city, {present("loc_zip")} AS property_zip

@@ -2,8 +2,8 @@
 
 The roll has a record per parcel and owner, typed anew each time. Resolution goes in three steps:
 
-1. Names are repaired from other records at the same mailing address: a rare spelling gives way to
-   a commoner one, and an initial to the only name there that it fits.
+1. Names are repaired from other records with the same owner id or mailing address: a rare spelling
+   gives way to a commoner one, and an initial to the only name at the address that it fits.
 2. Records with equal repaired names are tied if they also share an address, an owner id or a
    parcel, the last two being what follows an owner through a move. A firm's name is enough by
    itself; a person's never is. Ties are followed transitively.
@@ -32,6 +32,9 @@ NAME_SIMILARITY = 0.7
 # name is taken for a typo only if the other is this many times as common on the whole roll.
 FIRST_NAME_TYPO_RATIO = 10
 
+# Names further apart than this are different owners, even if the roll gave them the same id.
+MAX_EDITS_UNDER_ONE_ID = 2
+
 _NAME = ["first", "middle", "last", "generation"]
 _ADDRESS = ["street", "city", "state", "zip5"]
 
@@ -109,6 +112,7 @@ def _repair_names(records: DataFrame) -> DataFrame:
             "generation": F.when(is_person, F.col("generation")),
         }
     )
+    records = checkpoint(_adopt_usual_name(records))
     records = checkpoint(correct_typos(records, "last", ["place", "initial"]))
     records = checkpoint(
         correct_typos(records, "first", ["place", "last"], FIRST_NAME_TYPO_RATIO, min_length=4)
@@ -117,6 +121,19 @@ def _repair_names(records: DataFrame) -> DataFrame:
     return checkpoint(fill_from_peers(records, "middle", ["place", "last", "first"]))
 
 
+def _adopt_usual_name(records: DataFrame) -> DataFrame:
+    """Give a record the usual last name of its owner id, unless it has a clearly different one."""
+    records = records.withColumn("owner_id", F.col("record.owner_id"))
+    spellings = records.groupBy("owner_id", F.col("last").alias("usual")).count().dropna()
+    usual = keep_first(spellings, ["owner_id"], [F.desc("count"), "usual"]).drop("count")
+    differs = F.levenshtein("last", "usual", MAX_EDITS_UNDER_ONE_ID) < 0
+    return (
+        splittable_join(records, usual, ["owner_id"], "left")
+        .withColumn("last", F.when(differs, F.col("last")).otherwise(F.col("usual")))
+        .drop("owner_id", "usual")
+    )
+
+
 def _evidence() -> Column:
     """The keys that tie a record to others: its name together with something that confirms it."""
     # A lone word without a first name is more likely a person's incomplete record than a firm.

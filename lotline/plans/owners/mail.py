@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import labels
 from lotline.functions.text import is_blank, matches, strip, tidy
+from lotline.operators.tables import merge_group
 from lotline.plans.roll.ownership import parcels_with_owner
 from lotline.schemas import OWNER_KEY
 from lotline.sources.tables import read_roll, read_table
@@ -75,9 +76,15 @@ def approx_frequent_mail_addresses(spark: SparkSession, data_dir: str) -> DataFr
         .select(F.concat_ws("\t", *pieces).alias("address"))
     )
     most = 2 * math.ceil(1 / FREQUENT_SHARE)
-    top = F.expr(f"approx_top_k(address, {most}, {TRACKED_ADDRESSES})")
+    sketch = F.expr(f"approx_top_k_accumulate(address, {TRACKED_ADDRESSES})")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_ADDRESSES})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {most})")
     return (
-        addresses.agg(top.alias("top"), F.count("*").alias("records"))
+        addresses.groupBy(merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("records"))
+        # With a constant key, no addresses give no row instead of an estimate from no sketch.
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("records").alias("records"))
         .select("records", F.inline("top"))
         .where(F.col("count") >= FREQUENT_SHARE * F.col("records"))
         .select(

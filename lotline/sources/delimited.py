@@ -82,9 +82,7 @@ def read_in_line_order(
     """
     rows = read_delimited(spark, path, schema, sep, **options)
     block = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
-    padded = F.regexp_replace(block, "[0-9]+", "0" * 20 + "$0")
-    sortable = F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
-    return number_runs(rows, F.concat(sortable, block), "line_no").select("line_no", *schema.names)
+    return number_runs(rows, block, "line_no").select("line_no", *schema.names)
 
 
 def read_export_file(spark: SparkSession, path: str, sep: str = TAB) -> DataFrame:

@@ -50,7 +50,8 @@ def write_county(folder: Path, **tables: list[dict]) -> str:
 
 
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), path)
+    typed = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table]))
+    pq.write_table(typed, path, row_group_size=25_000)
 
 
 def read_county(folder: str) -> dict[str, list[dict]]:

@@ -11,7 +11,7 @@ from lotline.plans.roll import approx_value_quantiles
 from lotline.plans.roll.values import QUANTILES
 from lotline.plans.sql import OWNER_LINKS, POINTS, tidy
 from tests.counties import feature, write_county
-from tests.support import bag, run_sql
+from tests.support import bag, configured, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -20,12 +20,18 @@ def crowded_county(tmp_path_factory):
     parcels = [{"swis": "1", "parcel_id": n, "print_key": f"key {n}"} for n in range(200_000)]
     features = [feature(n, n, PRINTKEY=f"key {n}") for n in range(150_000, 300_000)]
     folder = tmp_path_factory.mktemp("crowded")
-    return write_county(folder, parcel=parcels, address_feature=features)
+    owners = [
+        {"mail_st_nbr": str(n if n % 3 else int(n**0.4)), "mail_st_rt": "Elm", "mail_zip": "1"}
+        for n in range(200_000)
+    ]
+    return write_county(folder, parcel=parcels, address_feature=features, roll_owner=owners)
 
 
 @pytest.fixture(params=["odd_county", "large_county"])
-def county(request):
-    return request.getfixturevalue(request.param)
+def county(spark, request):
+    """An input folder, read in many partitions so that sketches have to be merged."""
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        yield request.getfixturevalue(request.param)
 
 
 def by_key(rows):
@@ -60,6 +66,7 @@ def test_value_quantiles(spark, county):
             assert rank_error <= len(values) / 200 + 1
 
 
+@pytest.mark.parametrize("county", ["odd_county", "large_county", "crowded_county"], indirect=True)
 def test_frequent_mail_addresses(spark, county):
     exact = f"""
     SELECT {tidy("mail_st_nbr")} AS a, {tidy("mail_st_rt")} AS b, {ZIP5} AS c, count(*)

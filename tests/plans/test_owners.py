@@ -1,6 +1,8 @@
 """Networks, entities and standard addresses. All owners and their typos are made up."""
 
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -8,6 +10,7 @@ from lotline.plans.linking import postal_address_standardization
 from lotline.plans.linking.sql import LINK_ADDRESSES
 from lotline.plans.owners import landlord_networks, owner_entity_resolution
 from lotline.plans.owners.sql import OWNED_PARCELS
+from lotline.schemas import OWNER_KEY
 from tests.counties import feature, read_county, write_county
 from tests.support import bag, lowest_connected, run_sql
 
@@ -49,6 +52,10 @@ OWNERS = [
     ("firm", " ", None, "Talbehope & Sons, Inc.", "1 Dock St", 11, 2022),
     ("firm", None, None, "Talbhope and Sons Inc", "1 Dock St", 12, 2022),
     ("firm", None, "X", "TALBEHOPE AND SONS INC", "500 Quay Road", 13, 2024),
+    ("firm", None, None, "Tablehope & Sons Inc", "1 Dock St", 17, 2022),
+    ("firm", None, None, None, "1 Dock St", 13, 2022),
+    ("firm with a reused id", None, None, "Quillmere Savings Society", "2 Bank St", 10, 2024),
+    ("firm", None, None, "Talbehope & Sons, Inc.", "1 Dock St", 10, 2022),
     ("firm next door", None, None, "Fovavek Realty Corp", "1 Dock St", 14, 2024),
     ("nameless", None, None, None, "1 Dock St", 15, None),
     ("also nameless", None, None, " ", "1 Dock St", 16, None),
@@ -71,7 +78,46 @@ def test_owner_records_resolve_to_the_people_behind_them(spark, tmp_path):
     assert all(len(found) == 1 for found in entities.values())
     assert len(set.union(*entities.values())) == len(entities)
     assert entities["ada"] == {("1/0/1", "person", 5, "Adaline Q Brindle", "7 OAK AVE")}
-    assert entities["firm"] == {("1/10/10", "firm", 4, "Talbehope & Sons, Inc.", "500 QUAY RD")}
+    assert entities["firm"] == {("1/10/10", "firm", 7, "Talbehope & Sons, Inc.", "500 QUAY RD")}
+
+
+def mistyped(rng, word):
+    at = rng.randrange(1, len(word) - 1)
+    slips = ["", word[at] * 2, "x"]
+    swap = word[:at] + word[at + 1] + word[at] + word[at + 2 :]
+    return rng.choice([*(word[:at] + slip + word[at + 1 :] for slip in slips), swap])
+
+
+def test_planted_duplicates_are_found_and_little_else(spark, medium_county, tmp_path):
+    rng = random.Random(11)
+    tables = read_county(medium_county)
+    people = [
+        owner
+        for owner in tables["roll_owner"]
+        if len(tidy(owner["owner_first_name"])) > 3 and len(tidy(owner["owner_last_name"])) > 5
+    ]
+    planted = set()
+    for number, owner in enumerate(rng.sample(people, 400), 1):
+        first, last = (tidy(owner[f"owner_{part}_name"]) for part in ("first", "last"))
+        damage = rng.choice(
+            [
+                {"owner_id": -number, "owner_last_name": mistyped(rng, last)},
+                {"owner_id": -number, "owner_first_name": f"{first[0]}."},
+                {"owner_id": -number, "owner_initial_name": None},
+                {"mail_st_nbr": "1", "mail_zip": "99999", "owner_last_name": mistyped(rng, last)},
+            ]
+        )
+        copy = owner | {"parcel_id": -number} | damage
+        tables["roll_owner"].append(copy)
+        planted.add(frozenset(tuple(row[name] for name in OWNER_KEY) for row in (owner, copy)))
+
+    entities = defaultdict(list)
+    resolved = owner_entity_resolution(spark, write_county(tmp_path, **tables))
+    for row in resolved.where("entity_kind = 'person'").collect():
+        entities[row.entity_id].append(row[:3])
+    found = {frozenset(pair) for keys in entities.values() for pair in combinations(keys, 2)}
+    assert len(found & planted) >= 0.9 * len(planted)
+    assert len(found & planted) >= 0.95 * len(found)
 
 
 def test_resolution_keeps_every_odd_record_once(spark, odd_county):
