@@ -93,6 +93,8 @@ def reconcile_deliveries(features: DataFrame, on_mismatch: OnMismatch) -> DataFr
     return report
 
 
-def feed_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows against records per municipality, with a warning if records came more than once."""
-    return reconcile_deliveries(read_table(spark, data_dir, "address_feature"), "warn")
+def feed_count_reconcile(
+    spark: SparkSession, data_dir: str, on_mismatch: str = "warn"
+) -> DataFrame:
+    """Rows against records per municipality; repeats give a warning, or with 'fail' an error."""
+    return reconcile_deliveries(read_table(spark, data_dir, "address_feature"), on_mismatch)

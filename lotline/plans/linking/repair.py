@@ -15,7 +15,7 @@ from lotline.functions.labels import parcel_street
 from lotline.functions.text import blank_to_null, tidy
 from lotline.operators.edit_distance import within_edits
 from lotline.operators.joins import splittable_join, without_key_in
-from lotline.operators.nearby import within_distance
+from lotline.operators.nearby import nearby_sites
 from lotline.operators.tables import union_all
 from lotline.plans.linking.link import print_keys, unlinked_points
 from lotline.schemas import PARCEL_KEY
@@ -65,7 +65,7 @@ def match_by_position(
     """For each point, the nearest parcel within `max_feet`."""
     placed = points.withColumns(grid.point_position()).select(*POINT_KEY, "east", "north")
     return (
-        within_distance(placed, _alike(parcels, parcel_position()), max_feet)
+        nearby_sites(placed, _alike(parcels, parcel_position()), max_feet)
         .groupBy(*POINT_KEY)
         .agg(F.min(F.struct("distance", "first")).alias("best"))
         .select(*POINT_KEY, "best.first.*", F.col("best.distance").alias("distance_ft"))

@@ -141,7 +141,8 @@ def enrich_parcels(
     for side in (assessments, additional, _calendars(roll)):
         parcels = parcels.join(side, PARCEL_KEY, "left")
     crowded = crowded_keys(map(roll.table, _VARIANT_TABLES), PARCEL_KEY, crowded_rows)
-    parcels = fan_out(parcels, list(_variants(roll).values()), PARCEL_KEY, crowded)
+    narrowest_first = sorted(_variants(roll).values(), key=lambda side: len(side.columns))
+    parcels = fan_out(parcels, narrowest_first, PARCEL_KEY, crowded)
 
     never_null = [
         "owner_typ",

@@ -1,6 +1,6 @@
 """The Spark session the command line runs on."""
 
-from pyspark import SparkConf
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -28,10 +28,9 @@ def get_session(app_name: str = "lotline") -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    conf = SparkConf()
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+    # What spark-submit and spark-defaults.conf have set arrives as system properties.
+    unset = {key: DEFAULTS[key] for key in DEFAULTS if SparkContext.getSystemProperty(key) is None}
+    return SparkSession.builder.config(map=unset).appName(app_name).getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1,7 +1,7 @@
 """The input tables, read from a folder that holds one `<name>.parquet` each."""
 
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +30,22 @@ def read_archived_export(spark: SparkSession, data_dir: str, export_file: str) -
 class Roll:
     """The ten tables of an assessment roll, wherever they are stored, and the years in force.
 
-    `table` returns a table by its name. `year` pins the current roll year; without it that is the
-    latest year assessed.
+    `table` returns a table by its name, and is asked once for each. `year` pins the current roll
+    year, or is a function that finds it; without it that is the latest year assessed.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], year: int | None = None):
-        self.table = table
+    def __init__(
+        self, table: Callable[[str], DataFrame], year: int | Callable[[], int | None] | None = None
+    ):
+        self.table = cache(table)
         self._year = year
 
     @cached_property
     def current_year(self) -> int | None:
         """The year being worked on. It is a plain number, so every scan can be pruned by it."""
-        if self._year is not None:
-            return self._year
-        return self.table("assessment").agg(F.max("roll_yr")).first()[0]
+        if self._year is None:
+            return self.table("assessment").agg(F.max("roll_yr")).first()[0]
+        return self._year() if callable(self._year) else self._year
 
     @property
     def final_year(self) -> int | None:

@@ -8,7 +8,7 @@ import pytest
 
 from lotline.operators.edit_distance import DIRECT_COMPARISONS, within_edits
 from lotline.operators.fill import correct_typos, fill_from_peers
-from lotline.operators.nearby import within_distance
+from lotline.operators.nearby import nearby_sites
 from lotline.operators.similarity import similar_pairs
 from tests.support import bag, table
 
@@ -78,13 +78,13 @@ def test_similar_pairs(spark, threshold):
     )
 
 
-def test_within_distance(spark):
+def test_sparse_sites_are_all_found(spark):
     rng = random.Random(6)
     probes = [(n, rng.uniform(-500, 500), rng.uniform(-500, 500)) for n in range(150)]
     sites = [(n, rng.randrange(-500, 500, 20), rng.randrange(-500, 500, 20)) for n in range(150)]
     probes += [(-1, 100.0, 0.0), (-2, -60.0, -80.0), (-3, 1e300, -1e300)]
     sites += [(-1, 200.0, 0.0), (-2, 0.0, 0.0)]
-    found = within_distance(
+    found = nearby_sites(
         table(spark, "probe int, east double, north double", [*probes, (-9, None, 0.0)]),
         table(spark, "site int, east double, north double", [*sites, (-9, 0.0, None)]),
         100,
@@ -96,6 +96,26 @@ def test_within_distance(spark):
     )
 
 
+def test_the_nearest_sites_of_a_packed_cell_are_found_among_few_pairs(spark):
+    rng = random.Random(7)
+    packed = [(east, north) for east in range(-40, 50) for north in range(-40, 50)]
+    sites = [(n, *place) for n, place in enumerate([*rng.sample(packed, 6_000), (140, 0)])]
+    probes = [(n, rng.uniform(-160, 160), rng.uniform(-160, 160)) for n in range(150)]
+    probes += [(-n, n + 0.5, 0.5) for n in range(1, 30)]
+    found = nearby_sites(
+        table(spark, "probe int, east double, north double", probes),
+        table(spark, "site int, east double, north double", sites),
+        100,
+    )
+    pairs = bag(found.select("probe", "site"))
+    assert set(pairs.values()) == {1}
+    assert len(pairs) < 200 * len(probes)
+    for probe in probes:
+        distances = {site[0]: math.dist(probe[1:], site[1:]) for site in sites}
+        least = min(100, *distances.values())
+        assert all((probe[0], site) in pairs for site in distances if distances[site] == least)
+
+
 def test_gaps_are_filled_only_where_peers_agree(spark):
     rows = [("a", "ST"), ("a", None), ("b", "ST"), ("b", "RD"), ("b", None), (None, "ST")]
     rows += [(None, None)]
