@@ -53,6 +53,11 @@ def or_space(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(" "))
 
 
+def edits_up_to(left: Column, right: Column, most: int) -> Column:
+    """The edit distance in code points, or -1 if it is above `most`."""
+    return F.when(left == right, 0).otherwise(F.levenshtein(left, right, most))
+
+
 def trigrams(value: ColumnOrName) -> Column:
     """The distinct runs of three code points, spaces included."""
     return F.array_distinct(F.regexp_extract_all(value, F.lit(r"(?s)(?=(...))."), 1))

@@ -27,49 +27,56 @@ def similar_pairs(texts: DataFrame, block: Sequence[str], text: str, threshold:
         raise ValueError("the threshold must be above 0.5 and at most 1")
     # Filters work in whole numbers, on a ratio that is never above the threshold.
     ratio = Fraction(int(Fraction(str(threshold)) * 1_000), 1_000)
-    first, second = f"{text}_a", f"{text}_b"
 
-    texts = checkpoint(texts.select(*block, text).distinct()).dropna().where(F.length(text) >= 3)
-    signatures = checkpoint(_summaries(texts, text, ratio)).select(
-        *block, text, "size", "bitmap", F.inline(_signatures(ratio))
-    )
-    own_columns = (text, "size", "bitmap", "reach")
-    left, right = (
-        signatures.withColumnsRenamed({name: f"{name}_{side}" for name in own_columns})
-        for side in "ab"
+    # Texts are known by a serial number until the end, so a long one is not copied per trigram.
+    distinct = texts.select(*block, text).distinct()
+    numbered = checkpoint(distinct.withColumn("serial", F.monotonically_increasing_id())).dropna()
+    signatures = checkpoint(_summaries(numbered, block, text, ratio)).select(
+        "block_hash", "serial", "size", "bitmap", F.inline(_signatures(ratio))
     )
+    left, right = (_suffixed(signatures, side, ["signature", "block_hash"]) for side in "ab")
     candidates = (
         # Spark's size estimates ignore what exploding adds, so it must not broadcast on them.
         left.hint("merge")
-        .join(right, ["signature", *block])
-        .where(_could_be_similar(ratio) & (F.col(first) < F.col(second)))
-        .select(*block, first, second, "size_a", "size_b")
+        .join(right, ["signature", "block_hash"])
+        .where((F.col("serial_a") < F.col("serial_b")) & _could_be_similar(ratio))
+        .select("serial_a", "serial_b", "size_a", "size_b")
         .distinct()
     )
+    candidates = splittable_join(candidates, _suffixed(numbered, "a", block), ["serial_a"])
+    candidates = splittable_join(candidates, _suffixed(numbered, "b", block), ["serial_b", *block])
 
+    first, second = f"{text}_a", f"{text}_b"
     shared = F.col("shared")
     similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
     overlap = F.size(F.array_intersect(trigrams(first), trigrams(second)))
     return (
         # As a generator the overlap is computed once per distinct pair, not inside the join.
         candidates.withColumn("shared", F.explode(F.array(overlap)))
+        .withColumns({first: F.least(first, second), second: F.greatest(first, second)})
         .select(*block, first, second, similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _summaries(texts: DataFrame, text: str, ratio: Fraction) -> DataFrame:
+def _suffixed(rows: DataFrame, side: str, shared: Sequence[str]) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
+
+
+def _summaries(texts: DataFrame, block: Sequence[str], text: str, ratio: Fraction) -> DataFrame:
     """Describe each text's trigrams by their `size`, a `bitmap` and the `rarest` of them.
 
     Those are two more than the text may fail to share. The bitmap flips one of 64 bits per trigram.
     """
-    pieces = texts.withColumn("piece", F.explode(trigrams(text)))
+    pieces = texts.select(
+        "serial", F.xxhash64(*block).alias("block_hash"), F.explode(trigrams(text)).alias("piece")
+    )
     frequencies, _ = spool(pieces.groupBy("piece").agg(F.count("*").alias("frequency")))
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "piece")))["piece"]
     spare = F.floor(F.count("*") * (ratio.denominator - ratio.numerator) / ratio.denominator)
     return (
         splittable_join(pieces, frequencies, ["piece"], "left")
-        .groupBy(*texts.columns)
+        .groupBy("serial", "block_hash")
         .agg(
             F.count("*").alias("size"),
             F.expr("bit_xor(shiftleft(1L, hash(piece) & 63))").alias("bitmap"),

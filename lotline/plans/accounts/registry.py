@@ -26,7 +26,6 @@ ACCOUNTS = struct(county_record_id=LONG, account_id=TEXT, account_number=LONG)
 REGISTRY = struct(county_record_id=LONG, account_id=TEXT, account_number=LONG, issued_in=INT)
 
 DATABASE_TABLE = "account_registry"
-DATABASE_TYPES = "county_record_id BIGINT, account_id VARCHAR(4000), account_number BIGINT"
 
 
 def number_new_records(
@@ -117,7 +116,9 @@ def seeded_registry(
 
 def mirror_accounts(accounts: DataFrame, database: Database, table: str = DATABASE_TABLE) -> None:
     """Replace the contents of a database table by the accounts, for applications that query it."""
-    database.replace_contents(accounts.select(*ACCOUNTS.names), table, DATABASE_TYPES)
+    text = f"VARCHAR({database.text_length})"
+    types = f"county_record_id BIGINT, account_id {text}, account_number BIGINT"
+    database.replace_contents(accounts.select(*ACCOUNTS.names), table, types)
 
 
 def id_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.labels import comparable_owner_name, owner_name, zip5
 from lotline.functions.postal import standard_line
-from lotline.functions.text import WHITE_SPACE_RUN, join_present, tidy
+from lotline.functions.text import WHITE_SPACE_RUN, edits_up_to, join_present, tidy
 from lotline.operators.dedup import keep_first
 from lotline.operators.fill import correct_typos, fill_from_peers
 from lotline.operators.graph import connected_groups
@@ -126,7 +126,7 @@ def _adopt_usual_name(records: DataFrame) -> DataFrame:
     records = records.withColumn("owner_id", F.col("record.owner_id"))
     spellings = records.groupBy("owner_id", F.col("last").alias("usual")).count().dropna()
     usual = keep_first(spellings, ["owner_id"], [F.desc("count"), "usual"]).drop("count")
-    differs = F.levenshtein("last", "usual", MAX_EDITS_UNDER_ONE_ID) < 0
+    differs = edits_up_to(F.col("last"), F.col("usual"), MAX_EDITS_UNDER_ONE_ID) < 0
     return (
         splittable_join(records, usual, ["owner_id"], "left")
         .withColumn("last", F.when(differs, F.col("last")).otherwise(F.col("usual")))

@@ -38,6 +38,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_rows, ho
         assert most_hot_rows_in_one_task(splittable_join(hot_rows, lookup, ["key"], how)) <= 5_000
 
 
+def test_a_hot_key_is_spread_even_if_the_lookup_turns_out_empty(spark, hot_rows):
+    lookup = hot_rows.groupBy("key").count().where("count = 0")
+    with configured(spark, AS_IF_LARGE):
+        joined = splittable_join(hot_rows, lookup, ["key"], "left")
+        placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed[placed.key == 0].task.value_counts().max() <= 5_000
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         splittable_join(table(spark, "key int", []), table(spark, "key long", []), ["key"])
