@@ -9,7 +9,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotline.plans.accounts.prior import read_import_file
 from lotline.plans.accounts.registry import mirror_accounts, open_registry, seeded_registry
@@ -23,8 +23,8 @@ from lotline.session import get_session
 from lotline.settings import MAIN_CITY, WHOLE_COUNTY, ImportSettings
 from lotline.sources.database import Database
 from lotline.sources.delimited import read_export_file
-from lotline.sources.paged_feed import PAGE_SIZE, FeatureService, PageFolder
-from lotline.sources.saved_queries import BUNDLED_QUERIES
+from lotline.sources.paged_feed import PAGE_SIZE, FeatureService, FeedError, PageFolder
+from lotline.sources.saved_queries import BUNDLED_QUERIES, UnknownQueryError
 from lotline.sources.tables import Roll, read_roll, read_table
 from lotline.sources.versions import VersionedFolder
 from lotline.streaming import addresses, edits
@@ -49,7 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (FeedError, FileNotFoundError, UnknownQueryError) as error:
+        raise SystemExit(f"lotline: {error}") from error
 
 
 def _export(args: Arguments) -> None:
@@ -115,15 +118,13 @@ def _job(args: Arguments) -> None:
         if kind not in (int, float, str, str | None):
             raise SystemExit(f"{args.name} has no option {name!r} that can be set here")
         options[name] = kind(value) if kind in (int, float) else value
-    rows = job(spark, args.input, **options)
-    print(VersionedFolder(spark, f"{args.output}/results/{args.name}").replace(rows.write.parquet))
+    _publish(job(spark, args.input, **options), args)
 
 
 def _sql(args: Arguments) -> None:
     """Run a saved SQL file over the input tables and publish its rows as Parquet."""
-    spark = get_session()
-    rows = named_query_run(spark, args.input, args.name, args.queries, dict(args.set))
-    print(VersionedFolder(spark, f"{args.output}/queries/{args.name}").replace(rows.write.parquet))
+    parameters = dict(args.set)
+    _publish(named_query_run(get_session(), args.input, args.name, args.queries, parameters), args)
 
 
 def _stream(args: Arguments) -> None:
@@ -133,6 +134,20 @@ def _stream(args: Arguments) -> None:
         job.catch_up()
     else:
         job.follow(args.every).awaitTermination()
+    if args.publish:
+        _publish(job.read(), args)
+
+
+def _paths(args: Arguments) -> None:
+    """Print the data folders that are in force for an output, or those that are not."""
+    folder = VersionedFolder(get_session(), args.folder)
+    for path in folder.unused_paths() if args.unused else folder.current().paths:
+        print(path)
+
+
+def _publish(rows: DataFrame, args: Arguments) -> None:
+    folder = VersionedFolder(rows.sparkSession, f"{args.output}/results/{args.name}")
+    print(folder.replace(rows.write.parquet))
 
 
 def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
@@ -234,10 +249,16 @@ def _parser() -> Parser:
 
     stream = command("stream", _stream, "arrivals", "output")
     stream.add_argument("name", choices=list(STREAMS))
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 minutes'")
+    ending.add_argument("--publish", action="store_true", help="then copy the result to Parquet")
     stream.add_argument("--files-per-batch", type=int)
     _roll_options(stream)
     _town_options(stream)
+
+    paths = command("paths", _paths)
+    paths.add_argument("folder")
+    paths.add_argument("--unused", action="store_true", help="superseded and abandoned ones")
     return parser
 
 

@@ -20,6 +20,8 @@ from lotline.sources.tables import read_archived_export
 log = logging.getLogger(__name__)
 
 KEY = ["parcel_id"]
+
+# What marks the old and the new value of a shared column.
 SUFFIXES = ("_old1", "_new1")
 
 # Columns that describe a line of a file rather than a parcel. An unnamed first column reads as _c0.

@@ -29,6 +29,7 @@ from lotline.scratch import checkpoint, scratch_folder
 from lotline.sources.delimited import publish_delimited
 from lotline.sources.tables import Roll, read_roll
 
+# The columns of the extract, in the order in which its users expect them.
 EXTRACT = struct(
     **text("swis", "section", "sub_section", "block", "lot", "sub_lot", "suffix", "print_key"),
     grid_east=LONG,
@@ -51,6 +52,7 @@ EXTRACT = struct(
     **text("pa_owner_name_suffix", "pr_own_code"),
 )
 
+# The columns that the wide extract adds.
 _VALUATION_AND_INVENTORY = struct(
     **text("bank_code", "mortgage_nbr", "sch_code"),
     front=MEASURE,
@@ -76,6 +78,7 @@ INVENTORY = {
     "res_bldg": (1, ["bldg_style", "nbr_bedrooms"]),
 }
 
+# The tables in which nothing bounds the number of different rows that a parcel has.
 _VARIANT_TABLES = ["roll_owner", "historical", "deed_ref", *INVENTORY]
 
 # Assessment columns that appear a second time, prefixed 'pr_' and never null.

@@ -11,6 +11,7 @@ from lotline.operators.dedup import keep_first
 from lotline.schemas import OWNER_KEY, PARCEL_KEY
 from lotline.sources.tables import Roll, read_roll
 
+# The roll's codes for owner types.
 PRIMARY = "P"
 ADDITIONAL = "A"
 

@@ -25,7 +25,7 @@ def extract_snapshot(spark: SparkSession, cache_dir: str) -> KeyedTable:
 def cached_extract(roll: Roll, snapshot: KeyedTable) -> DataFrame:
     """The extract as stored in `snapshot`. The roll is read only if nothing is stored yet."""
     if not snapshot.exists():
-        snapshot.replace(extract_rows(roll))
+        snapshot.replace(extract_rows(roll), roll_year=roll.current_year)
     return snapshot.read()
 
 
@@ -33,12 +33,15 @@ def refresh_extract(roll: Roll, snapshot: KeyedTable, since: datetime) -> DataFr
     """Extract anew the parcels edited at or after the local time `since`, and return their keys.
 
     Only their rows are joined and written. Until that is complete the earlier extract stays in
-    force. A new roll year or a deleted parcel leaves no edit and needs a full extract.
+    force. A new roll year changes every parcel without an edit, so it needs a new cache.
     """
+    cached_year = snapshot.folder.current().notes["roll_year"]
+    if cached_year != roll.current_year:
+        raise ValueError(f"the cached extract is of {cached_year}, not {roll.current_year}")
     recent = F.col("last_modified") >= F.lit(since.isoformat()).cast(LOCAL_TIME)
     edited, count = spool(roll.table("track_mgr").where(recent).select(*PARCEL_KEY).distinct())
     if count:
-        snapshot.upsert(extract_rows(roll.restricted_to(edited)), since=since.isoformat())
+        snapshot.upsert(extract_rows(roll.restricted_to(edited)), roll_year=cached_year)
     return edited
 
 

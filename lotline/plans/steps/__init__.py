@@ -1,36 +1,36 @@
 """The intermediate results of an export run, one job each, for tracing a surprising output row."""
 
 from lotline.plans.steps.exporting import (
-    dated_tsv_sink,
-    dedup_keep_first,
-    id_high_water_mark,
-    key_lookup,
-    mail_merge_sink,
-    suffixed_left_join,
+    highest_account_number,
+    import_as_written,
+    known_records,
+    mail_merge_as_written,
+    old_lines_with_new,
+    street_survivors,
 )
 from lotline.plans.steps.extracting import (
-    distinct_hidden_keys,
-    latest_per_key,
-    parcel_enrich,
-    roll_year_slice,
+    enriched_parcels,
+    extract_line_index,
+    final_year_assessments,
+    latest_deed_entries,
+    repeated_extract_rows,
     roll_years,
-    sort_extract,
 )
-from lotline.plans.steps.pulling import ordered_page, source_filter_count
+from lotline.plans.steps.pulling import expected_pull_sizes, feature_page_places
 
 __all__ = [
-    "dated_tsv_sink",
-    "dedup_keep_first",
-    "distinct_hidden_keys",
-    "id_high_water_mark",
-    "key_lookup",
-    "latest_per_key",
-    "mail_merge_sink",
-    "ordered_page",
-    "parcel_enrich",
-    "roll_year_slice",
+    "enriched_parcels",
+    "expected_pull_sizes",
+    "extract_line_index",
+    "feature_page_places",
+    "final_year_assessments",
+    "highest_account_number",
+    "import_as_written",
+    "known_records",
+    "latest_deed_entries",
+    "mail_merge_as_written",
+    "old_lines_with_new",
+    "repeated_extract_rows",
     "roll_years",
-    "sort_extract",
-    "source_filter_count",
-    "suffixed_left_join",
+    "street_survivors",
 ]

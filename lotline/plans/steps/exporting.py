@@ -25,14 +25,14 @@ from lotline.sources.tables import read_points, read_table
 from lotline.sources.versions import VersionedFolder
 
 
-def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point and the parcel that stand for each of the city's street addresses."""
     parcels = read_table(spark, data_dir, "parcel")
     kept = street_addresses(read_points(spark, data_dir), parcels, MAIN_CITY)
     return kept.select("property_street", "feed_seq", "id", "print_key", *PARCEL_KEY)
 
 
-def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every address record, whether the prior import knows it, and under which account."""
     features = read_table(spark, data_dir, "address_feature")
     records = features.select(F.col("id").alias("county_record_id")).distinct()
@@ -42,12 +42,14 @@ def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def id_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_account_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest account number in the prior import, after which new ones are issued."""
     return read_prior_import(spark, data_dir).highest_number()
 
 
-def dated_tsv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def import_as_written(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish today's import and return it as the application will read it from the files."""
     output_dir, today = output_dir or scratch_folder(spark, "import"), date.today()
     property_import(spark, data_dir, output_dir, today)
@@ -55,7 +57,9 @@ def dated_tsv_sink(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_delimited(spark, path, IMPORT, TAB)
 
 
-def mail_merge_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mail_merge_as_written(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the mail merge and return it as a word processor will read it from the files."""
     output_dir = output_dir or scratch_folder(spark, "mail-merge")
     mail_merge(spark, data_dir, output_dir)
@@ -63,7 +67,7 @@ def mail_merge_sink(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_delimited(spark, path, MAIL_MERGE)
 
 
-def suffixed_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def old_lines_with_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the old export with all its lines in the new list, before any is chosen."""
     old, new = read_old_and_new(spark, data_dir)
     return suffixed_join(old, keyed_like_old(new), KEY, SUFFIXES)

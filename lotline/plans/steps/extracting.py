@@ -25,25 +25,25 @@ def roll_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessments.agg(latest.alias("current_year"), (latest - 1).alias("final_year"))
 
 
-def roll_year_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_year_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assessments that an extract draws on: those of the final year."""
     roll = read_roll(spark, data_dir)
     return roll.in_year("assessment", roll.final_year)
 
 
-def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_deed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's latest entries in each deed ledger, before those without a book are dropped."""
     return latest_entries(ledger_entries(read_roll(spark, data_dir)))
 
 
-def parcel_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide extract before it is repeated per edit date, with only the last as `fmdate`."""
     parcels = enrich_parcels(read_roll(spark, data_dir), WIDE_EXTRACT)
     last_edit = compact_date(F.array_max("edit_dates"))
     return parcels.withColumn("fmdate", last_edit).select(*WIDE_EXTRACT.names)
 
 
-def distinct_hidden_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract rows that differ only in columns it does not show, with their `copies`."""
     extract = extract_rows(read_roll(spark, data_dir))
     # All other columns of the extract follow from these.
@@ -51,7 +51,9 @@ def distinct_hidden_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.groupBy(*identity).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
 
 
-def sort_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_line_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the extract and index it: the district and print key on each line of its files."""
     root = f"{output_dir or scratch_folder(spark, 'extract')}/roll_extract"
     publish_extract(read_roll(spark, data_dir), root)

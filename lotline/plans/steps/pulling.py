@@ -9,7 +9,7 @@ from lotline.sources.paged_feed import PAGE_SIZE
 from lotline.sources.tables import read_points, read_table
 
 
-def source_filter_count(
+def expected_pull_sizes(
     spark: SparkSession, data_dir: str, municipality: str = MAIN_CITY.municipality
 ) -> DataFrame:
     """The features and pages that a pull should see, with and without the municipality filter."""
@@ -20,7 +20,9 @@ def source_filter_count(
     return scopes.withColumn("pages", F.ceil(F.col("features") / PAGE_SIZE))
 
 
-def ordered_page(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def feature_page_places(
+    spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Where every feature lies when the county's feed is paged by id, to request it again."""
     features = read_table(spark, data_dir, "address_feature").select("id", "feed_seq")
     earlier = F.col("position") - 1

@@ -6,7 +6,7 @@ from lotline.plans.exports.sql import CITY_ADDRESSES, MAIL_MERGE, OLD_LEFT_JOIN_
 from lotline.plans.roll.sql import LATEST_LEDGER_ENTRIES, ROLL_EXTRACT, ROLL_EXTRACT_WIDE
 from lotline.plans.sql import CURRENT_YEAR, POINTS, as_read_from_text
 
-SOURCE_FILTER_COUNT = f"""
+EXPECTED_PULL_SIZES = f"""
 SELECT *, (features + 9999) // 10000 AS pages
 FROM (
     SELECT 'all' AS scope, count(*) AS features FROM address_feature
@@ -14,49 +14,49 @@ FROM (
     SELECT 'city', count(*) FROM ({POINTS}) WHERE mcdname = 'MAIN CITY')
 """
 
-ORDERED_PAGE = """
+FEATURE_PAGE_PLACES = """
 SELECT id, feed_seq, earlier // 10000 * 10000 AS page_offset, earlier - page_offset AS place
 FROM (SELECT *, row_number() OVER (ORDER BY id, feed_seq) - 1 AS earlier FROM address_feature)
 """
 
 ROLL_YEARS = "SELECT max(roll_yr) AS current_year, current_year - 1 AS final_year FROM assessment"
 
-ROLL_YEAR_SLICE = f"SELECT * FROM assessment WHERE roll_yr = {CURRENT_YEAR} - 1"
+FINAL_YEAR_ASSESSMENTS = f"SELECT * FROM assessment WHERE roll_yr = {CURRENT_YEAR} - 1"
 
-LATEST_PER_KEY = LATEST_LEDGER_ENTRIES
+LATEST_DEED_ENTRIES = LATEST_LEDGER_ENTRIES
 
-PARCEL_ENRICH = f"""
+ENRICHED_PARCELS = f"""
 SELECT * FROM ({ROLL_EXTRACT_WIDE})
 QUALIFY fmdate IS NOT DISTINCT FROM max(fmdate) OVER (PARTITION BY swis, parcel_id)
 """
 
-DISTINCT_HIDDEN_KEYS = f"""
+REPEATED_EXTRACT_ROWS = f"""
 SELECT swis, parcel_id, powner_id, sale_date, fmdate, copies
 FROM (SELECT *, count(*) AS copies FROM ({ROLL_EXTRACT}) GROUP BY ALL) WHERE copies > 1
 """
 
-SORT_EXTRACT = f"""
+EXTRACT_LINE_INDEX = f"""
 SELECT row_number() OVER (ORDER BY e.swis, e.print_key NULLS FIRST) AS line_no,
     nullif(swis, '') AS swis, nullif(print_key, '') AS print_key
 FROM ({ROLL_EXTRACT}) e
 """
 
-DEDUP_KEEP_FIRST = f"""
+STREET_SURVIVORS = f"""
 SELECT property_street, feed_seq, id, print_key, swis, parcel_id FROM ({CITY_ADDRESSES})
 """
 
-KEY_LOOKUP = f"""
+KNOWN_RECORDS = f"""
 SELECT DISTINCT id AS county_record_id, account_id IS NOT NULL AS is_known, account_id
 FROM address_feature LEFT JOIN ({ID_REGISTRY}) known ON id = known.county_record_id
 """
 
-ID_HIGH_WATER_MARK = HIGHEST_NUMBER
+HIGHEST_ACCOUNT_NUMBER = HIGHEST_NUMBER
 
-DATED_TSV_SINK = f"SELECT {as_read_from_text(imports.IMPORT)} FROM ({PROPERTY_IMPORT})"
+IMPORT_AS_WRITTEN = f"SELECT {as_read_from_text(imports.IMPORT)} FROM ({PROPERTY_IMPORT})"
 
-MAIL_MERGE_SINK = f"SELECT {as_read_from_text(imports.MAIL_MERGE)} FROM ({MAIL_MERGE})"
+MAIL_MERGE_AS_WRITTEN = f"SELECT {as_read_from_text(imports.MAIL_MERGE)} FROM ({MAIL_MERGE})"
 
-SUFFIXED_LEFT_JOIN = f"""
+OLD_LINES_WITH_NEW = f"""
 SELECT was.parcel_id, was.row_seq AS row_seq_old1, was.file_index AS file_index_old1,
     was.print_key AS print_key_old1, was.owner_last_name AS owner_last_name_old1,
     was.owner_first_name AS owner_first_name_old1, was.remarks,

@@ -43,19 +43,19 @@ def decode_points(features: DataFrame) -> DataFrame:
 
 def decode_in_full(features: DataFrame) -> DataFrame:
     """Like `decode_points`, with every property that the feed is known to send."""
-    parsed = _parsed(features, OBJECTID=VariantType(), UNIT=TEXT, SURVEY=TEXT)
+    field_notes = struct(NOTE=TEXT, TAGS=ArrayType(TEXT))
+    parsed = _parsed(features, OBJECTID=VariantType(), UNIT=TEXT, SURVEY=field_notes)
     # Only a JSON integer is an object id; a variant still knows that "12" and 12.0 are not.
     is_integer = F.schema_of_variant("parsed.OBJECTID") == "BIGINT"
     objectid = F.when(is_integer, F.try_variant_get("parsed.OBJECTID", "$", "bigint"))
-    nested = parse_object("parsed.SURVEY", struct(NOTE=TEXT, TAGS=ArrayType(TEXT)))
     return parsed.select(
         "feed_seq",
         "id",
         objectid.alias("objectid"),
         *_address(),
         F.col("parsed.UNIT").alias("unit"),
-        nested["NOTE"].alias("survey_note"),
-        nested["TAGS"].alias("survey_tags"),
+        F.col("parsed.SURVEY.NOTE").alias("survey_note"),
+        F.col("parsed.SURVEY.TAGS").alias("survey_tags"),
         F.col("geometry.type").alias("geometry_type"),
         *_coordinates(),
     )

@@ -21,7 +21,9 @@ from lotline.schemas import LONG, TEXT, struct
 from lotline.sources import files
 from lotline.sources.features import ADDRESS_PROPERTIES
 
+# The most features that the service returns for one request.
 PAGE_SIZE = 10_000
+
 PAGES = struct(page_offset=LONG, body=TEXT)
 
 

@@ -22,6 +22,12 @@ ZIPS = ["00101", "00101 ", "00102", "00101-1234", "001011234", "101"]
 FIRST_NAMES = ["Ada", " ada ", "Nan", "Zoë"]
 LAST_NAMES = ["Lee", "LEE\xa0", "Brindlewood Holdings LLC", "Brindlewod Holdings LLC", *AWKWARD]
 ACCOUNT_FORMS = ["TRN{}"] * 6 + ["TRN00{}", "{}", " TRN{}\t", "trn{}", "TRN{}A", "{}TRN", "TRN-{}"]
+FIELD_NOTES = [
+    {"NOTE": 'a "b"', "TAGS": ["x", "y"]},
+    {"TAGS": [1, None, ["z"]], "NOTE": None},
+    *({"TAGS": tags, "NOTE": 1} for tags in ("x", "", [], {"a": [1]})),
+    *({}, 3, "", [{"NOTE": "in a list"}], '{"NOTE": "in a string"}'),
+]
 
 TEXT_POOLS = {
     "print_key": PRINT_KEYS,
@@ -167,14 +173,13 @@ def _odd_feature(rng: random.Random, feed_seq: int) -> dict:
         "ZIPCODE": _text(rng, [*ZIPS, 101]),
         "zipcode": "99999",
         "UNIT": rng.choice(["APT 1", 4, [1, "x"], {"FLOOR": {"NO": 2}}]),
-        "SURVEY": rng.choice(
-            [{"NOTE": 'a "b"', "TAGS": ["x", "y"]}, {"NOTE": 1, "TAGS": "x"}, {}, 3]
-        ),
+        "SURVEY": rng.choice(FIELD_NOTES),
     }
     place = [rng.uniform(-150, 350) / 300_000 - 40, rng.uniform(-150, 350) / 360_000 + 30]
     misfits = [None, [], [1.0], [None, 1.0], [float("nan"), 30.0], [1e300, -1e300], [*place, 9.0]]
     coordinates = place if rng.random() < 0.8 else rng.choice(misfits)
-    sent = {key: value for key, value in properties.items() if rng.random() < 0.95}
+    shuffled = rng.sample(list(properties.items()), len(properties))
+    sent = {key: value for key, value in shuffled if rng.random() < 0.95}
     text = json.dumps(sent, ensure_ascii=rng.random() < 0.5)
     not_objects = [None, "", "null", "5", f"[{text}]", text[:-3], text.replace('"', "'")]
     not_objects += [text * 2, text + "}", text + " and more"]

@@ -14,7 +14,7 @@ from lotline.plans.exports.addresses import read_addresses
 from lotline.plans.exports.imports import IMPORT, MAIL_MERGE
 from lotline.plans.exports.letters import bundle_streets
 from lotline.plans.exports.refresh import refresh_export
-from lotline.plans.steps.sql import DATED_TSV_SINK, MAIL_MERGE_SINK
+from lotline.plans.steps.sql import IMPORT_AS_WRITTEN, MAIL_MERGE_AS_WRITTEN
 from lotline.settings import ImportSettings
 from lotline.sources.delimited import TAB, read_delimited
 from lotline.sources.stored import KeyedTable
@@ -41,7 +41,7 @@ def test_a_rerun_replaces_the_import_and_issues_nothing(spark, odd_county, tmp_p
     assert bag(open_registry(spark, str(tmp_path)).read()) == registered
 
     [path] = published_import(spark, tmp_path).paths
-    assert_matches_sql(read_delimited(spark, path, IMPORT, TAB), odd_county, DATED_TSV_SINK)
+    assert_matches_sql(read_delimited(spark, path, IMPORT, TAB), odd_county, IMPORT_AS_WRITTEN)
 
 
 def test_every_municipality_gets_its_own_complete_import(spark, odd_county, tmp_path):
@@ -73,9 +73,9 @@ def test_a_run_survives_stops_and_then_needs_no_source(spark, odd_county, tmp_pa
     published = run.run_export(spark, all_down, cache, output, RUN_DATE)
     assert bag(open_registry(spark, output).read()) == saved
     imported = read_delimited(spark, published.property_import, IMPORT, TAB)
-    assert_matches_sql(imported, odd_county, DATED_TSV_SINK)
+    assert_matches_sql(imported, odd_county, IMPORT_AS_WRITTEN)
     merged = read_delimited(spark, published.mail_merge, MAIL_MERGE)
-    assert_matches_sql(merged, odd_county, MAIL_MERGE_SINK)
+    assert_matches_sql(merged, odd_county, MAIL_MERGE_AS_WRITTEN)
 
     with pytest.raises(ValueError, match="caches only MAIN CITY"):
         run.load_sources(spark, sources, cache, "KELMARSK")

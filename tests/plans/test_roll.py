@@ -47,6 +47,15 @@ def test_a_refreshed_extract_equals_a_full_one(spark, odd_county, tmp_path, monk
         assert_matches_sql(snapshot.read(), odd_county, sql.ROLL_EXTRACT)
 
 
+def test_a_refresh_needs_a_cached_extract_of_the_same_year(spark, odd_county, tmp_path):
+    snapshot, roll = extract_snapshot(spark, str(tmp_path)), read_roll(spark, odd_county)
+    with pytest.raises(FileNotFoundError):
+        refresh_extract(roll, snapshot, datetime(2024, 1, 1))
+    snapshot.replace(snapshot.scan([]), roll_year=2023)
+    with pytest.raises(ValueError, match="of 2023, not 2024"):
+        refresh_extract(roll, snapshot, datetime(2024, 1, 1))
+
+
 def test_a_lookup_in_a_filled_cache_needs_no_roll(spark, odd_county, tmp_path):
     roll_street_lookup(spark, odd_county, cache_dir=str(tmp_path))
     found = roll_street_lookup(spark, "no such folder", "Elm", str(tmp_path))

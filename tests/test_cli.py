@@ -11,7 +11,6 @@ from lotline.plans.catalog import JOBS
 from lotline.plans.roll.sql import NAMED_QUERY_RUN
 from lotline.sources.database import embedded_database
 from lotline.sources.delimited import read_export_file
-from lotline.sources.versions import VersionedFolder
 from tests.counties import feature, write_rows
 from tests.support import assert_matches_sql, bag
 
@@ -85,5 +84,13 @@ def test_a_stream_catches_up_in_batches(spark, lotline, tmp_path):
     arrivals.mkdir()
     for number in (1, 2):
         write_rows(arrivals / f"{number}.parquet", "address_feature", [feature(number, 5)])
-    lotline("stream", "latest-points", arrivals=arrivals, output=tmp_path, files_per_batch=1)
-    assert VersionedFolder(spark, f"{tmp_path}/latest_points").current().number == 1
+    places = {"arrivals": arrivals, "output": tmp_path}
+    [path] = lotline("stream", "latest-points", "--publish", **places, files_per_batch=1)
+    assert spark.read.parquet(path).select("id", "feed_seq", "deliveries").collect() == [(5, 2, 2)]
+    assert len(lotline("paths", f"{tmp_path}/latest_points")) == 2
+    assert lotline("paths", f"{tmp_path}/latest_points", "--unused") == []
+
+
+def test_an_unknown_saved_query_is_a_plain_error(lotline, odd_county, tmp_path):
+    with pytest.raises(SystemExit, match="no query 'missing'"):
+        lotline("sql", "missing", input=odd_county, output=tmp_path)
