@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Row-by-row formatting and parsing, all built from Spark's own functions and run in the JVM."""

@@ -23,3 +23,13 @@ def merge_group(groups: int = 512) -> Column:
     A global aggregate would send the sketches of all partitions, however many, to a single task.
     """
     return (F.spark_partition_id() % groups).alias("merge_group")
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than there are cores, ahead of costly work on each row.
+
+    Spark splits files by size, and very many rows compress into one split. A large table already
+    has enough partitions and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

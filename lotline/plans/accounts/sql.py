@@ -27,6 +27,7 @@ REGISTRY_DATABASE_WRITE = f"SELECT * EXCLUDE (row_seq) FROM ({ID_REGISTRY})"
 
 
 def stable_ids(points: str) -> str:
+    """The account id of every record in the table `points`."""
     return f"""
     SELECT id,
         coalesce(known.account_id, 'TRN' || (({HIGHEST_NUMBER}) + row_number() OVER (

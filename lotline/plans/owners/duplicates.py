@@ -21,6 +21,7 @@ from lotline.operators.fill import correct_typos, fill_from_peers
 from lotline.operators.graph import connected_groups
 from lotline.operators.joins import splittable_join
 from lotline.operators.similarity import similar_pairs
+from lotline.operators.tables import on_all_cores
 from lotline.plans.linking.standardize import standardize, written_owner_address
 from lotline.schemas import OWNER_KEY
 from lotline.scratch import checkpoint
@@ -69,8 +70,8 @@ def owner_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `entity_id` is the key of the entity's first record.
     """
-    tables = (read_table(spark, data_dir, name) for name in ("roll_owner", "parcel_to_owner"))
-    return resolve_owners(*tables)
+    owners = on_all_cores(read_table(spark, data_dir, "roll_owner"))
+    return resolve_owners(owners, read_table(spark, data_dir, "parcel_to_owner"))
 
 
 def _profiles(owners: DataFrame, links: DataFrame) -> DataFrame:

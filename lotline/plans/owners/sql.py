@@ -67,6 +67,26 @@ FROM (
 WHERE owner_name IS NOT NULL QUALIFY owner_rank <= 10
 """
 
+LANDLORD_NETWORKS = f"""
+WITH RECURSIVE owned AS (
+    SELECT swis, parcel_id, row_number() OVER (ORDER BY swis, parcel_id) AS place,
+        if({present("owner_last_name")} IS NULL, NULL, {COMPARABLE_NAME}) AS name,
+        {tidy("mail_st_nbr")} || chr(9) || {tidy("mail_st_rt")} || chr(9) || {ZIP5} AS address
+    FROM ({OWNED_PARCELS})),
+ties AS (
+    SELECT place, min(place) OVER (PARTITION BY shared) AS other
+    FROM (SELECT place, unnest([name, address]) AS shared FROM owned) WHERE shared IS NOT NULL),
+reach(place, origin) AS (
+    SELECT place, place FROM owned ANTI JOIN (FROM ties WHERE other < place) USING (place)
+    UNION
+    SELECT other, origin FROM reach
+    JOIN (FROM ties UNION SELECT other, place FROM ties) USING (place) WHERE origin < other)
+SELECT owned.swis, owned.parcel_id, head.swis AS network_swis, head.parcel_id AS network_parcel_id,
+    count(*) OVER (PARTITION BY origin) AS network_size
+FROM owned JOIN (SELECT place, min(origin) AS origin FROM reach GROUP BY place) USING (place)
+JOIN owned head ON head.place = origin
+"""
+
 SIMILAR_OWNER_PAIRS = f"""
 WITH pieces AS (
     SELECT zip5, name, len(pieces) AS size, unnest(pieces) AS piece

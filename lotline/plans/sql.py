@@ -8,18 +8,22 @@ _SPACE = r"[\t-\r\x1c-\x1f\x{85}\p{Z}]"
 
 
 def strip(value: str) -> str:
+    """Without surrounding white space."""
     return f"regexp_replace({value}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def present(value: str) -> str:
+    """Stripped, and null if blank."""
     return f"nullif({strip(value)}, '')"
 
 
 def tidy(value: str) -> str:
+    """In upper case with single spaces, and null if blank."""
     return f"upper(regexp_replace({present(value)}, '{_SPACE}+', ' ', 'g'))"
 
 
 def as_read_from_text(schema: StructType) -> str:
+    """A select list in which empty text has become null."""
     return ", ".join(
         f"nullif({field.name}, '') AS {field.name}" if field.dataType == TEXT else field.name
         for field in schema
@@ -27,10 +31,12 @@ def as_read_from_text(schema: StructType) -> str:
 
 
 def suffix_repeated(street: str, suffix: str) -> str:
+    """Whether the street's last word is its suffix."""
     return f"coalesce(string_split({tidy(street)}, ' ')[-1] = upper({strip(suffix)}), false)"
 
 
 def street_line(number: str, pre_dir: str, street: str, suffix: str, post_dir: str) -> str:
+    """The nonblank pieces of a street line, with the suffix only once."""
     return f"""concat_ws(' ', {present(number)}, {present(pre_dir)}, {present(street)},
         if({suffix_repeated(street, suffix)}, NULL, {present(suffix)}), {present(post_dir)})"""
 
@@ -73,6 +79,7 @@ WHERE ranking_by_roll_yr = 1
 
 
 def lead_owners(year: str, owner_type: str = "P") -> str:
+    """Each parcel's lowest owner of a type in a year."""
     return f"""
     SELECT * FROM ({OWNER_LINKS}) WHERE owner_type = '{owner_type}' AND roll_yr = {year}
     QUALIFY row_number() OVER (

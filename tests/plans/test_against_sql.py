@@ -24,7 +24,6 @@ WITHOUT_SQL = [
     "approx_print_key_overlap",
     "approx_value_quantiles",
     "assessed_value_model",
-    "landlord_networks",
     "owner_entity_resolution",
     "postal_address_standardization",
     "property_class_model",
