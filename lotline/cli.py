@@ -24,7 +24,7 @@ from lotline.settings import MAIN_CITY, WHOLE_COUNTY, ImportSettings
 from lotline.sources.database import Database
 from lotline.sources.delimited import read_export_file
 from lotline.sources.paged_feed import PAGE_SIZE, FeatureService, FeedError, PageFolder
-from lotline.sources.saved_queries import BUNDLED_QUERIES, UnknownQueryError
+from lotline.sources.saved_queries import UnknownQueryError
 from lotline.sources.tables import Roll, read_roll, read_table
 from lotline.sources.versions import VersionedFolder
 from lotline.streaming import addresses, edits
@@ -244,7 +244,7 @@ def _parser() -> Parser:
 
     sql = command("sql", _sql, "input", "output")
     sql.add_argument("name", help="the file's name without .sql")
-    sql.add_argument("--queries", default=str(BUNDLED_QUERIES), metavar="PATH")
+    sql.add_argument("--queries", metavar="PATH", help="by default the bundled queries")
     _pairs_option(sql, "--set", "a parameter of the query")
 
     stream = command("stream", _stream, "arrivals", "output")

@@ -9,18 +9,15 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Unicode white space and the separators U+001C to U+001F, in code point order.
-WHITE_SPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-WHITE_SPACE_RUN = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
+# Unicode white space and the separators U+001C to U+001F.
+_SPACES = r"\t-\r\x1c-\x1f\x85\p{Z}"
+WHITE_SPACE_RUN = f"[{_SPACES}]+"
+_FIRST_TO_LAST_NONSPACE = f"(?s)[^{_SPACES}](?:.*[^{_SPACES}])?"
 
 
 def strip(value: ColumnOrName) -> Column:
     """Remove surrounding white space of every kind; `trim` alone removes only spaces."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+    return F.regexp_extract(value, _FIRST_TO_LAST_NONSPACE, 0)
 
 
 def blank_to_null(value: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.text import ColumnOrName
-from lotline.operators.joins import with_key_in
+from lotline.operators.joins import splittable_join
 
 
 def top_per_group(
@@ -35,4 +35,5 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     Any number of rows may tie, so they are fetched by a join rather than ranked in a window.
     """
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return with_key_in(rows, latest, [*keys, version])
+    # A semi join would be copied into every branch of a union, and the aggregate along with it.
+    return splittable_join(rows, latest, [*keys, version]).select(*rows.columns)

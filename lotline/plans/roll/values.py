@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.schemas import PARCEL_KEY, TABLES
-from lotline.sources.saved_queries import BUNDLED_QUERIES, QueryFolder
+from lotline.sources.saved_queries import QueryFolder
 from lotline.sources.tables import read_table
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,7 +19,7 @@ def named_query_run(
     spark: SparkSession,
     data_dir: str,
     name: str = "roll_years",
-    query_dir: str = str(BUNDLED_QUERIES),
+    query_dir: str | None = None,
     parameters: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run a saved SQL file over the input tables; by default the totals of the active parcels."""

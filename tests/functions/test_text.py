@@ -5,22 +5,23 @@ import sys
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.functions.text import (
-    WHITE_SPACE,
-    blank_to_null,
-    is_blank,
-    matches,
-    strip,
-    tidy,
-    trigrams,
-)
+from lotline.functions.text import blank_to_null, is_blank, matches, strip, tidy, trigrams
 from tests.support import table
 
+CHARACTERS = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+WHITE_SPACE = "".join(filter(str.isspace, CHARACTERS))
 TEXTS = st.text(WHITE_SPACE + "aZ0éß青🏠\u200b", max_size=8)
 
 
-def test_white_space_is_what_unicode_calls_white_space():
-    assert WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
+def test_white_space_is_what_unicode_calls_white_space(spark):
+    blank = table(spark, "text string", zip(CHARACTERS)).where(is_blank("text"))
+    assert "".join(sorted(text for (text,) in blank.collect())) == WHITE_SPACE
+
+
+def test_very_long_text_is_stripped_whole(spark):
+    text = "a🏠" * 200_000 + " " * 400_000 + "🏠"
+    rows = table(spark, "text string", [(f"\t{text}" + "\n" * 400_000,)])
+    assert rows.select(strip("text")).first()[0] == text
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotline.schemas import INT, TEXT, struct
 from lotline.sources.stored import KeyedTable, StoredTable
 from lotline.sources.versions import VersionedFolder
-from tests.support import bag, table
+from tests.support import bag, plan_of, table
 
 SCHEMA = struct(key=INT, value=TEXT)
 
@@ -82,3 +82,10 @@ def test_an_upsert_leaves_the_base_files_alone(spark, tmp_path):
 
     assert {file: file.stat().st_mtime_ns for file in Path(base).iterdir()} == before
     assert stored.scan(stored.folder.current().paths[1:]).collect() == [(2, "c")]
+
+
+def test_the_plan_grows_only_in_step_with_the_parts(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for step in range(8):
+        stored.upsert(rows_of(spark, (step, "a")))
+    assert plan_of(stored.read()).count("FileScan") <= 3 * 8
