@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import splittable_join, with_group_values
 from lotline.scratch import checkpoint, spool
 
 
@@ -30,10 +30,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
         .where(F.col("members") > 1)
     )
     links = splittable_join(keyed, anchors, ["key"]).select(F.col("member").alias("node"), "other")
-    components = _components(links)
-
-    lowest = components.groupBy("component").agg(F.min("node").alias("group"))
-    grouped = splittable_join(components, lowest, ["component"])
+    grouped = with_group_values(_components(links), ["component"], group=F.min("node"))
     return (
         memberships.select("member")
         .distinct()

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.scratch import spool
+
 _KEY_HASH = "_key_hash"
 
 
@@ -34,6 +36,18 @@ def splittable_join(
     )
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, as a window would but without gathering the group.
+
+    The groups are written first, so that Spark knows their size before it plans the join. Were it
+    to learn only after shuffling that there are few, it would broadcast them and yet run no more
+    tasks than there are groups. `rows` are read twice, and those with a null key are left out.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups, _ = spool(rows.groupBy(*keys).agg(*named))
+    return splittable_join(rows, groups, keys)
+
+
 def with_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`, which should have each key once. Null never occurs."""
     return splittable_join(rows, other.select(*keys), keys, "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.text import ColumnOrName
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import with_group_values
 from lotline.scratch import checkpoint
 
 # One small row per run is collected and broadcast, so their number has to stay modest.
@@ -61,6 +61,5 @@ def with_position_in_group(
     as many tasks as it needs. Keys must not be null.
     """
     numbered = with_position(rows, [*keys, *order], name)
-    groups = numbered.groupBy(*keys).agg(F.min(name).alias("_start"), F.count("*").alias(size))
-    within = (F.col(name) - F.col("_start") + 1).alias(name)
-    return splittable_join(numbered, groups, keys).select(*rows.columns, within, size)
+    grouped = with_group_values(numbered, keys, _start=F.min(name), **{size: F.count("*")})
+    return grouped.select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name), size)

@@ -12,7 +12,7 @@ from lotline.functions.keys import (
 from lotline.functions.text import matches, or_space
 from lotline.operators.dedup import keep_first
 from lotline.operators.graph import connected_groups
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import splittable_join, with_group_values
 from lotline.plans.accounts.prior import read_prior_import
 from lotline.schemas import PARCEL_KEY
 from lotline.scratch import checkpoint
@@ -56,19 +56,14 @@ def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records tangled together by shared or shifted account numbers, to be repaired as a whole."""
     ties = checkpoint(_record_accounts(spark, data_dir).toDF("member", "key"))
-    groups = checkpoint(connected_groups(ties))
     # An account lies in one group, so it can be counted at any one of its records.
     accounts = ties.groupBy("key").agg(F.min("member").alias("member")).groupBy("member").count()
-    sizes = (
-        groups.join(accounts, "member", "left")
-        .groupBy("group")
-        .agg(F.count("*").alias("group_records"), F.sum("count").alias("group_accounts"))
-    )
-    return splittable_join(groups, sizes, ["group"]).select(
+    records = checkpoint(connected_groups(ties).join(accounts, "member", "left"))
+    sizes = {"group_records": F.count("*"), "group_accounts": F.sum("count")}
+    return with_group_values(records, ["group"], **sizes).select(
         F.col("member").alias("county_record_id"),
         F.col("group").alias("group_id"),
-        "group_records",
-        "group_accounts",
+        *sizes,
     )
 
 

@@ -7,7 +7,7 @@ from lotline.functions.labels import comparable_mail_address, comparable_owner_n
 from lotline.functions.text import is_blank
 from lotline.operators.dedup import top_per_group
 from lotline.operators.graph import connected_groups
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import splittable_join, with_group_values
 from lotline.plans.roll.ownership import PRIMARY, holdings, owners_of_type, parcels_with_owner
 from lotline.schemas import OWNER_KEY, PARCEL_KEY
 from lotline.scratch import checkpoint
@@ -50,8 +50,7 @@ def landlord_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     networks = checkpoint(connected_groups(memberships))
-    sizes = networks.groupBy("group").agg(F.count("*").alias("network_size"))
-    return splittable_join(networks, sizes, ["group"]).select(
+    return with_group_values(networks, ["group"], network_size=F.count("*")).select(
         "member.*",
         *(F.col("group")[column].alias(f"network_{column}") for column in PARCEL_KEY),
         "network_size",

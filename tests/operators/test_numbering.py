@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.operators.numbering import with_position, with_position_in_group
 from tests.support import bag, configured, plan_of, table
@@ -34,5 +35,18 @@ def test_a_hot_group_is_numbered_across_partitions(spark):
     )
 
 
+def test_two_groups_do_not_mean_two_tasks(spark):
+    rows = spark.range(200_000).withColumn("half", F.col("id") < 100_000)
+    only_tiny_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    }
+    with configured(spark, only_tiny_broadcasts):
+        numbered = with_position_in_group(rows, ["half"], ["id"], "at", "size")
+        placed = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.value_counts().max() <= 60_000
+
+
 def test_no_rows_get_no_numbers(spark):
     assert with_position(table(spark, "value long", []), ["value"], "position").collect() == []
