@@ -1,5 +1,8 @@
 """The Spark session the command line runs on."""
 
+import os
+from pathlib import Path
+
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -40,3 +43,15 @@ def get_session(app_name: str = "lotline") -> SparkSession:
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a local one, whose tasks share its memory and its disk."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where it lies.
+
+    On a cluster the package is installed on the nodes or shipped with `--py-files`.
+    """
+    if runs_in_one_process(spark):
+        environment = spark.sparkContext.environment
+        known = environment.get("PYTHONPATH", "").split(os.pathsep)
+        paths = dict.fromkeys([*filter(None, known), str(Path(__file__).parent.parent)])
+        environment["PYTHONPATH"] = os.pathsep.join(paths)
