@@ -14,6 +14,7 @@ from lotline.llm.language_id import LanguageModel, identify_languages
 from lotline.llm.license_scan import find_licenses
 from lotline.llm.license_templates import BASE_PHRASES, NOTICES
 from lotline.llm.line_frequency import judge_documents
+from lotline.llm.main_text import extract_main_text
 from lotline.llm.neighbour_vote import NeighbourModel, score_quality
 from lotline.llm.positional_index import PositionalIndex
 
@@ -54,6 +55,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out().alias("held_out"), *found.columns[1:])
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    texts = extract_main_text(read_texts(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_blocks", "n_repeated_blocks")
+
+
 def read_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -> Vocabulary:
     """The 50k byte-level vocabulary, by default from the local folder that TOKENIZER_DIR names."""
     folder = tokenizer_dir or f"file://{Path(os.environ['TOKENIZER_DIR']).absolute()}"
