@@ -78,9 +78,10 @@ class LanguageModel:
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of `lang_pred`, `score` and `bits_per_byte` for each whole text.
 
-        `score` is the winner's share of the odds, from 0 to 1, and `bits_per_byte` its estimated
-        cross-entropy. A tie goes to the first language. A text that is null or has no letter, and
-        any text if no language is known, gets `und` with score 0 and null bits.
+        `score` is the winner's share of the odds, from 0 to 1; it is near 0 for an unknown script.
+        `bits_per_byte` is the estimated cross-entropy. A tie goes to the first language. A text
+        that is null or has no letter, and any text if no language is known, gets `und` with score 0
+        and null bits.
         """
         fields = "lang_pred string, score double, bits_per_byte double"
         return per_text(text, partial(_predict, self), fields)
@@ -132,12 +133,14 @@ def _predict(model: LanguageModel, texts: pa.Array) -> tuple:
     # A phrase is a place in the reference or, failing that, one of 256 bytes.
     bits = phrases.T * np.log2([len(reference) + 256 for reference in model.references])
     fewest = bits.min(axis=1)
-    odds = np.exp2((fewest[:, None] - bits) / _BITS_PER_DOUBLING)
+    # Spelling the text out byte by byte stands for every language that is not known.
+    lengths = np.array([len(text) for text in normalised])
+    log_odds = (fewest[:, None] - np.column_stack([bits, 8 * lengths])) / _BITS_PER_DOUBLING
 
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     winners = np.where(has_letter, bits.argmin(axis=1), len(model.languages))
     return (
         pa.array([*model.languages, UNDETERMINED]).take(winners),
-        has_letter / odds.sum(axis=1),
-        pa.array(fewest / [len(text) for text in normalised], mask=~has_letter),
+        has_letter * np.exp2(-np.logaddexp2.reduce(log_odds, axis=1)),
+        pa.array(fewest / lengths, mask=~has_letter),
     )
