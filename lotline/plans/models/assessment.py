@@ -7,7 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.plans.models.features import commonest, parcel_traits, with_features
+from lotline.operators.lookups import Lookup
+from lotline.operators.numbering import with_position
+from lotline.plans.models.features import parcel_traits, with_code_effects, with_features
 from lotline.schemas import PARCEL_KEY
 from lotline.scratch import checkpoint
 from lotline.sources.tables import read_roll
@@ -16,9 +18,6 @@ log = logging.getLogger(__name__)
 
 CODES = ["swis", "bldg_style", "sewer_type", "water_supply"]
 
-# Only this many of the commonest classes are ever predicted, which bounds the model's size.
-MAX_CLASSES = 100
-
 # The logarithm of the largest value that the roll can store.
 MAX_LOG_VALUE = 43.0
 
@@ -32,18 +31,24 @@ def predict_values(parcels: DataFrame) -> DataFrame:
     """Add `predicted_av` to `parcel_traits`, by a log-linear regression that sees no value.
 
     Class, district and size each scale a value by a factor, so the logarithm is close to linear.
-    The regression is solved from sums gathered in a single pass.
+    The codes' plain averages mix their effect with that of size, so a second fit adds what the
+    first still gets wrong for each code. Each fit is solved from sums gathered in a single pass.
     """
     is_training = ~F.col("held_out") & (F.col("total_av") > 0)
     if parcels.where(is_training).isEmpty():
         return parcels.withColumn("predicted_av", F.lit(1.0))
 
-    encoded = with_features(parcels, is_training, [*CODES, "known_class"], _sizes())
-    training = encoded.where(is_training).withColumn("label", F.log("total_av"))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(training)
+    fitted = parcels.withColumns({"label": F.log("total_av"), "prediction": F.lit(0.0)})
+    effects = []
+    for name in ("average", "correction"):
+        error = {name: F.col("label") - F.col("prediction")}
+        coded = with_code_effects(fitted, is_training, [*CODES, "known_class"], **error)
+        effects.append(name)
+        encoded = with_features(checkpoint(coded.drop("prediction")), effects, _sizes())
+        model = LinearRegression(solver="normal", regParam=0.001).fit(encoded.where(is_training))
+        fitted = model.transform(encoded).drop("features")
     log_value = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_VALUE))
-    predicted = F.rint(F.exp(log_value)).alias("predicted_av")
-    return model.transform(encoded).select(*parcels.columns, predicted)
+    return fitted.select(*parcels.columns, F.rint(F.exp(log_value)).alias("predicted_av"))
 
 
 def value_errors(predictions: DataFrame) -> Row:
@@ -67,12 +72,15 @@ def predict_classes(parcels: DataFrame) -> DataFrame:
     """Add `predicted_class` to `parcel_traits`, by a decision tree that sees no class.
 
     Classes are defined by thresholds, such as vacant, three bedrooms or over an acre, which is what
-    a tree finds. Without any training row the prediction is null.
+    a tree finds. Every class seen in training can be predicted: the tree gets deeper and its
+    thresholds finer the more there are. Without any training row the prediction is null.
     """
     is_training = ~F.col("held_out") & F.col("known_class").isNotNull()
-    classes = commonest(parcels.where(is_training).select("known_class"), MAX_CLASSES)
-    if len(classes) < 2:
-        only_class = classes[0] if classes else None
+    sizes = parcels.where(is_training).groupBy(F.col("known_class").alias("class")).count()
+    ranked = with_position(sizes, [F.desc("count"), "class"], "place")
+    classes = Lookup(ranked.select("class", (F.col("place") - 1.0).alias("label")))
+    if classes.count < 2:
+        only_class = classes.rows.first()["class"] if classes.count else None
         return parcels.withColumn("predicted_class", F.lit(only_class).cast("string"))
 
     measures = {
@@ -81,24 +89,35 @@ def predict_classes(parcels: DataFrame) -> DataFrame:
         "total_av": F.log("total_av"),
         "land_share": F.try_divide("land_av", "total_av"),
     }
-    encoded = with_features(parcels, is_training, CODES, measures)
-    label = F.array_position(F.lit(classes), F.col("known_class")) - 1
+    labelled = classes.joined_to(parcels.withColumn("class", F.col("known_class")), ["class"], "left")
+    leanings = {"to_rare": F.log1p("label"), "to_commonest": (F.col("label") == 0).cast("double")}
+    coded = checkpoint(with_code_effects(labelled, is_training, CODES, **leanings))
+    encoded = with_features(coded, list(leanings), measures)
     # The tree samples rows to place its thresholds; a fixed layout makes that sample repeatable.
     training = (
-        encoded.where(is_training & (label >= 0))
+        encoded.where(is_training)
         .repartition(parcels.sparkSession.sparkContext.defaultParallelism, *PARCEL_KEY)
         .sortWithinPartitions(*PARCEL_KEY)
-        .select("features", label.alias("label"))
+        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes.count}})
+    )
+    tree = DecisionTreeClassifier(
+        impurity="entropy",
+        maxDepth=classes.count.bit_length() + 4,
+        maxBins=max(32, 4 * classes.count),
+        minInstancesPerNode=5,
+        seed=1,
     )
-    model = DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=5, seed=1).fit(training)
-    predicted = F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_class")
-    return model.transform(encoded).select(*parcels.columns, predicted)
+    predicted = tree.fit(training.select("features", "label")).transform(encoded)
+    numbered = predicted.select(*parcels.columns, F.col("prediction").alias("label"))
+    named = classes.joined_to(numbered, ["label"])
+    return named.select(*parcels.columns, F.col("class").alias("predicted_class"))
 
 
 def class_accuracies(predictions: DataFrame) -> Row:
     """Accuracy on held-out parcels: of the `model`, and of always naming the commonest class."""
     known = predictions.where(F.col("known_class").isNotNull())
-    usual = commonest(known.where(~F.col("held_out")).select("known_class"), 1)
+    sizes = known.where(~F.col("held_out")).groupBy("known_class").count()
+    usual = [row.known_class for row in sizes.orderBy(F.desc("count"), "known_class").take(1)]
     hits = {
         "model": F.col("predicted_class") == F.col("known_class"),
         "baseline": F.col("known_class").isin(usual),

@@ -7,7 +7,7 @@ from statistics import fmean, median, mode
 import pytest
 
 from lotline.plans.models import address_link_model, assessed_value_model, property_class_model
-from tests.counties import read_county, write_county
+from tests.counties import feature, read_county, write_county
 from tests.support import bag, run_sql
 
 
@@ -91,3 +91,55 @@ def test_a_roll_without_variety_predicts_its_only_value(spark, tmp_path, parcels
     county = write_county(tmp_path, assessment=assessments)
     assert {row.predicted_av for row in assessed_value_model(spark, county).collect()} == {5_000}
     assert {row.predicted_class for row in property_class_model(spark, county).collect()} == {"210"}
+
+
+def test_every_one_of_many_classes_can_be_predicted(spark, tmp_path):
+    classes = [code for code in range(150) for _ in range(25 if code < 100 else 15)]
+    assessments = [
+        {"swis": "1", "parcel_id": n, "roll_yr": 2024, "prop_class": str(code)}
+        | {"total_av": 1_000 * (code + 1)}
+        for n, code in enumerate(classes)
+    ]
+    predicted = property_class_model(spark, write_county(tmp_path, assessment=assessments))
+    rare = predicted.where("held_out AND CAST(known_class AS INT) >= 100").collect()
+    assert fmean(row.predicted_class == row.known_class for row in rare) > 0.95
+
+
+def test_every_one_of_many_districts_affects_the_value(spark, tmp_path):
+    assessments = [
+        {"swis": str(district), "parcel_id": n, "roll_yr": 2024, "total_av": 500 * (district + 1)}
+        for district in range(2_000)
+        for n in range(5)
+    ]
+    predicted = assessed_value_model(spark, write_county(tmp_path, assessment=assessments))
+    assert all(0.9 < row.predicted_av / row.total_av < 1.1 for row in predicted.collect())
+
+
+def test_streets_that_only_suffix_and_zip_tell_apart(spark, tmp_path):
+    parcels, features = [], []
+    for n in range(1_600):
+        number, (suffix, zipcode) = str(n // 2 + 1), [("ST", "00101"), ("AVE", "00102")][n % 2]
+        parcels.append(
+            {"swis": "1", "parcel_id": n, "print_key": str(n), "loc_muni_name": "Main City"}
+            | {"loc_st_nbr": number, "loc_st_name": f"Elm {suffix}", "loc_zip": zipcode}
+        )
+        address = {"ST_NUMBER": number, "ST_NAME": "ELM", "SUFFIX": suffix, "ZIPCODE": zipcode}
+        features.append(feature(n, n, PRINTKEY=str(n), **address))
+    county = write_county(tmp_path, parcel=parcels, address_feature=features)
+    matches = address_link_model(spark, county).collect()
+    assert all(row.match_parcel_id == row.feed_seq for row in matches)
+
+
+def test_parcels_of_one_address_are_told_apart_by_position(spark, tmp_path):
+    parcels, features = [], []
+    for n in range(300):
+        east, north = 500 * (1 + n % 20), 500 * (1 + n // 20)
+        parcels.append(
+            {"swis": "1", "parcel_id": n, "print_key": str(n), "loc_zip": "00101"}
+            | {"loc_st_nbr": "1", "loc_st_name": "Campus", "grid_east": east, "grid_north": north}
+        )
+        address = {"ST_NUMBER": 1, "ST_NAME": "CAMPUS", "ZIPCODE": "00101"}
+        features.append(feature(n, n, (east + 120, north), PRINTKEY=str(n), **address))
+    county = write_county(tmp_path, parcel=parcels, address_feature=features)
+    matches = address_link_model(spark, county).collect()
+    assert all(row.match_parcel_id == row.feed_seq for row in matches)
