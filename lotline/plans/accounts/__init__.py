@@ -9,7 +9,6 @@ from lotline.plans.accounts.audit import (
 from lotline.plans.accounts.registry import (
     assign_stable_ids,
     id_registry,
-    registry_database_write,
     registry_successive_runs,
 )
 
@@ -19,7 +18,6 @@ __all__ = [
     "id_registry",
     "parcel_account_numbers",
     "registry_conflicts",
-    "registry_database_write",
     "registry_successive_runs",
     "reverse_id_registry",
 ]

@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.keys import ACCOUNT_PREFIX, prefixed_key
+from lotline.operators.joins import with_key_in
 from lotline.operators.numbering import with_position
 from lotline.parallel import together
 from lotline.plans.accounts.prior import PriorImport, read_prior_import
 from lotline.schemas import INT, LONG, TEXT, struct
 from lotline.scratch import checkpoint, scratch_folder
 from lotline.settings import MAIN_CITY, ImportSettings
-from lotline.sources.database import Database, embedded_database
+from lotline.sources.database import Database
 from lotline.sources.features import in_municipality
 from lotline.sources.stored import StoredTable, publish_table
 from lotline.sources.tables import read_points, read_table
+from lotline.sources.versions import Version
 
 ACCOUNTS = struct(county_record_id=LONG, account_id=TEXT, account_number=LONG)
 REGISTRY = struct(county_record_id=LONG, account_id=TEXT, account_number=LONG, issued_in=INT)
 
 DATABASE_TABLE = "account_registry"
 
+_RECORD = ["county_record_id"]
+
 
 def number_new_records(
     points: DataFrame, known: DataFrame, highest_number: int, prefix: str = ACCOUNT_PREFIX
@@ -55,7 +59,7 @@ class AccountRegistry:
     """The registry stored at `root`. New ids are `prefix` and a number."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ACCOUNT_PREFIX):
-        self.table = StoredTable(spark, f"{root}/accounts", REGISTRY)
+        self.table = StoredTable(spark, f"{root}/accounts", REGISTRY, lookup_keys=_RECORD)
         self.quarantine = f"{root}/quarantine"
         self.prefix = prefix
 
@@ -82,8 +86,21 @@ class AccountRegistry:
         job got in first, this one fails rather than issue the same numbers again.
         """
         previous = self.table.folder.current()
+        return self._issue(points, self.table.read(previous), previous, notes)[1]
+
+    def accounts_of(self, points: DataFrame, **notes: Any) -> DataFrame:
+        """Like `issue`, for few points: look only their records up, once, and return their rows."""
+        previous = self.table.folder.current()
+        records = checkpoint(points.groupBy("id").agg(F.min("feed_seq").alias("feed_seq")))
+        wanted = records.select("id").toDF(*_RECORD)
+        known = checkpoint(with_key_in(self.table.read_near(wanted, previous), wanted, _RECORD))
+        return known.unionByName(self._issue(records, known, previous, notes)[0])
+
+    def _issue(
+        self, points: DataFrame, known: DataFrame, previous: Version, notes: dict[str, Any]
+    ) -> tuple[DataFrame, int]:
         highest = previous.notes["highest_number"]
-        new = number_new_records(points, self.table.read(previous), highest, self.prefix)
+        new = number_new_records(points, known, highest, self.prefix)
 
         written = Observation()
         path = self.table.write_part(
@@ -94,7 +111,7 @@ class AccountRegistry:
         issued = written.get["accounts"]
         paths = [*previous.paths, path] if issued else previous.paths
         self.table.publish(paths, previous, **notes, highest_number=highest + issued)
-        return issued
+        return self.table.scan([path]), issued
 
 
 def open_registry(
@@ -154,12 +171,3 @@ def registry_successive_runs(
     for points in (city, county, county):
         registry.issue(points)
     return registry.read().drop("account_number")
-
-
-def registry_database_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the database mirror in an embedded database: write it, rerun, and read it back."""
-    accounts = checkpoint(read_prior_import(spark, data_dir).accounts().select(*ACCOUNTS.names))
-    with embedded_database(spark) as database:
-        mirror_accounts(accounts, database)
-        mirror_accounts(accounts, database)
-        return checkpoint(database.read_table(DATABASE_TABLE, ACCOUNTS, "county_record_id"))

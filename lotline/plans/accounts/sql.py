@@ -23,8 +23,6 @@ ID_REGISTRY = f"""
 SELECT county_record_id, row_seq, account_id, account_number FROM ({PRIOR_ACCOUNTS})
 """
 
-REGISTRY_DATABASE_WRITE = f"SELECT * EXCLUDE (row_seq) FROM ({ID_REGISTRY})"
-
 
 def stable_ids(points: str) -> str:
     """The account id of every record in the table `points`."""

@@ -29,7 +29,13 @@ def parcel_per_print_key(parcels: DataFrame) -> DataFrame:
 
 def link_points(points: DataFrame, parcels: DataFrame, match_null_keys: bool = False) -> DataFrame:
     """The points whose print key is exactly a parcel's, with that parcel's columns."""
-    owners_of_keys = parcel_per_print_key(parcels)
+    return link_to_key_owners(points, parcel_per_print_key(parcels), match_null_keys)
+
+
+def link_to_key_owners(
+    points: DataFrame, owners_of_keys: DataFrame, match_null_keys: bool = False
+) -> DataFrame:
+    """Like `link_points`, given the result of `parcel_per_print_key`."""
     if not match_null_keys:
         return splittable_join(points, owners_of_keys, ["print_key"])
     # Inside a struct, null equals null.

@@ -3,32 +3,48 @@
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lotline.operators.dedup import keep_latest
 from lotline.operators.joins import without_key_in
 from lotline.operators.tables import union_all
+from lotline.schemas import INT
+from lotline.sources import files
 from lotline.sources.versions import Version, VersionedFolder
 
 MAX_PARTS = 32
 
+# In a table that is read by key, a part gets a bucket for about this much data, up to this many.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 14
+
+_BUCKET = "key_bucket"
+_BUCKETED = "-buckets-"
+
 
 class StoredTable:
     """A table with a declared schema, which changes only from one whole version to the next.
 
     A version consists of parts, each written by one Spark job. Once there are more than
-    `max_parts`, they are rewritten as one.
+    `max_parts`, the small recent ones are rewritten as one. With `lookup_keys`, large parts are
+    partitioned by a hash of those columns, so that `read_near` can skip most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, max_parts: int = MAX_PARTS
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        max_parts: int = MAX_PARTS,
+        lookup_keys: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.schema = schema
         self.max_parts = max_parts
+        self.lookup_keys = list(lookup_keys)
 
     def exists(self) -> bool:
         """Whether a complete version has been published."""
@@ -38,6 +54,18 @@ class StoredTable:
         """The rows of `version`, by default the newest."""
         return self._combined((version or self.folder.current()).paths)
 
+    def read_near(self, wanted: DataFrame, version: Version | None = None) -> DataFrame:
+        """All rows with the `lookup_keys` that occur in `wanted`, among others that share a bucket.
+
+        Join the result to `wanted`: the other rows are incomplete and may be out of date.
+        """
+        parts = (version or self.folder.current()).paths
+        most = max(map(_bucket_count, parts), default=1)
+        if most == 1:
+            return self._combined(parts)
+        touched = wanted.select(self._bucket(most)).distinct().collect()
+        return self._combined(parts, [bucket for (bucket,) in touched])
+
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any
     ) -> None:
@@ -51,27 +79,56 @@ class StoredTable:
         """Write rows without publishing them, and return their path."""
         path = self.folder.draft()
         rows.select(*self.schema.names).to(self.schema).write.parquet(path)
+        needed = files.total_bytes(self.spark, path) // BUCKET_BYTES if self.lookup_keys else 0
+        if needed < 2:
+            return path
+        # With powers of two, a key's bucket in the largest part tells its bucket in all others.
+        count = min(1 << (needed.bit_length() - 1), MAX_BUCKETS)
+        bucketed = self.scan([path]).withColumn(_BUCKET, self._bucket(count))
+        path = f"{path}{_BUCKETED}{count}"
+        bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
         return path
 
     def publish(self, parts: Sequence[str], after: Version | None, **notes: Any) -> None:
         """Make written parts, oldest first, the version that follows `after`."""
         if len(parts) > self.max_parts:
-            parts = [self.write_part(self._combined(parts))]
+            # A part is rewritten only once the later ones together have outgrown it.
+            sizes = [files.total_bytes(self.spark, part) for part in parts]
+            outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+            first = next(outgrown, len(parts) - 2)
+            parts = [*parts[:first], self.write_part(self._combined(parts[first:]))]
         self.folder.publish(parts, after, **notes)
 
-    def scan(self, parts: Sequence[str]) -> DataFrame:
-        """All rows in the given parts, as they were written."""
-        return self.spark.read.schema(self.schema).parquet(*parts)
+    def scan(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows in the given parts as they were written; of bucketed parts only `buckets`."""
+        plain = [part for part in parts if _bucket_count(part) == 1]
+        scans = [self.spark.read.schema(self.schema).parquet(*plain)]
+        with_bucket = StructType([*self.schema, StructField(_BUCKET, INT)])
+        for part in (part for part in parts if part not in plain):
+            rows, count = self.spark.read.schema(with_bucket).parquet(part), _bucket_count(part)
+            if buckets is not None:
+                rows = rows.where(F.col(_BUCKET).isin({bucket % count for bucket in buckets}))
+            scans.append(rows.drop(_BUCKET))
+        return union_all(scans)
+
+    def _combined(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        return self.scan(parts, buckets)
+
+    def _bucket(self, count: int) -> Column:
+        keys = (F.col(name).cast(self.schema[name].dataType) for name in self.lookup_keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(count)).cast(INT)
+
 
-    def _combined(self, parts: Sequence[str]) -> DataFrame:
-        return self.scan(parts)
+def _bucket_count(part: str) -> int:
+    return int(part.rpartition("/")[2].partition(_BUCKETED)[2] or 1)
 
 
 class KeyedTable(StoredTable):
     """A stored table in which the rows of some keys can be replaced without rewriting the rest.
 
     An upsert writes only the changed rows, and reading lets them override the older ones. A key may
-    have several rows, which are replaced together. Keys must not be null.
+    have several rows, which are replaced together. Keys must not be null. `read_by_key` makes them
+    the lookup keys.
     """
 
     def __init__(
@@ -81,8 +138,9 @@ class KeyedTable(StoredTable):
         schema: StructType,
         keys: Sequence[str],
         max_parts: int = MAX_PARTS,
+        read_by_key: bool = False,
     ):
-        super().__init__(spark, root, schema, max_parts)
+        super().__init__(spark, root, schema, max_parts, keys if read_by_key else ())
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
@@ -91,15 +149,13 @@ class KeyedTable(StoredTable):
         earlier_parts = previous.paths if previous else []
         self.publish([*earlier_parts, self.write_part(rows)], previous, **notes)
 
-    def _combined(self, parts: Sequence[str]) -> DataFrame:
+    def _combined(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         # The first part is normally by far the largest, so it is only filtered and never ranked.
-        base = self.scan(parts[:1])
-        if len(parts) == 1:
+        base, *later = (self.scan([part], buckets) for part in parts)
+        if not later:
             return base
-        changes = union_all(
-            self.scan([part]).withColumn("_part", F.lit(at)) for at, part in enumerate(parts[1:])
-        )
-        newest = changes if len(parts) == 2 else keep_latest(changes, self.keys, "_part")
+        changes = union_all(rows.withColumn("_part", F.lit(at)) for at, rows in enumerate(later))
+        newest = changes if len(later) == 1 else keep_latest(changes, self.keys, "_part")
         unchanged = without_key_in(base, changes.select(*self.keys).distinct(), self.keys)
         return newest.drop("_part").unionByName(unchanged)
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from lotline.plans.accounts.registry import AccountRegistry
 from lotline.plans.exports.addresses import located_points
-from lotline.plans.linking.link import link_points
+from lotline.plans.linking.link import link_to_key_owners, parcel_per_print_key
 from lotline.schemas import BOOLEAN, LONG, PARCEL_KEY, TEXT, struct
+from lotline.scratch import checkpoint
 from lotline.settings import MAIN_CITY, ImportSettings
 from lotline.sources.features import ADDRESS_COLUMNS, decode_points
 from lotline.sources.stored import KeyedTable
-from lotline.streaming.job import StreamJob, fold_into, for_each_batch, upsert_into
+from lotline.streaming.job import StreamJob, fold_into, for_each_batch, static_side, upsert_into
 
 STREETS = struct(
     property_street=TEXT, feed_seq=LONG, id=LONG, swis=TEXT, parcel_id=LONG, points=LONG
@@ -37,13 +38,13 @@ def track_street_addresses(
     """Keep a town's list of street addresses, each with its first linked point and their number.
 
     The link runs inside each batch, where adaptive execution can split a hot print key; in a
-    stateful stream it could not.
+    stateful stream it could not. The parcels are read when the job is built.
     """
-    parcels = parcels.select(*PARCEL_KEY, "print_key")
+    keyed = static_side(parcel_per_print_key(parcels.select(*PARCEL_KEY, "print_key")), ["print_key"])
 
     def link(batch: DataFrame) -> DataFrame:
-        points = located_points(decode_points(batch), settings)
-        linked = link_points(points, parcels, settings.match_null_keys)
+        points = checkpoint(located_points(decode_points(batch), settings))
+        linked = link_to_key_owners(points, keyed.read_near(points), settings.match_null_keys)
         return linked.withColumn("points", F.lit(1).cast(LONG)).select(*STREETS.names)
 
     def first_per_street(rows: DataFrame) -> DataFrame:
@@ -65,14 +66,13 @@ def issue_account_ids(features: DataFrame, registry: AccountRegistry, output_dir
     table = KeyedTable(features.sparkSession, root, RECORD_ACCOUNTS, ["id"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        registry.issue(batch, batch_id=batch_id)
         is_new = F.col("issued_in") > 0
-        accounts = registry.read().select(
+        accounts = registry.accounts_of(batch, batch_id=batch_id).select(
             F.col("county_record_id").alias("id"),
             is_new.alias("is_new"),
             F.when(~is_new, F.col("account_id")).alias("prior_account_id"),
             "account_id",
         )
-        table.upsert(batch.select("id").distinct().join(accounts, "id"))
+        table.upsert(accounts)
 
     return for_each_batch(features.select("feed_seq", "id"), table, store)

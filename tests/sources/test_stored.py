@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.schemas import INT, TEXT, struct
+from lotline.sources import stored as storage
 from lotline.sources.stored import KeyedTable, StoredTable
 from lotline.sources.versions import VersionedFolder
 from tests.support import bag, plan_of, table
@@ -89,3 +90,38 @@ def test_the_plan_grows_only_in_step_with_the_parts(spark, tmp_path):
     for step in range(8):
         stored.upsert(rows_of(spark, (step, "a")))
     assert plan_of(stored.read()).count("FileScan") <= 3 * 8
+
+
+def numbered(spark, count, value):
+    key = F.col("id").cast("int").alias("key")
+    return spark.range(count, numPartitions=2).select(key, F.lit(value).alias("value"))
+
+
+def test_small_parts_are_merged_without_the_base(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=3)
+    stored.replace(numbered(spark, 5_000, "old"))
+    [base] = stored.folder.current().paths
+    for step in range(4):
+        stored.upsert(rows_of(spark, (0, f"step {step}"), (step + 1, "new")))
+        assert stored.folder.current().paths[0] == base
+    changed = [(0, "step 3"), *((key, "new") for key in range(1, 5))]
+    assert bag(stored.read()) == bag([*changed, *((key, "old") for key in range(5, 5_000))])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "BUCKET_BYTES", 2_000)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], read_by_key=True)
+    stored.replace(numbered(spark, 10_000, "old"))
+    stored.upsert(numbered(spark, 2_000, "newer"))
+    stored.upsert(rows_of(spark, (1, "newest")))
+    assert stored.read().count() == 10_000
+
+    wanted = table(spark, "key long", [(1,), (2,), (9_000,)])
+    base = Path(stored.folder.current().paths[0])
+    needed = spark.read.parquet(str(base)).join(wanted, "key").select("key_bucket")
+    others = set(base.glob("key_bucket=*")) - {base / f"key_bucket={n}" for (n,) in bag(needed)}
+    assert len(others) >= 13
+    for file in (file for bucket in others for file in bucket.glob("*.parquet")):
+        file.write_text("damaged on purpose, so that reading it would fail")
+    found = stored.read_near(wanted).join(wanted, "key")
+    assert bag(found) == bag([(1, "newest"), (2, "newer"), (9_000, "old")])
