@@ -27,7 +27,8 @@ def crowded_keys(
     fraction = min(1.0, _SAMPLED_ROWS / rows)
     sample = union_all(table.select(*keys) for table in tables).sample(fraction, seed=0)
     found = sample.groupBy(*keys).count().where(F.col("count") >= rows * fraction).select(*keys)
-    return None if found.isEmpty() else spool(found)[0]
+    found, count = spool(found)
+    return found if count else None
 
 
 def fan_out(

@@ -16,16 +16,18 @@ from lotline.functions.dates import compact_date
 from lotline.functions.text import or_space
 from lotline.operators.fan_out import CROWDED_ROWS, crowded_keys, fan_out
 from lotline.operators.tables import union_all
-from lotline.plans.roll.deeds import current_deeds
+from lotline.parallel import together
+from lotline.plans.roll.deeds import current_deeds, filed, ledger_entries
 from lotline.plans.roll.ownership import (
     ADDITIONAL,
     ADDITIONAL_OWNER_NAMES,
     PRIMARY,
-    current_additional_owners,
+    first_additional_owners,
+    holdings,
     owners_in_year,
 )
 from lotline.schemas import INT, LONG, MEASURE, PARCEL_KEY, TEXT, struct, text
-from lotline.scratch import checkpoint, scratch_folder
+from lotline.scratch import checkpoint, scratch_folder, spool
 from lotline.sources.delimited import publish_delimited
 from lotline.sources.tables import Roll, read_roll
 
@@ -78,9 +80,6 @@ INVENTORY = {
     "res_bldg": (1, ["bldg_style", "nbr_bedrooms"]),
 }
 
-# The tables in which nothing bounds the number of different rows that a parcel has.
-_VARIANT_TABLES = ["roll_owner", "historical", "deed_ref", *INVENTORY]
-
 # Assessment columns that appear a second time, prefixed 'pr_' and never null.
 _RESTATED = ["own_code", "sch_code", "roll_section", "land_av", "total_av", "prop_class"]
 
@@ -111,14 +110,14 @@ def _calendars(roll: Roll) -> DataFrame:
     return edit_dates(roll).groupBy(*PARCEL_KEY).agg(calendar.alias("edit_dates"))
 
 
-def _variants(roll: Roll) -> dict[str, DataFrame]:
+def _variants(roll: Roll, owners: DataFrame) -> dict[str, DataFrame]:
     """Everything but edit dates that a parcel can have several of, each without repeats."""
 
     def described(name: str) -> DataFrame:
         return with_defaults(inventory(roll, name), INVENTORY[name][1]).distinct()
 
     return {
-        "owner_rows": owners_in_year(roll, PRIMARY, roll.current_year),
+        "owner_rows": owners.where(F.col("owner_type") == PRIMARY),
         "deed_rows": current_deeds(roll),
         "land_rows": described("land"),
         "site_rows": described("site"),
@@ -139,12 +138,22 @@ def enrich_parcels(
     assessments = roll.in_year("assessment", roll.final_year).withColumns(
         {f"pr_{name}": F.col(name) for name in _RESTATED}
     )
-    additional = current_additional_owners(roll).withColumn("owner_typ", F.lit(ADDITIONAL))
+    # These are the rows that can give a parcel any number of variants.
+    unbounded = [
+        holdings(roll).where(F.col("roll_yr") == roll.current_year),
+        filed(ledger_entries(roll)),
+        *(inventory(roll, name) for name in INVENTORY),
+    ]
+    (owners, _), crowded = together(
+        assessments.sparkSession,
+        lambda: spool(owners_in_year(roll, [PRIMARY, ADDITIONAL], roll.current_year)),
+        lambda: crowded_keys(unbounded, PARCEL_KEY, crowded_rows),
+    )
+    additional = first_additional_owners(owners).withColumn("owner_typ", F.lit(ADDITIONAL))
     parcels = roll.table("parcel").drop("owner_id")
     for side in (assessments, additional, _calendars(roll)):
         parcels = parcels.join(side, PARCEL_KEY, "left")
-    crowded = crowded_keys(map(roll.table, _VARIANT_TABLES), PARCEL_KEY, crowded_rows)
-    narrowest_first = sorted(_variants(roll).values(), key=lambda side: len(side.columns))
+    narrowest_first = sorted(_variants(roll, owners).values(), key=lambda side: len(side.columns))
     parcels = fan_out(parcels, narrowest_first, PARCEL_KEY, crowded)
 
     never_null = [
@@ -203,7 +212,8 @@ def roll_extract_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_fanout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every parcel that the extract repeats, the factor that each table contributes."""
     roll = read_roll(spark, data_dir)
-    sides = {"edit_dates": edit_dates(roll).distinct(), **_variants(roll)}
+    owners = owners_in_year(roll, PRIMARY, roll.current_year)
+    sides = {"edit_dates": edit_dates(roll).distinct(), **_variants(roll, owners)}
     tagged = union_all(
         side.select(*PARCEL_KEY, F.lit(name).alias("side")) for name, side in sides.items()
     )

@@ -25,9 +25,9 @@ ADDITIONAL_OWNER_NAMES = {
 }
 
 
-def owners_of_type(roll: Roll, owner_type: str) -> DataFrame:
-    """The past and present owners of one type."""
-    return roll.table("roll_owner").where(F.col("owner_type") == owner_type)
+def owners_of_type(roll: Roll, owner_type: str | list[str]) -> DataFrame:
+    """The past and present owners of one type, or of several."""
+    return roll.table("roll_owner").where(F.col("owner_type").isin(owner_type))
 
 
 def holdings(roll: Roll) -> DataFrame:
@@ -36,8 +36,8 @@ def holdings(roll: Roll) -> DataFrame:
     return links.select(*OWNER_KEY, "roll_yr", F.to_date("sale_date").alias("sale_date"))
 
 
-def owners_in_year(roll: Roll, owner_type: str, year: int | None) -> DataFrame:
-    """A year's owners of one type, once for every different sale date."""
+def owners_in_year(roll: Roll, owner_type: str | list[str], year: int | None) -> DataFrame:
+    """A year's owners of one type, or of several, once for every different sale date."""
     sales = holdings(roll).where(F.col("roll_yr") == year).drop("roll_yr").distinct()
     return owners_of_type(roll, owner_type).join(sales, OWNER_KEY)
 
@@ -61,12 +61,12 @@ def parcels_with_owner(roll: Roll, how: str = "inner") -> DataFrame:
     return roll.table("parcel").drop("owner_id").join(current_owners(roll), PARCEL_KEY, how)
 
 
-def current_additional_owners(roll: Roll) -> DataFrame:
-    """One additional owner per parcel, under the extract's column names."""
-    owners = lead_owners(roll, ADDITIONAL, roll.current_year)
-    return owners.select(*PARCEL_KEY, *ADDITIONAL_OWNER_NAMES).withColumnsRenamed(
-        ADDITIONAL_OWNER_NAMES
+def first_additional_owners(linked: DataFrame) -> DataFrame:
+    """Of `owners_in_year`, each parcel's lowest additional one, under the extract's names."""
+    named = linked.where(F.col("owner_type") == ADDITIONAL).select(
+        *PARCEL_KEY, *ADDITIONAL_OWNER_NAMES
     )
+    return keep_first(named, PARCEL_KEY, ["owner_id"]).withColumnsRenamed(ADDITIONAL_OWNER_NAMES)
 
 
 def primary_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def primary_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additional_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each parcel's first current additional owner."""
-    return current_additional_owners(read_roll(spark, data_dir))
+    roll = read_roll(spark, data_dir)
+    return first_additional_owners(owners_in_year(roll, ADDITIONAL, roll.current_year))
 
 
 def ownership_changes(spark: SparkSession, data_dir: str) -> DataFrame:

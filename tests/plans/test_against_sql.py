@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from lotline.plans.catalog import JOBS, SUBJECTS
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, recorded_plans
 
 STATEMENTS = {
     name.lower(): sql
@@ -40,10 +40,11 @@ def test_every_job_is_accounted_for():
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_gives_the_result_of_its_sql(spark, request, name, county):
     data_dir = request.getfixturevalue(county)
-    result = JOBS[name](spark, data_dir)
+    with recorded_plans(spark) as plans:
+        result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    executed = "".join([*plans, plan_of(result)])
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in executed]
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -7,7 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.plans.roll import primary_owners, roll_integrity_check, roll_street_lookup, sql
+from lotline.plans.roll import (
+    primary_owners,
+    roll_extract,
+    roll_integrity_check,
+    roll_street_lookup,
+    sql,
+)
 from lotline.plans.roll.extract import enrich_parcels, per_edit_date
 from lotline.plans.roll.snapshots import (
     YearFolders,
@@ -19,11 +25,12 @@ from lotline.schemas import ASSESSMENT
 from lotline.sources.tables import read_roll, read_table
 from lotline.sources.versions import VersionedFolder
 from tests.counties import read_county, write_county
-from tests.support import assert_matches_sql, bag, configured, plan_of
+from tests.support import assert_matches_sql, bag, configured, plan_of, recorded_plans
 
 
 def test_the_route_for_crowded_parcels_gives_the_same_extract(spark, odd_county):
-    parcels = enrich_parcels(read_roll(spark, odd_county), crowded_rows=18)
+    parcels = enrich_parcels(read_roll(spark, odd_county), crowded_rows=9)
+    assert "LeftAnti" in plan_of(parcels)
     assert_matches_sql(per_edit_date(parcels), odd_county, sql.ROLL_EXTRACT)
 
 
@@ -108,6 +115,23 @@ def test_filters_and_column_lists_reach_the_scans(spark, odd_county):
     assert not re.search("ReadSchema: .*mail_city", plan)
 
 
+def test_the_extract_reads_one_year_and_site_and_joins_owners_once(spark, odd_county):
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with configured(spark, in_full), recorded_plans(spark) as plans:
+        roll_extract(spark, odd_county)
+    scans = re.findall(r"FileScan .*/(\w+)\.parquet\].*PushedFilters: (.*)", "\n".join(plans))
+    required = {
+        "land": "site_nbr,0",
+        "site": "site_nbr,1",
+        "res_bldg": "site_nbr,1",
+        "parcel_to_owner": "ranking_by_roll_yr,1",
+    }
+    for name, condition in required.items():
+        pushed = [filters for scanned, filters in scans if scanned == name]
+        assert pushed and all(condition in each and "roll_yr,2024" in each for each in pushed)
+    assert [scanned for scanned, _ in scans].count("roll_owner") == 1
+
+
 def test_the_current_year_can_be_pinned(spark):
     roll = read_roll(spark, "no such folder", year=2021)
     assert (roll.current_year, roll.final_year) == (2021, 2020)

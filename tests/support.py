@@ -1,11 +1,11 @@
 """Comparing results and inspecting plans."""
 
-import io
 import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -49,9 +49,24 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on `rows`, the one that adaptive execution arrived at."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of everything that is checkpointed or written within a block."""
+    frame, plans = type(spark.range(0)), []
+
+    def recording(method):
+        def recorded(rows, *arguments):
+            plans.append(plan_of(rows))
+            return method(rows, *arguments)
+
+        return recorded
+
+    spies = {"checkpoint": recording(frame.checkpoint), "write": property(recording(frame.write.fget))}
+    with mock.patch.multiple(frame, **spies):
+        yield plans
 
 
 @contextmanager
