@@ -55,6 +55,14 @@ def edits_up_to(left: Column, right: Column, most: int) -> Column:
     return F.when(left == right, 0).otherwise(F.levenshtein(left, right, most))
 
 
+def designators(value: ColumnOrName) -> Column:
+    """The numbers, Roman numerals and lone letters of upper-case text, such as the II of FUND II.
+
+    Names that differ in these differ on purpose, however alike they look.
+    """
+    return F.regexp_extract_all(value, F.lit(r"\p{N}+|(?<!\S)(?:[IVX]+|\p{L})(?!\S)"), 0)
+
+
 def trigrams(value: ColumnOrName) -> Column:
     """The distinct runs of three code points, spaces included."""
     return F.array_distinct(F.regexp_extract_all(value, F.lit(r"(?s)(?=(...))."), 1))

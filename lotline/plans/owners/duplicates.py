@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from lotline.functions.labels import comparable_owner_name, owner_name, zip5
 from lotline.functions.postal import standard_line
-from lotline.functions.text import WHITE_SPACE_RUN, edits_up_to, join_present, tidy
+from lotline.functions.text import WHITE_SPACE_RUN, designators, edits_up_to, join_present, tidy
 from lotline.operators.dedup import keep_first
 from lotline.operators.fill import correct_typos, fill_from_peers
 from lotline.operators.graph import connected_groups
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import splittable_join, with_key_in
 from lotline.operators.similarity import similar_pairs
 from lotline.operators.tables import on_all_cores
 from lotline.plans.linking.standardize import standardize, written_owner_address
@@ -37,6 +37,7 @@ FIRST_NAME_TYPO_RATIO = 10
 MAX_EDITS_UNDER_ONE_ID = 2
 
 _NAME = ["first", "middle", "last", "generation"]
+_PLACE = ["spot", "street_name"]
 _ADDRESS = ["street", "city", "state", "zip5"]
 
 
@@ -55,7 +56,7 @@ def resolve_owners(owners: DataFrame, links: DataFrame) -> DataFrame:
     # Records are linked by a serial number, which the checkpoint fixes and the result never shows.
     serial = F.monotonically_increasing_id()
     records = checkpoint(_profiles(owners, links).withColumn("member", serial))
-    names = _repair_names(records.select("member", "record", "place", *_NAME))
+    names = _repair_names(records.select("member", "record", "spot", "street_name", *_NAME))
     entities = connected_groups(names.select("member", F.explode(_evidence()).alias("key")))
     records = checkpoint(records.join(entities, "member"))
     return splittable_join(records, _best_details(records), ["group"]).select(
@@ -79,8 +80,6 @@ def _profiles(owners: DataFrame, links: DataFrame) -> DataFrame:
     last_seen = links.groupBy(*OWNER_KEY).agg(
         F.struct(F.max("roll_yr").alias("year"), F.max("sale_date")).alias("last_seen")
     )
-    # The street's name is left out of `place`: it is the piece most often mistyped, and a name
-    # that recurs with the same ZIP and house number is evidence enough.
     spot = F.coalesce("house_number", F.concat(F.lit("BOX "), "box_number"))
     written_name = join_present(owner_name(), "owner_name_suffix")
     owners = owners.join(last_seen, OWNER_KEY, "left").withColumns(written_owner_address())
@@ -91,7 +90,8 @@ def _profiles(owners: DataFrame, links: DataFrame) -> DataFrame:
         _name_part("owner_last_name").alias("last"),
         _name_part("owner_name_suffix").alias("generation"),
         F.nullif(F.regexp_replace(written_name, WHITE_SPACE_RUN, " "), F.lit("")).alias("name"),
-        F.concat("zip5", F.lit(" "), spot).alias("place"),
+        F.concat("zip5", F.lit(" "), spot).alias("spot"),
+        F.nvl2("house_number", "street_name", F.lit("")).alias("street_name"),
         standard_line().alias("street"),
         *("city", "state", "zip5", "last_seen"),
     )
@@ -114,12 +114,24 @@ def _repair_names(records: DataFrame) -> DataFrame:
         }
     )
     records = checkpoint(_adopt_usual_name(records))
-    records = checkpoint(correct_typos(records, "last", ["place", "initial"]))
-    records = checkpoint(
-        correct_typos(records, "first", ["place", "last"], FIRST_NAME_TYPO_RATIO, min_length=4)
-    )
-    records = checkpoint(fill_from_peers(records, "first", ["place", "last", "initial"]))
-    return checkpoint(fill_from_peers(records, "middle", ["place", "last", "first"]))
+
+    # Only where a ZIP and number have been written down in several ways is there anything to repair.
+    repairable = ["street_name", "first", "middle", "last"]
+    written = F.struct("spot", "initial", *repairable).alias("written")
+    ways = checkpoint(records.groupBy(written).agg(F.count("*").alias("uses")).select("*", "written.*"))
+    ways = with_key_in(ways, ways.groupBy("spot").count().where(F.col("count") > 1), ["spot"])
+    ways = _repair_at_each_place(ways).select("written", F.struct(*repairable).alias("repaired"))
+    records = splittable_join(records.select("*", written), ways, ["written"], "left")
+    return records.withColumns({name: F.coalesce(f"repaired.{name}", name) for name in repairable})
+
+
+def _repair_at_each_place(ways: DataFrame) -> DataFrame:
+    ways = checkpoint(fill_from_peers(ways, "street_name", ["spot", "last"]))
+    ways = checkpoint(correct_typos(ways, "street_name", ["spot"], weight="uses"))
+    ways = checkpoint(correct_typos(ways, "last", [*_PLACE, "initial"], weight="uses"))
+    ways = correct_typos(ways, "first", [*_PLACE, "last"], FIRST_NAME_TYPO_RATIO, 4, "uses")
+    ways = fill_from_peers(checkpoint(ways), "first", [*_PLACE, "last", "initial"])
+    return fill_from_peers(ways, "middle", [*_PLACE, "last", "first"])
 
 
 def _adopt_usual_name(records: DataFrame) -> DataFrame:
@@ -128,6 +140,7 @@ def _adopt_usual_name(records: DataFrame) -> DataFrame:
     spellings = records.groupBy("owner_id", F.col("last").alias("usual")).count().dropna()
     usual = keep_first(spellings, ["owner_id"], [F.desc("count"), "usual"]).drop("count")
     differs = edits_up_to(F.col("last"), F.col("usual"), MAX_EDITS_UNDER_ONE_ID) < 0
+    differs |= designators("last") != designators("usual")
     return (
         splittable_join(records, usual, ["owner_id"], "left")
         .withColumn("last", F.when(differs, F.col("last")).otherwise(F.col("usual")))
@@ -140,7 +153,7 @@ def _evidence() -> Column:
     # A lone word without a first name is more likely a person's incomplete record than a firm.
     is_firm = (F.col("initial") == "") & F.col("last").contains(" ")
     confirmations = {
-        "place": F.col("place"),
+        "place": F.concat("spot", F.lit(" "), F.coalesce("street_name", F.lit(""))),
         "id": F.col("record.owner_id").cast("string"),
         "parcel": F.concat_ws("/", "record.swis", "record.parcel_id"),
         "firm": F.when(is_firm, ""),

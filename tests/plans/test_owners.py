@@ -59,6 +59,13 @@ OWNERS = [
     ("firm next door", None, None, "Fovavek Realty Corp", "1 Dock St", 14, 2024),
     ("nameless", None, None, None, "1 Dock St", 15, None),
     ("also nameless", None, None, " ", "1 Dock St", 16, None),
+    ("one building's firm", None, None, "12 Elm Street LLC", "8 Law Rd", 20, 2024),
+    ("the next building's firm", None, None, "14 Elm Street LLC", "8 Law Rd", 21, 2024),
+    ("first fund", None, None, "Harbor Fund I LP", "8 Law Rd", 22, 2024),
+    ("second fund", None, None, "Harbor Fund II LP", "8 Law Rd", 22, 2024),
+    ("one smith", "John", None, "Smith", "12 Elm St", 23, 2024),
+    ("another smith", "John", None, "Smith", "12 Quarry Rd", 24, 2024),
+    ("another smith", "John", None, "Smith", "12 Quary Rd", 25, 2024),
 ]
 
 
@@ -144,14 +151,26 @@ def test_three_sources_meet_on_one_building(spark, tmp_path):
     addresses = postal_address_standardization(spark, county)
     assert bag(addresses.select("record_key", *addresses.columns[-4:])) == bag(
         [
-            ("1/1", "12 ELM ST", "00101 12 ELM ST", 3, True),
-            ("1/1/1", "12 N ELM ST", "00101 12 ELM ST", 3, True),
-            ("9", "12 ELM ST APT 4", "00101 12 ELM ST", 3, True),
+            ("1/1", "12 ELM ST", "00101 12 N ELM ST", 3, True),
+            ("1/1/1", "12 N ELM ST", "00101 12 N ELM ST", 3, True),
+            ("9", "12 ELM ST APT 4", "00101 12 N ELM ST", 3, True),
             ("1/1/2", "PO BOX 42", "00101 BOX 42", 1, False),
         ]
     )
 
 
+def test_opposite_ends_of_a_street_are_different_buildings(spark, tmp_path):
+    lines = ["100 N Main St", "100 Main St North", "100 S Main St", "100 Main St"]
+    owners = [
+        {"swis": "1", "parcel_id": 1, "owner_id": at, "mail_st_rt": line, "mail_zip": "00101"}
+        for at, line in enumerate(lines)
+    ]
+    addresses = postal_address_standardization(spark, write_county(tmp_path, roll_owner=owners))
+    assert [row.building_key for row in addresses.orderBy("record_key").collect()] == [
+        f"00101 100 {street} ST" for street in ("N MAIN", "N MAIN", "S MAIN", "MAIN")
+    ]
+
+
 def test_standardizing_keeps_every_odd_record_once(spark, odd_county):
     tables = read_county(odd_county)
     keys = bag(postal_address_standardization(spark, odd_county).select("source", "record_key"))
