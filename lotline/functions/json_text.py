@@ -11,12 +11,33 @@ ANY_MEMBERS = MapType(TEXT, TEXT)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A Unicode noncharacter, which no text that is meant for exchange holds.
+_NUMBER_MARK = "\ufdd0"
+_MAY_HAVE_FRACTION = r"[:,\[]\s*-?\d+[.eE]"
+_UP_TO_A_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
+_FRACTION = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+
 
 def parse_object(text: ColumnOrName, members: StructType | MapType = ANY_MEMBERS) -> Column:
     """The `members` of a JSON object; null if the text is anything else.
 
     A member declared as text may hold any JSON value and then gives that value's text.
     """
-    # Spark stops reading after the first value. Inside an envelope, whatever follows is an error.
-    enveloped = F.concat(F.lit('[{"object":'), text, F.lit("}]"))
-    return F.get(F.from_json(enveloped, ArrayType(struct(object=members)), _STRICT), 0)["object"]
+    # Spark stops reading after the first value. Whatever follows that may continue an object or an
+    # array around it, but cannot leave both well-formed and with a single member.
+    in_object = F.concat(F.lit('[{"object":'), text, F.lit("}]"))
+    in_array = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.get(F.from_json(in_object, ArrayType(struct(object=members)), _STRICT), 0)["object"]
+    return F.when(F.json_array_length(in_array) == 1, parsed)
+
+
+def protect_numbers(text: ColumnOrName) -> Column:
+    """Disguise numbers such as 1.50 and 1e3 as strings, because parsing would respell them."""
+    disguised = F.regexp_replace(text, _UP_TO_A_FRACTION + _FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.coalesce(F.when(F.rlike(text, F.lit(_MAY_HAVE_FRACTION)), disguised), text)
+
+
+def as_written(value: Column) -> Column:
+    """Undo `protect_numbers` in a member that was parsed as text."""
+    restored = F.regexp_replace(value, f'^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)

@@ -18,11 +18,14 @@ _KIND_BY_FIRST_CHARACTER = {
 }
 
 
-def json_fields(documents: DataFrame, key: str, document: str) -> DataFrame:
+def json_fields(
+    documents: DataFrame, key: str, document: str, with_values: bool = False
+) -> DataFrame:
     """One row per field of every JSON object: `key`, `field_path` and `json_kind`.
 
     Nested objects are opened level by level, to any depth, and their keys joined by dots. Arrays
     stay whole. Of a repeated key the last value counts. Anything but an object has no fields.
+    `with_values` adds a `value` that is equal for equal values of the same kind, or null for null.
     """
     # Read as text, "12" and 12 look alike, so every string first gets a mark inside its quotes.
     marked = F.regexp_replace(document, _JSON_STRING, f'"{_STRING_MARK}$1"')
@@ -32,7 +35,7 @@ def json_fields(documents: DataFrame, key: str, document: str) -> DataFrame:
     is_object = F.col("json_kind") == "object"
     levels = []
     while not levels or not objects.isEmpty():
-        fields = checkpoint(_open_objects(objects, key))
+        fields = checkpoint(_open_objects(objects, key).drop(*([] if with_values else ["value"])))
         levels.append(fields.where(~is_object).drop("nested"))
         objects = fields.where(is_object)
     return union_all(levels)
@@ -53,6 +56,7 @@ def _open_objects(objects: DataFrame, key: str) -> DataFrame:
         key,
         F.concat_ws(".", "field_path", F.substr("name", F.lit(2))).alias("field_path"),
         kind.alias("json_kind"),
+        "value",
         F.when(kind == "object", F.col("value")).alias("nested"),
     )
 

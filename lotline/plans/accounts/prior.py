@@ -55,9 +55,12 @@ def read_prior_import(
 
 
 def read_import_file(
-    spark: SparkSession, path: str, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    headers: Mapping[str, str] | None = None,
+    single_lines: bool = False,
 ) -> DataFrame:
     """An import file's rows for `PriorImport`. `headers` maps our column names to the file's."""
     ours = {theirs: name for name, theirs in (headers or {}).items()}
-    rows = read_export_file(spark, path).withColumnsRenamed(ours)
+    rows = read_export_file(spark, path, single_lines=single_lines).withColumnsRenamed(ours)
     return rows.withColumn("county_record_id", F.col("county_record_id").try_cast("long"))

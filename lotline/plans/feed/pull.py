@@ -42,19 +42,26 @@ def pull_addresses(
     spark = snapshot.spark
     expected = feed.count(spark, municipality)
     points = decode_points(explode_pages(feed.pages(spark, municipality, expected)))
+    snapshot.replace(
+        points,
+        lambda written: check_pages(written, feed.page_size, expected, on_mismatch),
+        municipality=municipality,
+    )
 
-    def check(written: DataFrame) -> None:
-        due = F.least(F.lit(feed.page_size), expected - F.col("page_offset"))
-        off_size = F.when(F.col("count") != due, F.col("page_offset"))
-        pages = written.groupBy("page_offset").count()
-        loaded, first_bad_page = pages.agg(F.sum("count"), F.min(off_size)).first()
-        if first_bad_page is not None:
-            problem = f"the page at offset {first_bad_page} has the wrong number of features"
-            report_mismatch(f"{problem}; loaded {loaded} of {expected}", on_mismatch)
-        else:
-            _check_count(expected, loaded or 0, on_mismatch)
-
-    snapshot.replace(points, check, municipality=municipality)
+
+def check_pages(
+    pulled: DataFrame, page_size: int, expected: int, on_mismatch: OnMismatch = "fail"
+) -> None:
+    """Report it if the rows of any `page_offset`, or all together, are not as many as announced."""
+    due = F.least(F.lit(page_size), expected - F.col("page_offset"))
+    off_size = F.when(F.col("count") != due, F.col("page_offset"))
+    pages = pulled.groupBy("page_offset").count()
+    loaded, first_bad_page = pages.agg(F.sum("count"), F.min(off_size)).first()
+    if first_bad_page is not None:
+        problem = f"the page at offset {first_bad_page} has the wrong number of features"
+        report_mismatch(f"{problem}; loaded {loaded} of {expected}", on_mismatch)
+    else:
+        _check_count(expected, loaded or 0, on_mismatch)
 
 
 def load_addresses(features: DataFrame, snapshot: StoredTable, municipality: str | None) -> None:

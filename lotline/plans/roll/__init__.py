@@ -15,6 +15,7 @@ from lotline.plans.roll.values import (
     assessment_changes,
     named_query_run,
     roll_totals,
+    saved_script_run,
 )
 
 __all__ = [
@@ -35,5 +36,6 @@ __all__ = [
     "roll_integrity_check",
     "roll_street_lookup",
     "roll_totals",
+    "saved_script_run",
     "table_shapes",
 ]

@@ -130,6 +130,13 @@ FROM assessment WHERE active = 'A' AND {CURRENT_YEAR} - roll_yr IN (0, 1)
 GROUP BY swis, roll_yr
 """
 
+SAVED_SCRIPT_RUN = f"""
+SELECT swis, parcel_id, if(roll_yr = {CURRENT_YEAR}, 'added', 'dropped') AS change_kind, roll_yr,
+    print_key, prop_class, total_av
+FROM assessment LEFT JOIN parcel USING (swis, parcel_id) WHERE {CURRENT_YEAR} - roll_yr IN (0, 1)
+QUALIFY count(*) OVER (PARTITION BY swis, parcel_id) = 1
+"""
+
 _TOTALS = """count(*) AS parcels, count(total_av) AS valued_parcels,
     CAST(sum(land_av) AS BIGINT) AS land_av, CAST(sum(total_av) AS BIGINT) AS total_av
     FROM assessment"""

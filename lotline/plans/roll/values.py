@@ -29,6 +29,11 @@ def named_query_run(
     return folder.run(spark, name, tables, {"active": "A", **(parameters or {})})
 
 
+def saved_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcels that entered or left the roll this year, by a saved script with variables."""
+    return named_query_run(spark, data_dir, "roll_turnover")
+
+
 def roll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals by year, district and property class, with district and year subtotals."""
     levels = ["roll_yr", "swis", "prop_class"]

@@ -85,9 +85,15 @@ def read_in_line_order(
     return number_runs(rows, block, "line_no").select("line_no", *schema.names)
 
 
-def read_export_file(spark: SparkSession, path: str, sep: str = TAB) -> DataFrame:
-    """An export of any layout: the columns its header names, as text, in `row_seq` order."""
-    header = spark.read.options(**_DIALECT, sep=sep, multiLine=True).csv(path).schema
+def read_export_file(
+    spark: SparkSession, path: str, sep: str = TAB, single_lines: bool = False
+) -> DataFrame:
+    """An export of any layout: the columns its header names, as text, in `row_seq` order.
+
+    `single_lines` promises that no field holds a line break, which lets many tasks share one file.
+    """
+    options = {"sep": sep, "multiLine": not single_lines}
+    header = spark.read.options(**_DIALECT, **options).csv(path).schema
     # Spark calls an unnamed column _c0, and would then reject the very header it came from.
-    rows = read_in_line_order(spark, path, header, sep, enforceSchema="_c0" in header.names)
+    rows = read_in_line_order(spark, path, header, **options, enforceSchema="_c0" in header.names)
     return rows.withColumnRenamed("line_no", "row_seq")

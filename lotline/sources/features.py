@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from lotline.functions.json_text import parse_object
+from lotline.functions.json_text import as_written, parse_object, protect_numbers
 from lotline.schemas import DOUBLE, GEOMETRY, LONG, TEXT, struct, text
 
 # The feed's address properties and our names for them. A plain `suffix` would collide with the
@@ -25,14 +25,22 @@ ADDRESS_COLUMNS = list(ADDRESS_PROPERTIES.values())
 
 POINT = struct(feed_seq=LONG, id=LONG, **text(*ADDRESS_COLUMNS), longitude=DOUBLE, latitude=DOUBLE)
 
-_PAGE = struct(features=ArrayType(struct(id=LONG, geometry=GEOMETRY, properties=TEXT)))
+_PLACES = struct(features=ArrayType(struct(id=LONG, geometry=GEOMETRY)))
+_PROPERTIES = struct(features=ArrayType(struct(properties=TEXT)))
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
     """Turn feature collections (`page_offset`, `body`) into features, numbered in `feed_seq`."""
-    listed = F.posexplode(F.from_json("body", _PAGE)["features"]).alias("place", "feature")
-    feed_seq = (F.col("page_offset") + F.col("place") + 1).alias("feed_seq")
-    return pages.select("page_offset", listed).select("page_offset", feed_seq, "feature.*")
+    features = F.arrays_zip(
+        F.from_json("body", _PLACES)["features"].alias("located"),
+        F.from_json(protect_numbers("body"), _PROPERTIES)["features"].alias("described"),
+    )
+    return pages.select("page_offset", F.posexplode(features).alias("place", "feature")).select(
+        "page_offset",
+        (F.col("page_offset") + F.col("place") + 1).alias("feed_seq"),
+        "feature.located.*",
+        as_written(F.col("feature.described.properties")).alias("properties"),
+    )
 
 
 def decode_points(features: DataFrame) -> DataFrame:
@@ -53,9 +61,9 @@ def decode_in_full(features: DataFrame) -> DataFrame:
         "id",
         objectid.alias("objectid"),
         *_address(),
-        F.col("parsed.UNIT").alias("unit"),
-        F.col("parsed.SURVEY.NOTE").alias("survey_note"),
-        F.col("parsed.SURVEY.TAGS").alias("survey_tags"),
+        as_written(F.col("parsed.UNIT")).alias("unit"),
+        as_written(F.col("parsed.SURVEY.NOTE")).alias("survey_note"),
+        F.transform("parsed.SURVEY.TAGS", as_written).alias("survey_tags"),
         F.col("geometry.type").alias("geometry_type"),
         *_coordinates(),
     )
@@ -67,14 +75,14 @@ def in_municipality(points: DataFrame, municipality: str | None) -> DataFrame:
 
 
 def _parsed(features: DataFrame, **more: DataType) -> DataFrame:
-    parsed = parse_object("properties", struct(**text(*ADDRESS_PROPERTIES), **more))
+    parsed = parse_object(protect_numbers("properties"), struct(**text(*ADDRESS_PROPERTIES), **more))
     # A filter on a projected field would be pushed down and parse the text again for every
     # condition. Behind a generator it is parsed exactly once.
     return features.withColumn("parsed", F.explode(F.array(parsed)))
 
 
 def _address() -> list[Column]:
-    return [F.col("parsed")[key].alias(name) for key, name in ADDRESS_PROPERTIES.items()]
+    return [as_written(F.col("parsed")[key]).alias(name) for key, name in ADDRESS_PROPERTIES.items()]
 
 
 def _coordinates() -> list[Column]:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from lotline.schemas import LONG, TEXT, struct
 from lotline.sources import files
-from lotline.sources.features import ADDRESS_PROPERTIES
 
 # The most features that the service returns for one request.
 PAGE_SIZE = 10_000
@@ -85,7 +84,7 @@ class FeatureService:
         return self._ask(
             "features",
             municipality,
-            outFields=",".join(["OBJECTID", *ADDRESS_PROPERTIES]),
+            outFields="*",
             orderByFields="OBJECTID",
             resultOffset=offset,
             resultRecordCount=self.page_size,

@@ -66,3 +66,11 @@ def test_an_export_with_an_unnamed_index_is_read_by_its_header(spark, tmp_path):
     rows = read_export_file(spark, str(tmp_path / "old.tsv")).orderBy(F.col("row_seq"))
     assert rows.columns == ["row_seq", "_c0", "parcel_id", "remarks"]
     assert rows.collect() == [(1, "0", "007", "a\nb"), (2, "1", "8", None)]
+
+
+def test_an_export_of_single_lines_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "old.tsv").write_text("parcel_id\n" + "".join(f"{n}\n" for n in range(1, 501)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows = read_export_file(spark, str(tmp_path / "old.tsv"), single_lines=True)
+    assert rows.rdd.getNumPartitions() > 1
+    assert bag(rows) == bag((n, str(n)) for n in range(1, 501))

@@ -7,11 +7,13 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from lotline.plans.feed.checks import reconcile_deliveries
+from lotline.plans.feed.checks import feed_schema_drift, reconcile_deliveries
+from lotline.plans.feed.landing import describe_landing, land_sources
 from lotline.plans.feed.pull import address_snapshot, pull_addresses
 from lotline.sources.features import decode_in_full
 from lotline.sources.paged_feed import FeatureService, FeedError, PageFolder, http_get
-from lotline.sources.tables import read_table
+from lotline.sources.tables import read_roll, read_table
+from lotline.sources.versions import VersionedFolder
 from tests.counties import feature, write_county
 from tests.support import bag
 
@@ -22,7 +24,8 @@ FEATURES = [
     {
         "id": number,
         "geometry": {"type": "Point", "coordinates": [-39.5, 30.25]},
-        "properties": {"MCDNAME": TOWN if number < 7 else "KELMARSK", "ZIPCODE": "00101"},
+        "properties": {"MCDNAME": TOWN if number < 7 else "KELMARSK", "ZIPCODE": "00101"}
+        | ({"FLOORS": [2, "2", 2.5][number % 3]} if number > 4 else {}),
     }
     for number in range(9)
 ]
@@ -39,6 +42,7 @@ class StubService:
         matching = {"1=1": FEATURES, "MCDNAME='D''ARVENY'": FEATURES[:7]}.get(asked["where"], [])
         if asked.get("returnCountOnly") == "true":
             return json.dumps({"count": len(matching)})
+        assert asked["outFields"] == "*"
         offset = int(asked["resultOffset"])
         page = matching[offset:][: int(asked["resultRecordCount"])]
         delivered = page[:-1] if offset == self.short_at else page
@@ -121,3 +125,32 @@ def test_the_last_value_of_a_repeated_key_counts(spark, tmp_path):
     county = write_county(tmp_path, address_feature=[feature(1, 1) | {"properties": properties}])
     point = decode_in_full(read_table(spark, county, "address_feature")).first()
     assert (point.st_name, point.unit, point.st_number) == ("B", None, None)
+
+
+def test_numbers_keep_their_spelling_and_nothing_may_follow_the_object(spark, tmp_path):
+    # All but the first are damaged on purpose.
+    texts = [
+        '{"PRINTKEY": "a\\":1.50,", "ST_NUMBER": 1.50, "UNIT": {"A":[true,-1e3,7]}, "X": false}',
+        *(f'{{"PRINTKEY": "A"}}{rest}' for rest in (',"x":1', "}]", '},{"object":{}', ",{}", "]")),
+        '{"PRINTKEY": "A", "ST_NUMBER": 01.5}',
+    ]
+    features = [feature(at, at) | {"properties": text} for at, text in enumerate(texts)]
+    county = write_county(tmp_path, address_feature=features)
+    points = decode_in_full(read_table(spark, county, "address_feature"))
+    assert bag(points.select("print_key", "st_number", "unit")) == bag(
+        [('a":1.50,', "1.50", '{"A":[true,-1e3,7]}'), *[(None, None, None)] * 6]
+    )
+
+
+def test_a_landing_keeps_unknown_fields_and_is_published_only_whole(spark, odd_county, tmp_path):
+    roll = read_roll(spark, odd_county)
+    with pytest.raises(FeedError, match="offset 3"):
+        land_sources(spark, service(StubService(short_at=3)), roll, str(tmp_path))
+    assert VersionedFolder(spark, str(tmp_path)).latest() is None
+
+    landed = land_sources(spark, service(StubService()), roll, str(tmp_path))
+    assert bag(read_table(spark, landed, "track_mgr")) == bag(roll.table("track_mgr"))
+    assert bag(feed_schema_drift(spark, landed).where("field_path = 'FLOORS'")) == bag(
+        [("FLOORS", "number", 3, 6), ("FLOORS", "string", 1, 8)]
+    )
+    assert ("address_feature", "properties.FLOORS", 9, 4, 3) in bag(describe_landing(spark, landed))
