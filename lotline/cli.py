@@ -14,17 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.plans.accounts.prior import read_import_file
 from lotline.plans.accounts.registry import mirror_accounts, open_registry, seeded_registry
 from lotline.plans.catalog import JOBS, SUBJECTS
+from lotline.plans.exports.handover import CONSUMER_HEADERS, export_handover
 from lotline.plans.exports.refresh import publish_refresh, refresh_export
 from lotline.plans.exports.run import Sources, load_sources, run_export
-from lotline.plans.roll.snapshots import YearFolders, extract_snapshot, refresh_extract
+from lotline.plans.feed.landing import land_sources
+from lotline.plans.roll.snapshots import (
+    CacheMismatchError,
+    YearFolders,
+    extract_snapshot,
+    refresh_extract,
+)
 from lotline.plans.roll.values import named_query_run
 from lotline.schemas import ASSESSMENT
 from lotline.session import get_session
 from lotline.settings import MAIN_CITY, WHOLE_COUNTY, ImportSettings
 from lotline.sources.database import Database
 from lotline.sources.delimited import read_export_file
-from lotline.sources.paged_feed import PAGE_SIZE, FeatureService, FeedError, PageFolder
-from lotline.sources.saved_queries import UnknownQueryError
+from lotline.sources.paged_feed import PAGE_SIZE, FeatureService, Feed, FeedError, PageFolder
+from lotline.sources.saved_queries import QueryFolder, SavedQueryError, UnknownQueryError
 from lotline.sources.tables import Roll, read_roll, read_table
 from lotline.sources.versions import VersionedFolder
 from lotline.streaming import addresses, edits
@@ -43,6 +50,9 @@ STREAMS = {
     "account-ids": "address_feature",
 }
 
+# What the user can put right, and so gets a message rather than a traceback.
+_REFUSALS = (CacheMismatchError, FeedError, FileNotFoundError, SavedQueryError, UnknownQueryError)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -51,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lotline").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FeedError, FileNotFoundError, UnknownQueryError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"lotline: {error}") from error
 
 
@@ -63,6 +73,22 @@ def _export(args: Arguments) -> None:
     print(*published, sep="\n")
 
 
+def _hand_over(args: Arguments) -> None:
+    """Deliver both exports under the consumer's names, holding back rows that it cannot load."""
+    headers = dict(args.header) or CONSUMER_HEADERS
+    verdicts = export_handover(get_session(), args.input, args.output, args.run_date, headers)
+    for verdict, count in sorted(verdicts.groupBy("verdict").count().collect()):
+        print(f"{verdict}: {count}")
+
+
+def _land(args: Arguments) -> None:
+    """Copy the roll and the whole feed into a folder, which other commands take as --input."""
+    spark, feed = get_session(), _feed(args)
+    if feed is None:
+        raise SystemExit("--feed-url or --feed-pages is needed")
+    print(land_sources(spark, feed, _roll(spark, args), args.output))
+
+
 def _fill_caches(args: Arguments) -> None:
     """Pull whichever source is not cached yet, without exporting."""
     spark = get_session()
@@ -90,7 +116,10 @@ def _reload_year(args: Arguments) -> None:
 
 def _refresh_export(args: Arguments) -> None:
     """Give the parcels of an old export file the values of a newer parcel list."""
-    old, new = (read_export_file(get_session(), path) for path in (args.old, args.new))
+    old, new = (
+        read_export_file(get_session(), path, single_lines=args.single_lines)
+        for path in (args.old, args.new)
+    )
     print(publish_refresh(refresh_export(old, new, args.matched_only), args.output))
 
 
@@ -127,6 +156,16 @@ def _sql(args: Arguments) -> None:
     _publish(named_query_run(get_session(), args.input, args.name, args.queries, parameters), args)
 
 
+def _database_sql(args: Arguments) -> None:
+    """Have a database run a saved SQL file: commit its statements, or publish its query's rows."""
+    database = _database(get_session(), args.database)
+    rows = QueryFolder.for_database(args.queries).run_in(database, args.name, args.split_on)
+    if rows is None:
+        print("committed")
+    else:
+        _publish(rows, args)
+
+
 def _stream(args: Arguments) -> None:
     """Process the edits or address features that have arrived in a folder."""
     job = _stream_job(get_session(), args)
@@ -187,15 +226,20 @@ def _roll(spark: SparkSession, args: Arguments) -> Roll:
     return _database(spark, args.roll_database).read_roll(dict(args.roll_table), args.roll_year)
 
 
+def _feed(args: Arguments) -> Feed | None:
+    if args.feed_url is not None:
+        return FeatureService(args.feed_url, args.page_size)
+    return None if args.feed_pages is None else PageFolder(args.feed_pages, args.page_size)
+
+
 def _sources(spark: SparkSession, args: Arguments) -> Sources:
     named = {"roll": _roll(spark, args)}
-    if args.feed_url is not None:
-        named["addresses"] = FeatureService(args.feed_url, args.page_size)
-    elif args.feed_pages is not None:
-        named["addresses"] = PageFolder(args.feed_pages, args.page_size)
+    if feed := _feed(args):
+        named["addresses"] = feed
     if args.prior_import is not None:
-        headers = dict(args.header)
-        named["prior_import"] = lambda: read_import_file(spark, args.prior_import, headers)
+        named["prior_import"] = lambda: read_import_file(
+            spark, args.prior_import, dict(args.header), args.single_lines
+        )
     if len(named) == 3:
         return Sources(**named)
     return replace(Sources.in_folder(spark, _input(args)), **named)
@@ -222,11 +266,20 @@ def _parser() -> Parser:
         return added
 
     export = command("export", _export, "cache", "output")
-    export.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    hand_over = command("hand-over", _hand_over, "input", "output")
+    _pairs_option(hand_over, "--header", "our column name and the consumer's")
+    for dated in (export, hand_over):
+        dated.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     for loader in (export, command("fill-caches", _fill_caches, "cache")):
         _roll_options(loader)
-        _source_options(loader)
+        _feed_options(loader)
         _town_options(loader)
+        loader.add_argument("--prior-import", metavar="PATH", help="file to start the registry from")
+        _single_lines_option(loader)
+
+    land = command("land", _land, "output")
+    _roll_options(land)
+    _feed_options(land)
 
     extract = command("refresh-extract", _refresh_extract, "cache")
     extract.add_argument("--since", type=datetime.fromisoformat, required=True, help="local time")
@@ -235,6 +288,7 @@ def _parser() -> Parser:
 
     refresh = command("refresh-export", _refresh_export, "old", "new", "output")
     refresh.add_argument("--matched-only", action="store_true", help="drop unmatched parcels")
+    _single_lines_option(refresh)
     command("mirror-registry", _mirror_registry, "output", "database")
 
     command("list", _list)
@@ -243,9 +297,12 @@ def _parser() -> Parser:
     _pairs_option(job, "--set", "an option of the job")
 
     sql = command("sql", _sql, "input", "output")
-    sql.add_argument("name", help="the file's name without .sql")
-    sql.add_argument("--queries", metavar="PATH", help="by default the bundled queries")
     _pairs_option(sql, "--set", "a parameter of the query")
+    database_sql = command("database-sql", _database_sql, "database", "output")
+    database_sql.add_argument("--split-on", metavar="COLUMN", help="integer to read in parallel by")
+    for runner in (sql, database_sql):
+        runner.add_argument("name", help="the file's name without .sql")
+        runner.add_argument("--queries", metavar="PATH", help="by default the bundled queries")
 
     stream = command("stream", _stream, "arrivals", "output")
     stream.add_argument("name", choices=list(STREAMS))
@@ -269,20 +326,24 @@ def _roll_options(parser: Parser) -> None:
     _pairs_option(parser, "--roll-table", "our table name and the database's")
 
 
-def _source_options(parser: Parser) -> None:
+def _feed_options(parser: Parser) -> None:
     feed = parser.add_mutually_exclusive_group()
     feed.add_argument("--feed-url", metavar="URL", help="query endpoint of the feature service")
     feed.add_argument("--feed-pages", metavar="PATH", help="folder of saved pages")
     parser.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    parser.add_argument("--prior-import", metavar="PATH", help="file to start the registry from")
+
+
+def _single_lines_option(parser: Parser) -> None:
+    meaning = "no field of a text input holds a line break, so large files may be split"
+    parser.add_argument("--single-lines", action="store_true", help=meaning)
 
 
 def _town_options(parser: Parser) -> None:
     parser.add_argument("--municipality", default=MAIN_CITY.municipality, help="as in the feed")
-    parser.add_argument("--city", default=MAIN_CITY.city, help="as printed in the exports")
+    parser.add_argument("--city", help="as printed in the exports; by default the municipality")
     parser.add_argument("--state", default=MAIN_CITY.state)
     parser.add_argument("--whole-county", action="store_true", help="import every municipality")
-    _pairs_option(parser, "--header", "our column name and the one in import files")
+    _pairs_option(parser, "--header", "our column name and the one in the files")
 
 
 def _pairs_option(parser: Parser, flag: str, meaning: str) -> None:

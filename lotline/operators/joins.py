@@ -58,6 +58,12 @@ def without_key_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Da
     return splittable_join(rows, other.select(*keys), keys, "left_anti").select(*rows.columns)
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose right side may be hot too. Both sides are read twice."""
+    unmatched = without_key_in(left, right.select(*keys).distinct(), keys)
+    return splittable_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+
+
 def shared_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
     """The columns other than `keys` that both sides have, in the left side's order."""
     return [name for name in left.columns if name in right.columns and name not in keys]

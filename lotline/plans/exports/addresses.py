@@ -28,7 +28,8 @@ OWNER_COLUMNS = [
 
 def located_points(points: DataFrame, settings: ImportSettings) -> DataFrame:
     """The points that an import covers, with the street, city and ZIP that it prints for them."""
-    city = F.upper(blank_to_null("mcdname")) if settings.city is None else F.lit(settings.city)
+    fixed = settings.printed_city
+    city = F.upper(blank_to_null("mcdname")) if fixed is None else F.lit(fixed)
     return (
         in_municipality(points, settings.municipality)
         .select(

@@ -110,14 +110,14 @@ def publish_import(
     rows: DataFrame, output_dir: str, run_date: date, settings: ImportSettings
 ) -> str:
     """Publish import rows as tab-separated files; a county's go into a subfolder per town."""
-    folders = {"municipality": _folder_name("property_city")} if settings.city is None else None
+    folders = None if settings.printed_city else {"municipality": _folder_name("property_city")}
     root = import_folder(output_dir, run_date)
     return publish_delimited(rows, root, TAB, settings.headers, folders)
 
 
-def publish_mail_merge(rows: DataFrame, output_dir: str) -> str:
+def publish_mail_merge(rows: DataFrame, output_dir: str, settings: ImportSettings) -> str:
     """Publish mail-merge rows as CSV, whose quoted multi-line cells spreadsheets open as such."""
-    return publish_delimited(rows, mail_merge_folder(output_dir))
+    return publish_delimited(rows, mail_merge_folder(output_dir), headers=settings.headers)
 
 
 def _folder_name(city: str) -> Column:
@@ -159,5 +159,5 @@ def mail_merge(
     """Publish the mail-merge table: every imported address with its two three-line labels."""
     output_dir = output_dir or scratch_folder(spark, "mail-merge")
     rows = mail_merge_rows(registered_addresses(spark, data_dir, output_dir, settings), settings)
-    publish_mail_merge(rows, output_dir)
+    publish_mail_merge(rows, output_dir, settings)
     return rows

@@ -24,7 +24,7 @@ from lotline.plans.exports.imports import (
     register_addresses,
 )
 from lotline.plans.feed.pull import address_snapshot, load_addresses, pull_addresses
-from lotline.plans.roll.snapshots import cached_extract, extract_snapshot
+from lotline.plans.roll.snapshots import CacheMismatchError, cached_extract, extract_snapshot
 from lotline.scratch import checkpoint
 from lotline.settings import MAIN_CITY, ImportSettings
 from lotline.sources.paged_feed import Feed
@@ -90,7 +90,7 @@ def load_sources(
         else:
             pull_addresses(sources.addresses, points, municipality)
     elif cached_points.notes["municipality"] not in (None, municipality):
-        raise ValueError(f"{cache_dir} caches only {cached_points.notes['municipality']}")
+        raise CacheMismatchError(f"{cache_dir} caches only {cached_points.notes['municipality']}")
 
     extract = extract_snapshot(spark, cache_dir)
     had_extract = extract.exists()
@@ -109,6 +109,18 @@ def run_export(
     settings: ImportSettings = MAIN_CITY,
 ) -> Published:
     """Load both sources, save any new account ids, then publish the import and the mail merge."""
+    registered = register_sources(spark, sources, cache_dir, output_dir, settings)
+    return publish_exports(registered, output_dir, run_date, settings)
+
+
+def register_sources(
+    spark: SparkSession,
+    sources: Sources,
+    cache_dir: str,
+    output_dir: str,
+    settings: ImportSettings = MAIN_CITY,
+) -> DataFrame:
+    """The first stage of a run: the addresses to export, with their account ids saved."""
     loaded = load_sources(spark, sources, cache_dir, settings.municipality)
     for name, source in loaded.items():
         log.info("%s: %s", name, "from the cache" if source.from_cache else "pulled and cached")
@@ -117,10 +129,17 @@ def run_export(
     if not registry.table.exists():
         registry.seed(PriorImport(sources.prior_import(), settings.id_prefix))
     addresses = addresses_from_extract(loaded["address"].rows, loaded["roll"].rows, settings)
-    registered = register_addresses(checkpoint(addresses), registry)
+    return register_addresses(checkpoint(addresses), registry)
+
+
+def publish_exports(
+    registered: DataFrame, output_dir: str, run_date: date, settings: ImportSettings = MAIN_CITY
+) -> Published:
+    """The second stage of a run: publish the import and the mail merge of registered addresses."""
+    imported, merged = import_rows(registered, settings), mail_merge_rows(registered, settings)
     paths = together(
-        spark,
-        lambda: publish_import(import_rows(registered, settings), output_dir, run_date, settings),
-        lambda: publish_mail_merge(mail_merge_rows(registered, settings), output_dir),
+        registered.sparkSession,
+        lambda: publish_import(imported, output_dir, run_date, settings),
+        lambda: publish_mail_merge(merged, output_dir, settings),
     )
     return Published(*paths)

@@ -146,3 +146,32 @@ SELECT parcel_id_old, here AS final_parcel_id, CAST(len(trail) - 1 AS INT) AS ho
     here IS NULL AS circular
 FROM successors LEFT JOIN (FROM walks ANTI JOIN moves USING (here)) USING (parcel_id_old)
 """
+
+EXPORT_HANDOVER = f"""
+SELECT account_id AS consumer_account_number, county_record_id, property_street,
+    CASE WHEN is_blank THEN 'blank_street'
+        WHEN count(*) OVER (PARTITION BY is_blank, number) > 1 THEN 'shared_account'
+        ELSE 'delivered' END AS verdict
+FROM (
+    SELECT *, {present("property_street")} IS NULL AS is_blank,
+        CAST({strip("replace(account_id, 'TRN', '')")} AS BIGINT) AS number
+    FROM ({PROPERTY_IMPORT}))
+"""
+
+LEGACY_ACCOUNT_CROSSWALK = f"""
+WITH legacy AS (
+    SELECT DISTINCT 'TR' || parcel_id AS legacy_account_id,
+        if(CAST(try_cast(parcel_id AS BIGINT) AS VARCHAR) = parcel_id,
+            try_cast(parcel_id AS BIGINT), NULL) AS number
+    FROM export_row WHERE export_file = 'old' AND parcel_id IS NOT NULL),
+followed AS (
+    SELECT *, if(circular IS NULL, number, final_parcel_id) AS current_parcel_id
+    FROM legacy LEFT JOIN ({PARCEL_RENUMBER_CHAINS}) ON number = parcel_id_old)
+SELECT legacy_account_id, current_parcel_id, account_id, property_street,
+    CASE WHEN number IS NULL THEN 'malformed' WHEN circular THEN 'circular'
+        WHEN account_id IS NULL THEN 'not_imported'
+        WHEN (SELECT count(*) FROM parcel p WHERE p.parcel_id = current_parcel_id) > 1
+            THEN 'ambiguous'
+        ELSE 'mapped' END AS status
+FROM followed LEFT JOIN ({PROPERTY_IMPORT}) ON parcel_id = current_parcel_id
+"""

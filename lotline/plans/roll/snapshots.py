@@ -14,7 +14,11 @@ from lotline.sources import files
 from lotline.sources.delimited import publish_delimited, read_delimited
 from lotline.sources.stored import KeyedTable
 from lotline.sources.tables import Roll, read_roll, read_table
-from lotline.sources.versions import VersionedFolder
+from lotline.sources.versions import Version, VersionedFolder
+
+
+class CacheMismatchError(ValueError):
+    """A filled cache holds something other than what was asked for."""
 
 
 def extract_snapshot(spark: SparkSession, cache_dir: str) -> KeyedTable:
@@ -23,9 +27,15 @@ def extract_snapshot(spark: SparkSession, cache_dir: str) -> KeyedTable:
 
 
 def cached_extract(roll: Roll, snapshot: KeyedTable) -> DataFrame:
-    """The extract as stored in `snapshot`. The roll is read only if nothing is stored yet."""
-    if not snapshot.exists():
+    """The extract as stored in `snapshot`. The roll is read only if nothing is stored yet.
+
+    A stored extract of another year than the roll is pinned to is refused.
+    """
+    stored = snapshot.folder.latest()
+    if stored is None:
         snapshot.replace(extract_rows(roll), roll_year=roll.current_year)
+    elif roll.pinned_year is not None:
+        _require_year(stored, roll.pinned_year)
     return snapshot.read()
 
 
@@ -35,16 +45,19 @@ def refresh_extract(roll: Roll, snapshot: KeyedTable, since: datetime) -> DataFr
     Only their rows are joined and written. Until that is complete the earlier extract stays in
     force. A new roll year changes every parcel without an edit, so it needs a new cache.
     """
-    cached_year = snapshot.folder.current().notes["roll_year"]
-    if cached_year != roll.current_year:
-        raise ValueError(f"the cached extract is of {cached_year}, not {roll.current_year}")
+    _require_year(snapshot.folder.current(), roll.current_year)
     recent = F.col("last_modified") >= F.lit(since.isoformat()).cast(LOCAL_TIME)
     edited, count = spool(roll.table("track_mgr").where(recent).select(*PARCEL_KEY).distinct())
     if count:
-        snapshot.upsert(extract_rows(roll.restricted_to(edited)), roll_year=cached_year)
+        snapshot.upsert(extract_rows(roll.restricted_to(edited)), roll_year=roll.current_year)
     return edited
 
 
+def _require_year(stored: Version, year: int | None) -> None:
+    if stored.notes["roll_year"] != year:
+        raise CacheMismatchError(f"the cached extract is of {stored.notes['roll_year']}, not {year}")
+
+
 class YearFolders:
     """A year-versioned table stored as one folder per roll year, so that a year reloads alone."""
 

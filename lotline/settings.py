@@ -12,7 +12,7 @@ class ImportSettings:
 
     Attributes:
         municipality: The feed's exact name for the town to import; None imports the whole county.
-        city: The city printed on every row; None takes each point's own municipality.
+        city: The city to print on every row, if not the municipality's name in title case.
         state: The state printed on every row.
         account_type: The kind of account that the consuming application is to create.
         id_prefix: What precedes the serial number in account ids.
@@ -20,11 +20,11 @@ class ImportSettings:
         match_null_keys: True links points without a print key to the first parcel without one.
         address_key: The columns that identify an import row. Add "property_zip" to keep equal
             street addresses in different ZIPs apart.
-        headers: Column names to write in the import file instead of ours.
+        headers: Column names to write in both exports instead of ours.
     """
 
     municipality: str | None = "MAIN CITY"
-    city: str | None = "Main City"
+    city: str | None = None
     state: str = "NY"
     account_type: str = "PROP"
     id_prefix: str = ACCOUNT_PREFIX
@@ -33,6 +33,11 @@ class ImportSettings:
     address_key: tuple[str, ...] = ("property_city", "property_street")
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def printed_city(self) -> str | None:
+        """The city on every row; None if each row takes its own point's municipality."""
+        return self.city or (self.municipality and self.municipality.title())
+
 
 MAIN_CITY = ImportSettings()
-WHOLE_COUNTY = ImportSettings(municipality=None, city=None)
+WHOLE_COUNTY = ImportSettings(municipality=None)

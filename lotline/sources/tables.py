@@ -40,6 +40,11 @@ class Roll:
         self.table = cache(table)
         self._year = year
 
+    @property
+    def pinned_year(self) -> int | None:
+        """The current year if the caller has named one. Asking for it touches no table."""
+        return None if callable(self._year) else self._year
+
     @cached_property
     def current_year(self) -> int | None:
         """The year being worked on. It is a plain number, so every scan can be pruned by it."""

@@ -55,23 +55,20 @@ def test_every_municipality_gets_its_own_complete_import(spark, odd_county, tmp_
     assert bag(town for [town] in towns) == bag(run_sql(odd_county, sizes))
 
 
-def test_a_run_survives_stops_and_then_needs_no_source(spark, odd_county, tmp_path, monkeypatch):
+def test_a_run_survives_stops_and_then_needs_no_source(spark, odd_county, tmp_path):
     cache, output = str(tmp_path / "cache"), str(tmp_path / "output")
     sources = run.Sources.in_folder(spark, odd_county)
 
     with pytest.raises(ConnectionError):
         run.run_export(spark, replace(sources, roll=Roll(unreachable)), cache, output, RUN_DATE)
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(run, "publish_import", unreachable)
-        patch.setattr(run, "publish_mail_merge", unreachable)
-        run.run_export(spark, replace(sources, addresses=unreachable), cache, output, RUN_DATE)
+    run.register_sources(spark, replace(sources, addresses=unreachable), cache, output)
     saved = bag(open_registry(spark, output).read())
-    with pytest.raises(FileNotFoundError):
-        published_import(spark, output)
+    assert not list(Path(output).glob("*/_versions/*.json"))
 
     all_down = run.Sources(Roll(unreachable), unreachable, unreachable)
     published = run.run_export(spark, all_down, cache, output, RUN_DATE)
     assert bag(open_registry(spark, output).read()) == saved
+    assert [marker.stem for marker in Path(output).glob("*/_versions/*.json")] == ["00000000"] * 2
     imported = read_delimited(spark, published.property_import, IMPORT, TAB)
     assert_matches_sql(imported, odd_county, IMPORT_AS_WRITTEN)
     merged = read_delimited(spark, published.mail_merge, MAIL_MERGE)

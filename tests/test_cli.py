@@ -12,7 +12,7 @@ from lotline.plans.roll.sql import NAMED_QUERY_RUN
 from lotline.sources.database import embedded_database
 from lotline.sources.delimited import read_export_file
 from tests.counties import feature, write_rows
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, table
 
 
 @pytest.fixture
@@ -28,13 +28,16 @@ def lotline(spark, capsys):
 def test_an_export_can_start_from_the_file_of_an_earlier_one(spark, lotline, odd_county, tmp_path):
     shared = {"input": odd_county, "cache": tmp_path / "cache", "header": "account_id=account"}
     assert lotline("fill-caches", **shared) == ["address: pulled", "roll: pulled"]
-    first, _ = lotline("export", **shared, output=tmp_path / "first", run_date="2024-07-01")
+    first, letters = lotline("export", **shared, output=tmp_path / "first", run_date="2024-07-01")
     second, _ = lotline("export", **shared, output=tmp_path / "second", prior_import=first)
 
     assert "/property_import_7-1-2024/" in first
     before, after = (read_export_file(spark, path).drop("row_seq") for path in (first, second))
     assert after.columns[0] == "account"
     assert bag(after) == bag(before)
+    assert "account" in read_export_file(spark, letters, ",").columns
+    with pytest.raises(SystemExit, match="cached extract is of 2024, not 2022"):
+        lotline("export", **shared, output=tmp_path / "third", roll_year=2022)
 
     with embedded_database(spark) as database:
         (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
@@ -46,6 +49,45 @@ def test_an_export_can_start_from_the_file_of_an_earlier_one(spark, lotline, odd
     assert lotline("refresh-extract", **shared, since="2030-01-01") == ["0 parcels were edited"]
 
 
+def test_another_municipality_prints_its_own_city(spark, lotline, odd_county, tmp_path):
+    places = {"input": odd_county, "cache": tmp_path / "cache", "output": tmp_path}
+    imported, _ = lotline("export", **places, municipality="ST. ONDREL")
+    assert {row.property_city for row in read_export_file(spark, imported).collect()} == {"St. Ondrel"}
+
+
+def test_a_handover_delivers_each_account_once(spark, lotline, odd_county, tmp_path):
+    places = {"input": odd_county, "output": tmp_path, "run_date": "2024-07-01"}
+    counts = dict(line.split(": ") for line in lotline("hand-over", **places, header="account_id=no"))
+    for name, sep in {"property_import_7-1-2024": "\t", "mail_merge": ","}.items():
+        [path] = lotline("paths", f"{tmp_path}/{name}")
+        ids = [row.no for row in read_export_file(spark, path, sep).collect()]
+        assert len(ids) == len({int(id.replace("TRN", "")) for id in ids}) == int(counts["delivered"])
+    held = spark.read.parquet(*lotline("paths", f"{tmp_path}/held_back")).groupBy("verdict").count()
+    del counts["delivered"]
+    assert counts and {verdict: str(count) for verdict, count in held.collect()} == counts
+
+
+def test_saved_files_run_in_a_named_database(spark, lotline, tmp_path):
+    places = {"database": tmp_path / "database.json", "output": tmp_path}
+    columns = "swis string, parcel_id long, print_key string, account_nbr string"
+    with embedded_database(spark) as database:
+        places["database"].write_text(json.dumps({"url": database.url}))
+        database.append(table(spark, columns, [("01", 1, None, None), ("01", 2, "A", "")]), "parcel")
+        assert lotline("database-sql", "default_accounts", **places) == ["committed"]
+        [path] = lotline("database-sql", "parcel_accounts", **places, split_on="parcel_id")
+    assert bag(spark.read.parquet(path)) == bag([("01", 1, None, " "), ("01", 2, "A", "")])
+
+
+def test_saved_pages_are_landed_as_an_input_folder(spark, lotline, empty_county, tmp_path):
+    page = tmp_path / "pages" / "all" / "pages" / "page_offset=0" / "page.json"
+    page.parent.mkdir(parents=True)
+    page.write_text('{"features": [{"id": 7, "properties": {"AREA":1.50}}]}')
+    (tmp_path / "pages" / "all" / "count.json").write_text('{"count": 1}')
+    [folder] = lotline("land", input=empty_county, feed_pages=tmp_path / "pages", output=tmp_path)
+    landed = spark.read.parquet(f"{folder}/address_feature.parquet")
+    assert landed.collect() == [(1, 7, None, '{"AREA":1.50}')]
+
+
 def test_only_the_current_year_is_reloaded(lotline, odd_county, tmp_path):
     assert lotline("reload-year", input=odd_county, cache=tmp_path) == ["2020 2022 2023 2024"]
     assert lotline("reload-year", input=odd_county, cache=tmp_path) == ["2024"]
