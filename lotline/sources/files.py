@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of the place that Spark takes `path` to mean."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     system, located = _locate(spark, path)
