@@ -118,7 +118,7 @@ class _Element:
 def _kind(tag: str, names: str) -> str:
     """What an element is by its tag and names: "furniture", "header", "article" or nothing."""
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag in ("html", "body", "main", "h1"):
+    if tag in ("html", "body", "main") or tag in _HEADINGS:
         return ""
     if words & _FURNITURE_WORDS or (tag in _FURNITURE and tag != "header"):
         return "furniture"

@@ -28,6 +28,9 @@ MAX_MODEL_BYTES = 1 << 20
 
 _EXCERPT_CHARS = 256
 
+# Only this many times the sample is drawn and shuffled, which leaves room for copies and blanks.
+_SPARE = 10
+
 # Neighbouring phrases are not independent evidence, so it takes this many bits to double the odds.
 _BITS_PER_DOUBLING = 8
 
@@ -53,10 +56,19 @@ class LanguageModel:
         so the order of rows does not matter. Rows without a language or a letter teach nothing, and
         repeated passages count once. Raises if all references could exceed `MAX_MODEL_BYTES`.
         """
+        labelled = labelled.where(F.col("lang") != UNDETERMINED)
+        most = MAX_MODEL_BYTES // reference_bytes
+        sizes = labelled.groupBy("lang").count().take(most + 1)
+        if len(sizes) > most:
+            raise ValueError(f"more than {most} languages need a lower reference_bytes")
+        if not sizes:
+            return cls((), ())
+
         room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
         start = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
+        documents = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col("lang")]
         passages = (
-            labelled.where(F.col("lang") != UNDETERMINED)
+            labelled.where(F.pmod(F.xxhash64("lang", "text"), documents) < _SPARE * sample_documents)
             .select("lang", F.substring("text", start, _EXCERPT_CHARS).alias("passage"))
             .where(F.col("passage").rlike(r"\p{L}"))
             .distinct()
@@ -65,11 +77,7 @@ class LanguageModel:
         sample = top_per_group(passages, ["lang"], order, sample_documents, "rank")
         in_order = F.sort_array(F.collect_list(F.struct("rank", "passage")))["passage"]
         joined = sample.groupBy("lang").agg(F.array_join(in_order, " ").alias("text"))
-
-        most = MAX_MODEL_BYTES // reference_bytes
-        found = sorted(joined.limit(most + 1).collect())
-        if len(found) > most:
-            raise ValueError(f"more than {most} languages need a lower reference_bytes")
+        found = sorted(joined.collect())
         references = normalise(pa.array([row.text for row in found], pa.string()))
         return cls(
             tuple(row.lang for row in found), tuple(text[:reference_bytes] for text in references)

@@ -95,13 +95,13 @@ def clean_documents(
         .distinct()
     )
     packed = docs.select(_document_key(host).alias("key"), F.struct("*").alias("row"))
-    remaining = F.filter(
-        F.split("row.text", "\n"), lambda _, number: ~F.array_contains("removed_lines", number)
-    )
-    text = F.when(F.col("kept"), F.array_join(remaining, "\n")).otherwise(F.col("row.text"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
+    remaining = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
+    text = F.when(F.col("kept"), remaining).otherwise(F.col("row.text"))
     return (
         lookup_join(packed, changes, ["key"], "left")
         .where(F.coalesce("kept", F.lit(True)))
+        .withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n")))
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )

@@ -37,6 +37,7 @@ from lotline.llm.warc_format import (
 )
 from lotline.operators.lookups import lookup_join
 from lotline.scratch import spool
+from lotline.sources import files
 
 INDEX_SUFFIX = ".index.jsonl"
 MANIFEST = "manifest.parquet"
@@ -64,6 +65,7 @@ def write_archives(
     without an id is written without one and is never revisited. Repeated rows each get a record.
     Other columns are ignored.
     """
+    folder = files.qualified(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -92,6 +94,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     or what is wrong with a damaged archive, of which the whole records before the damage are kept.
     Null paths are skipped and repeated ones done once. Other columns are ignored.
     """
+    folder = files.qualified(archives.sparkSession, folder)
     paths, count = spool(archives.select("path").dropna().distinct())
     rewritten = map_rows(
         paths.repartitionByRange(max(count, 1), "path"),
@@ -103,6 +106,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's sidecars: each record's `archive`, `offset`, `length`, `record_type` and `url`."""
+    folder = files.qualified(spark, folder)
     reader = spark.read.schema(_INDEX).option("mode", "FAILFAST")
     entries = reader.json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", recursiveFileLookup=True)
     return entries.withColumn("archive", F.concat(F.lit(f"{folder}/"), "archive"))

@@ -82,7 +82,7 @@ def test_every_record_becomes_a_member_with_the_same_bytes(spark, tmp_path):
     assert sorted(report.source for report in reports) == sorted(paths)
     for report in reports:
         _, records, is_damaged = paths[report.source]
-        content = Path(report.path).read_bytes()
+        content = Path(report.path.removeprefix("file:")).read_bytes()
         own = [entry for entry in entries if entry.archive == report.path]
         members = [content[entry.offset : entry.offset + entry.length] for entry in own]
         assert [gzip.decompress(member) for member in members] == FOREIGN[:records]
