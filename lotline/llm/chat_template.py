@@ -85,7 +85,8 @@ class ChatTemplate:
         """The original `role` and `text` of every turn of a formatted conversation."""
 
         def read(turn: Column) -> Column:
-            parts = F.split(F.substr(turn, F.lit(len(self.turn_start) + 1)), re.escape(self.role_end))
+            inside = F.substr(turn, F.lit(len(self.turn_start) + 1))
+            parts = F.split(inside, re.escape(self.role_end))
             role, text = self.unescape(parts[0]), self.unescape(parts[1])
             return F.struct(role.alias("role"), text.alias("text"))
 

@@ -196,7 +196,8 @@ class _Parser(HTMLParser):
     def _open(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
         parent, classes = self._current, attributes.get("class") or ""
         kind = _kind(tag, f"{classes} {attributes.get('id') or ''} {attributes.get('role') or ''}")
-        element = _Element(tag, parent, path=parent.path, start=len(self._texts), block=parent.block)
+        element = _Element(tag, parent, path=parent.path, start=len(self._texts))
+        element.block = element if is_block else parent.block
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.in_code = parent.in_code or tag in ("code", "pre")
         element.unseen = (
@@ -207,7 +208,7 @@ class _Parser(HTMLParser):
             or (kind == "furniture" and not is_block and not element.in_code)
         )
         if is_block:
-            element.kind, element.block = kind, element
+            element.kind = kind
             element.path = zlib.crc32(f"{tag}.{classes}".encode(), parent.path)
         self._elements.append(element)
         self._open_tags[tag] += 1

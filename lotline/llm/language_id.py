@@ -67,8 +67,9 @@ class LanguageModel:
         room = F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(0)) + 1
         start = (F.pmod(F.xxhash64("text"), room) + 1).cast("int")
         documents = F.create_map(*(F.lit(value) for size in sizes for value in size))[F.col("lang")]
+        is_drawn = F.pmod(F.xxhash64("lang", "text"), documents) < _SPARE * sample_documents
         passages = (
-            labelled.where(F.pmod(F.xxhash64("lang", "text"), documents) < _SPARE * sample_documents)
+            labelled.where(is_drawn)
             .select("lang", F.substring("text", start, _EXCERPT_CHARS).alias("passage"))
             .where(F.col("passage").rlike(r"\p{L}"))
             .distinct()

@@ -128,7 +128,8 @@ def block_spreads(pages: Sequence[list[Block]], settings: ExtractionSettings) ->
     sharing = pages_sharing(tokens, page_of_block[owners], settings.min_tokens)
 
     def covered(least_pages: float | np.ndarray) -> np.ndarray:
-        places = covered_by(np.flatnonzero(sharing >= least_pages), settings.min_tokens, len(tokens))
+        starts = np.flatnonzero(sharing >= least_pages)
+        places = covered_by(starts, settings.min_tokens, len(tokens))
         return np.bincount(owners, is_word * (places - settings.min_cover)) >= -1e-9
 
     in_article = np.array([block.in_article for block in blocks])
@@ -191,7 +192,8 @@ def _article(blocks: list[Block], spreads: list[int]) -> str:
         chosen[:0] = [at for at in prose if blocks[at].is_headline and at < chosen[0]][-1:]
     # If even the headline is on most pages, the host reprints this story; it is no template.
     is_reprint = is_marked and any(spreads[at] == Spread.TEMPLATE for at in headlines)
-    return "\n".join(blocks[at].text for at in chosen if is_reprint or spreads[at] != Spread.TEMPLATE)
+    kept = (at for at in chosen if is_reprint or spreads[at] != Spread.TEMPLATE)
+    return "\n".join(blocks[at].text for at in kept)
 
 
 def _section(block: Block) -> tuple[bool, int, int, int]:

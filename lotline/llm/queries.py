@@ -82,7 +82,7 @@ def encode_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode every document, and report digests that another tokenizer can be held to."""
+    """Encode and decode every document, and report digests to compare other tokenizers by."""
     vocabulary = read_vocabulary(spark, tokenizer_dir)
     return encode_with_digests(read_texts(spark, data_dir), vocabulary).drop("token_ids")
 

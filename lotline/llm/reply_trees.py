@@ -1,7 +1,7 @@
 """Turning trees of replies into training conversations, one per chosen root-to-leaf path.
 
-Paths are found by self-joins that double their reach, so a thread of any depth takes logarithmically
-many passes. Only ids and sums move in those; the texts are joined once, to the chosen paths.
+Paths are found by self-joins that double their reach, so a thread of any depth takes a logarithmic
+number of passes. Only ids and sums move in those; the texts are joined once, to the chosen paths.
 """
 
 from pyspark.sql import DataFrame, Observation, Window

@@ -47,9 +47,9 @@ _LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstu
 
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS shingle
     FROM (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents) WHERE len(words) > 0),
 sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS MATERIALIZED (

@@ -1,8 +1,8 @@
 """Web archives: writing them, making whole-file gzip streams seekable, and reading them by index.
 
 An archive that was gzipped as a whole can only be read from its start, by one task. Normalising
-inflates it once and rewrites every record as a gzip member of its own, with a sidecar that lists the
-members' offsets. From then on any record can be fetched alone, and many tasks can share an archive.
+inflates it once and rewrites every record as a gzip member of its own, with a sidecar that lists
+their offsets. From then on any record can be fetched alone, and many tasks can share an archive.
 
 Tasks stream their files through Arrow's file systems, so the folders must be shared ones. A file
 gets its name only when it is complete, which makes a repeated task harmless.
@@ -90,8 +90,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
     """Rewrite each gzipped archive, named by `path`, into a new folder with one member per record.
 
     Headers and blocks keep their bytes and their order. Each archive is one task, which holds one
-    record at a time. Returns `source`, the new `path`, its `records` and `bytes`, and `error`: null,
-    or what is wrong with a damaged archive, of which the whole records before the damage are kept.
+    record at a time. Returns `source`, the new `path`, its `records` and `bytes`, and `error`:
+    null, or what is wrong with a damaged archive, whose whole records up to the damage are kept.
     Null paths are skipped and repeated ones done once. Other columns are ignored.
     """
     folder = files.qualified(archives.sparkSession, folder)

@@ -29,7 +29,7 @@ class Record(NamedTuple):
         return self.header + self.block + _BLANK_LINE
 
     def http_parts(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP header fields and the payload. A block that is no HTTP message is all payload."""
+        """The HTTP fields and the payload. A block that is no HTTP message is all payload."""
         if not self.fields.get("content-type", "").startswith("application/http"):
             return {}, self.block
         header, _, payload = self.block.partition(_BLANK_LINE)

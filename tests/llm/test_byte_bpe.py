@@ -30,11 +30,15 @@ def vocabulary(spark):
 def expected_ids():
     lines = Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: library.encode_ordinary(text or "")
 
 
-@given(st.lists(st.binary(max_size=6), min_size=1, max_size=200, unique=True), st.binary(min_size=7))
+@given(
+    st.lists(st.binary(max_size=6), min_size=1, max_size=200, unique=True), st.binary(min_size=7)
+)
 def test_the_hash_is_minimal_and_perfect(keys, stranger):
     hashed = PerfectHash(keys)
     assert sorted(hashed.slots(keys)) == list(range(len(keys)))

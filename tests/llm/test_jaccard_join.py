@@ -38,7 +38,8 @@ def all_pairs_classes(rows, settings):
 
 
 def varied_texts():
-    story, passage, long_chain = prose("story", 150), prose("passage", 80), prose("chain", 260).split()
+    story, passage = prose("story", 150), prose("passage", 80)
+    long_chain = prose("chain", 260).split()
     return [
         *ODD_TEXTS,
         *ODD_TEXTS,

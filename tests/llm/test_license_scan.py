@@ -28,7 +28,8 @@ def base_places(doc_id, text):
     ]
     starts = [at for at, _ in found]
     labels = ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(found), first, last, labels
 
 
 def test_base_places_equal_a_plain_search(spark, corpus, tmp_path):

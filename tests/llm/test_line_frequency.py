@@ -50,7 +50,8 @@ def test_odd_long_and_repeated_rows_are_measured_one_by_one(spark):
         prose(3, 20),
         prose(4, 400_000) + " " + prose(4, 9),
     ]
-    rows = [*((at, text, None) for at, text in enumerate(texts)), (3, "one", None), (None, "x", "h")]
+    rows = [(at, text, None) for at, text in enumerate(texts)]
+    rows += [(3, "one", None), (None, "x", "h")]
     verdicts = judge_documents(with_clashing_columns(table(spark, DOCS, rows))).collect()
     assert bag(row[:7] for row in verdicts) == bag((at, *measures(text)) for at, text, _ in rows)
     assert all(row.kept != row.base_failed for row in verdicts)

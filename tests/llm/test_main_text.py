@@ -20,8 +20,8 @@ PAGES = "page_id long, url string, html string"
 LAYOUTS = {
     "bare": "<div>{notice}</div><h1>{title}</h1>{paragraphs}<p>{imprint}",
     "nested": (
-        "<div class=a><a href=/>Home</a> | <a href=/b>{extra}</a></div><div class=b><h1>{title}</h1>"
-        "<div class=c>{paragraphs}<p>{notice}</p></div></div>"
+        "<div class=a><a href=/>Home</a> | <a href=/b>{extra}</a></div><div class=b>"
+        "<h1>{title}</h1><div class=c>{paragraphs}<p>{notice}</p></div></div>"
         "<div class=d><div><b>Reader</b><p>{extra}</p></div></div><div>{imprint}</div>"
     ),
     "table": (
@@ -88,7 +88,8 @@ def test_the_corpus_pages_give_their_articles(spark, corpus):
         parts = re.split(r"<[^>]*>", re.search(r"(?s)<article>(.*)</article>", markup)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in stored_rows(corpus, "pages")]
+    stored = stored_rows(corpus, "pages")
+    pages = [(row["page_id"], row["url"], article(row["html"])) for row in stored]
     found = page_texts(spark, corpus).collect()
     assert bag(row[:4] for row in found) == bag((*row, len(row[2])) for row in pages)
 
@@ -96,8 +97,9 @@ def test_the_corpus_pages_give_their_articles(spark, corpus):
 @pytest.mark.parametrize("shard_pages", [256, 20])
 def test_a_host_s_template_goes_with_or_without_telling_markup(spark, shard_pages):
     cases = [(layout, seed) for layout in LAYOUTS for seed in [*range(40), *[0] * 20]]
-    rows = [(at, f"https://{case[0]}.example.org/{at}", page(*case)) for at, case in enumerate(cases)]
-    found = extract_main_text(table(spark, PAGES, rows), ExtractionSettings(shard_pages=shard_pages))
+    rows = [(at, f"https://{case[0]}.example/{at}", page(*case)) for at, case in enumerate(cases)]
+    settings = ExtractionSettings(shard_pages=shard_pages)
+    found = extract_main_text(table(spark, PAGES, rows), settings)
     expected = [(at, "\n".join(story(seed))) for at, (_, seed) in enumerate(cases)]
     assert bag(found.select("page_id", "text")) == bag(expected)
 
