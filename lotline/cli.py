@@ -274,7 +274,7 @@ def _parser() -> Parser:
         _roll_options(loader)
         _feed_options(loader)
         _town_options(loader)
-        loader.add_argument("--prior-import", metavar="PATH", help="file to start the registry from")
+        loader.add_argument("--prior-import", metavar="PATH", help="file to start a registry from")
         _single_lines_option(loader)
 
     land = command("land", _land, "output")

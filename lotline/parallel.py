@@ -8,7 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+def together(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run `steps` at the same time and return their results; fail once all have ended if any did.
 
     Spark then fills the executors that one step leaves idle with the tasks of the others.

@@ -89,7 +89,8 @@ def predict_classes(parcels: DataFrame) -> DataFrame:
         "total_av": F.log("total_av"),
         "land_share": F.try_divide("land_av", "total_av"),
     }
-    labelled = classes.joined_to(parcels.withColumn("class", F.col("known_class")), ["class"], "left")
+    labelled = parcels.withColumn("class", F.col("known_class"))
+    labelled = classes.joined_to(labelled, ["class"], "left")
     leanings = {"to_rare": F.log1p("label"), "to_commonest": (F.col("label") == 0).cast("double")}
     coded = checkpoint(with_code_effects(labelled, is_training, CODES, **leanings))
     encoded = with_features(coded, list(leanings), measures)

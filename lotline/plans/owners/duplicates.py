@@ -115,10 +115,11 @@ def _repair_names(records: DataFrame) -> DataFrame:
     )
     records = checkpoint(_adopt_usual_name(records))
 
-    # Only where a ZIP and number have been written down in several ways is there anything to repair.
+    # Only where a ZIP and number occur with several writings is there anything to repair.
     repairable = ["street_name", "first", "middle", "last"]
     written = F.struct("spot", "initial", *repairable).alias("written")
-    ways = checkpoint(records.groupBy(written).agg(F.count("*").alias("uses")).select("*", "written.*"))
+    ways = records.groupBy(written).agg(F.count("*").alias("uses"))
+    ways = checkpoint(ways).select("*", "written.*")
     ways = with_key_in(ways, ways.groupBy("spot").count().where(F.col("count") > 1), ["spot"])
     ways = _repair_at_each_place(ways).select("written", F.struct(*repairable).alias("repaired"))
     records = splittable_join(records.select("*", written), ways, ["written"], "left")

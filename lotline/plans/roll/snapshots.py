@@ -54,8 +54,9 @@ def refresh_extract(roll: Roll, snapshot: KeyedTable, since: datetime) -> DataFr
 
 
 def _require_year(stored: Version, year: int | None) -> None:
-    if stored.notes["roll_year"] != year:
-        raise CacheMismatchError(f"the cached extract is of {stored.notes['roll_year']}, not {year}")
+    cached_year = stored.notes["roll_year"]
+    if cached_year != year:
+        raise CacheMismatchError(f"the cached extract is of {cached_year}, not {year}")
 
 
 class YearFolders:

@@ -75,14 +75,16 @@ def in_municipality(points: DataFrame, municipality: str | None) -> DataFrame:
 
 
 def _parsed(features: DataFrame, **more: DataType) -> DataFrame:
-    parsed = parse_object(protect_numbers("properties"), struct(**text(*ADDRESS_PROPERTIES), **more))
+    members = struct(**text(*ADDRESS_PROPERTIES), **more)
+    parsed = parse_object(protect_numbers("properties"), members)
     # A filter on a projected field would be pushed down and parse the text again for every
     # condition. Behind a generator it is parsed exactly once.
     return features.withColumn("parsed", F.explode(F.array(parsed)))
 
 
 def _address() -> list[Column]:
-    return [as_written(F.col("parsed")[key]).alias(name) for key, name in ADDRESS_PROPERTIES.items()]
+    parsed = F.col("parsed")
+    return [as_written(parsed[key]).alias(name) for key, name in ADDRESS_PROPERTIES.items()]
 
 
 def _coordinates() -> list[Column]:

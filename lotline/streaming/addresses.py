@@ -40,7 +40,8 @@ def track_street_addresses(
     The link runs inside each batch, where adaptive execution can split a hot print key; in a
     stateful stream it could not. The parcels are read when the job is built.
     """
-    keyed = static_side(parcel_per_print_key(parcels.select(*PARCEL_KEY, "print_key")), ["print_key"])
+    parcels = parcels.select(*PARCEL_KEY, "print_key")
+    keyed = static_side(parcel_per_print_key(parcels), ["print_key"])
 
     def link(batch: DataFrame) -> DataFrame:
         points = checkpoint(located_points(decode_points(batch), settings))

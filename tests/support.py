@@ -64,8 +64,8 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
         return recorded
 
-    spies = {"checkpoint": recording(frame.checkpoint), "write": property(recording(frame.write.fget))}
-    with mock.patch.multiple(frame, **spies):
+    write = property(recording(frame.write.fget))
+    with mock.patch.multiple(frame, checkpoint=recording(frame.checkpoint), write=write):
         yield plans
 
 

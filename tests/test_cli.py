@@ -52,16 +52,19 @@ def test_an_export_can_start_from_the_file_of_an_earlier_one(spark, lotline, odd
 def test_another_municipality_prints_its_own_city(spark, lotline, odd_county, tmp_path):
     places = {"input": odd_county, "cache": tmp_path / "cache", "output": tmp_path}
     imported, _ = lotline("export", **places, municipality="ST. ONDREL")
-    assert {row.property_city for row in read_export_file(spark, imported).collect()} == {"St. Ondrel"}
+    cities = {row.property_city for row in read_export_file(spark, imported).collect()}
+    assert cities == {"St. Ondrel"}
 
 
 def test_a_handover_delivers_each_account_once(spark, lotline, odd_county, tmp_path):
     places = {"input": odd_county, "output": tmp_path, "run_date": "2024-07-01"}
-    counts = dict(line.split(": ") for line in lotline("hand-over", **places, header="account_id=no"))
+    printed = lotline("hand-over", **places, header="account_id=no")
+    counts = dict(line.split(": ") for line in printed)
     for name, sep in {"property_import_7-1-2024": "\t", "mail_merge": ","}.items():
         [path] = lotline("paths", f"{tmp_path}/{name}")
-        ids = [row.no for row in read_export_file(spark, path, sep).collect()]
-        assert len(ids) == len({int(id.replace("TRN", "")) for id in ids}) == int(counts["delivered"])
+        delivered = read_export_file(spark, path, sep).collect()
+        numbers = {int(row.no.replace("TRN", "")) for row in delivered}
+        assert len(delivered) == len(numbers) == int(counts["delivered"])
     held = spark.read.parquet(*lotline("paths", f"{tmp_path}/held_back")).groupBy("verdict").count()
     del counts["delivered"]
     assert counts and {verdict: str(count) for verdict, count in held.collect()} == counts
@@ -72,7 +75,8 @@ def test_saved_files_run_in_a_named_database(spark, lotline, tmp_path):
     columns = "swis string, parcel_id long, print_key string, account_nbr string"
     with embedded_database(spark) as database:
         places["database"].write_text(json.dumps({"url": database.url}))
-        database.append(table(spark, columns, [("01", 1, None, None), ("01", 2, "A", "")]), "parcel")
+        parcels = table(spark, columns, [("01", 1, None, None), ("01", 2, "A", "")])
+        database.append(parcels, "parcel")
         assert lotline("database-sql", "default_accounts", **places) == ["committed"]
         [path] = lotline("database-sql", "parcel_accounts", **places, split_on="parcel_id")
     assert bag(spark.read.parquet(path)) == bag([("01", 1, None, " "), ("01", 2, "A", "")])
