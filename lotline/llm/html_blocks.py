@@ -32,7 +32,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that name a page's head, and its other furniture.
+# Words in a class, id or role that name the story, the page's head, and its other furniture.
+_STORY_WORDS = frozenset("article entry post story".split())
 _HEADER_WORDS = frozenset("banner head header masthead topbar".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert aside breadcrumb breadcrumbs comment "
@@ -43,6 +44,7 @@ _FURNITURE_WORDS = frozenset(
 )
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LETTER_OR_DIGIT = re.compile(r"\w")
 
@@ -52,7 +54,7 @@ class Block(NamedTuple):
 
     Attributes:
         text: Decoded and trimmed, with single spaces.
-        path: A hash of the tags and classes that lead to it.
+        path: A hash of the tags and classes that lead to it, without any numbers in the classes.
         is_headline: Whether it is in an `h1`.
         is_links: Whether all its words are links.
         is_furniture: Whether the markup calls it a menu, advert, comment or the like.
@@ -101,7 +103,7 @@ class _Element:
     def settle(self) -> None:
         """Work out, once the page and the parent are complete, what surrounds this element."""
         parent, holds = self.parent, self.holds
-        # A layout class such as "with-sidebar", or a form around the page, holds the story itself.
+        # A wrapper called "sidebar-left", or a form around the page, holds the story itself.
         holds_story = "main" in holds or (
             "h1" in holds and ("article" in holds or ("p" in holds and self.kind != "header"))
         )
@@ -117,14 +119,15 @@ class _Element:
 @lru_cache(maxsize=4096)
 def _kind(tag: str, names: str) -> str:
     """What an element is by its tag and names: "furniture", "header", "article" or nothing."""
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))}
     if tag in ("html", "body", "main") or tag in _HEADINGS:
         return ""
     if words & _FURNITURE_WORDS or (tag in _FURNITURE and tag != "header"):
         return "furniture"
     if tag == "article":
         return "article"
-    return "header" if tag == "header" or words & _HEADER_WORDS else ""
+    is_header = (tag == "header" or words & _HEADER_WORDS) and not words & _STORY_WORDS
+    return "header" if is_header else ""
 
 
 class _Parser(HTMLParser):
@@ -209,7 +212,8 @@ class _Parser(HTMLParser):
         )
         if is_block:
             element.kind = kind
-            element.path = zlib.crc32(f"{tag}.{classes}".encode(), parent.path)
+            step = " ".join([tag, *_NAME_WORD.findall(classes)])
+            element.path = zlib.crc32(step.encode(), parent.path)
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._current = element

@@ -42,6 +42,9 @@ _CLAIM = {Spread.UNIQUE: 1.0, Spread.REPEATED: 0.25, Spread.TEMPLATE: 0.01}
 _ARTICLE_FACTOR = 4
 _HEADLINE_FACTOR = 8
 
+# The first block of this length after a headline is taken to open its story.
+_OPENING_CHARS = 80
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
@@ -166,17 +169,7 @@ def _article(blocks: list[Block], spreads: list[int]) -> str:
     prose = [at for at, block in enumerate(blocks) if not (block.is_furniture or block.is_links)]
     if not prose:
         return ""
-    claims, headlined = Counter(), set()
-    for at in prose:
-        claims[_section(blocks[at])] += _CLAIM[spreads[at]] * len(blocks[at].text)
-        if blocks[at].is_headline and spreads[at] != Spread.TEMPLATE:
-            headlined.add(_section(blocks[at]))
-
-    def strength(section: tuple) -> float:
-        factor = _ARTICLE_FACTOR if section[0] else 1
-        return claims[section] * factor * (_HEADLINE_FACTOR if section in headlined else 1)
-
-    is_marked, path, start, end = max(claims, key=strength)
+    is_marked, path, start, end = _best_section(blocks, spreads, prose)
     if is_marked:
         # A link that no other page has is part of the story.
         chosen = [
@@ -189,12 +182,38 @@ def _article(blocks: list[Block], spreads: list[int]) -> str:
 
     headlines = [at for at in chosen if blocks[at].is_headline]
     if not headlines:
-        chosen[:0] = [at for at in prose if blocks[at].is_headline and at < chosen[0]][-1:]
+        before = [at for at in prose if at < chosen[0] and spreads[at] != Spread.TEMPLATE]
+        chosen[:0] = _lead_in(blocks, before, end, is_marked)
     # If even the headline is on most pages, the host reprints this story; it is no template.
     is_reprint = is_marked and any(spreads[at] == Spread.TEMPLATE for at in headlines)
     kept = (at for at in chosen if is_reprint or spreads[at] != Spread.TEMPLATE)
     return "\n".join(blocks[at].text for at in kept)
 
 
+def _best_section(blocks: list[Block], spreads: list[int], prose: list[int]) -> tuple:
+    claims, headlined, awaits_opening = Counter(), set(), False
+    for at in prose:
+        block, section = blocks[at], _section(blocks[at])
+        claims[section] += _CLAIM[spreads[at]] * len(block.text)
+        is_opening = awaits_opening and len(block.text) >= _OPENING_CHARS
+        if (block.is_headline or is_opening) and spreads[at] != Spread.TEMPLATE:
+            headlined.add(section)
+            awaits_opening = block.is_headline and not block.in_article
+
+    def strength(section: tuple) -> float:
+        factor = _ARTICLE_FACTOR if section[0] else 1
+        return claims[section] * factor * (_HEADLINE_FACTOR if section in headlined else 1)
+
+    return max(claims, key=strength)
+
+
+def _lead_in(blocks: list[Block], before: list[int], end: int, is_marked: bool) -> list[int]:
+    """The last headline before a section; with what follows it, if both lie in one container."""
+    for place, at in reversed(list(enumerate(before))):
+        if blocks[at].is_headline:
+            return [at] if is_marked or blocks[at].section_end < end else before[place:]
+    return []
+
+
 def _section(block: Block) -> tuple[bool, int, int, int]:
     return block.in_article, block.section_path, block.section_start, block.section_end

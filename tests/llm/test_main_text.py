@@ -24,12 +24,17 @@ LAYOUTS = {
         "<h1>{title}</h1><div class=c>{paragraphs}<p>{notice}</p></div></div>"
         "<div class=d><div><b>Reader</b><p>{extra}</p></div></div><div>{imprint}</div>"
     ),
+    "sections": (
+        "<div class=has-sidebar><div class=post-header><h1>{title}</h1></div><p>{0}</p>"
+        "<div class=part1><p>{1}<p>{2}</div><div class=part2><p>{3}<p>{imprint}</div></div>"
+        "<div><div>{extra}</div><div>{extra} too</div><div>{extra} again</div></div>"
+    ),
     "table": (
         "<table><tr><td><a href=/>Home</a><br>{notice}<td><h1>{title}</h1>{paragraphs}"
         "<tr><td>{imprint}</table>"
     ),
     "semantic": (
-        "<header><h1>Site</h1></header><form><div class='with-sidebar'><main><article><header>"
+        "<header><h1>Site</h1></header><form><div class='sidebar-left'><main><article><header>"
         "<h1>{title}</h1></header>{paragraphs}<div class=adSlot>{extra}</div><p>{notice}</p>"
         "<article><p>{extra}</article></article></main><aside><article>{extra}</article></aside>"
         "<div id=comments><p>{extra} {extra}</div></div></form><footer>{imprint}</footer>"
@@ -46,6 +51,7 @@ def story(seed):
 def page(layout, seed):
     title, *paragraphs = story(seed)
     return LAYOUTS[layout].format(
+        *paragraphs,
         title=title,
         paragraphs="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         extra=prose(f"extra {seed}", 25),
