@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 
 CODES = ["swis", "bldg_style", "sewer_type", "water_supply"]
 
+# A tree node tallies every class at every threshold; very many classes get fewer thresholds.
+_MOST_TALLIES = 100_000
+
 # The logarithm of the largest value that the roll can store.
 MAX_LOG_VALUE = 43.0
 
@@ -104,7 +107,7 @@ def predict_classes(parcels: DataFrame) -> DataFrame:
     tree = DecisionTreeClassifier(
         impurity="entropy",
         maxDepth=classes.count.bit_length() + 4,
-        maxBins=max(32, 4 * classes.count),
+        maxBins=max(32, min(4 * classes.count, _MOST_TALLIES // classes.count)),
         minInstancesPerNode=5,
         seed=1,
     )
