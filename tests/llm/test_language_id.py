@@ -75,7 +75,8 @@ def test_only_wanted_languages_are_kept(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel(("aa", "bb"), (b" same text ", b" same text "))
-    assert identify_languages(table(spark, TEXTS, [(1, "same")]), twins).first()[1:3] == ("aa", 0.5)
+    found = identify_languages(table(spark, TEXTS, [(1, "same text " * 20)]), twins)
+    assert found.first()[1:3] == ("aa", 0.5)
 
 
 def test_empty_tables(spark, model):
