@@ -8,8 +8,9 @@ Three exact reductions keep the join from comparing, or ever writing, all pairs:
 
 1. Documents with equal sets are represented by one of them.
 2. A prefix filter divides the sets into groups that no link can leave.
-3. A crowded group is cut into blocks, and its near copies of one text, the core, are known to be
-   linked with each other without being compared.
+3. A crowded group is reduced to how its sets differ from a common centre. Those that differ little
+   are linked without being compared, those with too many differences of their own cannot be linked,
+   and the rest are compared block by block.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,10 +31,16 @@ from lotline.llm.batches import Words, lists_of, map_rows, offsets_of, per_text,
 from lotline.llm.corpus import without_documents
 from lotline.operators.dedup import top_per_group
 from lotline.operators.graph import connected_groups
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import splittable_join, with_group_values
 from lotline.operators.lookups import Lookup, lookup_join
 from lotline.scratch import spool
 
+# Prefixes are made so long that linked sets share this many n-grams of them. Few do so by chance.
+_WITNESSES = 3
+
+# An n-gram in more prefixes than this ties its sets together directly, without pairing them.
+_MOST_PAIRED = 64
+
 # How many members of a crowded group vote on its centre. Any centre gives the same links.
 _CENTRE_VOTERS = 15
 
@@ -89,23 +96,23 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     summary = per_text(
         "text",
         partial(_summarise, settings),
-        "size long, fingerprint binary, prefix_size int, lead array<long>",
+        "size long, fingerprint binary, prefix struct<size: int, witnesses: int>, lead array<long>",
     )
     sets, _ = spool(texts.withColumn("set", summary).select("doc_id", "text_hash", "set.*"))
     documents = (
         sets.groupBy("doc_id")
-        .agg(F.max(F.struct("size", "fingerprint", "prefix_size", "text_hash")).alias("set"))
+        .agg(F.max(F.struct("size", "fingerprint", "prefix", "text_hash")).alias("set"))
         .select("doc_id", "set.*")
     )
     distinct_sets, _ = spool(
         documents.where(F.col("size") > 0)
-        .groupBy("fingerprint", "size", "prefix_size")
+        .groupBy("fingerprint", "size", "prefix")
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"))
-        .select("fingerprint", "size", "prefix_size", "first.*", "copies")
+        .select("fingerprint", "size", "prefix", "first.*", "copies")
     )
 
-    members = _candidate_groups(sets, distinct_sets).join(distinct_sets, "doc_id")
-    linked = _link(texts, members.drop("fingerprint", "prefix_size"), settings)
+    members = _candidate_groups(_prefixes(sets, distinct_sets)).join(distinct_sets, "doc_id")
+    linked = _link(texts, members.drop("fingerprint", "prefix"), settings)
     classes = distinct_sets.join(linked, "doc_id", "left").select(
         "fingerprint",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -151,27 +158,32 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _summarise(settings: JoinSettings, texts: pa.Array) -> tuple:
-    """Each set's size and fingerprint, its lead, and the size of the prefix to pick from that."""
-    sizes, fingerprints, prefix_sizes, leads = [], [], [], []
+    """Each set's size and fingerprint, its lead, and what prefix is to be picked from that."""
+    sizes, fingerprints, prefixes, leads = [], [], [], []
     for grams in _shingle_sets(texts, settings.shingle_words):
         size = len(grams)
         smallest_partner = settings.least_overlap(size)
         lead = grams[: size - smallest_partner + settings.lead_overlap(size)]
+        assured = settings.lead_overlap(smallest_partner)
+        witnesses = min(assured, _WITNESSES)
         sizes.append(size)
         fingerprints.append(xxh3_128_digest(grams.tobytes()))
-        prefix_sizes.append(len(lead) - settings.lead_overlap(smallest_partner) + 1)
+        prefixes.append((len(lead) - assured + witnesses, witnesses))
         leads.append(lead)
-    packed = lists_of(np.concatenate(leads).view(np.int64), [len(lead) for lead in leads])
-    return sizes, fingerprints, prefix_sizes, packed
+    return sizes, fingerprints, prefixes, _packed(leads)
 
 
-def _candidate_groups(sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
-    """The `doc_id` and `group` of every distinct set that may have a link.
+def _packed(sets: list[np.ndarray]) -> pa.ListArray:
+    return lists_of(np.concatenate(sets).view(np.int64), [len(grams) for grams in sets])
+
+
+def _prefixes(sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    """Each `gram` in a distinct set's prefix that other sets have too.
 
     A set's lead is its start in the global order, so long that the leads of linked sets share
     `lead_overlap` n-grams (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
-    They therefore still share one after both have dropped one fewer than that of their commonest
-    n-grams. What remains is the prefix, which is how stock phrases and boilerplate fall away.
+    They therefore still share a few `witnesses` after both have dropped nearly that many of their
+    commonest n-grams. What remains is the prefix; stock phrases and boilerplate have fallen away.
     """
     frequencies = (
         sets.select("doc_id", F.explode("lead").alias("gram"))
@@ -189,45 +201,55 @@ def _candidate_groups(sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
     shared = tallies.where(F.col("gram").isNotNull()).select("gram", "count")
     unshared = tallies.where(F.col("gram").isNull()).select("doc_id", "count")
 
-    # The rest of a prefix after its unshared n-grams; a set without such a rest has no link.
-    rest = F.col("prefix_size") - F.coalesce("count", F.lit(0))
+    # What is left of a prefix after its unshared n-grams has to hold the witnesses.
+    rest = F.col("prefix.size") - F.coalesce("count", F.lit(0))
     hopeful = (
         distinct_sets.join(unshared, "doc_id", "left")
-        .select("doc_id", "text_hash", "copies", rest.cast("int").alias("rest"))
-        .where(F.col("rest") > 0)
-    )
-    leads = lookup_join(sets, hopeful, ["doc_id", "text_hash"]).select(
-        "doc_id", "copies", "rest", F.explode("lead").alias("gram")
+        .select("doc_id", "text_hash", "copies", "prefix.witnesses", rest.cast("int").alias("rest"))
+        .where(F.col("rest") >= F.col("witnesses"))
     )
-    prefixes = (
+    leads = lookup_join(sets, hopeful, ["doc_id", "text_hash"]).withColumn("gram", F.explode("lead"))
+    return (
         splittable_join(leads, shared, ["gram"])
-        .groupBy("doc_id", "copies", "rest")
+        .groupBy("doc_id", "copies", "witnesses", "rest")
         .agg(F.sort_array(F.collect_set(F.struct("count", "gram"))).alias("rarest"))
-        .select("doc_id", "copies", F.inline(F.slice("rarest", 1, F.col("rest"))))
+        .select("*", F.inline(F.slice("rarest", 1, F.col("rest"))))
         .where(F.col("count") > F.col("copies"))
+        .select("doc_id", "witnesses", "gram")
     )
-    memberships = prefixes.select(F.col("doc_id").alias("member"), F.col("gram").alias("key"))
-    return connected_groups(memberships).withColumnRenamed("member", "doc_id")
 
 
-def _cut(settings: JoinSettings, texts: pa.Array) -> tuple:
-    """Each set as a list of segments: its n-grams in each fragment of the global order."""
-    steps = range(1, settings.fragments)
-    pivots = np.array([(step << 64) // settings.fragments for step in steps], np.uint64)
-    sets = list(_shingle_sets(texts, settings.shingle_words))
-    sizes = [np.diff([0, *np.searchsorted(grams, pivots), len(grams)]) for grams in sets]
-    segments = lists_of(np.concatenate(sets).view(np.int64), np.concatenate(sizes))
-    return (lists_of(segments, [settings.fragments] * len(sets)),)
+def _candidate_groups(prefixes: DataFrame) -> DataFrame:
+    """The `doc_id` and `group` of every distinct set that may have a link.
+
+    Asking for several witnesses keeps chance n-grams from chaining the corpus into one group.
+    """
+    postings = with_group_values(spool(prefixes)[0], ["gram"], holders=F.count("*"))
+    rare = postings.where(F.col("holders") <= _MOST_PAIRED).select("gram", "doc_id", "witnesses")
+    pairs = (
+        rare.join(rare.toDF("gram", "other", "its_witnesses"), "gram")
+        .where(F.col("doc_id") < F.col("other"))
+        .groupBy("doc_id", "other", F.least("witnesses", "its_witnesses").alias("needed"))
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select(F.explode(F.array("doc_id", "other")), F.xxhash64("doc_id", "other"))
+    )
+    crowds = postings.where(F.col("holders") > _MOST_PAIRED).select("doc_id", "gram")
+    return connected_groups(pairs.union(crowds).toDF("member", "key")).toDF("doc_id", "group")
 
 
 def _link(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
     """The `component_id` of linked sets, and their `links` to documents with other sets."""
+
+    def whole_sets(part: pa.Array) -> list[pa.Array]:
+        return [_packed(list(_shingle_sets(part, settings.shingle_words)))]
+
     members = Lookup(members)
-    cut = per_text("text", partial(_cut, settings), "segments array<array<long>>")
+    grams = per_text("text", whole_sets, "grams array<long>")["grams"]
     sets = (
         members.joined_to(texts, ["doc_id", "text_hash"])
         .dropDuplicates(["doc_id"])
-        .select("group", "doc_id", "size", "copies", cut["segments"].alias("segments"))
+        .select("group", "doc_id", "size", "copies", grams.alias("grams"))
     )
     sizes = members.rows.groupBy("group").count()
     crowded = Lookup(sizes.where(F.col("count") > settings.block_size).select("group"))
@@ -240,14 +262,22 @@ def _link(texts: DataFrame, members: DataFrame, settings: JoinSettings) -> DataF
 
 def _link_small_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """A small group is a single tile, so the components found in it are final."""
-    placed = sets.withColumns({"block": F.lit(0), "other_block": F.lit(0)})
-    return _compare_tiles(placed, settings)
+    whole = {"length": F.col("size"), "block": F.lit(0), "other_block": F.lit(0)}
+    return _compare_tiles(sets.withColumns(whole), settings)
 
 
 def _link_crowded_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Compare block with block, but not core with core, and merge the components of all tiles."""
-    sets, _ = spool(_mark_cores(sets, settings))
-    core = F.col("core")
+    """Compare block with block, but not core with core, and merge the components of all tiles.
+
+    Two sets link if they differ in at most (1 - t) / (1 + t) of their summed sizes, for threshold
+    t. By the triangle inequality that holds if each differs from the centre by no more than its own
+    part of that allowance. Such sets are the core.
+    """
+    percent = settings.min_percent
+    own_differences = F.col("length") - F.size("grams")
+    hopeful = own_differences * percent <= F.col("size") * (100 - percent)
+    core = F.col("length") * (100 + percent) <= F.col("size") * (100 - percent)
+    sets, _ = spool(_differences_from_centres(sets, settings).where(hopeful))
     layout = sets.groupBy("group").agg(
         F.ceil(F.count_if(~core) / settings.block_size).alias("outer_blocks"),
         F.ceil(F.count_if(core) / settings.block_size).alias("core_blocks"),
@@ -271,29 +301,38 @@ def _link_crowded_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return components.toDF("doc_id", "component_id").join(links, "doc_id")
 
 
-def _mark_cores(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add `core`: whether a set is so near its group's centre that all such sets are linked.
+def _differences_from_centres(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Replace each set by what it has more or less than the centre of its group.
 
-    Two sets link if they differ in at most (1 - t) / (1 + t) of their summed sizes, for threshold
-    t. By the triangle inequality that holds if each differs from a third set by no more than its
-    own part of that allowance. The centre holds the n-grams that most of a few members have.
+    Two sets differ in just the n-grams in which their differences do. `length` counts all of a
+    set's differences, and `grams` keeps those that another set of the group has too. The centre
+    holds the n-grams that most of a few members have.
     """
     order = [F.xxhash64("doc_id")]
-    voters = top_per_group(sets.select("group", "doc_id"), ["group"], order, _CENTRE_VOTERS, "rank")
     centres = (
-        lookup_join(sets, voters.select("doc_id"), ["doc_id"])
-        .select("group", F.explode(F.flatten("segments")).alias("gram"))
+        top_per_group(sets, ["group"], order, _CENTRE_VOTERS, "rank")
+        .select("group", F.explode("grams").alias("gram"))
         .groupBy("group", "gram")
         .count()
         .where(2 * F.col("count") > min(_CENTRE_VOTERS, settings.block_size))
         .groupBy("group")
         .agg(F.collect_list("gram").alias("centre"))
     )
-    overlap = F.array_size(F.array_intersect(F.flatten("segments"), "centre"))
-    difference = F.col("size") + F.array_size("centre") - 2 * overlap
-    near = difference * (100 + settings.min_percent) <= F.col("size") * (100 - settings.min_percent)
-    marked = lookup_join(sets, centres, ["group"], "left")
-    return marked.select(*sets.columns, F.coalesce(near, F.lit(False)).alias("core"))
+    centre = F.coalesce("centre", F.array())
+    differing = F.concat(F.array_except("grams", centre), F.array_except(centre, "grams"))
+    member = sets.drop("grams").columns
+    differences = lookup_join(sets, centres, ["group"], "left").select(
+        *member, F.explode_outer(differing).alias("gram")
+    )
+    shared = differences.groupBy("group", "gram").count().where(F.col("count") > 1)
+    return (
+        splittable_join(differences, shared, ["group", "gram"], "left")
+        .groupBy(*member)
+        .agg(
+            F.count("gram").alias("length"),
+            F.collect_list(F.when(F.col("count") > 1, F.col("gram"))).alias("grams"),
+        )
+    )
 
 
 class _Segment(NamedTuple):
@@ -306,6 +345,7 @@ class _Segment(NamedTuple):
     block: int
     doc_id: int
     size: int
+    length: int
     copies: int
     grams: np.ndarray
 
@@ -315,12 +355,19 @@ _TILE = _Segment._fields[:3]
 
 def _compare_tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
     """For each set and tile in which it has links: their number, and the lowest id they lead to."""
-    segments = placed.select(
-        "*",
-        F.least("block", "other_block").alias("low_block"),
-        F.greatest("block", "other_block").alias("high_block"),
-        F.posexplode("segments").alias("fragment", "grams"),
-    ).select(*_Segment._fields)
+
+    def in_fragment(gram: Column) -> Column:
+        # N-grams are ordered as unsigned numbers, and fragments are equal ranges of those.
+        place = F.shiftrightunsigned(gram, 32) * settings.fragments
+        return F.shiftright(place, 32) == F.col("fragment")
+
+    segments = (
+        placed.withColumn("low_block", F.least("block", "other_block"))
+        .withColumn("high_block", F.greatest("block", "other_block"))
+        .withColumn("fragment", F.explode(F.lit(list(range(settings.fragments)))))
+        .withColumn("grams", F.filter("grams", in_fragment))
+        .select(*_Segment._fields)
+    )
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, tile in groupby(map(_Segment._make, rows), attrgetter(*_TILE)):
@@ -339,10 +386,12 @@ def _links_in_tile(tile: Iterable[_Segment], min_percent: int) -> Iterator[tuple
         high = np.flatnonzero([segment.block == segment.high_block for segment in segments])
         overlaps += _partial_overlaps([segment.grams for segment in segments], low, high)
 
-    ids, sizes, copies = np.array([(s.doc_id, s.size, s.copies) for s in segments]).T
-    unions = sizes[low, None] + sizes[high] - overlaps
+    described = map(attrgetter("doc_id", "size", "length", "copies"), segments)
+    ids, sizes, lengths, copies = np.array(list(described)).T
+    differences = lengths[low, None] + lengths[high] - 2 * overlaps
+    allowance = (sizes[low, None] + sizes[high]) * (100 - min_percent)
     linked = np.zeros((len(ids), len(ids)), bool)
-    linked[np.ix_(low, high)] = 100 * overlaps >= min_percent * unions
+    linked[np.ix_(low, high)] = differences * (100 + min_percent) <= allowance
     linked |= linked.T
     np.fill_diagonal(linked, False)
     found = np.stack([ids, ids[_lowest_reachable(linked)], linked @ copies], axis=1)
