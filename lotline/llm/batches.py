@@ -15,12 +15,26 @@ from xxhash import xxh3_64_intdigest
 from lotline.functions.text import ColumnOrName
 from lotline.session import share_package
 
+BATCH_BYTES = 7 << 20
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1024
 
 # 2**64 divided by the golden ratio: an odd multiplier with well-mixed bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the package and, unless the session has chosen a size, get small batches.
+
+    Spark's usual ten thousand rows are too many once they are documents, held in both processes
+    together with what is made of them.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def per_text(text: ColumnOrName, compute: Callable[[pa.Array], Sequence], fields: str) -> Column:
     """A struct of `fields` for every text; `compute` turns a slice of texts into those columns.
@@ -28,7 +42,7 @@ def per_text(text: ColumnOrName, compute: Callable[[pa.Array], Sequence], fields
     A null text arrives as an empty one. A slice is never cut inside a text, so working memory
     follows `SLICE_BYTES` or the longest text, whichever is larger.
     """
-    share_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -47,7 +61,7 @@ def map_rows(
 
     Arrays arrive as NumPy arrays. Only a slice of the input and of the output is held at a time.
     """
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 

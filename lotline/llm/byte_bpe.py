@@ -7,7 +7,7 @@ with a heap over a linked list, so that even a very long pre-token takes n log n
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -18,9 +18,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.batches import SLICE_ROWS, as_bytes, lists_of, offsets_of, per_text
+from lotline.llm.batches import as_bytes, lists_of, offsets_of, per_text, prepare_workers
 from lotline.llm.perfect_hash import PerfectHash
-from lotline.session import share_package
 from lotline.sources import files
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
@@ -152,15 +151,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a run of ids may end inside a character. They are null if the list is
     null or holds a null or unknown id.
     """
-    share_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def parts(token_ids: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(token_ids), SLICE_ROWS):
-            yield shared.value.decode(token_ids[start : start + SLICE_ROWS])
-
-    @F.arrow_udf("binary")
-    def decode(token_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(parts(token_ids)))
-
+    decode = F.arrow_udf(lambda token_ids: shared.value.decode(token_ids), "binary")
     return encoded.select("doc_id", decode("token_ids").alias("decoded"))
