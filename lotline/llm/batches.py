@@ -51,7 +51,7 @@ def per_text(text: ColumnOrName, compute: Callable[[pa.Array], Sequence], fields
         return pa.concat_batches(parts).to_struct_array()
 
     # The mark only stops the optimizer from copying the call into filters on its result.
-    return F.arrow_udf(run, schema).asNondeterministic()(text)
+    return F.arrow_udf(run, schema).asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def map_rows(
@@ -80,12 +80,12 @@ def map_rows(
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    ends = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right") - 1
         stop = min(max(fitting, start + 1), start + SLICE_ROWS)
-        yield texts[start:stop].fill_null("")
+        yield texts[start:stop]
         start = stop
 
 

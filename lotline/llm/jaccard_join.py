@@ -99,20 +99,22 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         "size long, fingerprint binary, prefix struct<size: int, witnesses: int>, lead array<long>",
     )
     sets, _ = spool(texts.withColumn("set", summary).select("doc_id", "text_hash", "set.*"))
+    largest = F.max(F.struct("size", "fingerprint", "prefix", "text_hash"))
     documents = (
         sets.groupBy("doc_id")
-        .agg(F.max(F.struct("size", "fingerprint", "prefix", "text_hash")).alias("set"))
-        .select("doc_id", "set.*")
+        .agg(largest.alias("set"), (F.count("*") == 1).alias("has_one_row"))
+        .select("doc_id", "set.*", "has_one_row")
     )
+    first = F.min(F.struct("doc_id", "text_hash", "has_one_row"))
     distinct_sets, _ = spool(
         documents.where(F.col("size") > 0)
         .groupBy("fingerprint", "size", "prefix")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"))
+        .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("fingerprint", "size", "prefix", "first.*", "copies")
     )
 
     members = _candidate_groups(_prefixes(sets, distinct_sets)).join(distinct_sets, "doc_id")
-    linked = _link(texts, members.drop("fingerprint", "prefix"), settings)
+    linked = _link(texts, members.drop("fingerprint", "prefix", "has_one_row"), settings)
     classes = distinct_sets.join(linked, "doc_id", "left").select(
         "fingerprint",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -201,16 +203,17 @@ def _prefixes(sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
     shared = tallies.where(F.col("gram").isNotNull()).select("gram", "count")
     unshared = tallies.where(F.col("gram").isNull()).select("doc_id", "count")
 
-    # What is left of a prefix after its unshared n-grams has to hold the witnesses.
-    rest = F.col("prefix.size") - F.coalesce("count", F.lit(0))
+    # What is left of a prefix after its unshared n-grams has to hold the witnesses. The tally of a
+    # repeated id may include those of another text, so it is not used.
+    rest = F.col("prefix.size") - F.coalesce(F.when(F.col("has_one_row"), F.col("count")), F.lit(0))
     hopeful = (
         distinct_sets.join(unshared, "doc_id", "left")
         .select("doc_id", "text_hash", "copies", "prefix.witnesses", rest.cast("int").alias("rest"))
         .where(F.col("rest") >= F.col("witnesses"))
     )
-    leads = lookup_join(sets, hopeful, ["doc_id", "text_hash"]).withColumn("gram", F.explode("lead"))
+    leads = lookup_join(sets, hopeful, ["doc_id", "text_hash"])
     return (
-        splittable_join(leads, shared, ["gram"])
+        splittable_join(leads.withColumn("gram", F.explode("lead")), shared, ["gram"])
         .groupBy("doc_id", "copies", "witnesses", "rest")
         .agg(F.sort_array(F.collect_set(F.struct("count", "gram"))).alias("rarest"))
         .select("*", F.inline(F.slice("rarest", 1, F.col("rest"))))

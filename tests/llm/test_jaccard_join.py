@@ -77,10 +77,11 @@ def test_one_row_of_each_class_stays_among_long_repeated_and_nameless_rows(spark
         (2, edited(long_text, 1, 500)),
         (3, f"{prose('long', 200_000)} {prose('another end', 150_000)}"),
         *[(4, "the same row twice")] * 2,
-        (5, "short"),
-        (5, "the longer text of the same id"),
+        (5, prose("shorter", 90)),
+        (5, prose("longer", 100)),
         (6, None),
         (7, None),
+        (8, edited(prose("longer", 100), 1, 1)),
         (None, "no id"),
     ]
     docs = with_clashing_columns(table(spark, TEXTS, rows))
