@@ -28,7 +28,8 @@ def parse_object(text: ColumnOrName, members: StructType | MapType = ANY_MEMBERS
     in_object = F.concat(F.lit('[{"object":'), text, F.lit("}]"))
     in_array = F.concat(F.lit("["), text, F.lit("]"))
     parsed = F.get(F.from_json(in_object, ArrayType(struct(object=members)), _STRICT), 0)["object"]
-    return F.when(F.json_array_length(in_array) == 1, parsed)
+    closes_only_at_end = F.instr(text, "}") == F.length(text)
+    return F.when(closes_only_at_end | (F.json_array_length(in_array) == 1), parsed)
 
 
 def protect_numbers(text: ColumnOrName) -> Column:
