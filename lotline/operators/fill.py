@@ -28,15 +28,15 @@ def correct_typos(
     group: Sequence[str],
     min_ratio: int = 1,
     min_length: int = 5,
-    weight: str | None = None,
+    counted_in: DataFrame | None = None,
 ) -> DataFrame:
     """Replace a spelling by a commoner one that is one slip away and occurs in the same group.
 
     A slip adds, drops or changes a letter, or swaps two; other `designators` are never a slip.
-    Spellings are counted over the whole table, each row as often as its `weight` says. The
-    replacement must be at least `min_ratio` times as frequent and have `min_length` characters,
-    since one slip turns a short word into another. Of two equally frequent spellings the longer
-    wins, as typists drop letters more often than they add them.
+    Spellings are counted over the whole of `counted_in`, by default `rows`. The replacement must be
+    at least `min_ratio` times as frequent and have `min_length` characters, since one slip turns a
+    short word into another. Of two equally frequent spellings the longer wins, as typists drop
+    letters more often than they add them.
     """
     spellings = checkpoint(_in_company(rows.select(*group, column).dropna().distinct(), group))
     others = spellings.withColumnRenamed(column, "_other")
@@ -45,9 +45,9 @@ def correct_typos(
     close = close.where((F.col(column) != F.col("_other")) & (F.length("_other") >= min_length))
     close = close.where(designators(column) == designators("_other"))
 
-    uses = F.count("*") if weight is None else F.sum(weight)
-    standing = F.struct(uses.alias("rows"), F.length(column), F.col(column).alias("text"))
-    standings = rows.groupBy(column).agg(standing.alias("_own"))
+    standing = F.struct(F.count("*").alias("rows"), F.length(column), F.col(column).alias("text"))
+    counted = rows if counted_in is None else counted_in
+    standings = counted.groupBy(column).agg(standing.alias("_own"))
     close = splittable_join(close, standings, [column])
     close = splittable_join(close, standings.toDF("_other", "_rival"), ["_other"])
     own, rival = F.col("_own"), F.col("_rival")

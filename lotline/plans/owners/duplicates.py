@@ -118,19 +118,19 @@ def _repair_names(records: DataFrame) -> DataFrame:
     # Only where a ZIP and number occur with several writings is there anything to repair.
     repairable = ["street_name", "first", "middle", "last"]
     written = F.struct("spot", "initial", *repairable).alias("written")
-    ways = records.groupBy(written).agg(F.count("*").alias("uses"))
-    ways = checkpoint(ways).select("*", "written.*")
+    ways = records.select(written).distinct().select("*", "written.*")
     ways = with_key_in(ways, ways.groupBy("spot").count().where(F.col("count") > 1), ["spot"])
-    ways = _repair_at_each_place(ways).select("written", F.struct(*repairable).alias("repaired"))
+    ways = _repair_at_each_place(checkpoint(ways), records)
+    ways = ways.select("written", F.struct(*repairable).alias("repaired"))
     records = splittable_join(records.select("*", written), ways, ["written"], "left")
     return records.withColumns({name: F.coalesce(f"repaired.{name}", name) for name in repairable})
 
 
-def _repair_at_each_place(ways: DataFrame) -> DataFrame:
+def _repair_at_each_place(ways: DataFrame, records: DataFrame) -> DataFrame:
     ways = checkpoint(fill_from_peers(ways, "street_name", ["spot", "last"]))
-    ways = checkpoint(correct_typos(ways, "street_name", ["spot"], weight="uses"))
-    ways = checkpoint(correct_typos(ways, "last", [*_PLACE, "initial"], weight="uses"))
-    ways = correct_typos(ways, "first", [*_PLACE, "last"], FIRST_NAME_TYPO_RATIO, 4, "uses")
+    ways = checkpoint(correct_typos(ways, "street_name", ["spot"], counted_in=records))
+    ways = checkpoint(correct_typos(ways, "last", [*_PLACE, "initial"], counted_in=records))
+    ways = correct_typos(ways, "first", [*_PLACE, "last"], FIRST_NAME_TYPO_RATIO, 4, records)
     ways = fill_from_peers(checkpoint(ways), "first", [*_PLACE, "last", "initial"])
     return fill_from_peers(ways, "middle", [*_PLACE, "last", "first"])
 
