@@ -48,6 +48,7 @@ def per_text(text: ColumnOrName, compute: Callable[[pa.Array], Sequence], fields
 
     def run(texts: pa.Array) -> pa.Array:
         parts = [_record_batch(compute(part), arrow_schema) for part in _slices(texts)]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # The mark only stops the optimizer from copying the call into filters on its result.
@@ -79,6 +80,11 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's pool would keep what the largest slice once took."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
     ends = offsets_of(pc.binary_length(texts).to_numpy())
     start = 0

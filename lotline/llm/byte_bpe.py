@@ -6,9 +6,8 @@ with a heap over a linked list, so that even a very long pre-token takes n log n
 """
 
 import base64
-from array import array
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,8 +24,8 @@ from lotline.sources import files
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers the merges of this many pre-tokens, of up to this many bytes.
-_REMEMBERED_PIECES = 300_000
+# Each worker remembers the ids of this many recent pre-tokens, of up to this many bytes.
+_REMEMBERED = 300_000
 _REMEMBERED_BYTES = 32
 
 
@@ -50,6 +49,8 @@ class Vocabulary:
         }
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self._recent_pieces = pa.array([], pa.string())
+        self._recent_ids = pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -58,13 +59,10 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. The strings of special tokens are ordinary text."""
-        pieces, counts = [], []
-        for text in texts.to_pylist():
-            found = self._pattern.findall(text)
-            pieces += found
-            counts.append(len(found))
-        coded = pa.array(pieces, pa.string()).dictionary_encode()
-        encoded = self._encode_pieces(as_bytes(coded.dictionary)).take(coded.indices)
+        pieces = [pa.array(self._pattern.findall(text), pa.string()) for text in texts.to_pylist()]
+        counts = [len(found) for found in pieces]
+        coded = pa.chunked_array(pieces, pa.string()).combine_chunks().dictionary_encode()
+        encoded = self._encode_pieces(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(offsets_of(counts)), encoded.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -74,31 +72,29 @@ class Vocabulary:
         sizes = token_ids.value_lengths().fill_null(0).to_numpy()
         return pc.if_else(token_ids.is_valid(), pc.binary_join(lists_of(tokens, sizes), b""), None)
 
-    def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
-        places = self._whole.find(pieces)
-        is_whole = places >= 0
-        remembered = self._remembered_merge
-        merged = [
-            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece)
-            for piece in pieces[~is_whole]
-        ]
-        sizes = np.ones(len(pieces), np.int64)
-        sizes[~is_whole] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
-        from_whole = np.repeat(is_whole, sizes)
-        ids = np.empty(len(from_whole), np.int32)
-        ids[from_whole] = self._ranks[places[is_whole]]
-        ids[~from_whole] = np.frombuffer(b"".join(merged), np.int32)
-        return lists_of(ids, sizes)
-
-    @cached_property
-    def _remembered_merge(self):
-        return lru_cache(_REMEMBERED_PIECES)(self._merge)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
-
-    def _merge(self, piece: bytes) -> bytes:
-        """The ids of one pre-token, as packed 32-bit integers. Of equal pairs the leftmost wins."""
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        places = self._whole.find(as_bytes(pieces))
+        hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        whole = lists_of(self._ranks[places[hits]], np.ones(len(hits), np.int64))
+        return _interleaved((hits, whole), (misses, self._merge_all(pieces.take(misses))))
+
+    def _merge_all(self, pieces: pa.Array) -> pa.ListArray:
+        """Merge different pre-tokens. Recent results are kept, compactly, in Arrow arrays."""
+        places = pc.index_in(self._recent_pieces, pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        merged = pa.array(map(self._merge, as_bytes(pieces.take(new))), self._recent_ids.type)
+        ids = _interleaved((known, self._recent_ids.filter(places.is_valid())), (new, merged))
+
+        is_short = pc.less_equal(pc.binary_length(pieces), _REMEMBERED_BYTES)
+        self._recent_pieces, self._recent_ids = (
+            pa.concat_arrays([now.filter(is_short), old.filter(places.is_null())])[:_REMEMBERED]
+            for now, old in ((pieces, self._recent_pieces), (ids, self._recent_ids))
+        )
+        return ids
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """The ids of one pre-token. Of pairs with the same rank, the leftmost is merged first."""
         rank_of = self._pair_ranks.get
         # None marks both ends, and every part that has been merged into the one before it.
         parts = [None, *map(self._byte_ranks.__getitem__, piece), None]
@@ -118,7 +114,13 @@ class Vocabulary:
                 heappush(heap, (joined, previous))
             if (joined := rank_of((rank, parts[following]))) is not None:
                 heappush(heap, (joined, left))
-        return array("i", [part for part in parts if part is not None]).tobytes()
+        return [part for part in parts if part is not None]
+
+
+def _interleaved(*parts: tuple[np.ndarray, pa.Array]) -> pa.Array:
+    """One array from several, each given with the places that its values are to take."""
+    places, values = zip(*parts)
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places)))
 
 
 @lru_cache(maxsize=1)
