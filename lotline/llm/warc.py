@@ -50,6 +50,7 @@ _RECORDS = (
 
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 16
+_MOST_TASKS = 200_000
 
 
 def write_archives(
@@ -119,8 +120,10 @@ def read_records(index: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     `record_type`, `url`, `page_id`, `refers_to`, `payload`, `payload_bytes` and `payload_digest`. A
     revisit has a null payload, with the size and digest of the full one as its headers state them.
     """
-    ranges = index.select("archive", "offset", "length").repartition(
-        "archive", F.floor(F.col("offset") / range_bytes)
+    # The index is tiny beside what it points to, so left to itself Spark would use too few tasks.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // range_bytes
+    ranges = index.select("archive", "offset", "length").repartitionByRange(
+        min(tasks, _MOST_TASKS), "archive", "offset"
     )
     return map_rows(ranges.sortWithinPartitions("archive", "offset"), _fetch, _RECORDS)
 

@@ -24,7 +24,7 @@ FOREIGN = [
 
 def round_trip(pages, folder, **options):
     normalise_archives(write_archives(pages, f"{folder}/whole", **options), f"{folder}/seekable")
-    return read_records(read_index(pages.sparkSession, f"{folder}/seekable"), range_bytes=500)
+    return read_records(read_index(pages.sparkSession, f"{folder}/seekable"), range_bytes=300_000)
 
 
 @pytest.mark.parametrize(
@@ -91,6 +91,7 @@ def test_every_record_becomes_a_member_with_the_same_bytes(spark, tmp_path):
 
     resources = read_records(index.where("record_type = 'resource'"))
     assert [row.payload for row in resources.collect()] == [b"WARC/1.0\r\n\r\n"] * 3
+    assert read_records(index, range_bytes=300).rdd.getNumPartitions() > 2
 
 
 def test_an_empty_table_has_no_records(spark, tmp_path):
