@@ -7,6 +7,7 @@ added or left out moves the later votes to a neighbouring one, so neighbours are
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,15 +15,29 @@ from pyspark.sql import functions as F
 from lotline.llm.corpus import plain_words
 from lotline.llm.license_templates import TEMPLATES, Template
 from lotline.operators.lookups import lookup_join
+from lotline.scratch import spool
 
 
-def find_licenses(
+class LicenseScan(NamedTuple):
+    """What one pass over the texts has found.
+
+    Attributes:
+        spans: `doc_id`; `template`, by its number; `label`; `first_word` and `last_word`, counted
+            from 0; `exact`, for a verbatim copy; and `score`.
+        lengths: The `doc_id` and `n_words` of every input row.
+    """
+
+    spans: DataFrame
+    lengths: DataFrame
+
+
+def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     gram_words: int = 3,
     max_drift: int = 4,
     min_score: float = 0.8,
-) -> DataFrame:
+) -> LicenseScan:
     """Find the spans of every `text` that follow one of `templates`, comparing `plain_words`.
 
     Diagonals up to `max_drift` apart are merged, except that a verbatim copy is always a span of
@@ -30,27 +45,29 @@ def find_licenses(
     span or of the template, whichever is longer. It must reach `min_score` and include the
     template's required words.
 
-    Returns one row per span: `doc_id`; `template`, its number in `templates`; `label`; `first_word`
-    and `last_word`, counted from 0; `exact`, for a verbatim copy; and `score`.
-
-    Null and empty texts have no spans. Rows without an id are left out, and rows that repeat an id
-    vote as one document. Other columns are ignored. A template needs `gram_words` words at least.
+    Null and empty texts have no spans, nor have rows without an id. Rows that repeat an id vote as
+    one document. Other columns are ignored. A template needs `gram_words` words at least.
     """
     wordings = _wordings(docs.sparkSession, templates, gram_words)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", plain_words("text").alias("words")
+    known = _grams(wordings.select("template", "words"), gram_words)
+    known = known.toDF("template", "offset", "hash", "expected")
+    texts = docs.select("doc_id", plain_words("text").alias("words"))
+    grams = _grams(texts.withColumn("n_words", F.size("words").cast("long")), gram_words)
+    matches, _ = spool(
+        lookup_join(grams, known.where(F.col("hash").isNotNull()), ["hash"], "left").where(
+            F.col("template").isNotNull() | F.col("hash").isNull()
+        )
     )
-    known = _grams(wordings, "template", gram_words).toDF("template", "offset", "hash", "expected")
-    votes = lookup_join(_grams(texts, "doc_id", gram_words), known, ["hash"])
+
+    # Comparing the words themselves rules out hash collisions.
     diagonals = (
-        # Comparing the words themselves rules out hash collisions. As a plain equality it would
-        # become part of the join key, and be built for every k-gram of the corpus.
-        votes.where(F.array_contains(F.array("expected"), F.col("gram")))
+        matches.where(F.col("doc_id").isNotNull() & (F.col("gram") == F.col("expected")))
         .groupBy("doc_id", "template", (F.col("position") - F.col("offset")).alias("diagonal"))
         .agg(F.collect_set("offset").alias("offsets"))
     )
     described = lookup_join(diagonals, wordings.drop("words"), ["template"])
-    return _verified(_merge_neighbours(described, gram_words, max_drift), gram_words, min_score)
+    spans = _verified(_merge_neighbours(described, gram_words, max_drift), gram_words, min_score)
+    return LicenseScan(spans, matches.where(F.col("hash").isNull()).select("doc_id", "n_words"))
 
 
 def _wordings(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -75,12 +92,19 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], gram_words: in
     )
 
 
-def _grams(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Every rolling k-gram of `words`: `key`, `position`, `hash` and the `gram` itself."""
-    count = F.greatest(F.size("words") - width + 1, F.lit(0))
+def _grams(texts: DataFrame, width: int) -> DataFrame:
+    """Replace `words` by the `position`, `hash` and words (`gram`) of every rolling k-gram.
+
+    Each text ends with one more row, whose hash is null.
+    """
+    count = F.greatest(F.size("words") - width + 1, F.lit(0)) + 1
     shifted = (F.slice("words", at + 1, count).alias(f"word_{at}") for at in range(width))
-    grams = texts.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("position", "gram"))
-    return grams.select(key, "position", F.xxhash64("gram").alias("hash"), "gram")
+    carried = texts.drop("words").columns
+    grams = texts.select(
+        *carried, F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "gram")
+    )
+    hashed = F.when(F.col(f"gram.word_{width - 1}").isNotNull(), F.xxhash64("gram"))
+    return grams.select(*carried, "position", hashed.alias("hash"), "gram")
 
 
 def _merge_neighbours(diagonals: DataFrame, gram_words: int, max_drift: int) -> DataFrame:

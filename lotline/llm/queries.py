@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.byte_bpe import Vocabulary, encode_documents
-from lotline.llm.corpus import is_held_out, plain_words, read_corpus_table, read_texts
+from lotline.llm.corpus import is_held_out, read_corpus_table, read_texts
 from lotline.llm.decontamination import contamination
 from lotline.llm.jaccard_join import JoinSettings, similarity_classes
 from lotline.llm.language_id import LanguageModel, identify_languages
-from lotline.llm.license_scan import find_licenses
+from lotline.llm.license_scan import scan_licenses
 from lotline.llm.license_templates import BASE_PHRASES, NOTICES
 from lotline.llm.line_frequency import judge_documents
 from lotline.llm.main_text import extract_main_text
@@ -89,22 +89,17 @@ def token_digests(
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's license labels, and where the base phrases stand in it verbatim."""
-    docs = read_texts(spark, data_dir)
+    spans, lengths = scan_licenses(read_texts(spark, data_dir), BASE_PHRASES + NOTICES)
     is_base = F.col("exact") & (F.col("template") < len(BASE_PHRASES))
     base_start = F.when(is_base, F.col("first_word"))
-    found = (
-        find_licenses(docs, BASE_PHRASES + NOTICES)
-        .groupBy("doc_id")
-        .agg(
-            F.count(base_start).alias("n_base"),
-            F.min(base_start).alias("first_word"),
-            F.max(base_start).alias("last_word"),
-            F.collect_set(F.when(is_base, F.col("label"))).alias("base_labels"),
-            F.collect_set("label").alias("labels"),
-            F.max("score").alias("score"),
-        )
+    found = spans.groupBy("doc_id").agg(
+        F.count(base_start).alias("n_base"),
+        F.min(base_start).alias("first_word"),
+        F.max(base_start).alias("last_word"),
+        F.collect_set(F.when(is_base, F.col("label"))).alias("base_labels"),
+        F.collect_set("label").alias("labels"),
+        F.max("score").alias("score"),
     )
-    lengths = docs.select("doc_id", F.size(plain_words("text")).cast("long").alias("n_words"))
     return lengths.join(found, "doc_id", "left").select(
         "doc_id",
         "n_words",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from lotline.llm.license_scan import find_licenses
+from lotline.llm.license_scan import scan_licenses
 from lotline.llm.license_templates import BASE_PHRASES, Template
 from lotline.llm.queries import document_licenses
 from tests.llm.texts import (
@@ -64,7 +64,7 @@ def test_neighbouring_diagonals_make_one_span(spark):
         wording.replace("and share", f"and {prose(1, 20)} share"),
         "anyone may copy this work",
     ]
-    spans = find_licenses(table(spark, TEXTS, [*enumerate(texts), (None, wording)]), templates)
+    spans, _ = scan_licenses(table(spark, TEXTS, [*enumerate(texts), (None, wording)]), templates)
     assert bag(spans.drop("template", "label")) == bag(
         [(0, 1, 17, True, 1.0), (1, 0, 17, False, 17 / 18), (2, 0, 15, False, 16 / 17)]
     )
@@ -78,14 +78,14 @@ def test_related_licenses_are_told_apart(spark):
         "the Apache License, Version 1.1",
         "CC BY-NC 4.0",
     ]
-    spans = find_licenses(table(spark, TEXTS, enumerate(texts))).select("doc_id", "label")
+    spans = scan_licenses(table(spark, TEXTS, enumerate(texts))).spans.select("doc_id", "label")
     assert bag(spans) == bag([(0, "gpl-2"), (1, "lgpl"), (2, "agpl-3"), (4, "cc-by-nc")])
 
 
 def test_an_empty_table_has_no_spans(spark):
-    assert find_licenses(table(spark, TEXTS, [])).collect() == []
+    assert scan_licenses(table(spark, TEXTS, [])).spans.collect() == []
 
 
 def test_a_template_that_could_never_match_is_refused(spark):
     with pytest.raises(PySparkException, match="shorter than a k-gram"):
-        find_licenses(table(spark, TEXTS, [(1, "mit license")]), [Template("mit", "MIT License")])
+        scan_licenses(table(spark, TEXTS, [(1, "mit license")]), [Template("mit", "MIT License")])
