@@ -54,7 +54,7 @@ def track_street_addresses(
         return streets.select("property_street", "first.*", "points")
 
     root = f"{output_dir}/street_addresses"
-    table = KeyedTable(features.sparkSession, root, STREETS, ["property_street"])
+    table = KeyedTable(features.sparkSession, root, STREETS, ["property_street"], read_by_key=True)
     return fold_into(features, table, link, first_per_street)
 
 
