@@ -3,12 +3,17 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.text import ColumnOrName
 
+# Spark finds a code point by walking from the start of its text, so long texts are cut up first.
+_PIECE_CHARS = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -44,11 +49,16 @@ class ChatTemplate:
 
     def escape(self, text: ColumnOrName) -> Column:
         """The text with its control strings defused; empty for null."""
-        return F.regexp_replace(F.coalesce(text, F.lit("")), self._inside_controls(""), r"\\")
+        text = F.coalesce(text, F.lit(""))
+        heads = sorted({control[0] for control in self.controls})
+        at_risk = reduce(or_, map(text.contains, heads))
+        escaped = F.regexp_replace(text, self._inside_controls(""), r"\\")
+        return F.when(at_risk, escaped).otherwise(text)
 
     def unescape(self, text: ColumnOrName) -> Column:
         """The inverse of `escape`."""
-        return F.regexp_replace(text, self._inside_controls(r"\\"), "")
+        restored = F.regexp_replace(text, self._inside_controls(r"\\"), "")
+        return F.coalesce(F.when(F.contains(text, F.lit("\\")), restored), text)
 
     def render(self, turns: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join the rows (`turn`, `role`, `text`) of each conversation, which `keys` identify.
@@ -93,11 +103,20 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_end)), ""), read)
 
     def read_loss_texts(self, formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column:
-        """The original text under each span of a loss mask."""
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(F.substring(formatted, span["start"] + 1, span["length"])),
-        )
+        """The original text under each span of a loss mask, in time linear in their number."""
+
+        def under(span: Column, pieces: Column) -> Column:
+            start, length = span["start"], span["length"]
+            first, last = ((at / _PIECE_CHARS).cast("int") for at in (start, start + length))
+            near = F.transform(F.sequence(first, last), lambda number: F.get(pieces, number))
+            return F.substring(F.concat_ws("", near), start % _PIECE_CHARS + 1, length)
+
+        def under_all(pieces: Column) -> Column:
+            return F.transform(loss_spans, lambda span: under(span, pieces))
+
+        # As the only element of an array, the pieces are cut once and not again for every span.
+        cut = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0))
+        return F.transform(F.transform(cut, under_all)[0], self.unescape)
 
     def _inside_controls(self, pattern: str) -> str:
         """`pattern` after the first character of a control string, however often it is escaped."""
