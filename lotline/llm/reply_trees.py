@@ -1,31 +1,42 @@
 """Turning trees of replies into training conversations, one per chosen root-to-leaf path.
 
 Paths are found by self-joins that double their reach, so a thread of any depth takes a logarithmic
-number of passes. Only ids and sums move in those; the texts are joined once, to the chosen paths.
+number of passes. Only ids and sums move in those, and each pass reads only what the one before it
+wrote. The texts of an ordinary tree are shuffled once, to the task that formats its chosen paths.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotline.llm.chat_template import ChatTemplate
 from lotline.operators.dedup import keep_first, top_per_group
 from lotline.operators.joins import splittable_join, without_key_in
+from lotline.operators.lookups import Lookup
 from lotline.operators.tables import union_all
 from lotline.scratch import spool
 
+# The most rows that a tree may have to be handled by one task as a whole.
+CROWDED_MESSAGES = 1_000
+
+_TREE = ["tree_id"]
 _MESSAGE = ["tree_id", "message_id"]
+_WALK = ["message_id", "above", "length", "total"]
 _BRANCH = ["tree_id", "branch", "leaf_id", "score"]
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()
+    messages: DataFrame,
+    branches: int = 1,
+    template: ChatTemplate = ChatTemplate(),
+    crowded_messages: int = CROWDED_MESSAGES,
 ) -> DataFrame:
     """Format the best `branches` root-to-leaf paths of every tree.
 
     `messages` has `tree_id`, `message_id`, `parent_id`, `score`, `role` and `text`. Paths rank by
     the mean score of their messages, then by length, then by the lower leaf id. Returns `tree_id`,
     `branch` (the rank, from 1), `leaf_id`, `score` and the columns of `ChatTemplate.render`. A tree
-    may be of any size, but one path has to fit into a row.
+    may be of any size, but one path has to fit into a row. One with over `crowded_messages` rows is
+    spread over many tasks, with the same result.
 
     A message whose parent is null or missing is a root. Messages without a tree or an id are left
     out, as are those whose parents run in a circle. A null score is 0, and a null role or text is
@@ -34,20 +45,47 @@ def format_reply_trees(
     messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text").dropna(
         subset=_MESSAGE
     )
-    preferred = [F.desc("score"), "parent_id"]
-    replies = keep_first(messages.drop("role", "text"), _MESSAGE, preferred)
-    bodies = keep_first(messages, _MESSAGE, [*preferred, "role", "text"])
-    turns = splittable_join(
-        best_paths(replies, branches), bodies.drop("parent_id", "score"), _MESSAGE
+    replies = keep_first(messages.drop("role", "text"), _MESSAGE, [F.desc("score"), "parent_id"])
+    steps = best_paths(replies, branches)
+    sizes = messages.groupBy(*_TREE).count()
+    crowded = Lookup(sizes.where(F.col("count") > crowded_messages).select(*_TREE))
+    if not crowded.count:
+        return template.render(_turns_by_tree(steps, messages), _BRANCH)
+
+    sides = spool(steps)[0], messages
+    whole = _turns_by_tree(*(crowded.joined_to(side, _TREE, "left_anti") for side in sides))
+    spread = _turns_by_message(*(crowded.joined_to(side, _TREE, "left_semi") for side in sides))
+    return template.render(whole, _BRANCH).unionByName(template.render(spread, _BRANCH))
+
+
+def _turns_by_tree(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give the steps their texts within one partitioning by tree, which also serves to render."""
+    path = F.sort_array(F.collect_list(F.struct("turn", "message_id")))["message_id"]
+    paths = steps.repartition(*_TREE).groupBy(*_BRANCH).agg(path.alias("path"))
+    return (
+        _bodies(messages.repartition(*_TREE))
+        .join(paths, _TREE)
+        .withColumn("turn", F.array_position("path", F.col("message_id")) - 1)
+        .where(F.col("turn") >= 0)
     )
-    return template.render(turns, _BRANCH)
+
+
+def _turns_by_message(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """Give the steps their texts without gathering a tree; only chosen messages travel on."""
+    return splittable_join(steps, _bodies(messages), _MESSAGE)
+
+
+def _bodies(messages: DataFrame) -> DataFrame:
+    preferred = [F.desc("score"), "parent_id", "role", "text"]
+    return keep_first(messages, _MESSAGE, preferred).drop("parent_id", "score")
 
 
 def best_paths(replies: DataFrame, branches: int) -> DataFrame:
     """One row per message of each chosen path: the path's columns, `message_id` and `turn`."""
     levels = _climb(replies)
     parents = levels[0].select("tree_id", F.col("above").alias("message_id")).distinct()
-    leaves = without_key_in(_arrived(levels), parents, _MESSAGE).withColumn(
+    arrived = union_all(level.select(*_TREE, *_WALK) for level in levels).where(F.isnull("above"))
+    leaves = without_key_in(arrived, parents, _MESSAGE).withColumn(
         "score", F.col("total") / F.col("length")
     )
     order = [F.desc("score"), F.desc("length"), "message_id"]
@@ -74,17 +112,23 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     Every row is a message, repeated ones too. Rows follow each other by turn, with null turns last
     and equal turns ordered by role and text.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(
-        *(F.asc_nulls_last(name) for name in ("turn", "role", "text"))
+    order = (
+        part
+        for name in ("turn", "role", "text")
+        for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
     )
-    place = F.row_number().over(in_order)
-    return conversations.select(
+    # The ids follow from the count alone, so a plan that needs only them reads no text.
+    chains = conversations.groupBy("conv_id").agg(
+        F.count("*").cast("int").alias("turns"),
+        F.sort_array(F.collect_list(F.struct(*order))).alias("said"),
+    )
+    place = F.col("message_id")
+    return chains.withColumn("message_id", F.explode(F.sequence(F.lit(1), "turns"))).select(
         F.col("conv_id").alias("tree_id"),
-        place.alias("message_id"),
+        place,
         F.nullif(place - 1, F.lit(0)).alias("parent_id"),
         F.lit(0.0).alias("score"),
-        "role",
-        "text",
+        *(F.element_at("said", place)[name].alias(name) for name in ("role", "text")),
     )
 
 
@@ -93,6 +137,9 @@ def _climb(replies: DataFrame) -> list[DataFrame]:
 
     A walk has the `length` and `total` score of its messages, and the one `above` them, which is
     null once it has arrived. Each level holds the walks that the level before left unfinished.
+
+    A walk only ever stops below a message where another stopped one level earlier. One that arrives
+    therefore keeps the walk that was its `ending`, and no level needs those before it.
     """
     walks = replies.select(
         *_MESSAGE,
@@ -110,12 +157,13 @@ def _climb(replies: DataFrame) -> list[DataFrame]:
         if not unfinished or (unfinished == size and len(levels) > 1):
             return levels
 
-        onward = union_all([_arrived(levels), level.where(F.col("above").isNotNull())]).select(
-            *_MESSAGE, F.struct("above", "length", "total")
-        )
+        known = level.select(*_TREE, *_WALK)
+        if len(levels) > 1:
+            endings = level.where(F.isnotnull("ending")).select(*_TREE, "ending.*")
+            known = known.union(endings.distinct())
         walks = splittable_join(
-            level.where(F.col("above").isNotNull()),
-            onward.toDF("tree_id", "above", "onward"),
+            level.where(F.isnotnull("above")),
+            known.select(*_MESSAGE, F.struct(*_WALK)).toDF("tree_id", "above", "onward"),
             ["tree_id", "above"],
             "left",
         ).select(
@@ -123,8 +171,5 @@ def _climb(replies: DataFrame) -> list[DataFrame]:
             "onward.above",
             (F.col("length") + F.coalesce("onward.length", F.lit(0))).alias("length"),
             (F.col("total") + F.coalesce("onward.total", F.lit(0))).alias("total"),
+            F.when(F.isnull("onward.above"), F.col("onward")).alias("ending"),
         )
-
-
-def _arrived(levels: list[DataFrame]) -> DataFrame:
-    return union_all(levels).where(F.col("above").isNull())

@@ -1,6 +1,7 @@
 """Choosing paths through reply trees and formatting them. All chat turns here are made up."""
 
 import random
+import re
 from itertools import product
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lotline.llm.chat_template import ChatTemplate
 from lotline.llm.reply_trees import as_reply_chains, format_reply_trees
 from tests.llm.texts import prose, with_clashing_columns
-from tests.support import table
+from tests.support import configured, plan_of, recorded_plans, table
 
 MESSAGES = "tree_id long, message_id long, parent_id long, score double, role string, text string"
 TEMPLATE = ChatTemplate()
@@ -21,7 +22,8 @@ def read_back(rendered):
     return rendered.select("*", turns, learned).collect()
 
 
-def test_the_best_paths_are_those_of_walking_every_leaf(spark):
+@pytest.mark.parametrize("crowded_messages", [1_000, 65])
+def test_the_best_paths_are_those_of_walking_every_leaf(spark, crowded_messages):
     draw, rows = random.Random(3), []
     for tree, (size, reach) in enumerate([(1, 1), (70, 1), (60, 3), (80, 80)]):
         for at in range(size):
@@ -41,13 +43,14 @@ def test_the_best_paths_are_those_of_walking_every_leaf(spark):
             expected[tree, branch] = [row[4:] for row in path]
 
     messages = with_clashing_columns(table(spark, MESSAGES, rows))
-    found = read_back(format_reply_trees(messages, branches=3))
+    found = read_back(format_reply_trees(messages, branches=3, crowded_messages=crowded_messages))
     assert {(row.tree_id, row.branch): row.turns for row in found} == expected
     for row in found:
         assert row.learned == [text for role, text in row.turns if role == "assistant"]
 
 
-def test_orphans_circles_repeats_and_nulls(spark):
+@pytest.mark.parametrize("crowded_messages", [1_000, 0])
+def test_orphans_circles_repeats_and_nulls(spark, crowded_messages):
     rows = [
         (1, 1, 99, None, None, None),
         (1, 2, 1, 1.0, "assistant", "worse"),
@@ -59,7 +62,8 @@ def test_orphans_circles_repeats_and_nulls(spark):
         (None, 1, None, 0.0, "user", "no tree"),
         (4, None, None, 0.0, "user", "no id"),
     ]
-    assert format_reply_trees(table(spark, MESSAGES, rows)).collect() == [
+    messages = table(spark, MESSAGES, rows)
+    assert format_reply_trees(messages, crowded_messages=crowded_messages).collect() == [
         (1, 1, 2, 1.0, r"<s><|says|></s><s>assistant<|says|><\/s></s>", [(35, 5)])
     ]
 
@@ -73,6 +77,32 @@ def test_plain_conversations_keep_every_row(spark):
     assert (found.turns, found.learned) == (turns, [long_text])
 
 
+def test_a_long_thread_below_a_missing_parent_is_whole(spark):
+    rows = [(1, at, at - 1, 1.0, "user", str(at)) for at in range(21)]
+    (found,) = read_back(format_reply_trees(table(spark, MESSAGES, rows)))
+    assert (found.score, found.turns) == (1.0, [row[4:] for row in rows])
+
+
+def test_the_texts_of_plain_conversations_are_read_and_shuffled_once(spark, corpus):
+    chains = as_reply_chains(spark.read.parquet(f"{corpus}/conversations.parquet"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_plans(spark) as earlier:
+            rendered = format_reply_trees(chains)
+        last = plan_of(rendered)
+    text_scan = re.compile(r"FileScan parquet \[[^]]*text#")
+    assert earlier and not any(map(text_scan.search, earlier))
+    above_the_scan, _ = text_scan.split(last)
+    assert above_the_scan.count("Exchange") == 1
+
+
+def test_the_loss_mask_of_a_conversation_with_very_many_turns_reads_back(spark):
+    texts = [f"{turn}\r\n</s>" + "é😀x" * (turn % 97) for turn in range(60_000)]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    turns = table(spark, "conv_id long, turn long, role string, text string", rows)
+    (found,) = read_back(TEMPLATE.render(turns, ["conv_id"]))
+    assert found.learned == texts
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     pieces = ["<", "\\", "/s>", "s>", "[", "INST]", "|says|>", "x"]
     texts = table(spark, "text string", [("".join(p),) for p in product(pieces, repeat=4)])
