@@ -1,5 +1,7 @@
 """Working on whole texts with NumPy and Arrow inside a task, a few megabytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -76,13 +78,17 @@ def map_rows(
                 pending, size = [], 0
         if pending:
             yield _record_batch(zip(*pending), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow's pool would keep what the largest slice once took."""
+    """Workers outlive their tasks, and allocators would keep what the largest slice once took."""
     pa.default_memory_pool().release_unused()
+    # NumPy allocates from the C library, of which only the GNU one has to be asked.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -8,7 +8,7 @@ makes references of different lengths comparable. The language with the lowest c
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from lotline.operators.dedup import top_per_group
 
 UNDETERMINED = "und"
 
-# Every worker holds the automata of all references, at up to two kilobytes per byte of text.
+# Every task holds the automata of all references, at up to two kilobytes per byte of text.
 MAX_MODEL_BYTES = 1 << 20
 
 _EXCERPT_CHARS = 256
@@ -84,6 +84,11 @@ class LanguageModel:
             tuple(row.lang for row in found), tuple(text[:reference_bytes] for text in references)
         )
 
+    @cached_property
+    def parsers(self) -> list[CrossParser]:
+        """The automata. They are far larger than their texts, so each task builds its own."""
+        return [CrossParser(reference) for reference in self.references]
+
     def predict(self, text: ColumnOrName) -> Column:
         """A struct of `lang_pred`, `score` and `bits_per_byte` for each whole text.
 
@@ -128,17 +133,11 @@ def normalise(texts: pa.Array) -> list[bytes]:
     ]
 
 
-@lru_cache(maxsize=1)
-def _parsers(references: tuple[bytes, ...]) -> list[CrossParser]:
-    """The automata are far larger than their texts, so each worker builds its own, once."""
-    return [CrossParser(reference) for reference in references]
-
-
 def _predict(model: LanguageModel, texts: pa.Array) -> tuple:
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
     normalised = normalise(texts)
-    phrases = np.array([parser.count_phrases(normalised) for parser in _parsers(model.references)])
+    phrases = np.array([parser.count_phrases(normalised) for parser in model.parsers])
     # A phrase is a place in the reference or, failing that, one of 256 bytes.
     bits = phrases.T * np.log2([len(reference) + 256 for reference in model.references])
     fewest = bits.min(axis=1)

@@ -1,5 +1,6 @@
 """Cutting many texts at once into the longest phrases that occur in a reference text."""
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -56,33 +57,28 @@ def _suffix_automaton(symbols: bytes, width: int) -> np.ndarray:
     The online construction of Blumer et al. (1985). State 0 is the start, and as a target it means
     that there is no transition.
     """
-    edges: list[dict[int, int]] = [{}]
-    links, lengths, last = [-1], [0], 0
+    table = np.zeros((2 * len(symbols) + 1, width), np.int32)
+    edges = memoryview(table)
+    links, lengths, last = array("i", [-1]), array("i", [0]), 0
     for symbol in symbols:
-        state, last = last, len(edges)
-        edges.append({})
+        state, last = last, len(links)
         links.append(0)
         lengths.append(lengths[state] + 1)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
+        while state >= 0 and not edges[state, symbol]:
+            edges[state, symbol] = last
             state = links[state]
         if state < 0:
             continue
-        target = edges[state][symbol]
+        target = edges[state, symbol]
         if lengths[target] == lengths[state] + 1:
             links[last] = target
             continue
-        clone = len(edges)
-        edges.append(dict(edges[target]))
+        clone = len(links)
+        table[clone] = table[target]
         links.append(links[target])
         lengths.append(lengths[state] + 1)
         links[target] = links[last] = clone
-        while state >= 0 and edges[state][symbol] == target:
-            edges[state][symbol] = clone
+        while state >= 0 and edges[state, symbol] == target:
+            edges[state, symbol] = clone
             state = links[state]
-
-    table = np.zeros((len(edges), width), np.int32)
-    for state, moves in enumerate(edges):
-        for symbol, target in moves.items():
-            table[state, symbol] = target
-    return table
+    return table[: len(links)]
