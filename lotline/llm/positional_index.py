@@ -96,18 +96,36 @@ class PositionalIndex:
         )
 
     def _intersect_rarest(self, ranked: DataFrame, slop: int) -> DataFrame:
-        def starts(rank: int) -> DataFrame:
-            term = F.col("terms")[F.least(F.lit(rank), F.size("terms") - 1)]
-            probes = ranked.select("phrase_id", term["term"], term["offset"])
-            hits = lookup_join(self.postings, probes.toDF("phrase_id", "term", "offset"), ["term"])
-            start = F.col("position") - F.col("offset")
-            return hits.select("doc_id", "phrase_id", start.alias("start"))
-
-        rarest = starts(0).select("*", _shifts(slop))
-        rarest = rarest.withColumn("shifted", F.col("start") + F.col("shift"))
-        second = starts(1).withColumnRenamed("start", "shifted")
-        both = rarest.join(second, ["doc_id", "phrase_id", "shifted"], "left_semi")
-        return both.select(*_PLACE).distinct()
+        """The places where a phrase's two rarest words stand about as far apart as they should.
+
+        Overlapping phrases mostly have the same two, so each such `pair` is intersected once.
+        """
+        first, second = (F.col("terms")[F.least(F.lit(at), F.size("terms") - 1)] for at in (0, 1))
+        probes = ranked.select(
+            "phrase_id",
+            first["offset"].alias("offset"),
+            first["term"].alias("term"),
+            second["term"].alias("partner"),
+            (second["offset"] - first["offset"]).alias("gap"),
+        ).withColumn("pair", F.xxhash64("term", "partner", "gap"))
+        pairs = probes.drop("phrase_id", "offset").distinct()
+        wanted = (
+            lookup_join(self.postings, pairs, ["term"])
+            .select("*", _shifts(slop))
+            .select(
+                "doc_id",
+                "pair",
+                F.col("position").alias("anchor"),
+                (F.col("position") + F.col("gap") + F.col("shift")).alias("position"),
+                F.col("partner").alias("term"),
+            )
+        )
+        partners = probes.select(F.col("partner").alias("term")).distinct()
+        present = lookup_join(self.postings, partners, ["term"])
+        both = wanted.join(present, ["doc_id", "position", "term"], "left_semi")
+        anchors = both.select("doc_id", "pair", "anchor").distinct()
+        found = lookup_join(anchors, probes.select("pair", "phrase_id", "offset"), ["pair"])
+        return found.withColumn("start", F.col("anchor") - F.col("offset")).select(*_PLACE)
 
 
 def _shifts(slop: int) -> Column:
