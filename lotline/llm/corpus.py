@@ -9,8 +9,8 @@ from lotline.functions.text import ColumnOrName
 from lotline.operators.lookups import lookup_join
 from lotline.sources import files
 
-# ASCII digits, lower-case ASCII letters and everything beyond ASCII.
-_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and lower-case letters.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Spark makes no input split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -32,7 +32,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 def plain_words(text: ColumnOrName) -> Column:
     """A text's words with A-Z lower-cased, split at all other ASCII but digits. Null has none."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_PLAIN_WORD), 0)
+    # Splitting is several times faster than extracting the matches of the opposite pattern.
+    return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), _SEPARATORS), "")
 
 
 def content_key(*values: ColumnOrName) -> Column:
