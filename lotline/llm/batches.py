@@ -83,6 +83,34 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    convert: Callable[..., Iterable[tuple]],
+    fields: str,
+) -> DataFrame:
+    """Pass each group of one or two tables to `convert`, which yields tuples of `fields`.
+
+    A group arrives as one list of dicts per table. It is held whole, so `keys` must keep it small.
+    """
+    prepare_workers(tables[0].sparkSession)
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(*groups: pa.Table) -> pa.Table:
+        rows = list(convert(*(group.to_pylist() for group in groups)))
+        if groups[0].nbytes >= SLICE_BYTES:
+            _release_memory()
+        batches = [_record_batch(zip(*rows), arrow_schema)] if rows else []
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    # Spark tells from a function's number of parameters what to pass to it.
+    first, *others = (table.groupBy(*keys) for table in tables)
+    if others:
+        return first.cogroup(*others).applyInArrow(lambda left, right: run(left, right), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
+
+
 def _release_memory() -> None:
     """Workers outlive their tasks, and allocators would keep what the largest slice once took."""
     pa.default_memory_pool().release_unused()

@@ -130,6 +130,11 @@ def _kind(tag: str, names: str) -> str:
     return "header" if is_header else ""
 
 
+@lru_cache(maxsize=4096)
+def _path(parent_path: int, tag: str, classes: str) -> int:
+    return zlib.crc32(" ".join([tag, *_NAME_WORD.findall(classes)]).encode(), parent_path)
+
+
 class _Parser(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -178,6 +183,10 @@ class _Parser(HTMLParser):
         """Skip `<![…>` as browsers do; the base class raises on kinds that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Do without the base class's counting of lines, which nothing here reads."""
+        return j
+
     def finish(self) -> list[Block]:
         self.close()
         self._end_block()
@@ -212,8 +221,7 @@ class _Parser(HTMLParser):
         )
         if is_block:
             element.kind = kind
-            step = " ".join([tag, *_NAME_WORD.findall(classes)])
-            element.path = zlib.crc32(step.encode(), parent.path)
+            element.path = _path(parent.path, tag, classes)
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._current = element

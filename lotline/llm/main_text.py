@@ -4,30 +4,40 @@ The token streams of a host's pages are concatenated, and a suffix array finds t
 that occur on several of them. Blocks that these cover on most pages are the host's template, and
 go. The article is the section with the most unique runs of text. Repetition alone cannot tell a
 one-off advert or comment from prose, or a reprinted article from a menu, so markup has a say too.
+
+A large host is worked on in shards, whose counts are added up before any block is judged.
 """
 
 import json
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.batches import Words, covered_by, map_rows, offsets_of, per_text
+from lotline.llm.batches import (
+    Words,
+    covered_by,
+    hash_bytes,
+    map_groups,
+    offsets_of,
+    per_text,
+    window_hashes,
+)
 from lotline.llm.html_blocks import Block, parse_blocks
+from lotline.llm.run_counts import SHARD, Runs, host_totals
 from lotline.llm.suffix_array import pages_sharing
 from lotline.operators.lookups import lookup_join
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+_CODEC = pa.Codec("zstd")
+
 
 class Spread(IntEnum):
     """How widely a host repeats a block."""
@@ -45,6 +55,10 @@ _HEADLINE_FACTOR = 8
 # The first block of this length after a headline is taken to open its story.
 _OPENING_CHARS = 80
 
+# Copies that would fill this much of a shard get their own. So many probes a shard look for them.
+_BULKY_LOAD = 0.25
+_PROBES = 16
+
 
 @dataclass(frozen=True)
 class ExtractionSettings:
@@ -56,7 +70,7 @@ class ExtractionSettings:
         template_share: A substring on this share of a host's pages is part of its template.
         template_pages: Provided that it is on this many pages at least.
         article_template_pages: The same for text inside a marked article, which needs more proof.
-        shard_pages: A host with more pages is dealt out by hash. Its template shows in every shard.
+        shard_pages: A host with more pages is worked on in shards, which changes no result.
         shard_bytes: Likewise for a host with more html.
     """
 
@@ -82,86 +96,155 @@ def extract_main_text(
     the same text outside their furniture count as one, so copies do not erase each other. Null and
     repeated ids pass through. Other columns are ignored.
     """
+    shards = _shards(pages, settings)
+    totals = host_totals(shards, partial(_shard_runs, settings))
+    texts = map_groups(
+        [shards, totals],
+        SHARD,
+        partial(_extract, settings),
+        "page_id long, url string, text string, n_blocks long, n_repeated_blocks long, count long",
+    )
+    return texts.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+
+
+def _shards(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The parsed pages, dealt out as `host_totals` needs. Equal rows are one, with a `count`."""
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    load = F.greatest(
-        F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    host_load = F.greatest(F.count("*") / settings.shard_pages, F.sum(size) / settings.shard_bytes)
+    hosts = pages.groupBy("host").agg(
+        F.ceil(host_load).alias("shards"),
+        F.sum(size).alias("host_bytes"),
+        (F.floor(F.sum(size) / settings.shard_bytes) + 1).alias("buckets"),
     )
-    hosts = pages.groupBy("host").agg(F.ceil(load).alias("shards")).where(F.col("shards") > 1)
-    parsed = lookup_join(pages, hosts, ["host"], "left").select(
-        "host",
-        F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))).alias("shard"),
-        "page_id",
-        "url",
-        per_text("html", _packed_blocks, "blocks binary")["blocks"].alias("blocks"),
+    pages = lookup_join(pages, hosts.where(F.col("shards") > 1), ["host"], "left")
+    page = per_text("html", _parsed, "content long, blocks binary").alias("page")
+
+    # The probes only even out the work: copies are counted alike whether or not they are found.
+    load = F.greatest(F.lit(1 / settings.shard_pages), size / settings.shard_bytes)
+    bulky = (
+        pages.where(F.col("shards").isNotNull() & (F.rand(0) < _PROBES * load))
+        .select("host", page, F.greatest(load, F.lit(1 / _PROBES)).alias("load"))
+        .groupBy("host", "page.content")
+        .agg(F.sum("load").alias("load"), F.count("*").alias("hits"))
+        .where((F.col("load") > _BULKY_LOAD) & (F.col("hits") > 1))
+        .select("host", "content", F.ceil("load").alias("parts"))
     )
-    return map_rows(
-        parsed.repartition("host", "shard").sortWithinPartitions("host", "shard", "page_id"),
-        partial(_extract, settings),
-        "page_id long, url string, text string, n_blocks long, n_repeated_blocks long",
+    kept = ["page_id", "url", "host_bytes", "buckets"]
+    parsed = pages.select("host", "shards", *kept, page).select("host", "shards", *kept, "page.*")
+    content, parts = F.col("content"), F.col("parts")
+    shard = F.when(parts.isNull(), content % F.coalesce("shards", F.lit(1))).otherwise(-1 - content)
+    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce(parts, F.lit(1)))
+    dealt = lookup_join(parsed, bulky, ["host", "content"], "left").select(
+        "host", shard.alias("shard"), part.alias("part"), *kept, "blocks"
     )
+    return dealt.repartition(*SHARD).groupBy(*dealt.columns).count()
 
 
-def _packed_blocks(htmls: pa.Array) -> list[list[bytes]]:
-    listed = (json.dumps(parse_blocks(html), ensure_ascii=False) for html in htmls.to_pylist())
-    return [[zlib.compress(blocks.encode(), zlib.Z_BEST_SPEED) for blocks in listed]]
+def _parsed(htmls: pa.Array) -> tuple[np.ndarray, list[bytes]]:
+    """Of each page, a hash of its content that is never negative, and its compressed blocks."""
+    contents, packed = [], []
+    for blocks in map(parse_blocks, htmls.to_pylist()):
+        contents.append(_content(blocks).encode())
+        listed = json.dumps(list(zip(*blocks)), ensure_ascii=False, separators=(",", ":")).encode()
+        packed.append(len(listed).to_bytes(4) + _CODEC.compress(listed, asbytes=True))
+    return (hash_bytes(contents) >> np.uint64(1)).astype(np.int64), packed
 
 
-def _extract(settings: ExtractionSettings, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, shard in groupby(rows, itemgetter(0, 1)):
-        # Only rows with the same id and url can swell a shard; it is then taken in portions.
-        while portion := list(islice(shard, 2 * settings.shard_pages)):
-            pages = [[Block(*b) for b in json.loads(zlib.decompress(row[-1]))] for row in portion]
-            for row, blocks, spreads in zip(portion, pages, block_spreads(pages, settings)):
-                repeated = sum(spread != Spread.UNIQUE for spread in spreads)
-                yield *row[2:4], _article(blocks, spreads), len(blocks), repeated
+def _content(blocks: list[Block]) -> str:
+    return "\n".join(block.text for block in blocks if not block.is_furniture)
 
 
-def block_spreads(pages: Sequence[list[Block]], settings: ExtractionSettings) -> list[list[int]]:
-    """The `Spread` of every block of every page of one host."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [[] for _ in pages]
-    sizes = [len(page) for page in pages]
-    contents = [tuple(block.text for block in page if not block.is_furniture) for page in pages]
-    numbers = {content: number for number, content in enumerate(dict.fromkeys(contents))}
-    page_of_block = np.repeat([numbers[content] for content in contents], sizes)
+def _blocks(row: dict) -> list[Block]:
+    packed = row["blocks"]
+    listed = _CODEC.decompress(packed[4:], int.from_bytes(packed[:4]), asbytes=True)
+    return list(map(Block._make, zip(*json.loads(listed))))
 
-    tokens, owners, is_word = _token_stream(blocks, offsets_of(sizes)[:-1])
-    sharing = pages_sharing(tokens, page_of_block[owners], settings.min_tokens)
 
-    def covered(least_pages: float | np.ndarray) -> np.ndarray:
-        starts = np.flatnonzero(sharing >= least_pages)
-        places = covered_by(starts, settings.min_tokens, len(tokens))
-        return np.bincount(owners, is_word * (places - settings.min_cover)) >= -1e-9
+def _shard_runs(settings: ExtractionSettings, rows: list[dict]) -> Runs:
+    return _Stream(list(map(_blocks, rows)), settings.min_tokens).runs()
 
-    in_article = np.array([block.in_article for block in blocks])
-    most_pages = settings.template_share * len(numbers)
+
+def _extract(settings: ExtractionSettings, rows: list[dict], totals: list[dict]) -> Iterator[tuple]:
+    pages = list(map(_blocks, rows))
+    for row, blocks, spreads in zip(rows, pages, block_spreads(pages, settings, totals)):
+        text, repeated = _article(blocks, spreads), sum(each != Spread.UNIQUE for each in spreads)
+        yield row["page_id"], row["url"], text, len(blocks), repeated, row["count"]
+
+
+def block_spreads(
+    pages: Sequence[list[Block]], settings: ExtractionSettings, totals: Sequence[dict] = ()
+) -> list[list[int]]:
+    """The `Spread` of every block of every page of one host, or of one shard with its `totals`."""
+    if not any(pages):
+        return [[] for _ in pages]
+    stream = _Stream(pages, settings.min_tokens)
+    tokens, owners, starts = stream.tokens, stream.owners, stream.starts
+    sharing = pages_sharing(tokens, stream.block_contents[owners], settings.min_tokens)[starts]
+    host_pages = stream.contents.max() + 1
+    if totals:
+        counted = stream.runs().host_pages(totals)
+        sharing = np.maximum(sharing, counted[: len(starts)])
+        host_pages = max(host_pages, counted[-1])
+
+    def covered(least_pages: float) -> np.ndarray:
+        places = covered_by(starts[sharing >= least_pages], settings.min_tokens, len(tokens))
+        words = np.bincount(owners, stream.is_word & places)
+        return words >= settings.min_cover * stream.words.counts - 1e-9
+
+    in_article = np.array([block.in_article for block in stream.blocks])
+    most_pages = settings.template_share * host_pages
     is_template = np.where(
         in_article,
         covered(max(most_pages, settings.article_template_pages, 2)),
         covered(max(most_pages, settings.template_pages, 2)),
     )
     spreads = np.select([is_template, covered(2)], [Spread.TEMPLATE, Spread.REPEATED])
-    return [page.tolist() for page in np.split(spreads, np.cumsum(sizes)[:-1])]
+    return [page.tolist() for page in np.split(spreads, stream.page_starts[1:])]
 
 
-def _token_stream(blocks: list[Block], page_starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All pages end to end: the tokens, the block of each, and which of them are words.
+class _Stream:
+    """All pages end to end, as tokens.
 
     Every block is a token for its markup followed by its words. The first of each page gets a token
     that occurs nowhere else instead, so no shared substring runs from one page into the next.
+
+    Attributes:
+        page_starts: For each page, the number of its first block.
+        contents: For each page, a number that only its copies share; `block_contents` per block.
+        owners: For each token, the number of its block.
+        starts: Where the runs of `length` tokens begin that lie within one page.
     """
-    words = Words.of(pa.array([block.text for block in blocks], pa.large_string()))
-    markup = -1 - np.array([block.path for block in blocks])
-    page_starts = page_starts[page_starts < len(blocks)]
-    markup[page_starts] = len(words.vocabulary) + page_starts
-    starts = offsets_of(words.counts)[:-1]
-    return (
-        np.insert(words.ids.astype(np.int64), starts, markup),
-        np.repeat(np.arange(len(blocks)), words.counts + 1),
-        np.insert(np.ones(len(words.ids), bool), starts, False),
-    )
+
+    def __init__(self, pages: Sequence[list[Block]], length: int):
+        self.length = length
+        self.blocks = blocks = [block for page in pages for block in page]
+        sizes, numbers = [len(page) for page in pages], {}
+        self.page_starts = offsets_of(sizes)[:-1]
+        self.contents = np.array([numbers.setdefault(_content(p), len(numbers)) for p in pages])
+        self.block_contents = np.repeat(self.contents, sizes)
+
+        self.words = words = Words.of(pa.array([block.text for block in blocks], pa.large_string()))
+        markup = -1 - np.array([block.path for block in blocks], np.int64)
+        firsts = self.page_starts[self.page_starts < len(blocks)]
+        markup[firsts] = len(words.vocabulary) + firsts
+        self.tokens = self._with_markup(words.ids.astype(np.int64), markup)
+        self.owners = np.repeat(np.arange(len(blocks)), words.counts + 1)
+        self.is_word = self._with_markup(np.ones(len(words.ids), bool), False)
+        borders = offsets_of(self.tokens >= len(words.vocabulary))
+        self.starts = np.flatnonzero(borders[length:] == borders[:-length])
+
+    def runs(self) -> Runs:
+        """The runs at `starts`; then an empty one on every page, by which the pages are counted."""
+        markup = hash_bytes([b"<path %d>" % block.path for block in self.blocks])
+        windows = window_hashes(self._with_markup(self.words.hashes(), markup), self.length)
+        hashes = np.append(windows[self.starts], np.zeros(len(self.contents), np.uint64))
+        contents = np.append(self.block_contents[self.owners[self.starts]], self.contents)
+        return Runs(*np.unique(hashes, return_inverse=True), contents)
+
+    def _with_markup(self, words: np.ndarray, markup: np.ndarray | bool) -> np.ndarray:
+        return np.insert(words, offsets_of(self.words.counts)[:-1], markup)
 
 
 def _article(blocks: list[Block], spreads: list[int]) -> str:

@@ -110,6 +110,31 @@ def test_a_host_s_template_goes_with_or_without_telling_markup(spark, shard_page
     assert bag(found.select("page_id", "text")) == bag(expected)
 
 
+@pytest.mark.parametrize("shard_pages", [10_000, 256, 50])
+def test_thousands_of_copies_do_not_hide_the_template(spark, shard_pages):
+    seeds = [*range(20), *[0] * 5000]
+    markups = [page("bare", seed) for seed in range(20)]
+    rows = [(at, f"https://a.example/{at}", markups[seed]) for at, seed in enumerate(seeds)]
+    settings = ExtractionSettings(shard_pages=shard_pages)
+    found = extract_main_text(table(spark, PAGES, rows), settings).collect()
+    stories = ["\n".join(story(seed)) for seed in range(20)]
+    assert sorted(row.page_id for row in found) == list(range(len(seeds)))
+    assert sum(row.text != stories[seeds[row.page_id]] for row in found) == 0
+
+
+@pytest.mark.parametrize("sizes", [{"shard_pages": 1}, {"shard_pages": 16}, {"shard_bytes": 4000}])
+def test_shards_give_what_one_suffix_array_of_the_host_gives(spark, sizes):
+    pairs = [f"<p>{prose(at, 20)}<p>{prose(f'pair {at // 2}', 20)}" for at in range(20)]
+    copies = [f"<nav>{prose(f'menu {at % 7}', 9)}</nav>{page('bare', 0)}" for at in range(40)]
+    markups = [*pairs, *copies, *(page("bare", seed) for seed in range(40)), None, "", "<p>Hi"]
+    rows = [(at, f"https://a.example/{at}", markup) for at, markup in enumerate(markups)]
+    rows += [(-1, "https://empty.example/", None)] * 20
+    pages = table(spark, PAGES, rows)
+    found = extract_main_text(pages, ExtractionSettings(**sizes)).collect()
+    assert [row.n_repeated_blocks for row in found if 0 <= row.page_id < 20] == [1] * 20
+    assert bag(found) == bag(extract_main_text(pages).collect())
+
+
 def test_text_that_only_other_hosts_repeat_stays(spark):
     rows = [(at, f"http://host{at}.example.org/", page("bare", at)) for at in range(8)]
     found = extract_main_text(table(spark, PAGES, rows)).collect()
