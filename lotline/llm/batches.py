@@ -164,6 +164,29 @@ def hash_bytes(values: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def spaced_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each piece of `text` that ends in a space, without building a vocabulary."""
+    padded = np.frombuffer(text + bytes(8), np.uint8)
+    ends = np.flatnonzero(padded == ord(" ")) + 1
+    sizes = np.diff(ends, prepend=0)
+    starts = ends - sizes
+    eight_bytes = np.ndarray(len(text), "<u8", padded, strides=1)
+
+    def mixed_in(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        hashes ^= eight_bytes[places] << (8 * np.maximum(8 - left, 0)).view(np.uint64)
+        for _ in range(3):
+            hashes *= _MULTIPLIER
+            hashes ^= hashes >> np.uint64(32)
+        return hashes
+
+    hashes = mixed_in(sizes.view(np.uint64) * _MULTIPLIER, starts, sizes)
+    longer, longest = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 16)
+    hashes[longer] = mixed_in(hashes[longer], starts[longer] + 8, sizes[longer] - 8)
+    spans = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = hash_bytes([text[start:end] for start, end in spans])
+    return hashes
+
+
 def covered_by(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of `size` places lie in a window of `width` that begins at one of `starts`."""
     covered = np.zeros(size, bool)

@@ -62,6 +62,7 @@ class Block(NamedTuple):
         section_path: The path of its section: its article, else the nearest container with company.
         section_start: The number of the section's first block.
         section_end: The number of the first block after the section.
+        layout: The path of its article, else of the nearest container or block with a class.
     """
 
     text: str
@@ -73,6 +74,7 @@ class Block(NamedTuple):
     section_path: int
     section_start: int
     section_end: int
+    layout: int
 
 
 def parse_blocks(html: str) -> list[Block]:
@@ -88,6 +90,7 @@ class _Element:
     parent: "_Element | None" = None
     kind: str = ""
     path: int = 0
+    layout: int = 0
     unseen: bool = False
     in_link: bool = False
     in_code: bool = False
@@ -203,7 +206,8 @@ class _Parser(HTMLParser):
         is_title = in_article and element.tag in _HEADINGS
         is_furniture = element.in_furniture or (element.in_header and not is_title)
         traits = element.tag == "h1", is_links and not is_title, is_furniture, in_article
-        return Block(text, element.path, *traits, section.path, section.start, section.end)
+        layout = section.path if in_article else element.layout
+        return Block(text, element.path, *traits, section.path, section.start, section.end, layout)
 
     def _open(self, tag: str, attributes: dict[str, str | None], is_block: bool) -> None:
         parent, classes = self._current, attributes.get("class") or ""
@@ -222,6 +226,7 @@ class _Parser(HTMLParser):
         if is_block:
             element.kind = kind
             element.path = _path(parent.path, tag, classes)
+            element.layout = element.path if classes or tag in _CONTAINERS else parent.block.layout
         self._elements.append(element)
         self._open_tags[tag] += 1
         self._current = element

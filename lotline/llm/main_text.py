@@ -5,7 +5,8 @@ that occur on several of them. Blocks that these cover on most pages are the hos
 go. The article is the section with the most unique runs of text. Repetition alone cannot tell a
 one-off advert or comment from prose, or a reprinted article from a menu, so markup has a say too.
 
-A large host is worked on in shards, whose counts are added up before any block is judged.
+A part of a host with a layout of its own has its own template: what most pages with that layout
+have in it. A large host is worked on in shards, whose counts are added up before they are used.
 """
 
 import json
@@ -27,10 +28,11 @@ from lotline.llm.batches import (
     map_groups,
     offsets_of,
     per_text,
+    spaced_hashes,
     window_hashes,
 )
 from lotline.llm.html_blocks import Block, parse_blocks
-from lotline.llm.run_counts import SHARD, Runs, host_totals
+from lotline.llm.run_counts import SHARD, WHOLE_PAGE, Runs, host_totals
 from lotline.llm.suffix_array import pages_sharing
 from lotline.operators.lookups import lookup_join
 
@@ -67,7 +69,8 @@ class ExtractionSettings:
     Attributes:
         min_tokens: The length from which a shared substring counts.
         min_cover: The share of a block's words that such substrings must cover.
-        template_share: A substring on this share of a host's pages is part of its template.
+        template_share: A substring on this share of a host's pages, or of those that have the
+            layout in which it stands, is part of the template.
         template_pages: Provided that it is on this many pages at least.
         article_template_pages: The same for text inside a marked article, which needs more proof.
         shard_pages: A host with more pages is worked on in shards, which changes no result.
@@ -180,28 +183,45 @@ def block_spreads(
     if not any(pages):
         return [[] for _ in pages]
     stream = _Stream(pages, settings.min_tokens)
-    tokens, owners, starts = stream.tokens, stream.owners, stream.starts
+    tokens, owners, starts = stream.tokens(), stream.owners, stream.starts
     sharing = pages_sharing(tokens, stream.block_contents[owners], settings.min_tokens)[starts]
-    host_pages = stream.contents.max() + 1
-    if totals:
-        counted = stream.runs().host_pages(totals)
-        sharing = np.maximum(sharing, counted[: len(starts)])
-        host_pages = max(host_pages, counted[-1])
-
-    def covered(least_pages: float) -> np.ndarray:
-        places = covered_by(starts[sharing >= least_pages], settings.min_tokens, len(tokens))
-        words = np.bincount(owners, stream.is_word & places)
-        return words >= settings.min_cover * stream.words.counts - 1e-9
-
+    on_host, in_layout = stream.runs().pages(totals)
+    sharing = np.maximum(sharing, on_host[: len(starts)])
+    host_pages = max(stream.contents.max() + 1, on_host[-1])
+    shared = np.flatnonzero(sharing > 1)
+    layout_pages = in_layout[len(starts) + owners[starts[shared]]]
     in_article = np.array([block.in_article for block in stream.blocks])
-    most_pages = settings.template_share * host_pages
-    is_template = np.where(
-        in_article,
-        covered(max(most_pages, settings.article_template_pages, 2)),
-        covered(max(most_pages, settings.template_pages, 2)),
-    )
-    spreads = np.select([is_template, covered(2)], [Spread.TEMPLATE, Spread.REPEATED])
-    return [page.tolist() for page in np.split(spreads, stream.page_starts[1:])]
+
+    def covered(runs: np.ndarray) -> np.ndarray:
+        places = covered_by(starts[runs], settings.min_tokens, len(tokens))
+        words = np.bincount(owners[stream.is_word & places], minlength=len(stream.blocks))
+        return words >= settings.min_cover * stream.word_counts - 1e-9
+
+    def template(counts: np.ndarray, among: int | np.ndarray) -> np.ndarray:
+        is_common = counts >= np.maximum(settings.template_share * among, 2)
+        return np.where(
+            in_article,
+            covered(shared[is_common & (counts >= settings.article_template_pages)]),
+            covered(shared[is_common & (counts >= settings.template_pages)]),
+        )
+
+    is_template = template(sharing[shared], host_pages)
+    by_host = np.select([is_template, covered(shared)], [Spread.TEMPLATE, Spread.REPEATED])
+    by_layout = np.where(template(in_layout[shared], layout_pages), Spread.TEMPLATE, by_host)
+    both = np.split(np.array([by_host, by_layout]), stream.page_starts[1:], axis=1)
+    return [_sparing_reprints(page, *spreads.tolist()) for page, spreads in zip(pages, both)]
+
+
+def _sparing_reprints(blocks: list[Block], by_host: list[int], by_layout: list[int]) -> list[int]:
+    """`by_layout`, unless that would take the story: a rare layout may hold only its reprints."""
+    prose = [
+        (block, by_layout[at] != Spread.TEMPLATE)
+        for at, block in enumerate(blocks)
+        if not (block.is_furniture or block.is_links or by_host[at] == Spread.TEMPLATE)
+    ]
+    headlines = [stays for block, stays in prose if block.is_headline]
+    story = sum(len(block.text) for block, stays in prose if stays and not block.is_headline)
+    return by_layout if story >= _OPENING_CHARS and (any(headlines) or not headlines) else by_host
 
 
 class _Stream:
@@ -225,26 +245,36 @@ class _Stream:
         self.contents = np.array([numbers.setdefault(_content(p), len(numbers)) for p in pages])
         self.block_contents = np.repeat(self.contents, sizes)
 
-        self.words = words = Words.of(pa.array([block.text for block in blocks], pa.large_string()))
-        markup = -1 - np.array([block.path for block in blocks], np.int64)
-        firsts = self.page_starts[self.page_starts < len(blocks)]
-        markup[firsts] = len(words.vocabulary) + firsts
-        self.tokens = self._with_markup(words.ids.astype(np.int64), markup)
-        self.owners = np.repeat(np.arange(len(blocks)), words.counts + 1)
-        self.is_word = self._with_markup(np.ones(len(words.ids), bool), False)
-        borders = offsets_of(self.tokens >= len(words.vocabulary))
-        self.starts = np.flatnonzero(borders[length:] == borders[:-length])
+        self.word_counts = np.array([block.text.count(" ") + 1 for block in blocks], np.int64)
+        self.owners = np.repeat(np.arange(len(blocks)), self.word_counts + 1)
+        block_starts = offsets_of(self.word_counts + 1)[:-1]
+        self.is_word = ~covered_by(block_starts, 1, len(self.owners))
+        self._borders = block_starts[self.page_starts[self.page_starts < len(blocks)]]
+        passed = offsets_of(covered_by(self._borders, 1, len(self.owners)))
+        self.starts = np.flatnonzero(passed[length:] == passed[:-length])
+
+    def tokens(self) -> np.ndarray:
+        """A number for each token, the same for equal ones."""
+        words = Words.of(pa.array([block.text for block in self.blocks], pa.large_string()))
+        tokens = np.empty(len(self.owners), np.int64)
+        tokens[self.is_word] = words.ids
+        tokens[~self.is_word] = [-1 - block.path for block in self.blocks]
+        tokens[self._borders] = len(words.vocabulary) + self._borders
+        return tokens
 
     def runs(self) -> Runs:
-        """The runs at `starts`; then an empty one on every page, by which the pages are counted."""
-        markup = hash_bytes([b"<path %d>" % block.path for block in self.blocks])
-        windows = window_hashes(self._with_markup(self.words.hashes(), markup), self.length)
-        hashes = np.append(windows[self.starts], np.zeros(len(self.contents), np.uint64))
-        contents = np.append(self.block_contents[self.owners[self.starts]], self.contents)
-        return Runs(*np.unique(hashes, return_inverse=True), contents)
-
-    def _with_markup(self, words: np.ndarray, markup: np.ndarray | bool) -> np.ndarray:
-        return np.insert(words, offsets_of(self.words.counts)[:-1], markup)
+        """The runs at `starts`; then an empty one for each block and each page, to count pages."""
+        # No word has a tab in it, so none equals a token for markup.
+        text = "".join(f"\t{block.path} {block.text} " for block in self.blocks)
+        windows = window_hashes(spaced_hashes(text.encode()), self.length)
+        empty = np.zeros(len(self.blocks) + len(self.contents), np.uint64)
+        owners = np.append(self.owners[self.starts], np.arange(len(self.blocks)))
+        layouts = np.array([block.layout for block in self.blocks], np.int64)
+        return Runs(
+            *np.unique(np.append(windows[self.starts], empty), return_inverse=True),
+            np.append(self.block_contents[owners], self.contents),
+            np.append(layouts[owners], np.full(len(self.contents), WHOLE_PAGE)),
+        )
 
 
 def _article(blocks: list[Block], spreads: list[int]) -> str:

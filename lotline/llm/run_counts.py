@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from lotline.llm.batches import map_groups, offsets_of
 
 SHARD = ("host", "shard", "part")
+WHOLE_PAGE = 1 << 32
 
 _BUCKET = ("host", "bucket")
 _MESSAGE = "host string, shard long, part long, bucket long, first_run long, packed binary"
@@ -36,23 +37,39 @@ class Runs:
         hashes: The different runs, in ascending order.
         ids: For each occurrence, its place in `hashes`.
         contents: For each occurrence, the number of its page. Copies have the same number.
+        layouts: For each occurrence, the layout in which it begins: 32 bits, or `WHOLE_PAGE`.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
     contents: np.ndarray
+    layouts: np.ndarray
 
-    def host_pages(self, totals: Sequence[dict]) -> np.ndarray:
-        """For each occurrence, its count among `totals`; 0 only if no other shard has the run."""
-        pages = np.zeros(len(self.hashes), np.int64)
+    def pages(self, totals: Sequence[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence, the host's pages that have its run: anywhere, and in its layout.
+
+        The first count is left at 0 for a run that `totals` lack, which no other shard has.
+        """
+        on_host, counted = np.zeros(len(self.hashes), np.int64), []
         for message in totals:
-            steps, counts = _unpack(message, 2)
-            pages[message["first_run"] + np.cumsum(steps)] = counts
-        return pages[self.ids]
+            steps, layouts, counts, layout_counts = _unpack(message, 4)
+            ids = message["first_run"] + np.cumsum(steps)
+            on_host[ids] = counts
+            counted.append((_paired(ids, layouts), layout_counts))
+
+        chosen = np.flatnonzero(((on_host > 0) | (np.bincount(self.ids) > 1))[self.ids])
+        paired = _paired(self.ids[chosen], self.layouts[chosen])
+        keys, firsts, pairs = np.unique(paired, return_index=True, return_inverse=True)
+        counts = _sum_once_each(pairs, self.contents[chosen])[firsts]
+        for counted_keys, layout_counts in counted:
+            counts[np.searchsorted(keys, counted_keys)] = layout_counts
+        in_layout = np.ones(len(self.ids), np.int64)
+        in_layout[chosen] = counts[pairs]
+        return on_host[self.ids], in_layout
 
 
 def host_totals(shards: DataFrame, runs_of: Callable[[list[dict]], Runs]) -> DataFrame:
-    """For each `SHARD`, the rows that `Runs.host_pages` reads. `runs_of` is given a shard's rows.
+    """For each `SHARD`, the rows that `Runs.pages` reads. `runs_of` is given a shard's rows.
 
     Copies of a page must have the same `shard`, and only a shard with nothing but copies of one
     page may have several `part`s. A row also carries its host's `host_bytes` of html and the number
@@ -94,26 +111,35 @@ def _send_counts(runs_of: Callable, rows: list[dict], crowded: list[dict]) -> It
     for message in crowded:
         marks = np.unpackbits(np.frombuffer(message["packed"], np.uint8))
         is_crowded[message["first_run"] + np.flatnonzero(marks)] = True
-    chosen = is_crowded[runs.ids]
-    ids, firsts = np.unique(runs.ids[chosen], return_index=True)
-    counts = _sum_once_each(runs.ids[chosen], runs.contents[chosen])[firsts]
+    chosen = np.flatnonzero(is_crowded[runs.ids])
+    ids, contents, layouts = runs.ids[chosen], runs.contents[chosen], runs.layouts[chosen]
+    _, firsts, pairs = np.unique(_paired(ids, layouts), return_index=True, return_inverse=True)
+    counts = np.array([layouts, _sum_once_each(ids, contents), _sum_once_each(pairs, contents)])
+    ids, counts = ids[firsts], counts[:, firsts]
     _, buckets = _slots(runs.hashes[ids], rows[0])
     for start, end in _spans(buckets):
         hash_steps = np.diff(runs.hashes[ids[start:end]].view(np.int64), prepend=0)
         steps = np.diff(ids[start:end], prepend=ids[start])
-        packed = _pack(hash_steps, steps, counts[start:end])
+        packed = _pack(hash_steps, steps, *counts[:, start:end])
         yield *_shard_of(rows[0]), buckets[start], ids[start], packed
 
 
 def _sum_counts(messages: list[dict]) -> Iterator[tuple]:
-    hash_steps, steps, counts = zip(*(_unpack(message, 3) for message in messages))
+    hash_steps, steps, *others = zip(*(_unpack(message, 5) for message in messages))
+    layouts, counts, layout_counts = map(np.concatenate, others)
     sizes = list(map(len, steps))
     runs = _numbered(np.concatenate(list(map(np.cumsum, hash_steps))))
     # The parts of one shard hold copies of the same page, so they count once together.
     shards = np.repeat(_numbered([message["shard"] for message in messages]), sizes)
-    totals = _sum_once_each(runs, shards, np.concatenate(counts))
+    on_host = _sum_once_each(runs, shards, counts)
+    in_layout = _sum_once_each(_numbered(_paired(runs, layouts)), shards, layout_counts)
     for message, own_steps, (start, end) in zip(messages, steps, pairwise(offsets_of(sizes))):
-        yield *_address_of(message), _pack(own_steps, totals[start:end])
+        totals = (column[start:end] for column in (layouts, on_host, in_layout))
+        yield *_address_of(message), _pack(own_steps, *totals)
+
+
+def _paired(runs: np.ndarray, layouts: np.ndarray) -> np.ndarray:
+    return runs * (WHOLE_PAGE + 1) + layouts
 
 
 def _sum_once_each(

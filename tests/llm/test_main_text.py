@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lotline.llm.batches import spaced_hashes
 from lotline.llm.html_blocks import parse_blocks
 from lotline.llm.main_text import ExtractionSettings, extract_main_text
 from lotline.llm.queries import page_texts
@@ -70,6 +71,13 @@ def test_the_suffix_array_finds_what_pages_share(stream, length):
     assert pages_sharing(np.int64(tokens), np.int64(pages), length).tolist() == expected
 
 
+@given(st.lists(st.text("ab\x00é", max_size=20)))
+def test_words_share_a_hash_exactly_if_they_are_equal(words):
+    words = [*words, *reversed(words)]
+    hashes = spaced_hashes("".join(f"{word} " for word in words).encode()).tolist()
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 @pytest.mark.parametrize(
     "markup, texts",
     [
@@ -135,6 +143,35 @@ def test_shards_give_what_one_suffix_array_of_the_host_gives(spark, sizes):
     assert bag(found) == bag(extract_main_text(pages).collect())
 
 
+@pytest.mark.parametrize("shard_pages", [256, 8])
+def test_each_layout_loses_its_own_notice_and_keeps_reprinted_lines(spark, shard_pages):
+    sites = [
+        "<div class={name}><div>{notice}</div>{story}</div>",
+        "<div class={name}>{notice}</div>{story}",
+        "{story}<p class={name}>{notice}",
+        "<article class={name}>{story}<p>{notice}</article>",
+    ]
+    cases = []
+    for site, layout in enumerate(sites):
+        for seed, name in enumerate(["news", "sport"] * 15):
+            title, *lines = story(seed)
+            quotes = [prose("quote", 30)] * (seed < 12)
+            tagged = [f"<h1>{title}</h1>", *(f"<p>{line}</p>" for line in lines)]
+            tagged += [f"<blockquote>{quote}</blockquote>" for quote in quotes]
+            markup = layout.format(name=name, notice=prose(name, 40), story="".join(tagged))
+            cases.append((site, markup, [title, *lines, *quotes]))
+        for seed in range(5):
+            title, *lines = [*story("reprint"), prose(f"update {seed}", 30)]
+            markup = f"<div class=print><h1>{title}</h1><p>{'<p>'.join(lines)}</div>"
+            cases.append((site, markup, [title, *lines]))
+    rows = [(at, f"https://site{case[0]}.example/{at}", case[1]) for at, case in enumerate(cases)]
+    settings = ExtractionSettings(shard_pages=shard_pages)
+    found = extract_main_text(table(spark, PAGES, rows), settings).collect()
+    assert {row.page_id: row.text.split("\n") for row in found} == {
+        at: case[2] for at, case in enumerate(cases)
+    }
+
+
 def test_text_that_only_other_hosts_repeat_stays(spark):
     rows = [(at, f"http://host{at}.example.org/", page("bare", at)) for at in range(8)]
     found = extract_main_text(table(spark, PAGES, rows)).collect()
