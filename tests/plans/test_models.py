@@ -8,7 +8,7 @@ import pytest
 
 from lotline.plans.models import address_link_model, assessed_value_model, property_class_model
 from tests.counties import feature, read_county, write_county
-from tests.support import bag, run_sql
+from tests.support import bag, recorded_plans, run_sql
 
 
 def with_held_out_changed(county, folder, table, key, change):
@@ -143,3 +143,12 @@ def test_parcels_of_one_address_are_told_apart_by_position(spark, tmp_path):
     county = write_county(tmp_path, parcel=parcels, address_feature=features)
     matches = address_link_model(spark, county).collect()
     assert all(row.match_parcel_id == row.feed_seq for row in matches)
+
+
+def test_the_link_model_broadcasts_nothing_on_an_estimate(spark, small_county, monkeypatch):
+    monkeypatch.setattr("lotline.operators.lookups.BROADCAST_BYTES", 0)
+    with recorded_plans(spark) as plans:
+        address_link_model(spark, small_county)
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    # The list of shared addresses is measured, and is still broadcast when it is empty.
+    assert plans and all("[address#" in join and "LeftSemi" in join for join in joins)
