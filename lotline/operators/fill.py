@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotline.functions.text import designators
 from lotline.operators.edit_distance import within_edits
 from lotline.operators.joins import splittable_join, with_key_in
-from lotline.scratch import checkpoint
+from lotline.operators.lookups import lookup_join
+from lotline.scratch import checkpoint, spool
 
 
 def fill_from_peers(rows: DataFrame, column: str, group: Sequence[str]) -> DataFrame:
@@ -43,11 +44,17 @@ def correct_typos(
     edited = within_edits(spellings, others, group, column, "_other", 1).drop("edits")
     close = edited.union(_swapped(spellings, others, column, group))
     close = close.where((F.col(column) != F.col("_other")) & (F.length("_other") >= min_length))
+    # Ahead of the spool, designators would become a join key and be extracted anew while sorting.
+    close, pairs = spool(close)
+    if not pairs:
+        return rows
     close = close.where(designators(column) == designators("_other"))
 
     standing = F.struct(F.count("*").alias("rows"), F.length(column), F.col(column).alias("text"))
     counted = rows if counted_in is None else counted_in
-    standings = counted.groupBy(column).agg(standing.alias("_own"))
+    involved = close.select(F.explode(F.array(column, "_other")).alias(column)).distinct()
+    counted = lookup_join(counted.select(column), involved, [column], "left_semi")
+    standings, _ = spool(counted.groupBy(column).agg(standing.alias("_own")))
     close = splittable_join(close, standings, [column])
     close = splittable_join(close, standings.toDF("_other", "_rival"), ["_other"])
     own, rival = F.col("_own"), F.col("_rival")

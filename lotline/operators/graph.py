@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.joins import splittable_join, with_group_values
+from lotline.operators.joins import large_join, splittable_join, with_group_values
 from lotline.scratch import checkpoint, spool
 
 
@@ -29,7 +29,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
         .agg(F.min("member").alias("other"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    links = splittable_join(keyed, anchors, ["key"]).select(F.col("member").alias("node"), "other")
+    links = large_join(keyed, anchors, ["key"]).select(F.col("member").alias("node"), "other")
     grouped = with_group_values(_components(links), ["component"], group=F.min("node"))
     return (
         memberships.select("member")

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from lotline.functions.labels import comparable_owner_name, owner_name, zip5
 from lotline.functions.postal import standard_line
 from lotline.functions.text import WHITE_SPACE_RUN, designators, edits_up_to, join_present, tidy
-from lotline.operators.dedup import keep_first
+from lotline.operators.dedup import keep_first, top_per_group
 from lotline.operators.fill import correct_typos, fill_from_peers
 from lotline.operators.graph import connected_groups
-from lotline.operators.joins import splittable_join, with_key_in
+from lotline.operators.joins import large_join
+from lotline.operators.lookups import lookup_join
 from lotline.operators.similarity import similar_pairs
 from lotline.operators.tables import on_all_cores
 from lotline.plans.linking.standardize import standardize, written_owner_address
-from lotline.schemas import OWNER_KEY
+from lotline.schemas import BY_OWNER, OWNER_KEY
 from lotline.scratch import checkpoint
 from lotline.sources.tables import read_table
 
@@ -36,6 +37,10 @@ FIRST_NAME_TYPO_RATIO = 10
 # Names further apart than this are different owners, even if the roll gave them the same id.
 MAX_EDITS_UNDER_ONE_ID = 2
 
+# Up to this many records at a ZIP and number are screened pair by pair for something to repair.
+# Where there are more, they all go through the repair unscreened.
+SCREENED_RECORDS = 16
+
 _NAME = ["first", "middle", "last", "generation"]
 _PLACE = ["spot", "street_name"]
 _ADDRESS = ["street", "city", "state", "zip5"]
@@ -57,13 +62,18 @@ def resolve_owners(owners: DataFrame, links: DataFrame) -> DataFrame:
     serial = F.monotonically_increasing_id()
     records = checkpoint(_profiles(owners, links).withColumn("member", serial))
     names = _repair_names(records.select("member", "record", "spot", "street_name", *_NAME))
-    entities = connected_groups(names.select("member", F.explode(_evidence()).alias("key")))
-    records = checkpoint(records.join(entities, "member"))
-    return splittable_join(records, _best_details(records), ["group"]).select(
-        "record.*",
-        *("entity_id", "entity_kind", "entity_records", "best_name"),
-        *(f"best_{name}" for name in _ADDRESS),
+    keys = names.select("member", F.explode(_evidence()).alias("key")).dropna()
+    joined = checkpoint(connected_groups(keys).where(F.col("member") != F.col("group")))
+    members = joined.union(joined.select("group").distinct().select("group", "group"))
+    records = checkpoint(
+        records.select("member", "record", "first", "last", "name", *_ADDRESS, "last_seen").join(
+            members.hint("merge"), "member", "left"
+        )
     )
+    merged = records.where(F.col("group").isNotNull())
+    alone = _own_details(records.where(F.col("group").isNull()))
+    described = large_join(merged, _best_details(merged), ["group"]).select(*alone.columns)
+    return described.union(alone).select("record.*", *alone.drop("record").columns)
 
 
 def owner_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +87,13 @@ def owner_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(owners: DataFrame, links: DataFrame) -> DataFrame:
     """Each record's comparable name and address, and when it was last linked to its parcel."""
-    last_seen = links.groupBy(*OWNER_KEY).agg(
+    last_seen = links.groupBy(*BY_OWNER).agg(
         F.struct(F.max("roll_yr").alias("year"), F.max("sale_date")).alias("last_seen")
     )
     spot = F.coalesce("house_number", F.concat(F.lit("BOX "), "box_number"))
     written_name = join_present(owner_name(), "owner_name_suffix")
-    owners = owners.join(last_seen, OWNER_KEY, "left").withColumns(written_owner_address())
-    return standardize(owners).select(
+    owners = owners.join(last_seen.hint("merge"), BY_OWNER, "left")
+    return standardize(owners.withColumns(written_owner_address())).select(
         F.struct(*OWNER_KEY).alias("record"),
         _name_part("owner_first_name").alias("first"),
         F.left(_name_part("owner_initial_name"), F.lit(1)).alias("middle"),
@@ -115,17 +125,52 @@ def _repair_names(records: DataFrame) -> DataFrame:
     )
     records = checkpoint(_adopt_usual_name(records))
 
-    # Only where a ZIP and number occur with several writings is there anything to repair.
     repairable = ["street_name", "first", "middle", "last"]
     written = F.struct("spot", "initial", *repairable).alias("written")
-    ways = records.select(written).distinct().select("*", "written.*")
-    ways = with_key_in(ways, ways.groupBy("spot").count().where(F.col("count") > 1), ["spot"])
+    doubtful = lookup_join(records, _doubtful_spots(records), ["spot"], "left_semi")
+    ways = doubtful.select(written).distinct().select("*", "written.*")
     ways = _repair_at_each_place(checkpoint(ways), records)
-    ways = ways.select("written", F.struct(*repairable).alias("repaired"))
-    records = splittable_join(records.select("*", written), ways, ["written"], "left")
+    repaired = F.struct(*repairable)
+    changed = ways.where(repaired != F.struct(*(f"written.{name}" for name in repairable)))
+    repairs = changed.select("written", repaired.alias("repaired"))
+    records = lookup_join(records.select("*", written), repairs, ["written"], "left")
     return records.withColumns({name: F.coalesce(f"repaired.{name}", name) for name in repairable})
 
 
+def _doubtful_spots(records: DataFrame) -> DataFrame:
+    """Every ZIP and number at which `_repair_at_each_place` could change something.
+
+    Repairs never reach beyond a spot, and the first one there needs two records as written.
+    """
+    record = F.struct("street_name", "initial", "first", "middle", "last").alias("peer")
+    placed = records.where(F.col("spot").isNotNull()).select("spot", record)
+    few = top_per_group(placed, ["spot"], ["spot"], SCREENED_RECORDS + 1, "_rank")
+    spots = few.groupBy("spot").agg(F.collect_list("peer").alias("peers"))
+    has_pair = F.exists("peers", lambda own: F.exists("peers", lambda peer: _may_repair(own, peer)))
+    size = F.size("peers")
+    return spots.where((size > 1) & ((size > SCREENED_RECORDS) | has_pair)).select("spot")
+
+
+def _may_repair(own: Column, peer: Column) -> Column:
+    """The least that a step of `_repair_at_each_place` needs to change `own` after `peer`."""
+
+    def same(name: str) -> Column:
+        return own[name] == peer[name]
+
+    def gap(name: str) -> Column:
+        return own[name].isNull() & peer[name].isNotNull()
+
+    def slip(name: str) -> Column:
+        edits = edits_up_to(own[name], peer[name], 2)
+        could_be_swap = F.length(own[name]) == F.length(peer[name])
+        return F.when(could_be_swap, edits > 0).otherwise(edits == 1)
+
+    given_name = slip("first") | (same("initial") & gap("first")) | (same("first") & gap("middle"))
+    name = F.when(same("last"), given_name).when(same("initial"), slip("last"))
+    street = slip("street_name") | (same("last") & gap("street_name"))
+    return F.when(same("street_name"), name).otherwise(street)
+
+
 def _repair_at_each_place(ways: DataFrame, records: DataFrame) -> DataFrame:
     ways = checkpoint(fill_from_peers(ways, "street_name", ["spot", "last"]))
     ways = checkpoint(correct_typos(ways, "street_name", ["spot"], counted_in=records))
@@ -138,13 +183,21 @@ def _repair_at_each_place(ways: DataFrame, records: DataFrame) -> DataFrame:
 def _adopt_usual_name(records: DataFrame) -> DataFrame:
     """Give a record the usual last name of its owner id, unless it has a clearly different one."""
     records = records.withColumn("owner_id", F.col("record.owner_id"))
-    spellings = records.groupBy("owner_id", F.col("last").alias("usual")).count().dropna()
-    usual = keep_first(spellings, ["owner_id"], [F.desc("count"), "usual"]).drop("count")
+    spellings = records.groupBy("owner_id", "last").count()
+    commonest = [F.col("last").isNull(), F.desc("count"), "last"]
+    usual = (
+        top_per_group(spellings, ["owner_id"], commonest, 2, "rank")
+        .groupBy("owner_id")
+        .agg(F.min_by("last", "rank").alias("usual"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+        .drop("spellings")
+    )
     differs = edits_up_to(F.col("last"), F.col("usual"), MAX_EDITS_UNDER_ONE_ID) < 0
     differs |= designators("last") != designators("usual")
+    stays = F.col("usual").isNull() | differs
     return (
-        splittable_join(records, usual, ["owner_id"], "left")
-        .withColumn("last", F.when(differs, F.col("last")).otherwise(F.col("usual")))
+        lookup_join(records, usual, ["owner_id"], "left")
+        .withColumn("last", F.when(stays, F.col("last")).otherwise(F.col("usual")))
         .drop("owner_id", "usual")
     )
 
@@ -167,15 +220,28 @@ def _evidence() -> Column:
     )
 
 
+def _identity(first_record: Column, is_person: Column, is_firm: Column) -> list[Column]:
+    kind = F.when(is_person, "person").when(is_firm, "firm").otherwise("unknown")
+    entity_id = F.concat_ws("/", *(first_record[name] for name in OWNER_KEY))
+    return [entity_id.alias("entity_id"), kind.alias("entity_kind")]
+
+
+def _own_details(records: DataFrame) -> DataFrame:
+    """What `_best_details` comes to for each `record` that is an entity by itself."""
+    return records.select(
+        "record",
+        *_identity(F.col("record"), F.col("first").isNotNull(), F.col("last").contains(" ")),
+        F.lit(1).cast("long").alias("entity_records"),
+        *(F.col(name).alias(f"best_{name}") for name in ("name", *_ADDRESS)),
+    )
+
+
 def _best_details(records: DataFrame) -> DataFrame:
     """Per `group`: its id, kind and number of records, and the name and address to use."""
     is_person = F.bool_or(F.col("first").isNotNull())
     is_firm = F.bool_or(F.col("last").contains(" "))
-    kind = F.when(is_person, "person").when(is_firm, "firm").otherwise("unknown")
-    entity_id = F.concat_ws("/", *(F.min("record")[name] for name in OWNER_KEY))
     totals = records.groupBy("group").agg(
-        entity_id.alias("entity_id"),
-        kind.alias("entity_kind"),
+        *_identity(F.min("record"), is_person, is_firm),
         F.count("*").alias("entity_records"),
     )
 
@@ -189,4 +255,4 @@ def _best_details(records: DataFrame) -> DataFrame:
     uses, year, last_seen = F.col("uses"), F.col("last_seen.year"), F.col("last_seen")
     names = best(["name"], [F.col("name").isNotNull(), uses, F.length("name")])
     addresses = best(_ADDRESS, [F.concat(*_ADDRESS).isNotNull(), year, uses, last_seen])
-    return totals.join(names, "group").join(addresses, "group")
+    return totals.join(names.hint("merge"), "group").join(addresses.hint("merge"), "group")

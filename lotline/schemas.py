@@ -32,6 +32,11 @@ MEASURE = DecimalType(12, 2)
 PARCEL_KEY = ["swis", "parcel_id"]
 OWNER_KEY = [*PARCEL_KEY, "owner_id"]
 
+# The same keys for joining and grouping. Spark sorts fastest where the first column tells most rows
+# apart, and there are only a few districts.
+BY_PARCEL = PARCEL_KEY[::-1]
+BY_OWNER = OWNER_KEY[::-1]
+
 
 def struct(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

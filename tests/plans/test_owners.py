@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pytest
 
 from lotline.plans.linking import postal_address_standardization
 from lotline.plans.linking.sql import LINK_ADDRESSES
-from lotline.plans.owners import landlord_networks, owner_entity_resolution
+from lotline.plans.owners import duplicates, landlord_networks, owner_entity_resolution
 from lotline.plans.owners.sql import OWNED_PARCELS
 from lotline.schemas import OWNER_KEY
 from tests.counties import feature, read_county, write_county
@@ -187,3 +188,20 @@ def test_most_linked_points_share_their_parcels_building_key(spark, medium_count
         for link in links
     )
     assert agreeing > 0.75 * len(links)
+
+
+def test_only_households_with_something_to_repair_are_repaired(spark, tmp_path):
+    households = [[("Margaret", "Holloway"), ("Margaret", "Hollwoay")]]
+    households += [[("Margaret", "Holloway"), ("Theodore", "Holloway")]] * 30
+    owners = [
+        {"swis": "1", "parcel_id": house, "owner_id": 2 * house + at}
+        | {"owner_first_name": first, "owner_last_name": last}
+        | {"mail_zip": "00101", "mail_st_nbr": str(house + 1), "mail_st_rt": "Elm St"}
+        for house, names in enumerate(households)
+        for at, (first, last) in enumerate(names)
+    ]
+    county, repair = write_county(tmp_path, roll_owner=owners), duplicates._repair_at_each_place
+    with mock.patch.object(duplicates, "_repair_at_each_place", wraps=repair) as watched:
+        resolved = owner_entity_resolution(spark, county).collect()
+    assert watched.call_args.args[0].count() == 2
+    assert Counter(row.entity_records for row in resolved) == {2: 2, 1: 60}
