@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.text import ColumnOrName
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import large_join
 
 
 def top_per_group(
@@ -36,4 +36,4 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     """
     latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
     # A semi join would be copied into every branch of a union, and the aggregate along with it.
-    return splittable_join(rows, latest, [*keys, version]).select(*rows.columns)
+    return large_join(rows, latest, [*keys, version]).select(*rows.columns)

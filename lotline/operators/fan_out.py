@@ -42,7 +42,7 @@ def fan_out(
     """
     if crowded is None:
         for side in sides:
-            parents = parents.join(side, keys, "left")
+            parents = parents.join(side.hint("merge"), keys, "left")
         return parents
 
     ordinary = [without_key_in(table, crowded, keys) for table in (parents, *sides)]

@@ -26,8 +26,8 @@ from lotline.plans.roll.ownership import (
     holdings,
     owners_in_year,
 )
-from lotline.schemas import INT, LONG, MEASURE, PARCEL_KEY, TEXT, struct, text
-from lotline.scratch import checkpoint, scratch_folder, spool
+from lotline.schemas import BY_PARCEL, INT, LONG, MEASURE, PARCEL_KEY, TEXT, struct, text
+from lotline.scratch import checkpoint, scratch_folder
 from lotline.sources.delimited import publish_delimited
 from lotline.sources.tables import Roll, read_roll
 
@@ -107,7 +107,7 @@ def _calendars(roll: Roll) -> DataFrame:
     days = F.collect_set("edit_date")
     has_undated = F.bool_or(F.col("edit_date").isNull())
     calendar = F.when(has_undated, F.concat(days, F.array(F.lit(None)))).otherwise(days)
-    return edit_dates(roll).groupBy(*PARCEL_KEY).agg(calendar.alias("edit_dates"))
+    return edit_dates(roll).groupBy(*BY_PARCEL).agg(calendar.alias("edit_dates"))
 
 
 def _variants(roll: Roll, owners: DataFrame) -> dict[str, DataFrame]:
@@ -125,6 +125,12 @@ def _variants(roll: Roll, owners: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _packed(rows: DataFrame, name: str, wanted: set[str]) -> DataFrame:
+    """The parcel's key, and the other `wanted` columns in a struct that joins copy in one piece."""
+    columns = (column for column in rows.columns if column in wanted and column not in PARCEL_KEY)
+    return rows.select(*PARCEL_KEY, F.struct(*columns).alias(name))
+
+
 def enrich_parcels(
     roll: Roll, layout: StructType = EXTRACT, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
@@ -144,22 +150,28 @@ def enrich_parcels(
         filed(ledger_entries(roll)),
         *(inventory(roll, name) for name in INVENTORY),
     ]
-    (owners, _), crowded = together(
+    owners, crowded = together(
         assessments.sparkSession,
-        lambda: spool(owners_in_year(roll, [PRIMARY, ADDITIONAL], roll.current_year)),
+        lambda: checkpoint(owners_in_year(roll, [PRIMARY, ADDITIONAL], roll.current_year)),
         lambda: crowded_keys(unbounded, PARCEL_KEY, crowded_rows),
     )
     additional = first_additional_owners(owners).withColumn("owner_typ", F.lit(ADDITIONAL))
-    parcels = roll.table("parcel").drop("owner_id")
-    for side in (assessments, additional, _calendars(roll)):
-        parcels = parcels.join(side, PARCEL_KEY, "left")
+    shown = {*layout.names, "account_nbr"}
+    parcels = _packed(roll.table("parcel"), "parcel", shown)
+    for side in (
+        _calendars(roll),
+        _packed(assessments, "assessment", shown),
+        _packed(additional, "additional", shown),
+    ):
+        parcels = parcels.join(side.hint("merge"), BY_PARCEL, "left")
     narrowest_first = sorted(_variants(roll, owners).values(), key=lambda side: len(side.columns))
-    parcels = fan_out(parcels, narrowest_first, PARCEL_KEY, crowded)
+    parcels = fan_out(parcels, narrowest_first, BY_PARCEL, crowded)
+    parcels = parcels.select("*", "parcel.*", "assessment.*", "additional.*")
 
     never_null = [
         "owner_typ",
         *ADDITIONAL_OWNER_NAMES.values(),
-        *(f"pr_{name}" for name in _RESTATED),
+        *(f"pr_{name}" for name in _RESTATED if f"pr_{name}" in shown),
         *(name for _, columns in INVENTORY.values() for name in columns),
     ]
     formatted = with_defaults(parcels, never_null).withColumns(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.dedup import keep_first
-from lotline.schemas import OWNER_KEY, PARCEL_KEY
+from lotline.schemas import BY_OWNER, BY_PARCEL, OWNER_KEY, PARCEL_KEY
 from lotline.sources.tables import Roll, read_roll
 
 # The roll's codes for owner types.
@@ -39,7 +39,8 @@ def holdings(roll: Roll) -> DataFrame:
 def owners_in_year(roll: Roll, owner_type: str | list[str], year: int | None) -> DataFrame:
     """A year's owners of one type, or of several, once for every different sale date."""
     sales = holdings(roll).where(F.col("roll_yr") == year).drop("roll_yr").distinct()
-    return owners_of_type(roll, owner_type).join(sales, OWNER_KEY)
+    owners = owners_of_type(roll, owner_type)
+    return owners.join(sales.hint("merge"), BY_OWNER).select(*owners.columns, "sale_date")
 
 
 def lead_owners(roll: Roll, owner_type: str, year: int | None) -> DataFrame:
@@ -66,7 +67,7 @@ def first_additional_owners(linked: DataFrame) -> DataFrame:
     named = linked.where(F.col("owner_type") == ADDITIONAL).select(
         *PARCEL_KEY, *ADDITIONAL_OWNER_NAMES
     )
-    return keep_first(named, PARCEL_KEY, ["owner_id"]).withColumnsRenamed(ADDITIONAL_OWNER_NAMES)
+    return keep_first(named, BY_PARCEL, ["owner_id"]).withColumnsRenamed(ADDITIONAL_OWNER_NAMES)
 
 
 def primary_owners(spark: SparkSession, data_dir: str) -> DataFrame:

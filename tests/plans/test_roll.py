@@ -135,3 +135,12 @@ def test_the_extract_reads_one_year_and_site_and_joins_owners_once(spark, odd_co
 def test_the_current_year_can_be_pinned(spark):
     roll = read_roll(spark, "no such folder", year=2021)
     assert (roll.current_year, roll.final_year) == (2021, 2020)
+
+
+def test_the_extract_joins_by_parcel_id_first_and_broadcasts_no_table(spark, odd_county):
+    with recorded_plans(spark) as plans:
+        roll_extract(spark, odd_county)
+    planned = "\n".join(plans)
+    assert "SortMergeJoin [parcel_id" in planned
+    assert "SortMergeJoin [swis" not in planned
+    assert "BroadcastExchange" not in planned
