@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lotline.functions.labels import point_street
 from lotline.functions.text import blank_to_null, or_space
 from lotline.operators.dedup import keep_first
-from lotline.operators.joins import splittable_join
+from lotline.operators.joins import large_join
 from lotline.plans.linking.link import link_points
 from lotline.plans.roll.ownership import current_owners
-from lotline.schemas import PARCEL_KEY
+from lotline.schemas import BY_PARCEL, PARCEL_KEY
 from lotline.settings import MAIN_CITY, ImportSettings
 from lotline.sources.features import in_municipality
 from lotline.sources.tables import Roll, read_points, read_roll
@@ -65,7 +65,7 @@ def addresses_from_extract(
 ) -> DataFrame:
     """The same rows as `addresses_from_roll`, from a stored roll extract."""
     parcels = extract.select(*PARCEL_KEY, "print_key", "account_number")
-    owners = keep_first(extract, PARCEL_KEY, ["powner_id"])
+    owners = keep_first(extract, BY_PARCEL, ["powner_id"])
     return _with_owners(street_addresses(points, parcels, settings), owners)
 
 
@@ -79,4 +79,4 @@ def read_addresses(
 def _with_owners(addresses: DataFrame, owners: DataFrame) -> DataFrame:
     # Owners join last, so that their wide rows take no part in the link and the deduplication.
     owners = owners.select(*PARCEL_KEY, *OWNER_COLUMNS)
-    return splittable_join(addresses, owners, PARCEL_KEY, "left")
+    return large_join(addresses, owners, PARCEL_KEY, "left")

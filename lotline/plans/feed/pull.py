@@ -3,7 +3,7 @@
 import logging
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -67,10 +67,11 @@ def check_pages(
 def load_addresses(features: DataFrame, snapshot: StoredTable, municipality: str | None) -> None:
     """Like `pull_addresses`, for features that were delivered as a table and so have no pages."""
     points = in_municipality(decode_points(features), municipality)
-    expected = points.count()
+    delivered = Observation()
+    points = points.observe(delivered, F.count("*").alias("rows"))
     snapshot.replace(
         points.withColumn("page_offset", F.lit(None).cast(LONG)),
-        lambda written: _check_count(expected, written.count(), "fail"),
+        lambda written: _check_count(delivered.get["rows"], written.count(), "fail"),
         municipality=municipality,
     )
 
