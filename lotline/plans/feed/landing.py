@@ -1,6 +1,8 @@
 """Copying the live sources, unchanged, into a folder of input tables that every other job reads."""
 
+from collections import defaultdict
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ FEATURES = "address_feature"
 
 _FEATURE_FIELDS = ["id", "geometry.type", "geometry.coordinates"]
 _FIELD = ["table_name", "field_path"]
+_COMPARED_AS = {"int": "bigint", "bigint": "bigint", "timestamp_ntz": "timestamp_ntz"}
 
 
 def land_sources(spark: SparkSession, feed: Feed, roll: Roll, root: str) -> str:
@@ -50,34 +53,49 @@ def describe_landing(spark: SparkSession, folder: str) -> DataFrame:
     declared = {name: schema.names for name, schema in ROLL_TABLES.items()}
     declared[FEATURES] = _FEATURE_FIELDS
     tables = {name: read_table(spark, folder, name) for name in declared}
-
-    def cell(path: str) -> Column:
-        return F.struct(F.lit(path).alias("field_path"), F.col(path).cast("string").alias("value"))
-
-    cells = [
-        tables[name].select(F.lit(name).alias("table_name"), F.inline(F.array(*map(cell, paths))))
-        for name, paths in declared.items()
-    ]
-    properties = json_fields(tables[FEATURES], "feed_seq", "properties", with_values=True).select(
-        F.lit(FEATURES).alias("table_name"),
-        F.concat(F.lit("properties."), "field_path").alias("field_path"),
-        "value",
-    )
-    counted = (
-        union_all([*cells, properties])
-        .groupBy(*_FIELD)
-        .agg(F.count("value").alias("filled"), F.count_distinct("value").alias("distinct_values"))
+    fields = [[name, path] for name, paths in declared.items() for path in paths]
+    listed = spark.range(1).select(F.posexplode(F.lit(fields)))
+    listed = listed.selectExpr("string(pos)", "col[0]", "col[1]").toDF("field", *_FIELD)
+    # A column without any value has no cells, but is listed all the same.
+    columns = listed.join(union_all(map(_counted, _cells(tables, fields))), "field", "left")
+
+    sent = json_fields(tables[FEATURES], "feed_seq", "properties", with_values=True)
+    properties = _counted(sent.select(F.col("field_path").alias("field"), "value")).withColumns(
+        {"table_name": F.lit(FEATURES), "field_path": F.concat(F.lit("properties."), "field")}
     )
     sizes = union_all(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
-    # An empty table has no cells, but its columns are listed all the same.
-    listed = F.lit([[name, path] for name, paths in declared.items() for path in paths])
-    columns = spark.range(1).select(F.explode(listed)).selectExpr("col[0]", "col[1]").toDF(*_FIELD)
     return (
-        columns.join(counted, _FIELD, "full")
+        union_all(counted.drop("field") for counted in (columns, properties))
         .join(sizes, "table_name")
         .select(*_FIELD, "row_count", "filled", "distinct_values")
         .fillna(0)
     )
+
+
+def _cells(tables: dict[str, DataFrame], fields: list[list[str]]) -> list[DataFrame]:
+    """Per type, every `value` that is not null, with its place in `fields` as `field`.
+
+    There are very many cells, so they carry no names, and whole numbers and times stay unformatted.
+    """
+    by_type = defaultdict(lambda: defaultdict(list))
+    for number, (name, path) in enumerate(fields):
+        [(_, kind)] = tables[name].select(path).dtypes
+        kind = _COMPARED_AS.get(kind, "string")
+        by_type[kind][name].append(F.col(path).cast(kind).alias(str(number)))
+
+    def unpivoted(name: str, columns: list[Column]) -> DataFrame:
+        cells = tables[name].select(*columns).unpivot([], None, "field", "value")
+        return cells.where(F.col("value").isNotNull())
+
+    return [union_all(starmap(unpivoted, by_table.items())) for by_table in by_type.values()]
+
+
+def _counted(cells: DataFrame) -> DataFrame:
+    """Per `field`, how many cells have a `value` and how many different ones they have."""
+    uses = cells.groupBy("field", "value").agg(F.count("value").alias("uses"))
+    return uses.groupBy("field").agg(
+        F.sum("uses").alias("filled"), F.count("value").alias("distinct_values")
+    )

@@ -1,6 +1,7 @@
 """Pulling a paged feed. The service is a made-up function; nothing touches the network."""
 
 import json
+import re
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
@@ -15,7 +16,7 @@ from lotline.sources.paged_feed import FeatureService, FeedError, PageFolder, ht
 from lotline.sources.tables import read_roll, read_table
 from lotline.sources.versions import VersionedFolder
 from tests.counties import feature, write_county
-from tests.support import bag
+from tests.support import bag, plan_of
 
 URL = "https://feed.invalid/query"
 TOWN = "D'ARVENY"
@@ -154,3 +155,12 @@ def test_a_landing_keeps_unknown_fields_and_is_published_only_whole(spark, odd_c
         [("FLOORS", "number", 3, 6), ("FLOORS", "string", 1, 8)]
     )
     assert ("address_feature", "properties.FLOORS", 9, 4, 3) in bag(describe_landing(spark, landed))
+
+
+def test_a_landing_is_described_without_formatting_numbers_and_times(spark, tmp_path):
+    edits = [{"swis": "1", "parcel_id": number % 3} for number in range(5)]
+    described = describe_landing(spark, write_county(tmp_path, track_mgr=edits))
+    assert not re.search(r"cast\((parcel_id|last_modified)#\w+ as string", plan_of(described))
+    assert bag(described.where("table_name = 'track_mgr'").drop("table_name")) == bag(
+        [("swis", 5, 5, 1), ("parcel_id", 5, 5, 3), ("last_modified", 5, 0, 0)]
+    )
