@@ -58,4 +58,4 @@ def extract_line_index(
     root = f"{output_dir or scratch_folder(spark, 'extract')}/roll_extract"
     publish_extract(read_roll(spark, data_dir), root)
     [path] = VersionedFolder(spark, root).current().paths
-    return read_in_line_order(spark, path, EXTRACT, COMMA).select("line_no", "swis", "print_key")
+    return read_in_line_order(spark, path, EXTRACT, COMMA, ["swis", "print_key"])

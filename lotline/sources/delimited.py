@@ -4,7 +4,7 @@ Fields are quoted only where needed and inner quotes are doubled. Padding, backs
 and leading zeros survive; the one loss is that '' and null are both an empty field.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from lotline.sources.versions import VersionedFolder
 COMMA = ","
 TAB = "\t"
 
+# A file whose fields may hold line breaks is read by a single task, so no file gets more rows.
+ROWS_PER_FILE = 200_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -34,7 +37,7 @@ def write_delimited(
     headers: Mapping[str, str] | None = None,
     folders: Mapping[str, Column] | None = None,
 ) -> None:
-    """Write `rows` to a new folder, one file per task and each with the header.
+    """Write `rows` to a new folder, in files of at most `ROWS_PER_FILE`, each with the header.
 
     `headers` renames columns for a consumer that expects other names. `folders` splits the output
     into subfolders by expressions, without taking any column out of the files.
@@ -45,6 +48,7 @@ def write_delimited(
         .withColumnsRenamed(dict(headers or {}))
         .write.partitionBy(*folders)
         .options(**_DIALECT, sep=sep, emptyValue="", extension="tsv" if sep == TAB else "csv")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )
 
@@ -74,15 +78,23 @@ def read_delimited(
 
 
 def read_in_line_order(
-    spark: SparkSession, path: str, schema: StructType, sep: str = TAB, **options: Any
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    sep: str = TAB,
+    columns: Sequence[str] | None = None,
+    **options: Any,
 ) -> DataFrame:
     """Like `read_delimited`, with each record's position in `line_no`, from 1 and without gaps.
 
     Files follow each other by name, and numbers in names count by value: 'part-9', then 'part-10'.
+    Numbering stores the rows, so name the `columns` to keep if not all are needed.
     """
     rows = read_delimited(spark, path, schema, sep, **options)
     block = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_block_start")
-    return number_runs(rows, block, "line_no").select("line_no", *schema.names)
+    columns = schema.names if columns is None else columns
+    kept = rows.drop(*(name for name in schema.names if name not in columns))
+    return number_runs(kept, block, "line_no").select("line_no", *columns)
 
 
 def read_export_file(

@@ -61,6 +61,15 @@ def test_lines_are_numbered_across_files_and_blocks(spark, tmp_path, multi_line)
     assert bag(rows) == bag((line, str(line), "x") for line in range(1, first))
 
 
+def test_one_task_writes_bounded_files_that_read_back_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotline.sources.delimited.ROWS_PER_FILE", 10)
+    rows = spark.range(1, 126, numPartitions=1).selectExpr("string(id) AS left", "'\\n' AS right")
+    path = publish_delimited(rows, str(tmp_path), TAB)
+    assert len(list(Path(path).glob("*.tsv"))) == 13
+    lines = read_in_line_order(spark, path, PAIR, columns=["left"])
+    assert bag(lines) == bag((line, str(line)) for line in range(1, 126))
+
+
 def test_an_export_with_an_unnamed_index_is_read_by_its_header(spark, tmp_path):
     (tmp_path / "old.tsv").write_text('\tparcel_id\tremarks\n0\t007\t"a\nb"\n1\t8\t\n')
     rows = read_export_file(spark, str(tmp_path / "old.tsv")).orderBy(F.col("row_seq"))
