@@ -10,7 +10,11 @@ from lotline.functions.text import ColumnOrName
 
 def compact_date(value: ColumnOrName) -> Column:
     """The calendar date of a date or local time as yyyyMMdd; null stays null."""
-    return F.date_format(F.to_date(value), "yyyyMMdd")
+    day = F.to_date(value)
+    # Arithmetic is much cheaper than the formatter, which only years of other lengths need.
+    digits = F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    has_four_digits = F.year(day).between(1_000, 9_999)
+    return F.when(has_four_digits, digits.cast("string")).otherwise(F.date_format(day, "yyyyMMdd"))
 
 
 def date_stamp(run_date: date) -> str:
