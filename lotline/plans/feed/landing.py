@@ -1,8 +1,9 @@
 """Copying the live sources, unchanged, into a folder of input tables that every other job reads."""
 
 from collections import defaultdict
-from functools import partial
-from itertools import starmap
+from functools import partial, reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ _FEATURE_FIELDS = ["id", "geometry.type", "geometry.coordinates"]
 _FIELD = ["table_name", "field_path"]
 _COMPARED_AS = {"int": "bigint", "bigint": "bigint", "timestamp_ntz": "timestamp_ntz"}
 
+# A task holds the different values of all the columns that it reads. So only a table of up to this
+# many columns has its numbers and texts read together, and times, which seldom repeat, never are.
+_NARROW_COLUMNS = 8
+_READ_TOGETHER = ("bigint", "string")
+
 
 def land_sources(spark: SparkSession, feed: Feed, roll: Roll, root: str) -> str:
     """Publish the ten roll tables and the whole feed under `root`; return their folder.
@@ -55,47 +61,57 @@ def describe_landing(spark: SparkSession, folder: str) -> DataFrame:
     tables = {name: read_table(spark, folder, name) for name in declared}
     fields = [[name, path] for name, paths in declared.items() for path in paths]
     listed = spark.range(1).select(F.posexplode(F.lit(fields)))
-    listed = listed.selectExpr("string(pos)", "col[0]", "col[1]").toDF("field", *_FIELD)
-    # A column without any value has no cells, but is listed all the same.
+    listed = listed.selectExpr("pos", "col[0]", "col[1]").toDF("field", *_FIELD)
+    # An empty table has no cells, but its columns are listed all the same.
     columns = listed.join(union_all(map(_counted, _cells(tables, fields))), "field", "left")
 
     sent = json_fields(tables[FEATURES], "feed_seq", "properties", with_values=True)
     properties = _counted(sent.select(F.col("field_path").alias("field"), "value")).withColumns(
-        {"table_name": F.lit(FEATURES), "field_path": F.concat(F.lit("properties."), "field")}
-    )
-    sizes = union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+        {
+            "table_name": F.lit(FEATURES),
+            "field_path": F.concat(F.lit("properties."), "field"),
+            # A feature has no cell for a property that it lacks, so these do not tell the rows.
+            "row_count": F.lit(tables[FEATURES].count()),
+        }
     )
     return (
         union_all(counted.drop("field") for counted in (columns, properties))
-        .join(sizes, "table_name")
         .select(*_FIELD, "row_count", "filled", "distinct_values")
         .fillna(0)
     )
 
 
 def _cells(tables: dict[str, DataFrame], fields: list[list[str]]) -> list[DataFrame]:
-    """Per type, every `value` that is not null, with its place in `fields` as `field`.
+    """Every value, null or not, in a column named after its type, and its place in `fields`.
 
     There are very many cells, so they carry no names, and whole numbers and times stay unformatted.
+    Types that are read together share a DataFrame, in which a cell's other column is null.
     """
-    by_type = defaultdict(lambda: defaultdict(list))
+    by_types = defaultdict(lambda: defaultdict(list))
     for number, (name, path) in enumerate(fields):
         [(_, kind)] = tables[name].select(path).dtypes
         kind = _COMPARED_AS.get(kind, "string")
-        by_type[kind][name].append(F.col(path).cast(kind).alias(str(number)))
+        is_narrow = len(tables[name].columns) <= _NARROW_COLUMNS
+        types = _READ_TOGETHER if is_narrow and kind in _READ_TOGETHER else (kind,)
+        values = ((F.col(path) if each == kind else F.lit(None)).cast(each) for each in types)
+        by_types[types][name].append([F.lit(number), *values])
 
-    def unpivoted(name: str, columns: list[Column]) -> DataFrame:
-        cells = tables[name].select(*columns).unpivot([], None, "field", "value")
-        return cells.where(F.col("value").isNotNull())
+    def stacked(name: str, cells: list[list[Column]], types: tuple[str, ...]) -> DataFrame:
+        return tables[name].select(F.stack(F.lit(len(cells)), *chain(*cells))).toDF("field", *types)
 
-    return [union_all(starmap(unpivoted, by_table.items())) for by_table in by_type.values()]
+    return [
+        union_all(stacked(name, cells, types) for name, cells in by_table.items())
+        for types, by_table in by_types.items()
+    ]
 
 
 def _counted(cells: DataFrame) -> DataFrame:
-    """Per `field`, how many cells have a `value` and how many different ones they have."""
-    uses = cells.groupBy("field", "value").agg(F.count("value").alias("uses"))
+    """Per `field`, how many cells it has, how many have a value, and how many different ones."""
+    values = cells.drop("field").columns
+    is_filled = reduce(or_, (F.col(name).isNotNull() for name in values))
+    uses = cells.groupBy(*values, "field").agg(F.count("*").alias("uses"))
     return uses.groupBy("field").agg(
-        F.sum("uses").alias("filled"), F.count("value").alias("distinct_values")
+        F.sum("uses").alias("row_count"),
+        F.sum(F.when(is_filled, F.col("uses"))).alias("filled"),
+        F.count_if(is_filled).alias("distinct_values"),
     )

@@ -3,6 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
@@ -11,6 +12,7 @@ import pytest
 from lotline.plans.feed.checks import feed_schema_drift, reconcile_deliveries
 from lotline.plans.feed.landing import describe_landing, land_sources
 from lotline.plans.feed.pull import address_snapshot, pull_addresses
+from lotline.schemas import ROLL_TABLES
 from lotline.sources.features import decode_in_full
 from lotline.sources.paged_feed import FeatureService, FeedError, PageFolder, http_get
 from lotline.sources.tables import read_roll, read_table
@@ -164,3 +166,33 @@ def test_a_landing_is_described_without_formatting_numbers_and_times(spark, tmp_
     assert bag(described.where("table_name = 'track_mgr'").drop("table_name")) == bag(
         [("swis", 5, 5, 1), ("parcel_id", 5, 5, 3), ("last_modified", 5, 0, 0)]
     )
+
+
+def test_a_description_shares_scans_and_has_none_only_to_count_rows(spark, odd_county):
+    plan = plan_of(describe_landing(spark, odd_county))
+    scans = [re.sub(r"#\w+", "", read) for read in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
+    assert all(scans)
+    assert ",".join(ROLL_TABLES["land"].names) in scans
+    assert "last_modified" in scans
+    # The three wide tables and the two with a time are read twice, for different columns.
+    assert len(scans) == len([*ROLL_TABLES, "address_feature"]) + 5
+
+
+def test_a_description_counts_null_blank_and_repeated_rows_and_empty_tables(spark, tmp_path):
+    deed = {"swis": "1", "parcel_id": 1, "counter": 1, "book": "", "page": None}
+    deeds = [deed, deed, deed | {"counter": 0, "book": "1"}, {}]
+    edits = [{"last_modified": datetime(2024, 3, 10, 2, 30, 0, micros)} for micros in (0, 1, 1)]
+    features = [feature(1, 7, UNIT=None), feature(2, 7, UNIT=1), {"feed_seq": 3}]
+    county = write_county(tmp_path, deed_ref=deeds, track_mgr=edits, address_feature=features)
+    described = {row[:2]: row[2:] for row in describe_landing(spark, county).collect()}
+
+    assert [described["deed_ref", name] for name in deed] == [
+        *[(4, 3, 1)] * 2,
+        *[(4, 3, 2)] * 2,
+        (4, 0, 0),
+    ]
+    assert described["track_mgr", "last_modified"] == (3, 3, 2)
+    assert described["address_feature", "id"] == (3, 2, 1)
+    assert described["address_feature", "geometry.coordinates"] == (3, 0, 0)
+    assert described["address_feature", "properties.UNIT"] == (3, 1, 1)
+    assert {described["land", name] for name in ROLL_TABLES["land"].names} == {(0, 0, 0)}
