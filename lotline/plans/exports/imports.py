@@ -138,7 +138,9 @@ def property_import(
     The registry is saved before the file is written, so no published id can be lost.
     """
     output_dir = output_dir or scratch_folder(spark, "import")
-    rows = import_rows(registered_addresses(spark, data_dir, output_dir, settings), settings)
+    addresses = registered_addresses(spark, data_dir, output_dir, settings)
+    # The files and the caller both read these rows, and neither should repeat the account join.
+    rows = checkpoint(import_rows(addresses, settings))
     publish_import(rows, output_dir, run_date or date.today(), settings)
     return rows
 

@@ -20,8 +20,8 @@ from lotline.sources.delimited import TAB, read_delimited
 from lotline.sources.stored import KeyedTable
 from lotline.sources.tables import Roll
 from lotline.sources.versions import VersionedFolder
-from tests.counties import feature, write_county
-from tests.support import assert_matches_sql, bag, run_sql, table
+from tests.counties import feature, prior_row, write_county
+from tests.support import assert_matches_sql, bag, plan_of, recorded_plans, run_sql, table
 
 RUN_DATE = date(2024, 7, 1)
 
@@ -34,6 +34,33 @@ def published_import(spark, output_dir):
     return VersionedFolder(spark, f"{output_dir}/property_import_7-1-2024").current()
 
 
+@pytest.fixture(scope="module")
+def untidy_county(tmp_path_factory):
+    """Made-up rows: roll rows that come twice, a record on two streets, and null keys and texts."""
+    key = {"swis": "1", "parcel_id": 1}
+    owner = key | {"owner_id": 4, "owner_type": "P", "owner_last_name": "Lee"}
+    return write_county(
+        tmp_path_factory.mktemp("untidy"),
+        parcel=[key | {"print_key": "A"}] * 2 + [key | {"parcel_id": 2, "print_key": "B"}],
+        assessment=[key | {"roll_yr": 2024}],
+        roll_owner=[owner] * 2,
+        parcel_to_owner=[key | {"owner_id": 4, "roll_yr": 2024, "ranking_by_roll_yr": 1}] * 2,
+        address_feature=[
+            feature(1, 10, ST_NAME="ELM", PRINTKEY="A"),
+            feature(2, 10, ST_NAME="OAK", PRINTKEY="B"),
+            feature(3, 11, PRINTKEY="B"),
+            feature(4, 12, ST_NAME="ASH"),
+            feature(5, 13, ST_NAME="ELM", PRINTKEY="A", MCDNAME=" kelmarsk"),
+            feature(6, 14, ST_NAME="FIR", PRINTKEY="A", MCDNAME=None),
+        ],
+        export_row=[
+            prior_row(1, 11, "TRN1", owner_last_name="Roe"),
+            prior_row(2, 12, "TRN2", owner_last_name="Poe"),
+            prior_row(3, None, "TRN3"),
+        ],
+    )
+
+
 def test_a_rerun_replaces_the_import_and_issues_nothing(spark, odd_county, tmp_path):
     first = bag(property_import(spark, odd_county, str(tmp_path), RUN_DATE))
     registered = bag(open_registry(spark, str(tmp_path)).read())
@@ -55,6 +82,21 @@ def test_every_municipality_gets_its_own_complete_import(spark, odd_county, tmp_
     assert bag(town for [town] in towns) == bag(run_sql(odd_county, sizes))
 
 
+def test_the_files_and_the_result_of_an_import_share_one_account_join(spark, untidy_county):
+    with recorded_plans(spark) as plans:
+        rows = county_wide_import(spark, untidy_county)
+    assert "Join" not in plans[-1] + plan_of(rows)
+    shown = ("county_record_id", "account_id", "property_city", "property_street")
+    assert bag(rows.select(*shown, "owner_last_name")) == bag(
+        [
+            ("10", "TRN4", "MAIN CITY", "ELM", "Lee"),
+            ("10", "TRN4", "MAIN CITY", "OAK", None),
+            ("11", "TRN1", "MAIN CITY", "", None),
+            ("13", "TRN5", "KELMARSK", "ELM", "Lee"),
+        ]
+    )
+
+
 def test_a_run_survives_stops_and_then_needs_no_source(spark, odd_county, tmp_path):
     cache, output = str(tmp_path / "cache"), str(tmp_path / "output")
     sources = run.Sources.in_folder(spark, odd_county)
