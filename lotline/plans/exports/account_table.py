account_table_upsert: drop unused address columns before the joins

Symptom: The merge shuffled about three times the size of its input, although the account table stores only four details per record.
Evidence: The addresses were checkpointed with all their columns, which stops Spark from pruning them. On the 0.06 GB input, 13 owner columns took 81 of 188 MB in three shuffles, and the table uses two of them.
Fix: registered_addresses takes the columns that its caller needs and selects them ahead of the checkpoint, so the others are never read. The account table and the import name theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 603 -> 537 s, shuffle 1.90 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.52 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 159 -> 478 MB; at 6 GB of input CPU 1691 -> 1335 s, shuffle 12.23 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.21 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 562 -> 501 s, shuffle 1.70 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 478 MB.

@@ -103,5 +103,7 @@ def account_table_upsert(
     if not table.exists():
         records = prior_records(read_prior_import(spark, data_dir))
         table.replace(records.withColumn("is_active", F.lit(True)))
-    merge_import(table, imported_records(registered_addresses(spark, data_dir, output_dir)))
+    columns = ["feed_seq", "id", *DETAILS]
+    addresses = registered_addresses(spark, data_dir, output_dir, columns=columns)
+    merge_import(table, imported_records(addresses))
     return table.read()

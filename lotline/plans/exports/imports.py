@@ -1,5 +1,6 @@
 """The two exports: the import file for the code-enforcement application and the mail merge."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,14 @@ MAIL_MERGE = struct(
     **text("property_mailing_address", "owner_mailing_address"),
 )
 
+# The address columns that registering and `import_rows` read.
+_IMPORTED = [
+    *("feed_seq", "id", "parcel_id", "print_key", "account_number"),
+    *("property_street", "property_city", "property_zip", "owner_first_name", "owner_last_name"),
+    *("mail_st_nbr", "prefix_dir", "mail_st_rt", "own_mail_st_suff", "post_dir"),
+    *("mail_city", "own_mail_state", "mail_zip"),
+]
+
 
 def with_account_ids(addresses: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add to each address the `account_id` of its record."""
@@ -50,12 +59,20 @@ def register_addresses(addresses: DataFrame, registry: AccountRegistry) -> DataF
 
 
 def registered_addresses(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ImportSettings = MAIN_CITY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: ImportSettings = MAIN_CITY,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """The addresses of a folder of input tables, registered in the registry of `output_dir`."""
+    """The addresses of a folder of input tables, registered in the registry of `output_dir`.
+
+    Spark prunes no column through a checkpoint, so name the `columns` to keep if not all are
+    needed. They must include `id` and `feed_seq`.
+    """
     addresses, registry = together(
         spark,
-        lambda: checkpoint(read_addresses(spark, data_dir, settings)),
+        lambda: checkpoint(read_addresses(spark, data_dir, settings).select(*columns)),
         lambda: seeded_registry(spark, data_dir, output_dir, settings),
     )
     return register_addresses(addresses, registry)
@@ -138,7 +155,7 @@ def property_import(
     The registry is saved before the file is written, so no published id can be lost.
     """
     output_dir = output_dir or scratch_folder(spark, "import")
-    addresses = registered_addresses(spark, data_dir, output_dir, settings)
+    addresses = registered_addresses(spark, data_dir, output_dir, settings, _IMPORTED)
     # The files and the caller both read these rows, and neither should repeat the account join.
     rows = checkpoint(import_rows(addresses, settings))
     publish_import(rows, output_dir, run_date or date.today(), settings)

@@ -1,5 +1,6 @@
 """What the export jobs write, and how they recover from a stop."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.plans.accounts.registry import open_registry
-from lotline.plans.exports import county_wide_import, property_import, run, sql
+from lotline.plans.exports import (
+    account_table_upsert,
+    county_wide_import,
+    property_import,
+    run,
+    sql,
+)
 from lotline.plans.exports.account_table import ACCOUNT_TABLE, RECORD, merge_import
 from lotline.plans.exports.addresses import read_addresses
 from lotline.plans.exports.imports import IMPORT, MAIL_MERGE
@@ -161,6 +168,33 @@ def test_merging_updates_inserts_and_deactivates_once(spark, tmp_path):
         assert stored.scan(stored.folder.current().paths[-1:]).count() == rows_written
 
 
+def test_the_account_table_copes_with_repeats_and_nulls(spark, untidy_county, tmp_path):
+    for _ in range(2):
+        assert bag(account_table_upsert(spark, untidy_county, str(tmp_path))) == bag(
+            [
+                (10, "TRN4", "1", "A", "Lee", None, True),
+                (11, "TRN1", "2", "B", None, None, True),
+                (12, "TRN2", None, None, "Poe", None, False),
+            ]
+        )
+
+
+@pytest.mark.parametrize(
+    ("job", "unused"),
+    [
+        (account_table_upsert, {"account_nbr", "mail_st_rt", "mail_city", "own_unit_name"}),
+        (county_wide_import, {"owner_initial_name", "own_unit_name", "own_unit_nbr"}),
+    ],
+)
+def test_columns_that_a_job_does_not_use_are_not_read(spark, untidy_county, job, unused):
+    with recorded_plans(spark) as plans:
+        job(spark, untidy_county)
+    scans = "".join(re.findall(r"FileScan parquet \[.*?\]", "".join(plans)))
+    read = set(re.findall(r"(\w+)#", scans))
+    assert "owner_type" in read
+    assert not read & unused
+
+
 def test_a_long_letter_runs_over_several_sheets(spark):
     letters = [*(("Lee", street) for street in ("d", "", "b", "c", "a")), ("Roe", "z")]
     sheets = bundle_streets(
